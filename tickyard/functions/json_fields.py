@@ -1,0 +1,66 @@
+"""Reading and writing JSON objects whose fields can't be trusted to have the right type.
+
+A schema declares a field as ``double`` to take JSON numbers only, or as ``variant`` to keep the value
+together with its JSON type for the accessors below. A field of the wrong type never affects the others.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tickyard.schemas import Schema, ddl
+
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_WIRE_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def parse_object(document: Column, schema: Schema) -> Column:
+    """Parse text into a struct from which ``object_fields`` takes the result.
+
+    ``from_json`` stops at the end of the first value and returns what it could read of a cut one. The
+    document is therefore set in a frame whose last field is only reached after exactly one whole value.
+    """
+    framed = F.concat(F.lit('{"fields":'), document, F.lit(',"is_whole":true}'))
+    return F.from_json(framed, f"fields struct<{ddl(schema)}>, is_whole boolean", _STANDARD_JSON)
+
+
+def object_fields(parsed: Column) -> Column:
+    """The fields of a parsed document; null unless the document is one whole JSON object."""
+    return F.when(parsed["is_whole"], parsed["fields"])
+
+
+def utf8_text(data: Column) -> Column:
+    """Bytes as text; null if they aren't UTF-8."""
+    return F.try_validate_utf8(data.cast("string"))
+
+
+def is_filled(field: Column) -> Column:
+    """Whether the field is present and not JSON's null."""
+    return field.isNotNull() & ~F.is_variant_null(field)
+
+
+def as_written(field: Column) -> Column:
+    """A field of any type as text: strings unquoted, numbers as their digits."""
+    return field.try_cast("string")
+
+
+def text(field: Column) -> Column:
+    """The field if it is a JSON string."""
+    return F.when(F.schema_of_variant(field) == "STRING", as_written(field))
+
+
+def whole_number(field: Column) -> Column:
+    """The field if it is a JSON number without a fraction (12, 12.0 or 1.2e1) that fits in 64 bits."""
+    kind = F.schema_of_variant(field)
+    is_whole = (
+        (kind == "BIGINT")
+        | kind.like("DECIMAL(%,0)")
+        | ((kind == "DOUBLE") & (field.try_cast("double") % 1 == 0))
+    )
+    return F.when(is_whole, field.try_cast("bigint"))
+
+
+def encode_object(fields: Mapping[str, Column]) -> Column:
+    """A JSON object of the fields. Nulls are written out and timestamps become ISO text."""
+    return F.to_json(F.struct(*(value.alias(name) for name, value in fields.items())), _WIRE_FORMAT)
