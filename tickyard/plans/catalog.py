@@ -37,6 +37,6 @@ def stated_results() -> dict[str, str]:
 def _expand(sql: str) -> str:
     def shared(mention: re.Match) -> str:
         name, value = mention.groups()
-        return _expand((_SQL / "shared" / f"{name}.sql").read_text().replace("$value", f"({value})"))
+        return _expand((_SQL / "shared" / f"{name}.sql").read_text().strip().replace("$value", f"({value})"))
 
     return re.sub(r"\{\{(\w+) ?(.*?)\}\}", shared, sql)
