@@ -1,5 +1,6 @@
 """Plain partitioned Parquet folders that only grow, with appends that are safe to repeat."""
 
+import secrets
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -10,6 +11,10 @@ from tickyard.sources.batches import Batch
 from tickyard.sources.files import Folder
 from tickyard.sources.layout import Layout
 
+# Hadoop stages a job's files in a folder named after this number, which is 0 unless it is set. With a
+# number of its own, an append can't publish the files that a killed job left staged.
+_STAGING_OPTION = "mapreduce.job.application.attempt.id"
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -32,7 +37,8 @@ class AppendTable:
         return list(filter(Folder(self.spark, self.path).holds, partitions))
 
     def append(self, rows: DataFrame) -> None:
-        self.layout.arrange(rows).write.partitionBy(*self.layout.partition_by).mode("append").parquet(self.path)
+        writer = self.layout.arrange(rows).write.option(_STAGING_OPTION, secrets.randbits(31))
+        writer.partitionBy(*self.layout.partition_by).mode("append").parquet(self.path)
 
     def append_new(self, rows: DataFrame, identity: Sequence[str], clock: str) -> None:
         """Append the rows whose identity isn't stored yet. This also completes an append that was cut off.
@@ -46,14 +52,16 @@ class AppendTable:
             rows = rows.join(stored, same, "left_anti")
         self.append(rows)
 
-    def append_batch(self, rows: DataFrame, batch: Batch, stamps: Mapping[str, Column] | None = None) -> None:
+    def append_batch(
+        self, rows: DataFrame, batch: Batch, clock: str, stamps: Mapping[str, Column] | None = None
+    ) -> None:
         """Append a stream's batch exactly once, keeping rows that are repeated within it.
 
         Rows are tagged in the column ``batch_key``. When a batch is run again after a restart, whatever its
         earlier attempt wrote is subtracted. ``stamps`` are further columns that may differ between attempts.
         """
-        if batch.may_be_repeat:
-            written = self.read().where(F.col("batch_key") == batch.key).select(*rows.columns)
+        if batch.may_be_repeat and not self.is_empty():
+            written = self._near(rows, clock).where(F.col("batch_key") == batch.key).select(*rows.columns)
             if not written.isEmpty():
                 rows = rows.exceptAll(written)
         self.append(rows.withColumns({**(stamps or {}), "batch_key": F.lit(batch.key)}))

@@ -41,7 +41,7 @@ class RawZone:
         rows = _with_folders(messages, F.col("data_type"))
         stamps = {"ingested_at": iso_text(utc_now()), "flush_id": F.unix_micros(F.current_timestamp())}
         if batch:
-            self.table.append_batch(rows, batch, stamps)
+            self.table.append_batch(rows, batch, clock="kafka_timestamp", stamps=stamps)
         else:
             self.table.append_new(rows.withColumns(stamps), MESSAGE_ID, clock="kafka_timestamp")
 

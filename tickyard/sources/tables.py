@@ -9,7 +9,7 @@ from tickyard.schemas import FEEDS, TABLES, Schema, ddl
 
 
 def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    return spark.read.schema(ddl(schema)).parquet(path)
+    return spark.read.schema(ddl(schema)).parquet(path).select(*schema)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,8 +28,9 @@ def read_warehouse_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream of its files."""
+    reader = spark.readStream.schema(ddl(TABLES[name])).option("recursiveFileLookup", True)
     # A file stream takes folders and patterns only; the braces make a pattern of a single file's name too.
-    return spark.readStream.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:

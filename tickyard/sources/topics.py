@@ -49,7 +49,7 @@ class FolderTopics:
             {"kafka_topic": F.lit(topic), "sent_date": date_of_epoch_millis(F.col("kafka_timestamp"))}
         )
         if batch:
-            table.append_batch(rows, batch)
+            table.append_batch(rows, batch, clock="kafka_timestamp")
         else:
             table.append_new(rows, MESSAGE_ID, clock="kafka_timestamp")
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import timedelta
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -34,12 +35,27 @@ def start(
     return writer.trigger(**trigger).foreachBatch(handle).start()
 
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all the streams have ended. If one fails, stop the others and raise its error."""
+def wait_for(*queries: StreamingQuery, until: Event | None = None) -> None:
+    """Wait until the streams have ended or the event is set. If one fails, stop the others and raise its error."""
     try:
         running = list(queries)
-        while running:
+        while running and not (until and until.is_set()):
             running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in queries:
             query.stop()
+
+
+def serve(start_job: Callable[..., StreamingQuery | list[StreamingQuery]], shutdown: Event) -> None:
+    """Run a job at its usual pace until shutdown is asked for; then write what has arrived since, and return.
+
+    ``start_job`` is one of this package's start functions with all arguments but ``every`` bound.
+    """
+
+    def started(**pace: None) -> list[StreamingQuery]:
+        queries = start_job(**pace)
+        return queries if isinstance(queries, list) else [queries]
+
+    if not shutdown.is_set():
+        wait_for(*started(), until=shutdown)
+    wait_for(*started(every=None))

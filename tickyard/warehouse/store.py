@@ -24,7 +24,8 @@ class Warehouse:
 
     Every row records the raw row it came from, and no raw row is stored twice. Scheduled loads, one-day loads
     and backfills can therefore cover the same files, one after the other. With a ``database`` the tables and
-    views are also kept in the catalog under that name, for SQL users.
+    views are also kept in the catalog under that name, for SQL users. The warehouse's folder also serves as
+    a data folder for the named queries.
     """
 
     spark: SparkSession
@@ -34,7 +35,7 @@ class Warehouse:
     def table(self, feed: Feed) -> AppendTable:
         schema = {**feed.warehouse_schema, **RAW_ORIGIN, "event_date": "date"}
         layout = Layout(schema, partition_by=["event_date"], sort_by=["symbol", "event_ts"])
-        return AppendTable(self.spark, f"{self.path}/{feed.table}", layout)
+        return AppendTable(self.spark, f"{self.path}/{feed.table}.parquet", layout)
 
     def quarantine(self, feed: Feed) -> AppendTable:
         """The raw rows that loads have set aside, whole, with their faults."""
