@@ -33,7 +33,8 @@ TIME_TEXTS = [
 ]
 DATE_TEXTS = ["2025-01-13", " 2024-02-29 ", "2025-02-29", "2025-1-3", "2025-01-13 00:00:00", ""]
 JSON_VALUES = [None, True, "12.5", "", "n/a", [1], {"a": 1}, 0, -3, 12.0, 12.5, 10**20]
-NOT_OBJECTS = ["", "null", "7", '"text"', '[{"c": 1}]', "<html>", "{'c': 1}", '{"c": 1} x', '{"c": 1}{"c": 2}', '{"c": 1']
+NEARLY_OBJECTS = ["{'c': 1}", '{"c": 1} x', '{"c": 1}{"c": 2}', '{"c": 1']
+NOT_OBJECTS = ["", "null", "7", '"text"', '[{"c": 1}]', "<html>", *NEARLY_OBJECTS]
 # The first day lies before the reporting period. On the last, New York skips the hour from 02:00.
 DAYS = [datetime(2024, 11, 29), *(datetime(2024, 12, 20) + timedelta(days=n) for n in range(29)), datetime(2025, 3, 9)]
 MINUTES_OF_DAY = [0, 150, 869, *range(870, 990, 5), 1259, 1260, 1439]
@@ -48,16 +49,18 @@ class _Dice(random.Random):
 
     def moment(self) -> datetime:
         day = self.mostly(datetime(2025, 1, 9), DAYS, 0.8)
-        return day + timedelta(minutes=self.choice(MINUTES_OF_DAY), seconds=self.mostly(0, [0.000001, 0.5, 10, 59], 0.3))
+        minutes, seconds = self.choice(MINUTES_OF_DAY), self.mostly(0, [0.000001, 0.5, 10, 59], 0.3)
+        return day + timedelta(minutes=minutes, seconds=seconds)
 
     def price(self) -> float | None:
         return self.mostly(self.mostly(100.0, PRICES, 0.45), BAD_PRICES)
 
     def envelope(self, topic: str, offsets: range) -> dict:
-        return kafka(self.choice(offsets), self.mostly(topic, ["other", "t" * 51], 0.03), self.randrange(2), self.moment())
+        offset, topic = self.choice(offsets), self.mostly(topic, ["other", "t" * 51], 0.03)
+        return kafka(offset, topic, self.randrange(2), self.moment())
 
     def spoiled(self, fields: dict) -> str:
-        kept = {name: self.mostly(value, JSON_VALUES, 0.05) for name, value in fields.items() if self.random() > 0.03}
+        kept = {name: self.mostly(fields[name], JSON_VALUES, 0.05) for name in fields if self.random() > 0.03}
         return self.mostly(json.dumps(kept, ensure_ascii=self.random() < 0.5), NOT_OBJECTS, 0.05)
 
     def with_copies(self, rows: list[dict]) -> list[dict]:
@@ -126,10 +129,10 @@ def _topic_record(dice: _Dice, offset: int) -> dict:
     topic = dice.choice(["stock-data"] * 12 + ["stock-alerts"] * 6 + ["heartbeat"])
     moment = dice.choice([datetime(2025, 1, 24, 23, 59, 50), datetime(2025, 3, 9, 2, 30)])
     moment += timedelta(seconds=dice.choice([0, 5, 10, 10.000001, 20, 35, 3600]))
-    price = dice.choice(PRICES)
+    price, time_forms = dice.choice(PRICES), [millis(moment) // 1000, moment.isoformat()]
     fields = {
         "symbol": dice.symbol(),
-        "timestamp": dice.mostly(dice.choice([millis(moment) // 1000, moment.isoformat()]), [1736866800.0, *TIME_TEXTS]),
+        "timestamp": dice.mostly(dice.choice(time_forms), [1736866800.0, *TIME_TEXTS]),
         **{"open": dice.choice([0, *PRICES]), "high": 300, "low": 1.5, "close": price, "current_price": price},
         **{"volume": dice.choice([7, 7.0, 2**62 + 1]), "source": "finnhub", "processed_at": "2025-01-24T23:59:50"},
         "date": dice.mostly(None, DATE_TEXTS, 0.15),

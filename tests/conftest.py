@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -29,14 +30,28 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
-    """Folders of input tables: the sample data, made-up tables full of edge cases, and empty tables."""
+    """Folders of input tables: two sizes of sample data, made-up tables full of edge cases, and empty tables."""
     return {
         "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
+        "large": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"),
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables()),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
     }
 
 
+@pytest.fixture(scope="module")
+def run_ahead(request):
+    """Start a function for all selected cases of a test in a few threads: on small data a job mostly waits."""
+    pool = ThreadPoolExecutor(4)
+
+    def start(test, function) -> dict:
+        cases = (item for item in request.session.items if getattr(item, "function", None) is test)
+        return {case.name: pool.submit(function, **case.callspec.params) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

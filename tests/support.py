@@ -1,7 +1,9 @@
 """Builders for small input tables, and comparison of results. All values here are made up for the tests."""
 
+import io
 import json
 import math
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -9,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tickyard.schemas import TABLES
+from tickyard.schemas import TABLES, ddl
 
 START = datetime(2025, 1, 14, 15)
 EPOCH = datetime(1970, 1, 1)
@@ -71,7 +73,8 @@ def series_bar(close: str = "10.0", volume: str = "100") -> dict:
 
 
 def series_response(response_id: int, bars: dict, daily: bool = True, **cells) -> dict:
-    kind, key = ("TIME_SERIES_DAILY", "Time Series (Daily)") if daily else ("TIME_SERIES_INTRADAY", "Time Series (1min)")
+    kind = "TIME_SERIES_DAILY" if daily else "TIME_SERIES_INTRADAY"
+    key = "Time Series (Daily)" if daily else "Time Series (1min)"
     call = {"response_id": response_id, "series_kind": kind, "symbol": "AAA", "fetched_at": START, "http_status": 200}
     return {**call, "body": json.dumps({"Meta Data": {}, key: bars}), **cells}
 
@@ -81,12 +84,13 @@ def rule(symbol: str = "AAA", high: float = 20.0, low: float = 10.0) -> dict:
 
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
-    return pa.Table.from_pylist(rows, pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in TABLES[name].items()]))
+    columns = [(column, _ARROW_TYPES[kind]) for column, kind in TABLES[name].items()]
+    return pa.Table.from_pylist(rows, pa.schema(columns))
 
 
 def table(spark, name: str, rows: list[dict]):
     """A DataFrame with the columns of the named table. Cells that a row doesn't give are null."""
-    return spark.createDataFrame(arrow_table(name, rows))
+    return spark.createDataFrame(arrow_table(name, rows), ddl(TABLES[name]))
 
 
 def add_file(data_dir: Path, name: str, rows: list[dict]) -> None:
@@ -110,6 +114,16 @@ def values(rows, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def data_files(folder: Path) -> set[Path]:
+    return {path for path in folder.rglob("*.parquet") if path.is_file()}
+
+
+def physical_plan(rows) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
@@ -120,7 +134,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows in any order; floats may differ by rounding noise."""
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_is_same, found, wanted)), f"{found} != {wanted}"

@@ -1,7 +1,5 @@
 """Every named query that has SQL must return what DuckDB computes from that SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tests.support import assert_same_rows, run_sql
@@ -12,22 +10,17 @@ STATED = stated_results()
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dirs):
-    """The selected cases, started ahead in a few threads: on small data a job mostly waits for scheduling."""
-
+def results(spark, data_dirs, run_ahead):
     def run(data: str, name: str):
         return QUERIES[name](spark, data_dirs[data]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["data"], case["name"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    return run_ahead(test_query_returns_its_stated_result, run)
 
 
 @pytest.mark.parametrize("name", sorted(STATED))
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
-def test_query_returns_its_stated_result(results, data_dirs, data, name):
-    assert_same_rows(results[data, name].result(), run_sql(data_dirs[data], STATED[name]))
+def test_query_returns_its_stated_result(request, results, data_dirs, data, name):
+    assert_same_rows(results[request.node.name].result(), run_sql(data_dirs[data], STATED[name]))
 
 
 def test_every_statement_belongs_to_a_query():

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tickyard.functions.offsets import distinct_offsets, offset_bits, offset_word
 from tickyard.functions.prices import HIGH_PRICE, LOW_PRICE, finite, is_tradable, percent_change
-from tickyard.operators.bars import HOUR, quote_order, valid_quotes
+from tickyard.functions.times import HOUR, to_epoch
+from tickyard.operators.bars import quote_order, valid_quotes
+from tickyard.operators.lookup import join_lookup
 from tickyard.operators.ordering import carry_forward
 from tickyard.operators.rules import raise_alerts, with_band
 from tickyard.operators.sessions import Sessionizer
@@ -71,7 +73,7 @@ def follow_through(alerts: DataFrame, quotes: DataFrame, horizon: timedelta = HO
     """Each alert with its symbol's last quote in the ``horizon`` after it.
 
     Alerts aren't paired with quotes. Each is placed in its symbol's timeline at the end of its horizon,
-    where it picks up the quote before it.
+    where it picks up the quote before it. Quotes that are nowhere near an alert are left out beforehand.
     """
     signals = alerts.where(
         F.col("symbol").isNotNull() & F.col("event_ts").isNotNull() & is_tradable(F.col("current_price"))
@@ -83,8 +85,13 @@ def follow_through(alerts: DataFrame, quotes: DataFrame, horizon: timedelta = HO
         F.col("event_ts").alias("alert_ts"),
         F.col("current_price").alias("alert_price"),
     )
+    periods = F.sequence(to_epoch(F.col("alert_ts"), horizon), to_epoch(F.col("moment"), horizon))
+    watched = signals.select("symbol", F.explode(periods).alias("period")).distinct()
+    ticks = valid_quotes(quotes).withColumn("period", to_epoch(F.col("event_ts"), horizon))
     prices = (
-        valid_quotes(quotes).groupBy(F.col("event_ts").alias("moment"), "symbol").agg(F.max(quote_order()).alias("quote"))
+        join_lookup(ticks, watched, ["symbol", "period"])
+        .groupBy(F.col("event_ts").alias("moment"), "symbol")
+        .agg(F.max(quote_order()).alias("quote"))
     )
     # Quotes have no alert_ts, so they sort before the alerts of the same moment.
     timeline = carry_forward(union_all([prices, signals]), ["symbol"], ["moment", "alert_ts"], "quote")

@@ -26,7 +26,9 @@ CHART_BUCKETS = 200
 
 def _price_tiles(points: DataFrame, keys: Sequence[str], tie_break: str) -> DataFrame:
     point = F.struct("point_ts", tie_break, "price")
-    ends = points.groupBy(*keys).agg(F.min(point).alias("first"), F.max(point).alias("last"), F.count("*").alias("points"))
+    ends = points.groupBy(*keys).agg(
+        F.min(point).alias("first"), F.max(point).alias("last"), F.count("*").alias("points")
+    )
     change = F.coalesce(percent_change(F.col("last.price"), F.col("first.price")), F.lit(0.0))
     return ends.select(
         *keys,

@@ -46,6 +46,7 @@ def market_beta(quotes: DataFrame, min_returns: int = 3) -> DataFrame:
 
 
 def return_correlation(quotes: DataFrame, min_shared_hours: int = 3) -> DataFrame:
+    """Pearson correlation of the hourly returns of each two symbols, over the hours that both have."""
     return pairwise_correlation(hourly_returns(quotes), min_shared_hours)
 
 
@@ -58,9 +59,11 @@ def correlation_clusters(quotes: DataFrame, min_correlation: float = 0.5, min_sh
         .select(F.col("symbol_a").alias("source"), F.col("symbol_b").alias("target"))
     )
     link_ends = links.select(F.explode(F.array("source", "target")).alias("node"), F.lit(1).alias("links"))
-    symbols = link_ends.union(returns.select("symbol", F.lit(0))).groupBy("node").agg(F.sum("links").alias("link_count"))
-    members = materialize(connected_components(symbols, links))
-    clusters = members.groupBy("component").agg(F.min("node").alias("cluster_symbol"), F.count("*").alias("cluster_size"))
+    mentions = link_ends.union(returns.select("symbol", F.lit(0)))
+    members = materialize(connected_components(mentions.groupBy("node").agg(F.sum("links").alias("link_count")), links))
+    clusters = members.groupBy("component").agg(
+        F.min("node").alias("cluster_symbol"), F.count("*").alias("cluster_size")
+    )
     return join_lookup(members, clusters, ["component"]).select(
         F.col("node").alias("symbol"), "cluster_symbol", "cluster_size", "link_count"
     )

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickyard.functions.prices import rounded_percent_change
-from tickyard.functions.times import timestamp_literal
-from tickyard.operators.bars import HOUR, along_bars, daily_closes, hourly_closes, hourly_returns, valid_quotes
+from tickyard.functions.times import HOUR, timestamp_literal
+from tickyard.operators.bars import along_bars, daily_closes, hourly_closes, hourly_returns, valid_quotes
 from tickyard.operators.smoothing import with_exponential_average
 
 # Averages closer than this share of their size count as equal, so float noise causes no crossover.

@@ -1,45 +1,26 @@
 """The command line: ``python -m tickyard COMMAND --help``.
 
-Each command is a function below. Its parameters after ``spark`` are its options, described in ``_OPTIONS``;
-those without a default are required.
+Each function in ``commands.COMMANDS`` becomes a command. Its parameters after ``spark`` are its options,
+described here; those without a default are required.
 """
 
 import argparse
 import inspect
 import logging
-import signal
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
-from functools import partial
-from threading import Event
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from tickyard import schemas
-from tickyard.deployment import Deployment
-from tickyard.feeds import live, series
-from tickyard.functions.market_hours import days_between
-from tickyard.landing import recovery
-from tickyard.landing import upkeep as raw_upkeep
-from tickyard.operators.rules import default_rules
+from tickyard.commands import COMMANDS, FEED_BY_NAME
 from tickyard.plans.catalog import named_queries
 from tickyard.session import build_session
-from tickyard.sources.legacy import migrate_legacy_folder
-from tickyard.sources.raw_zone import RawZone
-from tickyard.sources.tables import read_parquet, read_table, stream_table
-from tickyard.sources.topics import open_topics
-from tickyard.streaming import alerts, ingest, quotes, runner
-from tickyard.warehouse import daily_bars, loads, upkeep
-from tickyard.warehouse.store import Warehouse
 
-SHOWN_ROWS = 100
-
-_FEEDS = {feed.name: feed for feed in schemas.FEEDS}
 _OPTIONS = {
     "responses": {"help": "Parquet table of provider responses"},
     "rules": {"help": "Parquet table of alert limits (default: the built-in rules)"},
     "symbols": {"help": "comma-separated symbols to track (default: all)"},
+    "symbol": {"help": "the symbol to chart"},
     "topics": {"help": "kafka://HOST:PORT, or a folder of topic records"},
     "raw_zone": {"help": "folder of the raw zone"},
     "warehouse": {"help": "folder of the warehouse"},
@@ -49,230 +30,25 @@ _OPTIONS = {
     "output": {"help": "where to write"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "drain": {"help": "handle what has arrived and stop", "action": "store_true"},
-    "feed": {"help": "which table", "choices": list(_FEEDS)},
+    "batch_limit": {"help": "most records (from Kafka) or files (from a folder) in one batch", "type": int},
+    "feed": {"help": "which table", "choices": list(FEED_BY_NAME)},
     "day": {"help": "folder day, YYYY-MM-DD (default: all)", "type": date.fromisoformat},
     "start": {"help": "first day, YYYY-MM-DD", "type": date.fromisoformat},
     "end": {"help": "last day, YYYY-MM-DD", "type": date.fromisoformat},
+    "as_of": {"help": "the UTC time to report for (default: now)", "type": datetime.fromisoformat},
     "loaded_before": {"help": "leave out loads from this UTC time on", "type": datetime.fromisoformat},
     "days_back": {"help": "newest bars to publish per response (default: %(default)s)", "type": int},
     "name": {"help": "a query that the command 'queries' lists", "choices": list(named_queries()), "metavar": "NAME"},
     "data": {"help": "folder of input tables, or a warehouse"},
 }
-_COMMANDS: list[Callable] = []
-
-
-def _command(function: Callable) -> Callable:
-    _COMMANDS.append(function)
-    return function
-
-
-def _rules(spark: SparkSession, path: str | None) -> DataFrame:
-    return read_parquet(spark, path, schemas.ALERT_THRESHOLDS) if path else default_rules(spark)
-
-
-def _responses(spark: SparkSession, path: str, schema: schemas.Schema, symbols: str | None) -> DataFrame:
-    responses = read_parquet(spark, path, schema)
-    return responses if symbols is None else responses.where(F.col("symbol").isin(symbols.split(",")))
-
-
-def _serve(start_job: Callable, drain: bool) -> None:
-    shutdown = Event()
-    if drain:
-        shutdown.set()
-    else:
-        for number in (signal.SIGINT, signal.SIGTERM):
-            signal.signal(number, lambda *_: shutdown.set())
-    runner.serve(start_job, shutdown)
-
-
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
-
-
-@_command
-def publish_live(spark, responses, topics, rules=None, symbols=None):
-    """Publish one quote per poll, with failover, and the alerts that the quotes raise."""
-    tracked = _responses(spark, responses, schemas.QUOTE_RESPONSES, symbols)
-    _show(live.publish_live_quotes(tracked, _rules(spark, rules), open_topics(spark, topics)).groupBy("topic").count())
-
-
-@_command
-def publish_daily(spark, responses, topics, days_back=series.DEFAULT_DAYS_BACK, symbols=None):
-    """Publish the newest bars of each accepted daily series."""
-    tracked = _responses(spark, responses, schemas.SERIES_RESPONSES, symbols)
-    series.publish_daily_history(tracked, open_topics(spark, topics), days_back)
-
-
-@_command
-def publish_intraday(spark, responses, topics=None, symbols=None):
-    """Show the newest bar of each accepted one-minute series, and publish it if topics are given."""
-    tracked = _responses(spark, responses, schemas.SERIES_RESPONSES, symbols)
-    _show(series.publish_intraday_bars(tracked, open_topics(spark, topics) if topics else None).bars)
-
-
-@_command
-def replay(spark, warehouse, topics):
-    """Refill the quote topic from the warehouse."""
-    live.replay_quotes(read_table(spark, warehouse, schemas.QUOTES.table), open_topics(spark, topics))
-
-
-@_command
-def land(spark, topics, raw_zone, checkpoint, drain=False):
-    """Stream both topics into the raw zone, writing every minute and at shutdown."""
-    records = open_topics(spark, topics).read_stream()
-    _serve(partial(ingest.start_landing, records, RawZone(spark, raw_zone), checkpoint), drain)
-
-
-@_command
-def catch_up(spark, topics, raw_zone):
-    """Land the records beyond what the raw zone holds, without a checkpoint."""
-    recovery.catch_up(open_topics(spark, topics).read(), RawZone(spark, raw_zone))
-
-
-@_command
-def dead_letters(spark, topics, output):
-    """Store the topic records that can't be used."""
-    _show(recovery.collect_dead_letters(open_topics(spark, topics).read(), output).read().groupBy("reason").count())
-
-
-@_command
-def compact(spark, raw_zone, output, start, end):
-    """Rewrite days of the raw zone as a few large files each."""
-    for feed in schemas.FEEDS:
-        raw = RawZone(spark, raw_zone).read(feed, days_between(start, end))
-        raw_upkeep.compact(raw, raw_upkeep.raw_days_table(spark, output, feed))
-
-
-@_command
-def migrate(spark, source, output, feed):
-    """Rewrite a legacy folder whose files disagree on their schema as one typed table."""
-    migrate_legacy_folder(spark, source, output, _FEEDS[feed].typed_schema)
-
-
-@_command
-def setup(spark, warehouse, database):
-    """Create the warehouse's tables and views where absent, and count their rows."""
-    store = Warehouse(spark, warehouse, database)
-    store.create()
-    _show(store.row_counts())
-
-
-@_command
-def load(spark, raw_zone, warehouse, day=None, feed=None, database=None):
-    """Load one day of the raw zone, or all of it, into one table or both."""
-    store = Warehouse(spark, warehouse, database)
-    store.create()
-    for chosen in [_FEEDS[feed]] if feed else schemas.FEEDS:
-        loads.load(store, chosen, RawZone(spark, raw_zone).read(chosen, [day] if day else None))
-
-
-@_command
-def load_stream(spark, raw_zone, warehouse, checkpoint, database=None, drain=False):
-    """Load new raw files at once and then every ten minutes."""
-    store = Warehouse(spark, warehouse, database)
-    _serve(partial(ingest.start_loading, RawZone(spark, raw_zone), store, checkpoint), drain)
-
-
-@_command
-def backfill(spark, raw_zone, warehouse, start, end, database=None):
-    """Load a range of days and report each one. The exit status is 1 if any day failed."""
-    days = loads.backfill(Warehouse(spark, warehouse, database), RawZone(spark, raw_zone).read, start, end).collect()
-    for day in sorted(days):
-        print(", ".join(f"{name}={value}" for name, value in day.asDict().items()))
-    succeeded = sum(day.succeeded for day in days)
-    print(f"{succeeded} of {len(days)} days succeeded")
-    return int(succeeded < len(days))
-
-
-@_command
-def merge(spark, raw_zone, warehouse, database=None):
-    """Load each quote message that the warehouse lacks, once."""
-    merged = loads.merge_quotes(Warehouse(spark, warehouse, database), RawZone(spark, raw_zone).read(schemas.QUOTES))
-    _show(merged.groupBy("action").count())
-
-
-@_command
-def refresh_summary(spark, warehouse, output, loaded_before=None):
-    """Fold newly loaded quotes into the stored daily summary."""
-    upkeep.refresh_daily_summary(read_table(spark, warehouse, schemas.QUOTES.table), output, loaded_before)
-
-
-@_command
-def upsert_bars(spark, responses, output):
-    """Bring the table of daily bars up to date from history responses."""
-    daily_bars.upsert_daily_bars(read_parquet(spark, responses, schemas.SERIES_RESPONSES), output)
-
-
-@_command
-def run(spark, responses, root, rules=None, symbols=None):
-    """Run every stage from provider responses to the warehouse, and show the latest prices."""
-    deployment = Deployment(spark, root)
-    deployment.run(_responses(spark, responses, schemas.QUOTE_RESPONSES, symbols), _rules(spark, rules))
-    _show(deployment.latest_prices().orderBy("symbol"))
-
-
-@_command
-def stream_alerts(spark, topics, output, checkpoint, rules=None, drain=False):
-    """Raise price alerts from the quote topic and publish them to the topics at the output."""
-    records, target = open_topics(spark, topics).read_stream(), open_topics(spark, output)
-    _serve(partial(alerts.start_price_alerts, records, _rules(spark, rules), target, checkpoint), drain)
-
-
-@_command
-def stream_crossings(spark, topics, output, checkpoint, rules=None, drain=False):
-    """Store a notice whenever a symbol leaves or re-enters its price band."""
-    records = open_topics(spark, topics).read_stream()
-    _serve(partial(alerts.start_crossings, records, _rules(spark, rules), output, checkpoint), drain)
-
-
-@_command
-def stream_matches(spark, topics, output, checkpoint, drain=False):
-    """Match alerts with the quotes that triggered them."""
-    records = open_topics(spark, topics).read_stream()
-    _serve(partial(alerts.AlertMatches(spark, output).start, records, checkpoint), drain)
-
-
-@_command
-def stream_latest(spark, topics, output, checkpoint, drain=False):
-    """Keep each symbol's latest price current."""
-    _serve(partial(quotes.start_latest_prices, open_topics(spark, topics).read_stream(), output, checkpoint), drain)
-
-
-@_command
-def stream_dedupe(spark, topics, output, checkpoint, drain=False):
-    """Store each live quote exactly once."""
-    _serve(partial(quotes.start_deduplication, open_topics(spark, topics).read_stream(), output, checkpoint), drain)
-
-
-@_command
-def stream_bars(spark, warehouse, output, checkpoint, drain=False):
-    """Keep five-minute bars current from the quotes that arrive in the warehouse."""
-    _serve(partial(quotes.start_bars, stream_table(spark, warehouse, schemas.QUOTES.table), output, checkpoint), drain)
-
-
-@_command
-def stream_sessions(spark, warehouse, output, checkpoint, drain=False):
-    """Keep each symbol's stretches of unbroken quoting current."""
-    arriving = stream_table(spark, warehouse, schemas.QUOTES.table)
-    _serve(partial(quotes.start_sessions, arriving, output, checkpoint), drain)
-
-
-@_command
-def query(spark, name, data, output=None):
-    """Run a named query, and write its result to a new Parquet folder or show its first rows."""
-    result = named_queries()[name](spark, data)
-    if output:
-        result.write.parquet(output)
-    else:
-        _show(result)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickyard", description="Market quotes on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for function in _COMMANDS:
-        command = commands.add_parser(function.__name__.replace("_", "-"), help=function.__doc__)
-        command.description = function.__doc__
+    for function in COMMANDS:
+        summary = inspect.getdoc(function)
+        command = commands.add_parser(function.__name__.replace("_", "-"), help=summary, description=summary)
         command.set_defaults(function=function)
         for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
             presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
@@ -282,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     options = vars(_parser().parse_args(arguments))
     function = options.pop("function")
     if function is None:

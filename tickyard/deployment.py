@@ -4,6 +4,7 @@ import logging
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,12 +47,8 @@ class Deployment:
 
     def run(self, responses: DataFrame, rules: DataFrame, stages: Sequence[str] = STAGES) -> dict[str, float]:
         """Run the stages in order, log each one's status and return the seconds that each took."""
-        checkpoints = f"{self.path}/checkpoints"
-        jobs = {
-            "publish": lambda: publish_live_quotes(responses, rules, self.topics),
-            "land": lambda: wait_for(start_landing(self.topics.read_stream(), self.zone, f"{checkpoints}/land", None)),
-            "load": lambda: wait_for(*start_loading(self.zone, self.warehouse, f"{checkpoints}/load", None)),
-        }
+        publish = partial(publish_live_quotes, responses, rules, self.topics)
+        jobs = dict(zip(STAGES, (publish, self._land, self._load)))
         seconds = {}
         for stage in stages:
             started = time.monotonic()
@@ -64,6 +61,12 @@ class Deployment:
             log.info("Stage %s succeeded in %.1f s", stage, seconds[stage])
         return seconds
 
+    def _land(self) -> None:
+        wait_for(start_landing(self.topics.read_stream(), self.zone, f"{self.path}/checkpoints/land", every=None))
+
+    def _load(self) -> None:
+        wait_for(*start_loading(self.zone, self.warehouse, f"{self.path}/checkpoints/load", every=None))
+
     def latest_prices(self) -> DataFrame:
         """Each loaded symbol's latest price, with its numbers of quotes and alerts."""
         quotes, alerts = self.warehouse.table(QUOTES).read(), self.warehouse.table(ALERTS).read()

@@ -1,74 +1,74 @@
 """The live producer: one quote per poll from whichever provider answered, and the alerts it raises."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickyard.feeds.messages import alert_message, as_records, quote_message
-from tickyard.functions.json_fields import whole_number
-from tickyard.functions.prices import finite
 from tickyard.functions.text_forms import to_double
-from tickyard.functions.times import epoch_millis, epoch_seconds, from_epoch_seconds, utc_now
-from tickyard.operators.parsing import with_json_object
+from tickyard.functions.times import MILLISECOND, SECOND, from_epoch, to_epoch, utc_now
+from tickyard.operators.parsing import JsonObject, with_parsed
 from tickyard.operators.rules import raise_alerts
 from tickyard.schemas import ALERTS, QUOTES
 from tickyard.session import materialize, side_by_side
-from tickyard.sources.tables import union_all
+from tickyard.sources.tables import union_labelled
 from tickyard.sources.topics import Topics
 
+# The providers in the order in which they are asked.
 PRIMARY = "finnhub"
 FALLBACK = "twelvedata"
+HTTP_OK = 200
 # In a topic folder, live messages are numbered by their poll within this partition.
 LIVE_PARTITION = 0
 
 # Current price, the day's open, high and low so far, and volume.
-_PRIMARY_BODY = {"c": "double", "o": "double", "h": "double", "l": "double", "v": "variant"}
+_PRIMARY_BODY = dict.fromkeys(["c", "o", "h", "l", "v"], "double")
 _FALLBACK_BODY = {"price": "string"}
 _DAY_VALUES = ("open_price", "high_price", "low_price", "volume")
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Each response with its outcome, which is 'ok' or the first reason it is unusable, and its prices."""
-    provider, status, fields = F.col("provider"), F.col("http_status"), F.col("fields")
-    body = F.when(provider.isin(PRIMARY, FALLBACK) & (status == 200), F.col("body"))
-    price = F.when(provider == PRIMARY, finite(fields["c"])).otherwise(to_double(fields["price"]))
+    provider, status, price = F.col("provider"), F.col("http_status"), F.col("price")
+    is_known = provider.isin(PRIMARY, FALLBACK)
+    body = JsonObject(F.when(is_known & (status == HTTP_OK), F.col("body")), _PRIMARY_BODY | _FALLBACK_BODY)
+    quoted = F.when(provider == PRIMARY, body.number("c")).otherwise(to_double(body["price"]))
     outcome = (
-        F.when(~provider.isin(PRIMARY, FALLBACK), "unknown_provider")
+        F.when(~is_known, "unknown_provider")
         .when(status.isNull(), "no_response")
-        .when(status != 200, "http_error")
-        .when(fields.isNull(), "bad_body")
-        .when(F.col("price").isNull(), "no_price")
+        .when(status != HTTP_OK, "http_error")
+        .when(~body.is_object(), "bad_body")
+        .when(price.isNull(), "no_price")
         .otherwise("ok")
     )
-    has_day_values = (provider == PRIMARY) & F.col("price").isNotNull()
-    day_values = [finite(fields["o"]), finite(fields["h"]), finite(fields["l"]), whole_number(fields["v"])]
-    return (
-        with_json_object(responses, "fields", body, {**_PRIMARY_BODY, **_FALLBACK_BODY})
-        .withColumn("price", price)
-        .withColumn("outcome", outcome)
-        .withColumns({name: F.when(has_day_values, value) for name, value in zip(_DAY_VALUES, day_values)})
-        .drop("fields", "body")
+    has_day_values = (provider == PRIMARY) & price.isNotNull()
+    day_values = [body.number("o"), body.number("h"), body.number("l"), body.whole_number("v")]
+    return with_parsed(body.parse(responses), {"price": quoted}).select(
+        *responses.drop("body").columns,
+        outcome.alias("outcome"),
+        "price",
+        *(F.when(has_day_values, value).alias(name) for name, value in zip(_DAY_VALUES, day_values)),
     )
 
 
 def poll_quotes(responses: DataFrame) -> DataFrame:
     """One quote per poll that has a usable response: the primary provider's if any, then the earliest call."""
-    answer = F.struct(
-        (F.col("provider") != PRIMARY).alias("is_fallback"),
-        "response_id",
-        "provider",
-        "symbol",
-        "fetched_at",
-        "price",
-        *_DAY_VALUES,
-    )
-    chosen = parse_responses(responses).where(F.col("price").isNotNull()).groupBy("poll_id").agg(F.min(answer).alias("answer"))
-    return chosen.select("poll_id", "answer.*").select(
-        "poll_id",
-        "symbol",
-        from_epoch_seconds(epoch_seconds(F.col("fetched_at"))).alias("event_ts"),
-        F.col("price").alias("close_price"),
-        *_DAY_VALUES,
-        F.col("provider").alias("data_source"),
+    preference = [(F.col("provider") != PRIMARY).alias("is_fallback"), "response_id"]
+    answer = F.struct(*preference, "provider", "symbol", "fetched_at", "price", *_DAY_VALUES)
+    return (
+        parse_responses(responses)
+        .where(F.col("price").isNotNull())
+        .groupBy("poll_id")
+        .agg(F.min(answer).alias("answer"))
+        .select(
+            "poll_id",
+            "answer.symbol",
+            from_epoch(to_epoch(F.col("answer.fetched_at"), SECOND), SECOND).alias("event_ts"),
+            F.col("answer.price").alias("close_price"),
+            *(f"answer.{name}" for name in _DAY_VALUES),
+            F.col("answer.provider").alias("data_source"),
+        )
     )
 
 
@@ -82,17 +82,18 @@ def publish_live_quotes(responses: DataFrame, rules: DataFrame, topics: Topics)
             "processed_at": utc_now(),
             "kafka_partition": F.lit(LIVE_PARTITION),
             "kafka_offset": F.col("poll_id"),
-            "kafka_timestamp": epoch_millis(F.col("event_ts")),
+            "kafka_timestamp": to_epoch(F.col("event_ts"), MILLISECOND),
         }
     )
     alerts = raise_alerts(quotes, rules).drop(*_DAY_VALUES, "data_source")
-    outgoing = {
-        QUOTES.topic: as_records(quotes, quote_message(epoch_seconds(F.col("event_ts")))),
-        ALERTS.topic: as_records(alerts, alert_message()),
-    }
-    side_by_side(responses.sparkSession, lambda topic: topics.publish(topic, outgoing[topic]), outgoing)
-    published = union_all(rows.withColumn("topic", F.lit(feed.topic)) for feed, rows in ((QUOTES, quotes), (ALERTS, alerts)))
-    return published.select(
+    side_by_side(
+        responses.sparkSession,
+        [
+            partial(topics.publish, QUOTES.topic, as_records(quotes, _live_message())),
+            partial(topics.publish, ALERTS.topic, as_records(alerts, alert_message())),
+        ],
+    )
+    return union_labelled("topic", {QUOTES.topic: quotes, ALERTS.topic: alerts}).select(
         "poll_id",
         "topic",
         "symbol",
@@ -105,9 +106,10 @@ def publish_live_quotes(responses: DataFrame, rules: DataFrame, topics: Topics)
     )
 
 
-def replay_quotes(quotes: DataFrame, topics: Topics) -> DataFrame:
-    """Publish stored live quotes again, to refill the quote topic, and return the records."""
-    live = quotes.where(F.col("event_ts").isNotNull())
-    records = as_records(live, quote_message(epoch_seconds(F.col("event_ts"))))
-    topics.publish(QUOTES.topic, records)
-    return records
+def replay_quotes(quotes: DataFrame, topics: Topics) -> None:
+    """Publish stored live quotes again, to refill the quote topic."""
+    topics.publish(QUOTES.topic, as_records(quotes.where(F.col("event_ts").isNotNull()), _live_message()))
+
+
+def _live_message() -> Column:
+    return quote_message(to_epoch(F.col("event_ts"), SECOND))

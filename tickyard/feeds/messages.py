@@ -1,14 +1,22 @@
 """The wire format of the topics: UTF-8 JSON objects keyed by symbol."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickyard.functions.json_fields import encode_object
 from tickyard.functions.prices import finite
 from tickyard.schemas import PRICES
 
 DAILY_DATA_TYPE = "daily"
 
+# Null fields are written out, and timestamps become ISO text with microseconds.
+_WIRE_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def _json_object(fields: Mapping[str, Column]) -> Column:
+    return F.to_json(F.struct(*(value.alias(name) for name, value in fields.items())), _WIRE_FORMAT)
+
 
 def _bar_fields() -> dict[str, Column]:
     return {
@@ -20,18 +28,18 @@ def _bar_fields() -> dict[str, Column]:
 
 
 def quote_message(timestamp: Column) -> Column:
-    return encode_object({"symbol": F.col("symbol"), "timestamp": timestamp, **_bar_fields()})
+    return _json_object({"symbol": F.col("symbol"), "timestamp": timestamp, **_bar_fields()})
 
 
 def daily_message() -> Column:
-    return encode_object(
+    return _json_object(
         {"symbol": F.col("symbol"), "date": F.col("bar_date"), **_bar_fields(), "data_type": F.lit(DAILY_DATA_TYPE)}
     )
 
 
 def alert_message() -> Column:
     fields = {name: F.col(name) for name in ("symbol", "alert_type", "current_price", "threshold")}
-    return encode_object({**fields, "timestamp": F.col("event_ts")})
+    return _json_object({**fields, "timestamp": F.col("event_ts")})
 
 
 def as_records(rows: DataFrame, message: Column) -> DataFrame:

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from tickyard.feeds.live import LIVE_PARTITION
 from tickyard.feeds.messages import DAILY_DATA_TYPE, as_records, daily_message, quote_message
-from tickyard.functions import json_fields
-from tickyard.functions.text_forms import to_double, to_integer
-from tickyard.functions.times import epoch_millis, utc_now
-from tickyard.operators.parsing import with_json_object, with_parsed
-from tickyard.schemas import PRICES, QUOTES
+from tickyard.functions.text_forms import to_doubles, to_integers
+from tickyard.functions.times import MILLISECOND, to_epoch, utc_now
+from tickyard.operators.parsing import JsonObject, with_parsed
+from tickyard.schemas import PRICES, QUOTES, ddl
 from tickyard.session import materialize
 from tickyard.sources.topics import Topics
 
@@ -23,19 +22,19 @@ log = logging.getLogger(__name__)
 
 DAILY = "TIME_SERIES_DAILY"
 INTRADAY = "TIME_SERIES_INTRADAY"
+# The source that one-minute bars name, and the one that daily bars name.
+HISTORY_PROVIDER = "alpha_vantage"
 DAILY_SOURCE = "alpha_vantage_historical"
-INTRADAY_SOURCE = "alpha_vantage"
 DEFAULT_DAYS_BACK = 30
 BAR_VALUES = (*PRICES, "volume")
 
+_FIRST_ERROR_STATUS = 400
 # The provider's names for the series, for a bar's cells, and for its two kinds of refusal.
 _SERIES_KEYS = {DAILY: "Time Series (Daily)", INTRADAY: "Time Series (1min)"}
 _CELL_KEYS = dict(zip(BAR_VALUES, ("1. open", "2. high", "3. low", "4. close", "5. volume")))
-_ERROR_KEY = "Error Message"
-_RATE_LIMIT_KEY = "Note"
-
-_BODY = dict.fromkeys([*_SERIES_KEYS.values(), _ERROR_KEY, _RATE_LIMIT_KEY], "variant")
-_SERIES = "map<string, struct<{}>>".format(", ".join(f"`{key}` variant" for key in _CELL_KEYS.values()))
+_REFUSAL_KEYS = {"Error Message": "error", "Note": "rate_limited"}
+# A number as the value of any key, which a body as the provider writes it never has.
+_NUMBER_VALUE = r'"\s*:\s*[-\d]'
 
 # In a topic folder, messages are numbered by their response. Daily bars take one partition for each age.
 _INTRADAY_PARTITION = LIVE_PARTITION + 1
@@ -56,64 +55,87 @@ def parse_series(responses: DataFrame) -> DataFrame:
     ``bars`` is sorted newest first. Of a daily response all bars are checked, of an intraday one only the
     newest; a single bad cell among them rejects the response.
     """
-    is_daily, fields = F.col("series_kind") == DAILY, F.col("fields")
-    answered = F.coalesce(F.col("http_status") < 400, F.lit(False))
-    known = responses.where(F.col("series_kind").isin(*_SERIES_KEYS))
-    bodies = with_json_object(known, "fields", F.when(answered, F.col("body")), _BODY)
-
-    series = F.when(is_daily, fields[_SERIES_KEYS[DAILY]]).otherwise(fields[_SERIES_KEYS[INTRADAY]])
-    keyed = with_parsed(bodies, {"series": series.try_cast(_SERIES)})
-    newest = F.array_max(F.map_keys("series"))
-    only_newest = F.array(F.struct(newest.alias("key"), F.col("series")[newest].alias("value")))
-    checked = F.when(is_daily, F.map_entries("series")).otherwise(only_newest)
-    converted = with_parsed(keyed, {"bars": F.sort_array(F.transform(checked, _typed_bar), asc=False)})
-
-    refusal = (
-        F.when(~answered, "request_failed")
-        .when(fields.isNull(), "bad_body")
-        .when(fields[_ERROR_KEY].isNotNull(), "error")
-        .when(fields[_RATE_LIMIT_KEY].isNotNull(), "rate_limited")
-        .when(newest.isNull(), "empty")
-    )
-    has_bad_bar = F.exists("bars", lambda bar: F.greatest(*(bar[name].isNull() for name in BAR_VALUES)))
-    return converted.withColumns(
+    series, newest, refusal = F.col("series"), F.col("newest_key"), F.col("refusal")
+    checked = _read_series(responses).withColumns(
         {
-            "outcome": F.coalesce(refusal, F.when(has_bad_bar, "bad_bar").otherwise("accepted")),
-            "bar_count": F.when(refusal.isNull(), F.size("series")).cast("bigint"),
-            "newest_key": F.when(refusal.isNull(), newest),
+            "bar_key": F.when(_is_daily(), F.map_keys(series)).otherwise(F.array(newest)),
+            "cells": F.when(_is_daily(), F.map_values(series)).otherwise(F.array(series[newest])),
         }
-    ).drop("body", "fields", "series")
+    )
+    columns = {name: to_doubles(F.col("cells")[_CELL_KEYS[name]]) for name in PRICES}
+    columns["volume"] = to_integers(F.col("cells")[_CELL_KEYS["volume"]])
+    has_bad_bar = F.greatest(*map(F.isnull, columns))
+    return with_parsed(checked, columns).select(
+        *responses.drop("body").columns,
+        F.coalesce(refusal, F.when(has_bad_bar, "bad_bar").otherwise("accepted")).alias("outcome"),
+        F.when(refusal.isNull(), F.size(series)).cast("bigint").alias("bar_count"),
+        F.when(refusal.isNull(), newest).alias("newest_key"),
+        F.sort_array(F.arrays_zip("bar_key", *columns), asc=False).alias("bars"),
+    )
+
+
+def _is_daily() -> Column:
+    return F.col("series_kind") == DAILY
+
+
+def _series_type(cell_type: str) -> str:
+    return f"map<string, struct<{ddl(dict.fromkeys(_CELL_KEYS.values(), cell_type))}>>"
+
+
+def _read_series(responses: DataFrame) -> DataFrame:
+    """Add the ``series`` of text cells, its ``newest_key``, and the ``refusal`` of a response that has none."""
+    answered = F.coalesce(F.col("http_status") < _FIRST_ERROR_STATUS, F.lit(False))
+    # A variant is present even where the key's value is null.
+    schema = dict.fromkeys(_SERIES_KEYS.values(), _series_type("string")) | dict.fromkeys(_REFUSAL_KEYS, "variant")
+    body = JsonObject(F.when(answered, F.col("body")), schema)
+    daily, intraday = (_text_cells(body, _SERIES_KEYS[kind]) for kind in (DAILY, INTRADAY))
+    refusal = F.coalesce(
+        F.when(~answered, "request_failed"),
+        F.when(~body.is_object(), "bad_body"),
+        *(F.when(body[key].isNotNull(), outcome) for key, outcome in _REFUSAL_KEYS.items()),
+        F.when(F.col("newest_key").isNull(), "empty"),
+    )
+    bodies = body.parse(responses.where(F.col("series_kind").isin(*_SERIES_KEYS)))
+    return (
+        with_parsed(bodies, {"series": F.when(_is_daily(), daily).otherwise(intraday)})
+        .withColumn("newest_key", F.array_max(F.map_keys("series")))
+        .withColumn("refusal", refusal)
+    )
+
 
+def _text_cells(body: JsonObject, key: str) -> Column:
+    """A series with null for whatever isn't text. Only a body of unusual shape is looked at cell by cell."""
 
-def _typed_bar(entry: Column) -> Column:
-    def cell(name: str) -> Column:
-        convert = to_integer if name == "volume" else to_double
-        return convert(json_fields.text(entry["value"][_CELL_KEYS[name]])).alias(name)
+    def texts_only(_: Column, bar: Column) -> Column:
+        is_text = {name: F.schema_of_variant(bar[name]) == "STRING" for name in _CELL_KEYS.values()}
+        return F.struct(*(F.when(is_text[name], bar[name].cast("string")).alias(name) for name in is_text))
 
-    return F.struct(entry["key"].alias("bar_key"), *map(cell, BAR_VALUES))
+    is_usual = body[key].isNotNull() & ~body.document.rlike(_NUMBER_VALUE)
+    cell_by_cell = F.transform_values(body.variant(key).try_cast(_series_type("variant")), texts_only)
+    return F.when(is_usual, body[key]).when(body.is_object(), cell_by_cell)
 
 
 def accepted_bars(parsed: DataFrame, key_name: str) -> DataFrame:
     """One row per checked bar of the accepted responses. ``age`` is 0 for a response's newest bar."""
-    accepted = parsed.where(F.col("outcome") == "accepted")
+    response = parsed.drop("outcome", "bar_count", "newest_key", "bars").columns
+    bars = F.when(F.col("outcome") == "accepted", F.col("bars"))
     return (
-        accepted.select("*", F.posexplode("bars").alias("age", "bar"))
-        .select("*", "bar.*")
-        .drop("bar", "bars", "outcome", "bar_count", "newest_key")
+        parsed.select(*response, F.posexplode(bars).alias("age", "bar"))
+        .select(*response, "age", "bar.*")
         .withColumnRenamed("bar_key", key_name)
     )
 
 
 def daily_bars(responses: DataFrame) -> DataFrame:
     """Every bar of every accepted daily response."""
-    return accepted_bars(parse_series(responses.where(F.col("series_kind") == DAILY)), "bar_date")
+    return accepted_bars(parse_series(responses.where(_is_daily())), "bar_date")
 
 
 def publish_daily_history(responses: DataFrame, topics: Topics, days_back: int = DEFAULT_DAYS_BACK) -> Publication:
     """Publish the newest ``days_back`` bars of each accepted daily response."""
     if days_back < 1:
         raise ValueError("days_back must be at least 1.")
-    parsed = parse_series(responses.where(F.col("series_kind") == DAILY))
+    parsed = parse_series(responses.where(_is_daily()))
     parsed = materialize(parsed.withColumn("bars", F.slice("bars", 1, days_back)))
     bars = accepted_bars(parsed, "bar_date").withColumn("data_source", F.lit(DAILY_SOURCE))
     _publish(bars, daily_message(), _FIRST_DAILY_PARTITION + F.col("age"), topics)
@@ -129,7 +151,7 @@ def publish_intraday_bars(responses: DataFrame, topics: Topics | None) -> Public
     The bar's time stays as the provider wrote it, in the exchange's time zone.
     """
     parsed = materialize(parse_series(responses.where(F.col("series_kind") == INTRADAY)))
-    bars = accepted_bars(parsed, "bar_time").withColumn("data_source", F.lit(INTRADAY_SOURCE))
+    bars = accepted_bars(parsed, "bar_time").withColumn("data_source", F.lit(HISTORY_PROVIDER))
     if topics:
         _publish(bars, quote_message(F.col("bar_time")), F.lit(_INTRADAY_PARTITION), topics)
     return Publication(bars.select("response_id", "symbol", "bar_time", *BAR_VALUES, "data_source"), _rejected(parsed))
@@ -141,7 +163,7 @@ def _publish(bars: DataFrame, message: Column, partition: Column, topics: Topics
             "processed_at": utc_now(),
             "kafka_partition": partition,
             "kafka_offset": F.col("response_id"),
-            "kafka_timestamp": epoch_millis(F.col("fetched_at")),
+            "kafka_timestamp": to_epoch(F.col("fetched_at"), MILLISECOND),
         }
     )
     topics.publish(QUOTES.topic, as_records(stamped, message))

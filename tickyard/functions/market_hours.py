@@ -6,6 +6,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickyard.functions.times import MINUTE
+
 # The regular session as times of day, and the clock hours that it touches.
 MARKET_OPEN = timedelta(hours=14, minutes=30)
 MARKET_CLOSE = timedelta(hours=21)
@@ -31,5 +33,5 @@ def is_trading_hour(moment: Column) -> Column:
 
 def in_session_time(moment: Column) -> Column:
     """Whether the time of day lies in the regular session, on whatever date."""
-    since_midnight = moment - moment.cast("date").cast("timestamp_ntz")
-    return (since_midnight >= F.lit(MARKET_OPEN)) & (since_midnight < F.lit(MARKET_CLOSE))
+    minute_of_day = F.hour(moment) * 60 + F.minute(moment)
+    return (minute_of_day >= MARKET_OPEN // MINUTE) & (minute_of_day < MARKET_CLOSE // MINUTE)

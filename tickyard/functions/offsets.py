@@ -23,3 +23,8 @@ def offset_bits(condition: Column | None = None) -> Column:
 def distinct_offsets(bits: str) -> Column:
     """Aggregate over words: the number of offsets they hold."""
     return F.sum(F.bit_count(bits))
+
+
+def holds_offset(bits: str) -> Column:
+    """Whether a word's bits include the row's own offset."""
+    return F.expr(f"getbit({bits}, int(kafka_offset & 63)) = 1")

@@ -10,8 +10,8 @@ LOW_PRICE = "LOW_PRICE"
 
 
 def is_finite(price: Column) -> Column:
-    # Spark orders NaN above infinity, so this one comparison excludes it too.
-    return F.abs(price) < math.inf
+    # Spark orders NaN above infinity, so the second comparison excludes it too.
+    return (price > -math.inf) & (price < math.inf)
 
 
 def finite(price: Column) -> Column:

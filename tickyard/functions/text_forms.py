@@ -7,8 +7,8 @@ conversion therefore checks the form first, and leaves ranges and real dates to
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickyard.functions.prices import finite
-from tickyard.functions.times import from_epoch_seconds
+from tickyard.functions.prices import finite, is_finite
+from tickyard.functions.times import SECOND, from_epoch
 
 _NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 _INTEGER = r"[+-]?\d+"
@@ -32,13 +32,8 @@ def to_double(text: Column) -> Column:
     return F.when(_has_form(text, _NUMBER), finite(text.try_cast("double")))
 
 
-def to_integer(text: Column) -> Column:
-    """Digits with optional sign, within 64 bits."""
-    return F.when(_has_form(text, _INTEGER), text.try_cast("bigint"))
-
-
 def to_bigint(text: Column) -> Column:
-    """Like ``to_integer``, but the text may end in ``.0``."""
+    """Digits with optional sign and an optional ending ``.0``, within 64 bits."""
     return F.when(_has_form(text, _INTEGER + _POINT_ZERO), _whole_part(text))
 
 
@@ -49,9 +44,26 @@ def to_date(text: Column) -> Column:
 
 def to_timestamp(text: Column) -> Column:
     """Epoch seconds, or a real ``yyyy-MM-dd HH:mm:ss`` with a space or T and up to six fraction digits."""
-    return F.when(_has_form(text, _EPOCH_SECONDS + _POINT_ZERO), from_epoch_seconds(_whole_part(text))).when(
-        _has_form(text, _DATE_TIME), text.try_cast("timestamp_ntz")
+    return F.coalesce(
+        F.when(_has_form(text, _DATE_TIME), text.try_cast("timestamp_ntz")),
+        F.when(_has_form(text, _EPOCH_SECONDS + _POINT_ZERO), from_epoch(_whole_part(text), SECOND)),
     )
 
 
+def to_doubles(texts: Column) -> Column:
+    """A whole array of finite decimal numbers; null if any element is none."""
+    return _converted_array(texts, "double", r"[-+.\deE ]")
+
+
+def to_integers(texts: Column) -> Column:
+    """A whole array of digits with optional sign, within 64 bits; null if any element is something else."""
+    return _converted_array(texts, "bigint", r"[-+\d ]")
+
+
+def _converted_array(texts: Column, kind: str, character: str) -> Column:
+    """Among these few characters the casts are strict, so one check of all texts together is enough."""
+    values = texts.try_cast(f"array<{kind}>")
+    return F.when(F.array_join(texts, "").rlike(rf"\A{character}*\z") & F.forall(values, is_finite), values)
+
+
 FROM_TEXT = {"double": to_double, "bigint": to_bigint, "date": to_date, "timestamp_ntz": to_timestamp}

@@ -4,18 +4,23 @@ Spark's epoch functions and ``date_trunc`` pass through the session time zone. T
 and windows, which don't, so results are the same on every cluster.
 """
 
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MILLIS_PER_DAY = 86_400_000
+MICROSECOND = timedelta(microseconds=1)
+MILLISECOND = timedelta(milliseconds=1)
+SECOND = timedelta(seconds=1)
+MINUTE = timedelta(minutes=1)
+HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
 
 
 def timestamp_sql(moment: datetime) -> str:
     """A SQL literal for the moment. A datetime without a zone is taken as UTC."""
     if moment.tzinfo is not None:
-        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
+        moment = moment.astimezone(UTC).replace(tzinfo=None)
     return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
 
 
@@ -37,7 +42,7 @@ def moment_or_now(moment: datetime | None) -> Column:
 
 def interval_text(duration: timedelta) -> str:
     """The duration in the form that windows and triggers accept."""
-    return f"{duration // timedelta(milliseconds=1)} milliseconds"
+    return f"{duration // MILLISECOND} milliseconds"
 
 
 def floor_div(number: Column, divisor: int) -> Column:
@@ -45,42 +50,34 @@ def floor_div(number: Column, divisor: int) -> Column:
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
 
 
-def from_epoch_seconds(seconds: Column) -> Column:
-    return F.expr(EPOCH_SQL) + seconds * F.expr("INTERVAL 1 SECOND")
-
-
-def from_epoch_millis(millis: Column) -> Column:
-    return F.expr(EPOCH_SQL) + millis * F.expr("INTERVAL 1 MILLISECOND")
-
-
-def date_of_epoch_millis(millis: Column) -> Column:
-    return F.date_from_unix_date(floor_div(millis, MILLIS_PER_DAY).cast("int"))
-
-
-def _exact_seconds(start: Column, end: Column) -> Column:
-    return (end - start).cast("decimal(18,6)")
+def micros_between(start: Column, end: Column) -> Column:
+    return F.call_function("div", end - start, F.lit(MICROSECOND))
 
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from start to end, with their fraction."""
-    return _exact_seconds(start, end).cast("double")
+    return micros_between(start, end) / (SECOND // MICROSECOND)
 
 
-def micros_between(start: Column, end: Column) -> Column:
-    return (_exact_seconds(start, end) * 1_000_000).cast("bigint")
+def from_epoch(count: Column, unit: timedelta) -> Column:
+    """The moment that lies ``count`` units after the start of 1970."""
+    return F.expr(EPOCH_SQL) + count * F.lit(unit)
 
 
-def epoch_seconds(moment: Column) -> Column:
-    """Whole seconds since 1970, rounded down."""
-    return F.floor(_exact_seconds(F.expr(EPOCH_SQL), moment)).cast("bigint")
+def to_epoch(moment: Column, unit: timedelta) -> Column:
+    """Whole units since the start of 1970, rounded down."""
+    return floor_div(micros_between(F.expr(EPOCH_SQL), moment), unit // MICROSECOND)
 
 
-def epoch_millis(moment: Column) -> Column:
-    return F.floor(_exact_seconds(F.expr(EPOCH_SQL), moment) * 1000).cast("bigint")
+def date_of_epoch_millis(millis: Column) -> Column:
+    return F.date_from_unix_date(floor_div(millis, DAY // MILLISECOND).cast("int"))
 
 
 def period_start(moment: Column | str, length: timedelta) -> Column:
-    """Start of the clock-aligned period that holds the moment. Rows without a moment are filtered out."""
+    """Start of the clock-aligned period that holds the moment.
+
+    This is Spark's time window, so it filters out rows without a moment and fits only once in a ``select``.
+    """
     return F.window(moment, interval_text(length))["start"]
 
 

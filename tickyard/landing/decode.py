@@ -1,34 +1,37 @@
 """Decoding topic records. Everything here works row by row, on batches and streams alike."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickyard.functions.json_fields import as_written, is_filled, text, utf8_text, whole_number
-from tickyard.functions.prices import finite
 from tickyard.functions.text_forms import to_date, to_timestamp
 from tickyard.functions.times import date_of_epoch_millis
-from tickyard.operators.parsing import with_json_object, with_parsed
-from tickyard.schemas import ALERTS, KAFKA_COLUMNS, MESSAGE_FIELDS, PRICES, QUOTES, TOPICS, Schema
-
+from tickyard.operators.parsing import JsonObject, with_parsed
+from tickyard.schemas import ALERTS, KAFKA_COLUMNS, MESSAGE_FIELDS, QUOTES, TOPICS
 
-def _messages(records: DataFrame, schema: Schema) -> DataFrame:
-    return with_json_object(records, "message", utf8_text(F.col("msg_value")), schema)
+# The field that holds the price of a quote, and of an alert.
+_MAIN_PRICES = ("close", "current_price")
+_TEXT_FIELDS = ("symbol", "date", "processed_at", "source", "alert_type")
 
 
-def _field(name: str) -> Column:
-    return F.col("message")[name]
+def _message(texts: Iterable[str], numbers: Iterable[str], **other_types: str) -> JsonObject:
+    utf8_text = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    return JsonObject(utf8_text, dict.fromkeys(texts, "string") | dict.fromkeys(numbers, "double") | other_types)
 
 
-def _event_time() -> Column:
-    return to_timestamp(F.col("time_text"))
+def _is_quote() -> Column:
+    return F.col("kafka_topic") == QUOTES.topic
 
 
-def _with_time_text(messages: DataFrame) -> DataFrame:
-    return with_parsed(messages, {"time_text": as_written(_field("timestamp"))})
+def _main_price(message: JsonObject) -> Column:
+    return F.when(_is_quote(), message.number("close")).otherwise(message.number("current_price"))
 
 
-def _by_topic(for_quotes: Column | str, for_alerts: Column | str) -> Column:
-    return F.when(F.col("kafka_topic") == QUOTES.topic, for_quotes).otherwise(for_alerts)
+def _with_event_time(records: DataFrame, message: JsonObject) -> DataFrame:
+    """Parse the records and add their timestamp field as ``event_ts``."""
+    written = message.parse(records).withColumn("event_ts", message.as_written("timestamp"))
+    return written.withColumn("event_ts", to_timestamp(F.col("event_ts")))
 
 
 def raw_messages(records: DataFrame) -> DataFrame:
@@ -36,99 +39,103 @@ def raw_messages(records: DataFrame) -> DataFrame:
 
     Fields become text unchecked; judging them is left to the warehouse load.
     """
-    messages = _messages(records.where(F.col("kafka_topic").isin(*TOPICS)), dict.fromkeys(MESSAGE_FIELDS, "variant"))
-    price = _by_topic(_field("close"), _field("current_price"))
-    is_number = ~F.schema_of_variant(price).isin("STRING", "BOOLEAN")
-    return messages.where(F.schema_of_variant(_field("symbol")) == "STRING").select(
-        *KAFKA_COLUMNS,
-        *(as_written(_field(name)).alias(column) for name, column in MESSAGE_FIELDS.items()),
-        F.when(is_number, price.try_cast("double")).alias("price"),
-        _by_topic(QUOTES.data_type, ALERTS.data_type).alias("data_type"),
-        date_of_epoch_millis(F.col("kafka_timestamp")).alias("folder_date"),
+    message = _message(MESSAGE_FIELDS, [*_MAIN_PRICES, "open", "high", "low", "threshold"], volume="bigint")
+    cells = {name: message[name] if name in _TEXT_FIELDS else message.as_written(name) for name in MESSAGE_FIELDS}
+    return (
+        message.parse(records.where(F.col("kafka_topic").isin(*TOPICS)))
+        .where(message.text("symbol").isNotNull())
+        .select(
+            *KAFKA_COLUMNS,
+            *(cells[name].alias(column) for name, column in MESSAGE_FIELDS.items()),
+            _main_price(message).alias("price"),
+            F.when(_is_quote(), QUOTES.data_type).otherwise(ALERTS.data_type).alias("data_type"),
+            date_of_epoch_millis(F.col("kafka_timestamp")).alias("folder_date"),
+        )
     )
 
 
 def typed_quotes(records: DataFrame) -> DataFrame:
     """The quote topic's live and daily messages in one typed shape. A faulty field is null."""
-    prices = {name.removesuffix("_price"): name for name in PRICES}
-    schema = {
-        **dict.fromkeys(["symbol", "timestamp", "date", "volume", "source"], "variant"),
-        **dict.fromkeys(prices, "double"),
-    }
-    messages = _messages(records.where(F.col("kafka_topic") == QUOTES.topic), schema)
-    is_daily = is_filled(_field("date"))
-    event_ts = F.when(is_daily, to_date(as_written(_field("date"))).cast("timestamp_ntz")).otherwise(_event_time())
-    return _with_time_text(messages.where(F.col("message").isNotNull())).withColumn("event_ts", event_ts).select(
-        "kafka_partition",
-        "kafka_offset",
-        text(_field("symbol")).alias("symbol"),
-        F.when(is_daily, "daily").otherwise("tick").alias("granularity"),
-        "event_ts",
-        F.col("event_ts").cast("date").alias("trade_date"),
-        *(finite(_field(name)).alias(column) for name, column in prices.items()),
-        whole_number(_field("volume")).alias("volume"),
-        text(_field("source")).alias("data_source"),
+    prices = ("open", "high", "low", "close")
+    message = _message(["symbol", "timestamp", "date", "source"], [*prices, "volume"])
+    is_daily = message["date"].isNotNull()
+    midnight = to_date(message["date"]).cast("timestamp_ntz")
+    return (
+        _with_event_time(records.where(_is_quote()), message)
+        .where(message.is_object())
+        .withColumn("event_ts", F.when(is_daily, midnight).otherwise(F.col("event_ts")))
+        .select(
+            "kafka_partition",
+            "kafka_offset",
+            message.text("symbol").alias("symbol"),
+            F.when(is_daily, "daily").otherwise("tick").alias("granularity"),
+            "event_ts",
+            F.col("event_ts").cast("date").alias("trade_date"),
+            *(message.number(name).alias(MESSAGE_FIELDS[name]) for name in prices),
+            message.whole_number("volume").alias("volume"),
+            message.text("source").alias("data_source"),
+        )
     )
 
 
 def typed_alerts(records: DataFrame) -> DataFrame:
     """The alert topic's messages in their types. A faulty field is null."""
-    prices = ["current_price", "threshold"]
-    schema = {**dict.fromkeys(["symbol", "alert_type", "timestamp"], "variant"), **dict.fromkeys(prices, "double")}
-    messages = _messages(records.where(F.col("kafka_topic") == ALERTS.topic), schema)
-    return _with_time_text(messages.where(F.col("message").isNotNull())).select(
-        "kafka_partition",
-        "kafka_offset",
-        *(text(_field(name)).alias(name) for name in ("symbol", "alert_type")),
-        *(finite(_field(name)).alias(name) for name in prices),
-        _event_time().alias("event_ts"),
+    texts, prices = ("symbol", "alert_type"), ("current_price", "threshold")
+    message = _message([*texts, "timestamp"], prices)
+    return (
+        _with_event_time(records.where(F.col("kafka_topic") == ALERTS.topic), message)
+        .where(message.is_object())
+        .select(
+            "kafka_partition",
+            "kafka_offset",
+            *(message.text(name).alias(name) for name in texts),
+            *(message.number(name).alias(name) for name in prices),
+            "event_ts",
+        )
     )
 
 
-def priced_events(records: DataFrame, topics: tuple[str, ...] = TOPICS) -> DataFrame:
+def priced_events(records: DataFrame) -> DataFrame:
     """Live quotes and alerts that have all three of a text symbol, a numeric price and a valid time."""
-    schema = {
-        **dict.fromkeys(["symbol", "timestamp", "source", "processed_at"], "variant"),
-        **dict.fromkeys(["open", "close", "current_price"], "double"),
-    }
-    messages = _with_time_text(_messages(records.where(F.col("kafka_topic").isin(*topics)), schema))
-    required = {
-        "symbol": text(_field("symbol")),
-        "event_ts": _event_time(),
-        "price": finite(_by_topic(_field("close"), _field("current_price"))),
-    }
+    message = _message(["symbol", "timestamp", "source", "processed_at"], ["open", *_MAIN_PRICES])
+    events = _with_event_time(records.where(F.col("kafka_topic").isin(*TOPICS)), message)
+    required = {"symbol": message.text("symbol"), "time": F.col("event_ts"), "price": _main_price(message)}
     return (
-        with_parsed(messages, required)
+        with_parsed(events, required)
         .dropna(subset=list(required))
         .select(
             *KAFKA_COLUMNS,
-            *required,
-            finite(_field("open")).alias("open_price"),
-            text(_field("source")).alias("data_source"),
-            text(_field("processed_at")).alias("processed_at"),
+            "symbol",
+            F.col("time").alias("event_ts"),
+            "price",
+            message.number("open").alias("open_price"),
+            message.text("source").alias("data_source"),
+            message.text("processed_at").alias("processed_at"),
         )
     )
 
 
 def live_quotes(records: DataFrame) -> DataFrame:
-    return priced_events(records, (QUOTES.topic,)).withColumnRenamed("price", "close_price")
+    """The quotes among the priced events."""
+    return priced_events(records.where(_is_quote())).withColumnRenamed("price", "close_price")
 
 
 def faulty_records(records: DataFrame) -> DataFrame:
     """The records that no job can use, unchanged, each with the first ``reason`` that applies."""
-    schema = {"symbol": "variant", "timestamp": "variant", "date": "variant", "close": "double", "current_price": "double"}
-    is_daily = (F.col("kafka_topic") == QUOTES.topic) & is_filled(_field("date"))
+    message = _message(["symbol", "timestamp", "date"], _MAIN_PRICES)
+    is_daily = _is_quote() & message["date"].isNotNull()
     reason = (
         F.when(~F.col("kafka_topic").isin(*TOPICS), "unknown_topic")
         .when(value_bytes() == 0, "empty")
-        .when(F.col("message").isNull(), "not_json_object")
-        .when(text(_field("symbol")).isNull(), "no_symbol")
-        .when(_by_topic(_field("close"), _field("current_price")).isNull(), "no_price")
-        .when(~is_daily & _event_time().isNull(), "bad_time")
+        .when(~message.is_object(), "not_json_object")
+        .when(message.text("symbol").isNull(), "no_symbol")
+        .when(_main_price(message).isNull(), "no_price")
+        .when(~is_daily & F.col("event_ts").isNull(), "bad_time")
     )
-    judged = with_parsed(_with_time_text(_messages(records, schema)), {"reason": reason})
+    judged = with_parsed(_with_event_time(records, message), {"reason": reason})
     return judged.where(F.col("reason").isNotNull()).select(*records.columns, "reason")
 
 
 def value_bytes() -> Column:
+    """The size of a record's value; a missing value has none."""
     return F.coalesce(F.octet_length("msg_value"), F.lit(0)).cast("bigint")

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from tickyard.landing.decode import faulty_records, raw_messages
 from tickyard.operators.lookup import join_lookup
-from tickyard.schemas import FEEDS, MESSAGE_ID, TOPIC_RECORDS
+from tickyard.schemas import FEEDS, MESSAGE_ID, TOPIC_PARTITION, TOPIC_RECORDS
 from tickyard.sources.append_table import AppendTable
 from tickyard.sources.layout import Layout
 from tickyard.sources.raw_zone import RawZone
 from tickyard.sources.tables import union_all
 
-TOPIC_PARTITION = ("kafka_topic", "kafka_partition")
-DEAD_LETTERS = Layout({**TOPIC_RECORDS, "reason": "string"}, partition_by=["reason"], sort_by=MESSAGE_ID)
+_DEAD_LETTERS = Layout({**TOPIC_RECORDS, "reason": "string"}, ["reason"], sort_by=MESSAGE_ID)
 
 
 def with_landed_offset(records: DataFrame, landed: Iterable[DataFrame]) -> DataFrame:
@@ -44,6 +43,6 @@ def catch_up(records: DataFrame, zone: RawZone, landed_elsewhere: Iterable[DataF
 
 def collect_dead_letters(records: DataFrame, path: str) -> AppendTable:
     """Keep each unusable message once, with its original bytes, in a folder for its reason."""
-    table = AppendTable(records.sparkSession, path, DEAD_LETTERS)
-    table.append_new(faulty_records(records).dropDuplicates(list(MESSAGE_ID)), MESSAGE_ID, clock="kafka_timestamp")
+    table = AppendTable(records.sparkSession, path, _DEAD_LETTERS, MESSAGE_ID, clock="kafka_timestamp")
+    table.append_new(faulty_records(records).distinct())
     return table

@@ -1,12 +1,13 @@
 """Rewriting the raw zone: merging small files, and keeping only each file's newest flush."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickyard.operators.lookup import join_lookup
-from tickyard.schemas import RAW_ROW_ID, Feed
+from tickyard.schemas import RAW_ROW_ID
 from tickyard.session import materialize
-from tickyard.sources.layout import Layout
 from tickyard.sources.versioned_table import VersionedTable
 
 ROWS_PER_FILE = 4_000_000
@@ -16,57 +17,56 @@ class CompactionError(RuntimeError):
     """The rewritten files don't hold as many rows as the originals."""
 
 
-def raw_days_table(spark: SparkSession, path: str, feed: Feed) -> VersionedTable:
-    """A feed's raw rows in one replaceable folder per day."""
-    columns = {name: kind for name, kind in feed.raw_schema.items() if name != "folder_date"}
-    layout = Layout({**columns, "folder_date": "date"}, partition_by=["folder_date"], sort_by=["symbol", "raw_id"])
-    return VersionedTable(spark, f"{path}/{feed.raw_table}", layout)
-
-
 def compact(raw: DataFrame, target: VersionedTable, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Rewrite each day's rows as a few evenly filled files, and publish them if no row is missing or extra.
 
     Symbols are dealt to a day's files in order, so a symbol's rows lie together, and a symbol that fills
     several files is spread over neighbouring ones. A day never gets more files than it had.
     """
-    day = Window.partitionBy("folder_date")
-    sizes = materialize(
-        raw.groupBy("folder_date", "symbol").agg(
-            F.count("*").alias("symbol_rows"), F.count_distinct("file_path", "flush_id").alias("symbol_files")
-        )
+    shares = materialize(_symbol_shares(raw, rows_per_file))
+    place = F.col("rows_before") + F.pmod(F.xxhash64(*RAW_ROW_ID), F.col("symbol_rows"))
+    dealt = join_lookup(raw, shares, ["folder_date", "symbol"]).repartition(
+        "folder_date", F.floor(place / F.col("file_rows"))
     )
+    target.replace(dealt, verify=partial(_verify_row_counts, shares))
+
+
+def _symbol_shares(raw: DataFrame, rows_per_file: int) -> DataFrame:
+    """Per day and symbol: its rows, the rows of the symbols before it, and the rows in each of the day's files."""
+    sizes = raw.groupBy("folder_date", "symbol").agg(F.count("*").alias("symbol_rows"))
+    old_files = raw.groupBy("folder_date").agg(F.count_distinct("file_path", "flush_id").alias("old_files"))
+    day = Window.partitionBy("folder_date")
     day_rows = F.sum("symbol_rows").over(day)
-    day_files = F.least(F.ceil(day_rows / rows_per_file), F.max("symbol_files").over(day))
-    shares = sizes.select(
-        "folder_date",
-        "symbol",
-        "symbol_rows",
+    new_files = F.least(F.ceil(day_rows / rows_per_file), "old_files")
+    return sizes.join(old_files, "folder_date").select(
+        *sizes.columns,
         (F.sum("symbol_rows").over(day.orderBy("symbol")) - F.col("symbol_rows")).alias("rows_before"),
-        F.ceil(day_rows / day_files).alias("file_rows"),
+        F.ceil(day_rows / new_files).alias("file_rows"),
     )
-    place = F.col("rows_before") + F.pmod(F.xxhash64(*RAW_ROW_ID), F.col("symbol_rows"))
-    dealt = join_lookup(raw, shares, ["folder_date", "symbol"]).withColumn("file_no", F.floor(place / F.col("file_rows")))
 
-    def verify(written: DataFrame) -> None:
-        balance = sizes.select("folder_date", "symbol_rows").union(written.select("folder_date", F.lit(-1)))
-        wrong = balance.groupBy("folder_date").agg(F.sum("symbol_rows").alias("missing")).where("missing != 0")
-        if days := sorted(str(row.folder_date) for row in wrong.collect()):
-            raise CompactionError(f"Row counts differ on {', '.join(days)}; the old files stay in use.")
 
-    target.replace(dealt.repartition("folder_date", "file_no"), verify)
+def _verify_row_counts(shares: DataFrame, written: DataFrame) -> None:
+    balance = shares.select("folder_date", "symbol_rows").union(written.select("folder_date", F.lit(-1)))
+    wrong = balance.groupBy("folder_date").agg(F.sum("symbol_rows").alias("missing")).where("missing != 0")
+    if days := sorted(str(row.folder_date) for row in wrong.collect()):
+        raise CompactionError(f"Row counts differ on {', '.join(days)}; the old files stay in use.")
 
 
 def compaction_report(target: VersionedTable) -> DataFrame:
     """Per day: what the compacted files hold, and how many files there were before and are now."""
-    rows = target.read()
-    file_name = F.col("_metadata.file_name") if target.partitions() else F.lit("")
-    return rows.select("*", file_name.alias("file_name")).groupBy("folder_date").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("symbol").alias("symbol_count"),
-        F.count_distinct("file_path", "flush_id").alias("files_before"),
-        F.min("raw_id").alias("first_raw_id"),
-        F.max("raw_id").alias("last_raw_id"),
-        F.count_distinct("file_name").alias("files_after"),
+    new_file = F.col("_metadata.file_name") if target.partitions() else F.lit("")
+    return (
+        target.read()
+        .withColumn("new_file", new_file)
+        .groupBy("folder_date")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("symbol").alias("symbol_count"),
+            F.count_distinct("file_path", "flush_id").alias("files_before"),
+            F.min("raw_id").alias("first_raw_id"),
+            F.max("raw_id").alias("last_raw_id"),
+            F.count_distinct("new_file").alias("files_after"),
+        )
     )
 
 
@@ -76,21 +76,18 @@ def keep_last_flush(raw: DataFrame, target: VersionedTable) -> DataFrame:
     Flushes can be applied in any order and more than once. Returns the surviving rows of the given files,
     with ``replaced_rows``, the number of given rows that belong to an older flush of the same file.
     """
-    flushes = materialize(raw.groupBy("file_path", "flush_id").agg(F.count("*").alias("flush_rows")))
-    target.upsert(_of_newest_flush(raw, flushes), lambda rows: _of_newest_flush(rows, rows).distinct())
-    stored = target.read()
-    kept = stored.select("file_path", "flush_id", F.lit(0).alias("flush_rows"))
-    newest_rows = F.max(F.struct("flush_id", "flush_rows"))["flush_rows"]
-    replaced = (
-        flushes.unionByName(kept)
-        .groupBy("file_path")
-        .agg(F.sum("flush_rows").alias("given_rows"), newest_rows.alias("newest_rows"))
-        .where("given_rows > 0")
-        .select("file_path", (F.col("given_rows") - F.col("newest_rows")).alias("replaced_rows"))
+    newest = materialize(_newest_flush_rows(raw))
+    target.upsert(newest, lambda rows: _newest_flush_rows(rows).distinct())
+    given = newest.groupBy("file_path", F.col("flush_id").alias("given_flush"), "file_rows").agg(
+        F.count("*").alias("flush_rows")
+    )
+    surviving = F.when(F.col("flush_id") == F.col("given_flush"), F.col("flush_rows")).otherwise(0)
+    return join_lookup(target.read(), given, ["file_path"]).select(
+        *target.layout.schema, (F.col("file_rows") - surviving).alias("replaced_rows")
     )
-    return join_lookup(stored, replaced, ["file_path"])
 
 
-def _of_newest_flush(rows: DataFrame, flushes: DataFrame) -> DataFrame:
-    newest = flushes.groupBy("file_path").agg(F.max("flush_id").alias("flush_id"))
-    return join_lookup(rows, newest, ["file_path", "flush_id"])
+def _newest_flush_rows(rows: DataFrame) -> DataFrame:
+    """The rows of each file's newest flush, with the number of ``file_rows`` in all its flushes."""
+    files = rows.groupBy("file_path").agg(F.max("flush_id").alias("flush_id"), F.count("*").alias("file_rows"))
+    return join_lookup(rows, files, ["file_path", "flush_id"])

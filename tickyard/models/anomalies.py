@@ -8,7 +8,7 @@ come from percentiles, which the very outliers that are sought can't drag along.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickyard.functions.times import from_epoch_millis, seconds_between
+from tickyard.functions.times import MILLISECOND, from_epoch, seconds_between
 from tickyard.operators.bars import valid_quotes
 from tickyard.operators.lookup import join_lookup
 
@@ -24,7 +24,7 @@ def measure_quotes(quotes: DataFrame) -> DataFrame:
     """The valid quotes with their price, volume and timing measures, all on logarithmic scales."""
     valid = valid_quotes(quotes).withColumn("day", F.col("event_ts").cast("date"))
     medians = valid.groupBy("symbol", "day").agg(F.percentile_approx("close_price", 0.5, _ACCURACY).alias("day_price"))
-    delay = seconds_between(F.col("event_ts"), from_epoch_millis(F.col("kafka_timestamp")))
+    delay = seconds_between(F.col("event_ts"), from_epoch(F.col("kafka_timestamp"), MILLISECOND))
     return join_lookup(valid, medians, ["symbol", "day"]).select(
         "symbol",
         "event_ts",
@@ -55,9 +55,10 @@ def score_quotes(measured: DataFrame, profiles: DataFrame, limit: float = ANOMAL
     A quote without a volume has no volume score, and one of a symbol without a profile has no score at all.
     """
     scores = {
-        f"{name}_score": F.expr(f"({name}_measure - {name}_profile.centre) / {name}_profile.spread") for name in MIN_SPREAD
+        f"{name}_score": F.expr(f"({name}_measure - {name}_profile.centre) / {name}_profile.spread")
+        for name in MIN_SPREAD
     }
-    worst = F.greatest(*(F.struct(F.abs(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in MIN_SPREAD))
+    worst = F.greatest(*(F.expr(f"struct(abs({name}_score) AS score, '{name}' AS name)") for name in MIN_SPREAD))
     return (
         join_lookup(measured, profiles, ["symbol"], "left")
         .withColumns(scores)

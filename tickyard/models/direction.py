@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickyard.functions.market_hours import is_trading_hour
-from tickyard.functions.times import timestamp_literal
+from tickyard.functions.times import HOUR, timestamp_literal
 from tickyard.models.holdout import Holdout
-from tickyard.operators.bars import HOUR, along_bars, log_return, ohlc_bars
+from tickyard.operators.bars import along_bars, log_return, ohlc_bars
 from tickyard.session import materialize
 
 log = logging.getLogger(__name__)
@@ -67,6 +67,7 @@ def predict_direction(quotes: DataFrame, train_before: datetime) -> Holdout:
     # Rounding removes the float noise that the order of summation leaves in the coefficients.
     probability = F.greatest(F.least(F.round("estimate", 6), F.lit(1 - _CERTAINTY_MARGIN)), F.lit(_CERTAINTY_MARGIN))
     scored = scored.withColumn("up_probability", probability)
-    area = None if held_out.isEmpty() else BinaryClassificationEvaluator(rawPredictionCol="up_probability").evaluate(scored)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="up_probability")
+    area = None if held_out.isEmpty() else evaluator.evaluate(scored)
     log.info("Direction model: area under the ROC curve on the held-out bars is %s", area)
     return Holdout(scored.select("symbol", "bar_start", "went_up", "up_probability"), {"area_under_roc": area})

@@ -43,7 +43,8 @@ def return_factors(
     vectors = vectors * np.where(vectors.sum(axis=0) < 0, -1, 1)
     place, factor = np.indices(vectors.shape).reshape(2, -1)
     loadings = pa.table(
-        {"place": place + 1, "factor": np.int32(factor + 1), "eigenvalue": values[factor], "loading": vectors[place, factor]}
+        [place + 1, np.int32(factor + 1), values[factor], vectors[place, factor]],
+        names=["place", "factor", "eigenvalue", "loading"],
     )
     return places.join(quotes.sparkSession.createDataFrame(loadings), "place").select(*_LOADINGS)
 

@@ -1,64 +1,28 @@
-"""Is every message getting through, and how fast? Reports on providers, topics, landing and loads."""
+"""Is every message getting through? Reports on the topics and on what became of their messages."""
 
 from collections.abc import Iterable, Mapping
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickyard.feeds.live import PRIMARY, parse_responses
 from tickyard.functions.offsets import WORD_BITS, distinct_offsets, offset_bits, offset_word
-from tickyard.functions.times import (
-    date_of_epoch_millis,
-    floor_div,
-    from_epoch_millis,
-    from_epoch_seconds,
-    period_start,
-    seconds_between,
-)
+from tickyard.functions.times import DAY, HOUR, MILLISECOND, SECOND, date_of_epoch_millis, floor_div, from_epoch
 from tickyard.landing.decode import value_bytes
-from tickyard.landing.recovery import TOPIC_PARTITION, is_pending, with_landed_offset
+from tickyard.landing.recovery import is_pending, with_landed_offset
 from tickyard.operators.ordering import where_previous
-from tickyard.schemas import KAFKA_COLUMNS, MESSAGE_ID, TOPICS, Feed
-from tickyard.sources.tables import union_all
-from tickyard.warehouse.convert import checked_rows
+from tickyard.schemas import MESSAGE_ID, TOPIC_PARTITION, TOPICS
+from tickyard.sources.tables import union_all, union_labelled
 
-TOO_MANY_REQUESTS = 429
-LATENCY_TARGET_SECONDS = 30
-# Percentiles are off by at most 1/2000 in rank; distinct counts by 0.8% (one standard error).
-_PERCENTILE_ACCURACY = 2000
+# Distinct counts are off by 0.8% (one standard error).
 _SKETCH_BITS = 14
 # Gaps are searched in stretches of 2 ** 22 offsets.
 _STRETCH_BITS = 22
 
 
-def provider_failover(responses: DataFrame) -> DataFrame:
-    """Per hour: the polls that the primary provider served, that the fallback rescued, and that were lost."""
-    usable = F.col("price").isNotNull()
-    polls = parse_responses(responses).groupBy("poll_id").agg(
-        F.min("fetched_at").alias("polled_at"),
-        F.bool_or(usable).alias("served"),
-        F.bool_or(usable & (F.col("provider") == PRIMARY)).alias("by_primary"),
-        F.bool_or(F.col("http_status") == TOO_MANY_REQUESTS).alias("rate_limited"),
-    )
-    return (
-        polls.withColumn("poll_hour", period_start("polled_at", timedelta(hours=1)))
-        .groupBy("poll_hour")
-        .agg(
-            F.count("*").alias("polls"),
-            F.count_if("by_primary").alias("primary_polls"),
-            F.count_if(F.col("served") & ~F.col("by_primary")).alias("fallback_polls"),
-            F.count_if(~F.col("served")).alias("failed_polls"),
-            F.count_if("rate_limited").alias("rate_limited_polls"),
-            (F.count_if("served") / F.count("*")).alias("availability"),
-        )
-    )
-
-
 def topic_traffic(records: DataFrame) -> DataFrame:
     """Records, bytes, peak rate and approximate number of distinct keys per topic, by hour and by day."""
-    timed = records.withColumn("second", floor_div(F.col("kafka_timestamp"), 1000))
-    hour = (F.col("second") - F.pmod("second", F.lit(3600))).alias("hour")
+    timed = records.withColumn("second", floor_div(F.col("kafka_timestamp"), SECOND // MILLISECOND))
+    hour = (F.col("second") - F.pmod("second", F.lit(HOUR // SECOND))).alias("hour")
     volume = (
         timed.groupBy("kafka_topic", "second")
         .agg(F.count("*").alias("records"), F.sum(value_bytes()).alias("bytes"))
@@ -73,11 +37,11 @@ def topic_traffic(records: DataFrame) -> DataFrame:
         .groupBy("kafka_topic", "hour")
         .agg(F.hll_sketch_agg("key_hash", _SKETCH_BITS).alias("keys"))
     )
-    periods = F.create_map(F.lit("hour"), "hour", F.lit("day"), F.col("hour") - F.pmod("hour", F.lit(86_400)))
+    periods = F.create_map(F.lit("hour"), "hour", F.lit("day"), F.col("hour") - F.pmod("hour", F.lit(DAY // SECOND)))
     return (
         union_all([volume, keys])
         .select("*", F.explode(periods).alias("grain", "start"))
-        .groupBy("kafka_topic", "grain", from_epoch_seconds(F.col("start")).alias("period_start"))
+        .groupBy("kafka_topic", "grain", from_epoch(F.col("start"), SECOND).alias("period_start"))
         .agg(
             F.sum("records").alias("record_count"),
             F.sum("bytes").alias("value_bytes"),
@@ -135,56 +99,13 @@ def offset_gaps(tables: Iterable[DataFrame]) -> DataFrame:
 
 def reconcile_stages(stages: Mapping[str, Iterable[DataFrame]]) -> DataFrame:
     """Count the messages of each topic and day by the stages that hold them, flagged as ``in_<stage>``."""
-    sightings = union_all(
-        table.select(*KAFKA_COLUMNS, F.lit(stage).alias("stage")) for stage, tables in stages.items() for table in tables
-    )
+    sightings = union_labelled("stage", {stage: union_all(tables) for stage, tables in stages.items()})
     messages = sightings.groupBy(*MESSAGE_ID).agg(
         date_of_epoch_millis(F.min("kafka_timestamp")).alias("sent_date"),
         *(F.count_if(F.col("stage") == stage).alias(stage) for stage in stages),
     )
-    return messages.groupBy("kafka_topic", "sent_date", *((F.col(stage) > 0).alias(f"in_{stage}") for stage in stages)).agg(
-        F.count("*").alias("messages"), F.count_if(F.greatest(F.lit(0), *stages) > 1).alias("repeated_messages")
-    )
-
-
-def load_success(raw: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The share of raw rows that a load accepts, per table, folder day and source."""
-    judged = union_all(checked_rows(rows, feed).withColumn("raw_table", F.lit(feed.raw_table)) for feed, rows in raw.items())
-    total, good = F.count("*"), F.count_if("is_good")
-    return judged.groupBy("raw_table", "folder_date", "data_source").agg(
-        total.alias("total_rows"),
-        good.alias("good_rows"),
-        (total - good).alias("bad_rows"),
-        (good / total).alias("success_rate"),
-    )
-
-
-def latency_percentiles(quotes: DataFrame) -> DataFrame:
-    """Per load day, the seconds that each hop from producer to warehouse took, and all three together."""
-    hops = {
-        "publish": ("processed_at", "sent_at"),
-        "land": ("sent_at", "ingested_at"),
-        "load": ("ingested_at", "loaded_at"),
-        "total": ("processed_at", "loaded_at"),
-    }
-    latencies = quotes.withColumn("sent_at", from_epoch_millis(F.col("kafka_timestamp"))).withColumns(
-        {hop: seconds_between(F.col(start), F.col(end)) for hop, (start, end) in hops.items()}
-    )
-    summaries = (
-        F.struct(
-            F.lit(hop).alias("stage"),
-            F.count(hop).alias("row_count"),
-            F.count_if(F.col(hop) > LATENCY_TARGET_SECONDS).alias(f"over_{LATENCY_TARGET_SECONDS}s"),
-            F.max(hop).alias("max_seconds"),
-            F.percentile_approx(hop, [0.5, 0.95, 0.99], _PERCENTILE_ACCURACY).alias("percentiles"),
-        )
-        for hop in hops
-    )
-    return (
-        latencies.groupBy(F.col("loaded_at").cast("date").alias("load_date"))
-        .agg(F.array(*summaries).alias("hops"))
-        .select("load_date", F.inline("hops"))
-        .where("row_count > 0")
-        .withColumns({name: F.col("percentiles")[place] for place, name in enumerate(["p50", "p95", "p99"])})
-        .drop("percentiles")
+    flags = ((F.col(stage) > 0).alias(f"in_{stage}") for stage in stages)
+    is_repeated = F.greatest(F.lit(0), *stages) > 1
+    return messages.groupBy("kafka_topic", "sent_date", *flags).agg(
+        F.count("*").alias("messages"), F.count_if(is_repeated).alias("repeated_messages")
     )

@@ -1,24 +1,27 @@
-"""Are the stored quotes fresh, complete and believable?"""
+"""Are the stored quotes sound, fresh and complete?"""
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickyard.functions.market_hours import TRADING_HOURS, in_session_time
+from tickyard.functions.market_hours import MARKET_CLOSE, MARKET_OPEN, TRADING_HOURS, in_session_time
 from tickyard.functions.offsets import distinct_offsets, offset_bits, offset_word
-from tickyard.functions.prices import finite, is_tradable, percent_change, rounded_percent_change
-from tickyard.functions.times import moment_or_now, period_start, seconds_between
-from tickyard.operators.bars import HOUR, QUOTE_ORDER, quote_order, valid_quotes
+from tickyard.functions.prices import finite
+from tickyard.functions.times import HOUR, MINUTE, moment_or_now, period_start, seconds_between
+from tickyard.operators.bars import valid_quotes
 from tickyard.operators.lookup import join_lookup
-from tickyard.operators.ordering import with_neighbourhood
-from tickyard.schemas import PRICES
+from tickyard.schemas import PRICES, TOPIC_PARTITION
+from tickyard.session import materialize
+
+AVAILABILITY_TARGET = 0.999
 
 
 def rule_failures(quotes: DataFrame) -> DataFrame:
     """One row per quality rule with the number of quotes that fail it, all from a single scan."""
-    _, high, low, close = prices = [finite(F.col(name)) for name in PRICES]
+    prices = [finite(F.col(name)) for name in PRICES]
+    _, high, low, close = prices
     rules = {
         "missing_symbol": F.coalesce("symbol", F.lit("")) == "",
         "missing_time": F.col("event_ts").isNull() & F.col("bar_date").isNull(),
@@ -30,7 +33,7 @@ def rule_failures(quotes: DataFrame) -> DataFrame:
     }
     counts = {name: F.count_if(fails) for name, fails in rules.items()} | {"total_rows": F.count("*")}
     totals = (
-        quotes.groupBy("kafka_topic", "kafka_partition", offset_word())
+        quotes.groupBy(*TOPIC_PARTITION, offset_word())
         .agg(offset_bits().alias("bits"), *(count.alias(name) for name, count in counts.items()))
         .agg(
             *(F.sum(name).alias(name) for name in counts),
@@ -44,29 +47,37 @@ def rule_failures(quotes: DataFrame) -> DataFrame:
 
 
 def freshness(quotes: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """Per symbol: the age of its newest quote at ``as_of``, its longest silence and its landing delay."""
-    time = F.col("event_ts")
-    moments = (
-        quotes.where(F.col("symbol").isNotNull() & time.isNotNull())
-        .withColumn("lag", seconds_between(time, F.col("ingested_at")))
-        .groupBy("symbol", "event_ts")
-        .agg(F.count("*").alias("quotes"), F.sum("lag").alias("total_lag"), F.max("lag").alias("max_lag"))
-        .withColumn("hour", period_start(time, HOUR))
+    """Per symbol: the age of its newest quote at ``as_of``, its longest silence and its landing delay.
+
+    The longest silence nearly always lies between two clock hours, whose first and last quotes then give it.
+    Single quotes are only sorted in the hours that span enough time to hide a longer one.
+    """
+    time, symbol = F.col("event_ts"), Window.partitionBy("symbol")
+    timed = quotes.where(F.col("symbol").isNotNull()).withColumns(
+        {"hour": period_start(time, HOUR), "lag": seconds_between(time, F.col("ingested_at"))}
     )
-    in_hour = Window.partitionBy("symbol", "hour").orderBy("event_ts")
-    hours = (
-        moments.withColumn("gap", seconds_between(F.lag(time).over(in_hour), time))
-        .groupBy("symbol", "hour")
+    hours = materialize(
+        timed.groupBy("symbol", "hour")
         .agg(
             F.min(time).alias("first"),
             F.max(time).alias("last"),
-            *(F.max(name).alias(name) for name in ("gap", "max_lag")),
-            *(F.sum(name).alias(name) for name in ("quotes", "total_lag")),
+            F.count("*").alias("quotes"),
+            F.sum("lag").alias("total_lag"),
+            F.max("lag").alias("max_lag"),
         )
+        .withColumn("gap", seconds_between(F.lag("last").over(symbol.orderBy("hour")), F.col("first")))
+        .withColumn("longest_between", F.coalesce(F.max("gap").over(symbol), F.lit(0.0)))
+    )
+    wide_hours = hours.where(seconds_between(F.col("first"), F.col("last")) > F.col("longest_between"))
+    in_hour = Window.partitionBy("symbol", "hour").orderBy(time)
+    gaps_inside = (
+        join_lookup(timed, wide_hours.select("symbol", "hour"), ["symbol", "hour"])
+        .select("symbol", "hour", time)
+        .distinct()
+        .select("symbol", seconds_between(F.lag(time).over(in_hour), time).alias("gap"))
     )
-    gap_before = seconds_between(F.lag("last").over(Window.partitionBy("symbol").orderBy("hour")), F.col("first"))
     return (
-        hours.withColumn("gap", F.greatest("gap", gap_before))
+        hours.unionByName(gaps_inside, allowMissingColumns=True)
         .groupBy("symbol")
         .agg(
             F.max("last").alias("last_event_ts"),
@@ -103,97 +114,27 @@ def completeness(quotes: DataFrame, days: Sequence[date], hours: Sequence[int] =
     )
 
 
-def official_close_check(quotes: DataFrame) -> DataFrame:
-    """Each official daily close beside the last live price of the same day."""
-    is_bar = F.col("bar_date").isNotNull()
-    bar_order = F.struct("kafka_timestamp", "kafka_offset", "close_price")
-    return (
-        quotes.where(F.col("symbol").isNotNull() & is_tradable(F.col("close_price")))
-        .groupBy("symbol", F.coalesce("bar_date", F.col("event_ts").cast("date")).alias("day"))
-        .agg(
-            F.max(F.when(is_bar, bar_order))["close_price"].alias("official_close"),
-            F.max(F.when(~is_bar, quote_order())).alias("live"),
-        )
-        .where(F.col("official_close").isNotNull())
-        .select(
-            "symbol",
-            F.col("day").alias("bar_date"),
-            "official_close",
-            F.col("live.event_ts").alias("live_ts"),
-            F.col("live.close_price").alias("live_close"),
-            percent_change(F.col("live.close_price"), F.col("official_close")).alias("difference_pct"),
-        )
-    )
-
-
-def price_spikes(quotes: DataFrame, reach: int = 5, limit_pct: float = 8) -> DataFrame:
-    """Quotes more than ``limit_pct`` from the median of themselves and ``reach`` quotes on either side."""
-    ticks = valid_quotes(quotes).select("symbol", *QUOTE_ORDER)
-    price, prices = F.col("close_price"), F.col("prices")
-    # The median lies between the extremes, so only prices far from one of those need it computed.
-    widest = F.greatest(
-        percent_change(price, F.array_min("neighbourhood")), -percent_change(price, F.array_max("neighbourhood"))
-    )
-    middle = (F.size(prices) - 1) / 2
-    return (
-        with_neighbourhood(ticks, ["symbol"], QUOTE_ORDER, "close_price", reach)
-        .where(widest > limit_pct - 0.01)
-        .withColumn("prices", F.sort_array(F.array_compact("neighbourhood")))
-        .select(*ticks.columns, ((prices[F.floor(middle)] + prices[F.ceil(middle)]) / 2).alias("local_median"))
-        .withColumn("deviation_pct", rounded_percent_change(price, F.col("local_median")))
-        .where(F.abs("deviation_pct") > limit_pct)
-    )
-
-
-def stale_runs(quotes: DataFrame, min_duration: timedelta = timedelta(minutes=15), min_times: int = 3) -> DataFrame:
-    """Stretches of a trading session in which a symbol's price never moved.
-
-    The session is cut into periods no longer than ``min_duration``. A run that starts and ends inside one is
-    too short to matter, so only the opening and the closing run of each period are kept and then chained.
-    """
-    time, price = F.col("event_ts"), F.col("close_price")
-    keys = ["symbol", "day", "period"]
-    ticks = (
+def availability(quotes: DataFrame, days: Sequence[date], target: float = AVAILABILITY_TARGET) -> DataFrame:
+    """Uptime of the feed as a whole: on each of the days, the session's minutes with a valid quote of any symbol."""
+    first_minute, end_minute = MARKET_OPEN // MINUTE, MARKET_CLOSE // MINUTE
+    quoted = (
         valid_quotes(quotes)
-        .where(in_session_time(time))
-        .select(*QUOTE_ORDER, "symbol", time.cast("date").alias("day"), period_start(time, min_duration).alias("period"))
-    )
-    # A period's opening run ends where its second price first appears, and likewise from the other end.
-    period = Window.partitionBy(*keys)
-    borders = (
-        ticks.groupBy("close_price", *keys)
-        .agg(F.min(quote_order()).alias("first"), F.max(quote_order()).alias("last"))
-        .withColumns({"opens": F.col("first") == F.min("first").over(period), "closes": F.col("last") == F.max("last").over(period)})
-        .groupBy(*keys)
-        .agg(
-            F.min(F.when(~F.col("opens"), F.col("first"))).alias("opening_ends"),
-            F.max(F.when(~F.col("closes"), F.col("last"))).alias("closing_starts"),
-        )
-    )
-    is_opening = F.col("opening_ends").isNull() | (quote_order() < F.col("opening_ends"))
-    pieces = (
-        join_lookup(ticks, borders, keys)
-        .where(is_opening | (quote_order() > F.col("closing_starts")))
-        .groupBy(*keys, (~is_opening).alias("is_closing"), price.alias("price"))
-        .agg(
-            F.min(time).alias("run_start"),
-            F.max(time).alias("run_end"),
-            F.count("*").alias("quote_count"),
-            F.count_distinct(time).alias("times"),
-        )
+        .where(in_session_time(F.col("event_ts")) & F.col("event_ts").cast("date").isin(list(days)))
+        .selectExpr("date(event_ts) AS trade_date", "hour(event_ts) * 60 + minute(event_ts) AS minute")
+        .distinct()
     )
-    # A closing run always follows a change of price, even if it has the price of its period's opening run.
-    along = Window.partitionBy("symbol", "day").orderBy("period", "is_closing")
+    # A mark at each close ends the day's last outage, and keeps days without any quote in the report.
+    closes = quotes.sparkSession.range(1).select(F.explode(F.lit(list(days)).cast("array<date>")), F.lit(end_minute))
+    previous = F.lag("minute", default=first_minute - 1).over(Window.partitionBy("trade_date").orderBy("minute"))
     return (
-        pieces.withColumn("breaks", F.col("is_closing") | (F.col("price") != F.lag("price").over(along)))
-        .withColumn("run", F.count_if("breaks").over(along))
-        .groupBy("symbol", "day", "run")
+        quoted.union(closes)
+        .withColumn("silent", (F.col("minute") - previous - 1).cast("bigint"))
+        .groupBy("trade_date")
         .agg(
-            F.min("run_start").alias("run_start"),
-            F.max("run_end").alias("run_end"),
-            F.max("price").alias("price"),
-            *(F.sum(name).alias(name) for name in ("quote_count", "times")),
+            F.count_if(F.col("silent") > 0).alias("outages"),
+            F.sum("silent").alias("silent_minutes"),
+            F.max("silent").alias("longest_outage_minutes"),
         )
-        .where((F.col("times") >= min_times) & (F.col("run_end") - F.col("run_start") >= F.lit(min_duration)))
-        .drop("day", "run", "times")
+        .withColumn("availability", 1 - F.col("silent_minutes") / (end_minute - first_minute))
+        .withColumn("meets_target", F.col("availability") >= target)
     )

@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickyard.functions.prices import is_tradable
-from tickyard.functions.times import interval_text, period_start
+from tickyard.functions.times import HOUR, interval_text, period_start
 
-HOUR = timedelta(hours=1)
 QUOTE_ORDER = ("event_ts", "kafka_offset", "close_price")
 BAR_VALUES = {
     "bar_open": "double",

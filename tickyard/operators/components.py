@@ -1,13 +1,13 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020)."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickyard.operators.lookup import join_lookup
 from tickyard.session import materialize
 
+_ENDS = ("source", "target")
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component`` to a table with a ``node`` column; ``edges`` link a ``source`` and a ``target``.
@@ -16,16 +16,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     neighbours has the lowest hash. That removes a fixed share of the groups whatever the shape of the graph,
     so even a long chain needs only a logarithmic number of passes.
     """
-    labelled = nodes.withColumn("component", F.col("node"))
-    links = edges.select(F.inline(F.expr("array(struct(source, target), struct(target AS source, source AS target))")))
-    for seed in count():
-        links = materialize(links.where("source != target").distinct())
-        if links.isEmpty():
-            return labelled
-        ends = [F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("node")) for end in links.columns]
-        moves = materialize(links.groupBy("source").agg(F.min(F.least(*ends))["node"].alias("_moved")))
+    labelled, passes = nodes.withColumn("component", F.col("node")), 0
+    both_ways = F.expr("inline(array(struct(source, target), struct(target AS source, source AS target)))")
+    links = _between_groups(edges.select(both_ways))
+    while not links.isEmpty():
+        ranked_ends = (F.struct(F.xxhash64(end, F.lit(passes)), F.col(end).alias("node")) for end in _ENDS)
+        moves = materialize(links.groupBy("source").agg(F.min(F.least(*ranked_ends))["node"].alias("_moved")))
         labelled = _moved(labelled, "component", moves)
-        links = _moved(_moved(links, "source", moves), "target", moves)
+        links = _between_groups(_moved(_moved(links, "source", moves), "target", moves))
+        passes += 1
+    return labelled
+
+
+def _between_groups(links: DataFrame) -> DataFrame:
+    return materialize(links.where("source != target").distinct())
 
 
 def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:

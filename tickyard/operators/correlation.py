@@ -9,21 +9,25 @@ import math
 from datetime import timedelta
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickyard.functions.times import period_start
+from tickyard.schemas import ddl
 from tickyard.session import materialize
 
-BLOCK_SYMBOLS = 128
+BLOCK_SYMBOLS = 256
 CHUNK = timedelta(hours=2048)
 
+# Per pair, over its shared hours: their number, and the sums of returns, ranks, their squares and products.
 _SUMS = {
     "n": "bigint",
     **dict.fromkeys(["a", "b", "aa", "bb", "ab"], "double"),
     **dict.fromkeys(["rank_a", "rank_b", "rank_aa", "rank_bb"], "bigint"),
 }
+_NUMPY_TYPES = {"bigint": "int64", "double": "float64"}
 
 
 def pairwise_correlation(
@@ -56,8 +60,8 @@ def pairwise_correlation(
     pearson = F.expr("try_divide(n * ab - a * b, sqrt(greatest((n * aa - a * a) * (n * bb - b * b), 0)))")
     bounded = F.when(F.abs(pearson) > 1, F.signum(pearson)).otherwise(pearson)
     return sums.select(
-        "symbol_a",
-        "symbol_b",
+        F.least("symbol_a", "symbol_b").alias("symbol_a"),
+        F.greatest("symbol_a", "symbol_b").alias("symbol_b"),
         F.col("n").alias("shared_hours"),
         F.when(_varies("rank_a", "rank_aa") & _varies("rank_b", "rank_bb"), bounded).alias("correlation"),
     )
@@ -68,27 +72,29 @@ def _varies(total: str, squares: str) -> Column:
 
 
 def _tile_sums(tiles: DataFrame) -> DataFrame:
-    # A nested function travels to the executors by value, so they don't need this package installed.
-    def multiply(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-        row_block, column_block, _ = key
-        symbol_index, symbols = pd.factorize(cells["symbol"], sort=True)
-        hour_index, hours = pd.factorize(cells["bar_start"])
-        present, value, rank = np.zeros((3, len(symbols), len(hours)))
-        present[symbol_index, hour_index] = 1
-        value[symbol_index, hour_index] = cells["log_return"]
-        rank[symbol_index, hour_index] = cells["rank"]
-        block = np.zeros(len(symbols), dtype=int)
-        block[symbol_index] = cells["block"]
+    # Nested functions travel to the executors by value, so those don't need this package installed.
+    def matrices(cells: pa.Table, block: pa.Scalar, hours: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """A block's symbols, and its presence, returns and ranks as three matrices of symbols by hours."""
+        cells = cells.filter(pc.equal(cells["block"], block))
+        symbols = cells["symbol"].unique()
+        rows, columns = pc.index_in(cells["symbol"], symbols), pc.index_in(cells["bar_start"], hours)
+        stacked = np.zeros((3, len(symbols), len(hours)))
+        stacked[:, rows, columns] = np.ones(len(cells)), cells["log_return"], cells["rank"]
+        return symbols, stacked
 
-        shared = present @ present.T
-        in_tile = (block[:, None] != block) | (row_block == column_block)
-        a, b = np.nonzero(np.triu(in_tile & (shared > 0), 1))
-        sums = {"symbol_a": symbols[a], "symbol_b": symbols[b], "n": shared[a, b], "ab": (value @ value.T)[a, b]}
-        for prefix, matrix in (("", value), ("rank_", rank)):
-            totals, squares = matrix @ present.T, matrix**2 @ present.T
-            sums |= {f"{prefix}a": totals[a, b], f"{prefix}aa": squares[a, b]}
-            sums |= {f"{prefix}b": totals[b, a], f"{prefix}bb": squares[b, a]}
-        return pd.DataFrame(sums)
+    def multiply(key: tuple[pa.Scalar, ...], cells: pa.Table) -> pa.Table:
+        row_block, column_block, _ = key
+        hours = cells["bar_start"].unique()
+        symbols_a, (has_a, a, rank_a) = matrices(cells, row_block, hours)
+        symbols_b, (has_b, b, rank_b) = matrices(cells, column_block, hours)
+        sums = {"n": has_a @ has_b.T, "ab": a @ b.T}
+        for prefix, left, right in (("", a, b), ("rank_", rank_a, rank_b)):
+            sums |= {f"{prefix}a": left @ has_b.T, f"{prefix}aa": left**2 @ has_b.T}
+            sums |= {f"{prefix}b": has_a @ right.T, f"{prefix}bb": has_a @ right.T**2}
+        rows, columns = np.nonzero(sums["n"])
+        typed = {name: sums[name][rows, columns].astype(_NUMPY_TYPES[kind]) for name, kind in _SUMS.items()}
+        pairs = pa.table({"symbol_a": symbols_a.take(rows), "symbol_b": symbols_b.take(columns), **typed})
+        return pairs.filter(pc.less(pairs["symbol_a"], pairs["symbol_b"])) if row_block == column_block else pairs
 
-    schema = ", ".join(["symbol_a string", "symbol_b string", *(f"{name} {kind}" for name, kind in _SUMS.items())])
-    return tiles.groupBy("row_block", "column_block", "chunk").applyInPandas(multiply, schema)
+    schema = ddl({"symbol_a": "string", "symbol_b": "string", **_SUMS})
+    return tiles.groupBy("row_block", "column_block", "chunk").applyInArrow(multiply, schema)

@@ -1,4 +1,4 @@
-"""Joining many rows to a table that has one row per key and is usually, but not surely, small."""
+"""Joining many rows to a table that has few rows per key and is usually, but not surely, small."""
 
 from collections.abc import Sequence
 
@@ -14,19 +14,28 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 DEFAULT_TASK_ROWS = 5_000_000
 # Any key beyond this many holds under 0.1% of the rows. It is joined like the rest, unsalted.
 SALTED_KEYS = 1000
+# Rows are assumed to take up to this many times their size in files.
+_COMPRESSION_ALLOWANCE = 32
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join in which null keys match each other and no key overloads a task.
 
-    The lookup table is computed once and measured. If it is small it is broadcast and the rows
-    aren't shuffled at all. Otherwise both sides are shuffled, with the most frequent keys salted.
+    Unless its input is tiny, the lookup table is computed once and measured. If it is small it is broadcast
+    and the rows aren't shuffled at all. Otherwise both sides are shuffled, with the most frequent keys salted.
     """
     conf = rows.sparkSession.conf
-    lookup = materialize(lookup)
-    if _table_bytes(lookup) <= int(conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
-        return _join(rows, F.broadcast(lookup), keys, how)
-    return _salted_join(rows, lookup, keys, how, int(conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    limit = int(conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if _planned_bytes(lookup) * _COMPRESSION_ALLOWANCE > limit:
+        lookup = materialize(lookup)
+        if _table_bytes(lookup) > limit:
+            return _salted_join(rows, lookup, keys, how, int(conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    return _join(rows, F.broadcast(lookup), keys, how)
+
+
+def _planned_bytes(table: DataFrame) -> int:
+    """The optimizer's figure, which it derives from the sizes of the input files and which costs no job."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def _table_bytes(table: DataFrame) -> int:
@@ -50,9 +59,7 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> D
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, task_rows: int
-) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, task_rows: int) -> DataFrame:
     shares = rows.groupBy(*keys).agg(F.ceil(F.count("*") / task_rows).alias("_tasks"))
     hot = F.broadcast(materialize(shares.where("_tasks > 1").orderBy(F.desc("_tasks")).limit(SALTED_KEYS)))
     tasks = F.coalesce("_tasks", F.lit(1))

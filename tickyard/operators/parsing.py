@@ -1,26 +1,87 @@
-"""Adding expensive parsed columns so that each is computed once per row."""
+"""Parsing text once per row, and reading JSON objects whose fields can't be trusted to have the right type."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickyard.functions.json_fields import object_fields, parse_object
-from tickyard.schemas import Schema
+from tickyard.functions.prices import finite
+from tickyard.schemas import Schema, ddl
+
+# The reader fills this field if any value doesn't fit its declared type.
+_MISFIT = "misfit"
+_READER_OPTIONS = {"allowSingleQuotes": False, "allowNonNumericNumbers": False, "columnNameOfCorruptRecord": _MISFIT}
+# What numbers, booleans, arrays and objects look like once the JSON reader has put them in a string field.
+_RENDERED_VALUE = r'\A(?:[-.\dE]+\z|true\z|false\z|["\[{])'
+# Doubles hold every whole number below this one exactly.
+_EXACT_DOUBLES = 2**53
 
 
 def with_parsed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add new columns that later filters read instead of recomputing.
 
     A filter on an ordinary column is pushed down with the column's whole expression in its place, once
-    per mention. The output of a one-row generator stays where it is, while filters on the other columns
+    per mention. The output of a one-row ``stack`` stays where it is, while filters on the other columns
     still reach the scan.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline_outer(F.array(values)))
+    return rows.withColumns(dict(columns)).select(*rows.columns, F.stack(F.lit(1), *columns).alias(*columns))
+
+
+@dataclass(frozen=True, eq=False)
+class JsonObject:
+    """Typed access to text that should be one JSON object. A faulty field is null and never affects the others.
+
+    ``schema`` declares number fields as ``double`` and fields of text or of mixed type as ``string``. ``parse``
+    reads every document once with these plain types. Where they leave a value in doubt, as with ``12`` and
+    ``"12"`` in a text field, the accessors settle it with a second, slower read of that one document.
+    """
+
+    document: Column
+    schema: Schema
+
+    def parse(self, rows: DataFrame) -> DataFrame:
+        """Prepare the rows for the accessors.
+
+        ``from_json`` stops at the end of the first value and returns what it could read of a cut one. The
+        document is therefore set in a frame whose last field is only reached after exactly one whole value.
+        """
+        framed = F.concat(F.lit('{"fields":'), self.document, F.lit(',"is_whole":true}'))
+        frame = f"fields struct<{ddl(self.schema)}>, is_whole boolean, {_MISFIT} string"
+        return with_parsed(rows, {"_frame": F.from_json(framed, frame, _READER_OPTIONS)}).withColumn(
+            "_json", F.expr("if(_frame.is_whole, _frame.fields, NULL)")
+        )
+
+    def is_object(self) -> Column:
+        """Whether the document is one whole JSON object. If not, all its fields are null."""
+        return F.col("_json").isNotNull()
+
+    def __getitem__(self, name: str) -> Column:
+        """A field in its declared type."""
+        return F.col("_json")[name]
+
+    def variant(self, name: str) -> Column:
+        """A field together with its JSON type. This reads the document again."""
+        return F.try_variant_get(F.try_parse_json(self.document), f"$['{name}']", "variant")
+
+    def text(self, name: str) -> Column:
+        """A ``string`` field, if it is a JSON string."""
+        is_text = ~self[name].rlike(_RENDERED_VALUE) | (F.schema_of_variant(self.variant(name)) == "STRING")
+        return F.when(self[name].isNotNull() & is_text, self[name])
+
+    def as_written(self, name: str) -> Column:
+        """A field of any JSON type as text. A large number in a ``string`` field gets no exponent."""
+        exact = self.variant(name).try_cast("string")
+        if self.schema[name] == "string":
+            return F.when(self[name].contains("E"), exact).otherwise(self[name])
+        return F.coalesce(self[name].cast("string"), F.when(F.col("_frame")[_MISFIT].isNotNull(), exact))
 
+    def number(self, name: str) -> Column:
+        """A ``double`` field, if it is a finite JSON number."""
+        return finite(self[name])
 
-def with_json_object(rows: DataFrame, name: str, document: Column, schema: Schema) -> DataFrame:
-    """Add a struct of the document's fields; it is null unless the document is one whole JSON object."""
-    parsed = with_parsed(rows, {name: parse_object(document, schema)})
-    return parsed.withColumn(name, object_fields(F.col(name)))
+    def whole_number(self, name: str) -> Column:
+        """A ``double`` field, if it is a JSON number without a fraction (12, 12.0 or 1.2e1) within 64 bits."""
+        value = self[name]
+        exact = F.when(F.abs(value) < _EXACT_DOUBLES, value.cast("bigint"))
+        return F.when(value % 1 == 0, exact.otherwise(self.variant(name).try_cast("bigint")))

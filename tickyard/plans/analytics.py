@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tickyard.analytics import portfolios, risk, trends
-from tickyard.operators.bars import HOUR, sliding_bars
+from tickyard.functions.times import HOUR
+from tickyard.operators.bars import sliding_bars
 from tickyard.plans.parameters import HISTORY_LAST_HOUR, HISTORY_START
 from tickyard.sources.tables import read_table
 

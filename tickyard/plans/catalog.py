@@ -1,9 +1,14 @@
-"""Looking up the named queries, and the SQL that states their results."""
+"""Looking up the named queries, and the DuckDB SQL that the tests hold them to.
+
+The SQL reads views named like the tables. In its files, ``{{name}}`` stands for the text of
+``sql/shared/name.sql``, and ``{{name value}}`` for that text with ``value`` in place of each ``$value``.
+"""
 
 import inspect
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +21,7 @@ _SQL = files("tickyard.plans") / "sql"
 
 
 def named_queries() -> dict[str, Query]:
+    """The public functions of this package's query modules."""
     return {
         name: function
         for module in _MODULES
@@ -25,13 +31,18 @@ def named_queries() -> dict[str, Query]:
 
 
 def stated_results() -> dict[str, str]:
-    """For the queries that have it: DuckDB SQL over views named like the tables.
+    """For each query whose whole result SQL can state: that SQL."""
+    return _statements(_SQL)
+
+
+def exact_figures() -> dict[str, str]:
+    """For each approximate or learned query: SQL for the exact figures that its result is judged by."""
+    return _statements(_SQL / "exact")
+
 
-    In the files, ``{{name}}`` stands for the text of ``sql/shared/name.sql``, and ``{{name value}}`` for that
-    text with ``value`` in place of each ``$value``.
-    """
-    statements = (entry for entry in _SQL.iterdir() if entry.name.endswith(".sql"))
-    return {entry.name.removesuffix(".sql"): _expand(entry.read_text()) for entry in statements}
+def _statements(folder: Traversable) -> dict[str, str]:
+    entries = (entry for entry in folder.iterdir() if entry.name.endswith(".sql"))
+    return {entry.name.removesuffix(".sql"): _expand(entry.read_text()) for entry in entries}
 
 
 def _expand(sql: str) -> str:

@@ -1,22 +1,17 @@
 """Named queries behind the dashboard."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickyard.analytics import dashboard
 from tickyard.plans.parameters import AS_OF, CHART_SYMBOL
 from tickyard.schemas import FEEDS
-from tickyard.sources.tables import read_table, read_warehouse_tables, union_all
+from tickyard.sources.tables import read_table, read_warehouse_tables, union_labelled
 
 
 def dashboard_file_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Starting price, current price, change and colour for every raw file and symbol."""
-    return union_all(
-        dashboard.file_tiles(read_table(spark, data_dir, feed.raw_table)).select(
-            F.lit(feed.raw_table).alias("raw_table"), "*"
-        )
-        for feed in FEEDS
-    )
+    tiles = {feed.raw_table: dashboard.file_tiles(read_table(spark, data_dir, feed.raw_table)) for feed in FEEDS}
+    return union_labelled("raw_table", tiles)
 
 
 def dashboard_symbol_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

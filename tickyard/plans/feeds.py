@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tickyard.feeds import live, series
 from tickyard.feeds.watchlists import only_tracked
 from tickyard.plans.parameters import DAYS_BACK
-from tickyard.schemas import QUOTES
 from tickyard.session import scratch_folder
 from tickyard.sources.tables import read_table
 from tickyard.sources.topics import FolderTopics
@@ -57,11 +56,13 @@ def watchlist_quote_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_message_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refill the quote topic from the stored live quotes."""
-    return live.replay_quotes(read_table(spark, data_dir, "stock_quotes"), _new_topics(spark)).select(
+    """Refill the quote topic from the stored live quotes, and read the topic."""
+    topics = _new_topics(spark)
+    live.replay_quotes(read_table(spark, data_dir, "stock_quotes"), topics)
+    return topics.read().select(
         "kafka_partition",
         "kafka_offset",
-        F.lit(QUOTES.topic).alias("topic"),
+        F.col("kafka_topic").alias("topic"),
         F.col("msg_key").cast("string"),
         F.col("msg_value").cast("string"),
     )

@@ -1,14 +1,16 @@
 """Named queries of the consumer and the raw zone."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickyard.landing import decode, inventory, recovery, upkeep
 from tickyard.plans.parameters import SCAN_DAY
-from tickyard.schemas import FEEDS, KAFKA_COLUMNS, MESSAGE_ID, QUOTES, Feed
+from tickyard.schemas import FEEDS, KAFKA_COLUMNS, MESSAGE_ID, QUOTES
 from tickyard.session import scratch_folder, side_by_side
-from tickyard.sources.raw_zone import RawZone
-from tickyard.sources.tables import read_raw_tables, read_table, stream_table, union_all
+from tickyard.sources.raw_zone import RawZone, raw_days_table
+from tickyard.sources.tables import read_raw_tables, read_table, stream_table, union_labelled
 from tickyard.streaming.ingest import start_landing
 from tickyard.streaming.runner import wait_for
 
@@ -21,14 +23,14 @@ def topic_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both topics into a raw zone until they are drained, and read the zone back."""
     zone, records = _new_zone(spark), stream_table(spark, data_dir, "topic_records")
     wait_for(start_landing(records, zone, scratch_folder(spark, "checkpoint"), every=None))
-    return zone.table.read().select(*KAFKA_COLUMNS, "data_type", "folder_date", "symbol", "price")
+    return zone.landed.read().select(*KAFKA_COLUMNS, "data_type", "folder_date", "symbol", "price")
 
 
 def landing_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the records that lie beyond what the raw tables hold, and list them."""
     zone = _new_zone(spark)
     recovery.catch_up(read_table(spark, data_dir, "topic_records"), zone, read_raw_tables(spark, data_dir))
-    return zone.table.read().select(*MESSAGE_ID, "data_type", "folder_date", "symbol")
+    return zone.landed.read().select(*MESSAGE_ID, "data_type", "folder_date", "symbol")
 
 
 def topic_quote_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +38,11 @@ def topic_quote_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.typed_quotes(read_table(spark, data_dir, "topic_records")).distinct()
 
 
+def topic_alert_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert topic's messages as a typed table, each message once."""
+    return decode.typed_alerts(read_table(spark, data_dir, "topic_records")).distinct()
+
+
 def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the topic records that can't be used, and list them with their reasons."""
     table = recovery.collect_dead_letters(read_table(spark, data_dir, "topic_records"), scratch_folder(spark, "dead"))
@@ -62,7 +69,7 @@ def raw_day_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_last_flush_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep only the newest flush of each quote file, and show how many rows that discards."""
-    target = upkeep.raw_days_table(spark, scratch_folder(spark, "last-flush"), QUOTES)
+    target = raw_days_table(spark, scratch_folder(spark, "last-flush"), QUOTES)
     return upkeep.keep_last_flush(read_table(spark, data_dir, QUOTES.raw_table), target).select(
         "raw_id", "file_path", "flush_id", "symbol", "event_ts", "close_price", "replaced_rows"
     )
@@ -70,11 +77,7 @@ def raw_last_flush_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_zone_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the many small flush files as a few per day, and report on each day."""
-    path = scratch_folder(spark, "compacted")
-
-    def compact(feed: Feed) -> DataFrame:
-        target = upkeep.raw_days_table(spark, path, feed)
-        upkeep.compact(read_table(spark, data_dir, feed.raw_table), target)
-        return upkeep.compaction_report(target).select(F.lit(feed.raw_table).alias("raw_table"), "*")
-
-    return union_all(side_by_side(spark, compact, FEEDS))
+    zone, raw_tables = _new_zone(spark), read_raw_tables(spark, data_dir)
+    side_by_side(spark, (partial(upkeep.compact, raw, zone.compacted(feed)) for feed, raw in zip(FEEDS, raw_tables)))
+    reports = {feed.raw_table: upkeep.compaction_report(zone.compacted(feed)) for feed in FEEDS}
+    return union_labelled("raw_table", reports)

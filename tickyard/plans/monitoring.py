@@ -2,16 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickyard.functions.market_hours import trading_days
-from tickyard.monitoring import delivery, quality
-from tickyard.plans.parameters import AS_OF, HISTORY_LAST_HOUR, HISTORY_START, HOLIDAYS
-from tickyard.schemas import FEEDS
+from tickyard.monitoring import delivery, loading, prices, providers, quality
+from tickyard.plans.parameters import AS_OF, TRADING_DAYS
 from tickyard.sources.tables import read_raw_tables, read_table, read_warehouse_tables
 
 
 def provider_failover_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, the polls served by the first provider, rescued by the fallback, lost or rate-limited."""
-    return delivery.provider_failover(read_table(spark, data_dir, "quote_responses"))
+    return providers.failover_rates(read_table(spark, data_dir, "quote_responses"))
+
+
+def provider_call_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider and day, the calls made, the busiest minute and the calls refused by its rate limit."""
+    live, history = read_table(spark, data_dir, "quote_responses"), read_table(spark, data_dir, "series_responses")
+    return providers.call_rates(live, history)
 
 
 def topic_traffic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +46,17 @@ def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of raw rows that pass the load, per table, day and source."""
-    return delivery.load_success(dict(zip(FEEDS, read_raw_tables(spark, data_dir))))
+    return loading.success_rates(*read_raw_tables(spark, data_dir))
+
+
+def load_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ten-minute turn of the loader with its rows and their wait, so that stalls stand out."""
+    return loading.run_history(*read_warehouse_tables(spark, data_dir))
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate daily latency percentiles of each hop from producer to warehouse."""
-    return delivery.latency_percentiles(read_table(spark, data_dir, "stock_quotes"))
+    return loading.latency_percentiles(read_table(spark, data_dir, "stock_quotes"))
 
 
 def symbol_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,20 +71,24 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each symbol and trading day, which trading hours have quotes and which are missing."""
-    days = trading_days(HISTORY_START.date(), HISTORY_LAST_HOUR.date(), HOLIDAYS)
-    return quality.completeness(read_table(spark, data_dir, "stock_quotes"), days)
+    return quality.completeness(read_table(spark, data_dir, "stock_quotes"), TRADING_DAYS)
+
+
+def feed_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uptime and outages of the whole feed on each trading day, against the target of 99.9%."""
+    return quality.availability(read_table(spark, data_dir, "stock_quotes"), TRADING_DAYS)
 
 
 def official_close_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each official daily close beside that day's last live price."""
-    return quality.official_close_check(read_table(spark, data_dir, "stock_quotes"))
+    return prices.official_close_check(read_table(spark, data_dir, "stock_quotes"))
 
 
 def bad_tick_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price spikes: quotes far from the prices just before and after them."""
-    return quality.price_spikes(read_table(spark, data_dir, "stock_quotes"))
+    return prices.price_spikes(read_table(spark, data_dir, "stock_quotes"))
 
 
 def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frozen feeds and halts: stretches of trading time in which a price never moved."""
-    return quality.stale_runs(read_table(spark, data_dir, "stock_quotes"))
+    return prices.stale_runs(read_table(spark, data_dir, "stock_quotes"))

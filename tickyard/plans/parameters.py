@@ -2,10 +2,13 @@
 
 from datetime import date, datetime
 
+from tickyard.functions.market_hours import trading_days
+
 AS_OF = datetime(2025, 1, 16)
 HISTORY_START = datetime(2024, 12, 2)
 HISTORY_LAST_HOUR = datetime(2025, 1, 15, 23)
 HOLIDAYS = (date(2024, 12, 25), date(2025, 1, 1))
+TRADING_DAYS = trading_days(HISTORY_START.date(), HISTORY_LAST_HOUR.date(), HOLIDAYS)
 TRAIN_BEFORE = datetime(2025, 1, 6)
 
 DAYS_BACK = 7

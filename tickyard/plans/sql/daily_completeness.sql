@@ -1,11 +1,8 @@
 WITH quotes AS ({{valid_quotes}}),
-days AS (
-    SELECT symbol, unnest(generate_series(DATE '2024-12-02', DATE '2025-01-15', INTERVAL 1 DAY))::DATE AS trade_date
-    FROM (SELECT DISTINCT symbol FROM quotes)
-),
 expected AS (
-    SELECT *, unnest(range(14, 21)) AS clock_hour FROM days
-    WHERE isodow(trade_date) <= 5 AND trade_date NOT IN (DATE '2024-12-25', DATE '2025-01-01')
+    SELECT *, unnest(range(14, 21)) AS clock_hour
+    FROM (SELECT DISTINCT symbol, unnest((SELECT list(trade_date) FROM ({{trading_days}}))) AS trade_date
+          FROM (SELECT DISTINCT symbol FROM quotes))
 ),
 quoted AS (SELECT DISTINCT symbol, event_ts::DATE AS trade_date, hour(event_ts) AS clock_hour, true AS seen FROM quotes)
 SELECT symbol, trade_date, count(seen) AS covered_hours,

@@ -3,69 +3,56 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickyard.landing.decode import typed_alerts
-from tickyard.operators.bars import BAR_VALUES
 from tickyard.session import scratch_folder
-from tickyard.sources.append_table import AppendTable
 from tickyard.sources.tables import read_table, stream_table
 from tickyard.sources.topics import FolderTopics
-from tickyard.sources.versioned_table import VersionedTable
-from tickyard.streaming import alerts, quotes
+from tickyard.streaming.alerts import BandCrossings, start_price_alerts
+from tickyard.streaming.matching import AlertMatches
+from tickyard.streaming.quotes import DistinctQuotes, LatestPrices, LiveBars, QuoteSessions
 from tickyard.streaming.runner import wait_for
 
 
-def _output_and_checkpoint(spark: SparkSession, purpose: str) -> tuple[str, str]:
-    folder = scratch_folder(spark, purpose)
-    return f"{folder}/output", f"{folder}/checkpoint"
+def _drained(job_type: type, stream: DataFrame, *static_inputs: DataFrame) -> DataFrame:
+    folder = scratch_folder(stream.sparkSession, job_type.__name__)
+    job = job_type(stream.sparkSession, f"{folder}/output")
+    wait_for(job.start(stream, *static_inputs, f"{folder}/checkpoint", every=None))
+    return job.read()
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price alerts, raised from the quote topic and published to an alert topic."""
-    output, checkpoint = _output_and_checkpoint(spark, "price-alerts")
     records, rules = stream_table(spark, data_dir, "topic_records"), read_table(spark, data_dir, "alert_thresholds")
-    topics = FolderTopics(spark, output)
-    wait_for(alerts.start_price_alerts(records, rules, topics, checkpoint, every=None))
+    topics = FolderTopics(spark, scratch_folder(spark, "topics"))
+    wait_for(start_price_alerts(records, rules, topics, scratch_folder(spark, "checkpoint"), every=None))
     return typed_alerts(topics.read())
 
 
 def stream_threshold_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A notice for each time that a symbol leaves or re-enters its price band."""
-    output, checkpoint = _output_and_checkpoint(spark, "crossings")
     records, rules = stream_table(spark, data_dir, "topic_records"), read_table(spark, data_dir, "alert_thresholds")
-    wait_for(alerts.start_crossings(records, rules, output, checkpoint, every=None))
-    return AppendTable(spark, output, alerts.CROSSINGS).read().drop("event_date")
+    return _drained(BandCrossings, records, rules)
 
 
 def stream_alert_quote_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert with the quote that triggered it, or alone if that quote was lost."""
-    output, checkpoint = _output_and_checkpoint(spark, "alert-matches")
-    matches = alerts.AlertMatches(spark, output)
-    wait_for(matches.start(stream_table(spark, data_dir, "topic_records"), checkpoint, every=None))
-    return matches.read()
+    return _drained(AlertMatches, stream_table(spark, data_dir, "topic_records"))
 
 
 def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's latest price from the quote topic."""
-    output, checkpoint = _output_and_checkpoint(spark, "latest-prices")
-    wait_for(quotes.start_latest_prices(stream_table(spark, data_dir, "topic_records"), output, checkpoint, every=None))
-    return VersionedTable(spark, output, quotes.LATEST_PRICES).read()
+    return _drained(LatestPrices, stream_table(spark, data_dir, "topic_records"))
 
 
 def stream_dedupe_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live quote exactly once, although producers re-send and the log re-delivers."""
-    output, checkpoint = _output_and_checkpoint(spark, "distinct-quotes")
-    wait_for(quotes.start_deduplication(stream_table(spark, data_dir, "topic_records"), output, checkpoint, every=None))
-    return AppendTable(spark, output, quotes.DISTINCT_QUOTES).read().drop("event_date")
+    return _drained(DistinctQuotes, stream_table(spark, data_dir, "topic_records"))
 
 
 def stream_ohlc_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute price bars that late quotes correct."""
-    output, checkpoint = _output_and_checkpoint(spark, "live-bars")
-    wait_for(quotes.start_bars(stream_table(spark, data_dir, "stock_quotes"), output, checkpoint, every=None))
-    return VersionedTable(spark, output, quotes.LIVE_BARS).read().select("symbol", "bar_start", *BAR_VALUES)
+    return _drained(LiveBars, stream_table(spark, data_dir, "stock_quotes"))
 
 
 def stream_quote_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's stretches of unbroken quoting, so that outages show as breaks."""
-    output, checkpoint = _output_and_checkpoint(spark, "sessions")
-    wait_for(quotes.start_sessions(stream_table(spark, data_dir, "stock_quotes"), output, checkpoint, every=None))
-    return VersionedTable(spark, output, quotes.SESSIONS).read().drop("end_month")
+    return _drained(QuoteSessions, stream_table(spark, data_dir, "stock_quotes"))

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,10 @@ from tickyard.plans import parameters
 from tickyard.schemas import ALERTS, FEEDS, MESSAGE_ID, QUOTES, Feed
 from tickyard.session import scratch_folder, side_by_side
 from tickyard.sources.raw_zone import RawZone
-from tickyard.sources.tables import read_table, union_all
+from tickyard.sources.tables import read_raw_tables, read_table, read_warehouse_tables, union_labelled
 from tickyard.streaming.ingest import start_loading
 from tickyard.streaming.runner import wait_for
-from tickyard.warehouse import convert, daily_bars, loads, upkeep, views
+from tickyard.warehouse import daily_bars, loads, upkeep, views
 from tickyard.warehouse.store import Warehouse
 
 
@@ -50,7 +51,8 @@ def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the two tables and three views in a new database, fill them and count their rows."""
     warehouse = _new_warehouse(spark, database=f"market_{uuid.uuid4().hex}")
-    side_by_side(spark, lambda feed: warehouse.import_files(feed, read_table(spark, data_dir, feed.table)), FEEDS)
+    tables = zip(FEEDS, read_warehouse_tables(spark, data_dir))
+    side_by_side(spark, (partial(warehouse.import_files, feed, rows) for feed, rows in tables))
     return warehouse.row_counts()
 
 
@@ -66,15 +68,10 @@ def warehouse_alert_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw rows that can't be loaded, and list every faulty cell."""
-    warehouse = _new_warehouse(spark)
-
-    def faults(feed: Feed) -> DataFrame:
-        checked = convert.checked_rows(read_table(spark, data_dir, feed.raw_table), feed)
-        warehouse.set_aside(feed, convert.bad_rows(checked, feed))
-        rows = warehouse.quarantine(feed).read()
-        return rows.select(F.lit(feed.raw_table).alias("raw_table"), "raw_id", F.inline("faults"))
-
-    return union_all(side_by_side(spark, faults, FEEDS))
+    warehouse, raw_tables = _new_warehouse(spark), zip(FEEDS, read_raw_tables(spark, data_dir))
+    side_by_side(spark, (partial(loads.set_aside, warehouse, feed, raw) for feed, raw in raw_tables))
+    rejected = union_labelled("raw_table", {feed.raw_table: warehouse.quarantine(feed).read() for feed in FEEDS})
+    return rejected.select("raw_table", "raw_id", F.inline("faults"))
 
 
 def warehouse_quote_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +98,7 @@ def scheduled_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         zone.import_rows(feed, read_table(spark, data_dir, feed.raw_table))
     half_of_the_files = (len(zone.read(QUOTES).inputFiles()) + 1) // 2
     wait_for(*start_loading(zone, warehouse, scratch_folder(spark, "checkpoint"), None, half_of_the_files))
-    loaded = union_all(warehouse.table(feed).read().withColumn("target", F.lit(feed.name)) for feed in FEEDS)
+    loaded = union_labelled("target", {feed.name: warehouse.table(feed).read() for feed in FEEDS})
     return loaded.groupBy("target", "symbol", F.col("event_date").alias("trade_date")).agg(
         F.count("*").alias("loaded_rows"),
         F.min("event_ts").alias("first_event_ts"),
@@ -119,7 +116,9 @@ def polls_to_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one copy of each quote, and list them with their number of copies."""
     table = upkeep.store_unique_quotes(read_table(spark, data_dir, "stock_quotes"), scratch_folder(spark, "unique"))
-    return table.read().select(*upkeep.QUOTE_IDENTITY, "close_price", "volume", "kafka_partition", "kafka_offset", "copies")
+    return table.read().select(
+        *upkeep.QUOTE_IDENTITY, "close_price", "volume", "kafka_partition", "kafka_offset", "copies"
+    )
 
 
 def ohlc_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +135,7 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         upkeep.refresh_daily_summary(quotes, path)
         .read()
         .withColumn("refresh_action", upkeep.refresh_action(parameters.SUMMARY_FIRST_RUN_BEFORE))
-        .drop("first_loaded_at", "last_loaded_at", "trade_month")
+        .drop("first_loaded_at", "last_loaded_at")
     )
 
 

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 
 Schema = Mapping[str, str]
 
-MESSAGE_ID = ("kafka_topic", "kafka_partition", "kafka_offset")
+TOPIC_PARTITION = ("kafka_topic", "kafka_partition")
+MESSAGE_ID = (*TOPIC_PARTITION, "kafka_offset")
 KAFKA_COLUMNS = {
     "kafka_topic": "string",
     "kafka_partition": "bigint",

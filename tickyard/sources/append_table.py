@@ -11,6 +11,8 @@ from tickyard.sources.batches import Batch
 from tickyard.sources.files import Folder
 from tickyard.sources.layout import Layout
 
+# Up to this many new rows, their 8-byte hashes are broadcast to pick out the stored rows worth comparing.
+BROADCAST_HASHES = 2_000_000
 # Hadoop stages a job's files in a folder named after this number, which is 0 unless it is set. With a
 # number of its own, an append can't publish the files that a killed job left staged.
 _STAGING_OPTION = "mapreduce.job.application.attempt.id"
@@ -18,57 +20,68 @@ _STAGING_OPTION = "mapreduce.job.application.attempt.id"
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that any Parquet reader can read. It takes one writer at a time."""
+    """A table that any Parquet reader can read. It takes one writer at a time.
+
+    ``identity`` names the columns by which a row is recognised. ``clock`` is a column that is never null, is
+    the same in all copies of a row, and rises with time, so that each file covers a short stretch of it.
+    """
 
     spark: SparkSession
     path: str
     layout: Layout
+    identity: Sequence[str]
+    clock: str
 
     def is_empty(self) -> bool:
         return not Folder(self.spark, self.path).names()
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """All rows, or those of the named partition folders. Absent folders hold no rows."""
-        return self.layout.read(self.spark, self.path, self.folders(partitions))
-
     def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
-        if partitions is None:
-            return [] if self.is_empty() else [""]
-        return list(filter(Folder(self.spark, self.path).holds, partitions))
+        """The paths of those of the named partitions that exist, or of the whole table."""
+        if partitions is None or not self.layout.partition_by:
+            return [] if self.is_empty() else [self.path]
+        return [f"{self.path}/{name}" for name in filter(Folder(self.spark, self.path).holds, partitions)]
 
-    def append(self, rows: DataFrame) -> None:
-        writer = self.layout.arrange(rows).write.option(_STAGING_OPTION, secrets.randbits(31))
-        writer.partitionBy(*self.layout.partition_by).mode("append").parquet(self.path)
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """All rows, or those of the named partitions. Other folders aren't even listed."""
+        return self.layout.read(self.spark, self.path, self.folders(partitions))
 
-    def append_new(self, rows: DataFrame, identity: Sequence[str], clock: str) -> None:
+    def append_new(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
         """Append the rows whose identity isn't stored yet. This also completes an append that was cut off.
 
-        Only stored rows from the same partitions and the same range of the ``clock`` column are compared.
-        Files cover short stretches of that column, so their statistics rule out nearly all of a large table.
+        Where the rows are costly to compute, ``scope`` can give a cheaper superset of their identity, clock
+        and partition columns, by which the stored rows to compare are then chosen.
         """
+        rows = self.layout.conform(rows)
         if not self.is_empty():
-            stored = self._near(rows, clock).select(*(F.col(name).alias(f"_stored_{name}") for name in identity))
-            same = [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in identity]
-            rows = rows.join(stored, same, "left_anti")
-        self.append(rows)
-
-    def append_batch(
-        self, rows: DataFrame, batch: Batch, clock: str, stamps: Mapping[str, Column] | None = None
-    ) -> None:
+            identity = F.struct(*self.identity)
+            stored = self._possible_copies(rows if scope is None else scope).select(identity.alias("_stored"))
+            rows = rows.join(stored.distinct(), identity == F.col("_stored"), "left_anti")
+        self._append(rows)
+
+    def append_batch(self, rows: DataFrame, batch: Batch, stamps: Mapping[str, Column] | None = None) -> None:
         """Append a stream's batch exactly once, keeping rows that are repeated within it.
 
         Rows are tagged in the column ``batch_key``. When a batch is run again after a restart, whatever its
         earlier attempt wrote is subtracted. ``stamps`` are further columns that may differ between attempts.
         """
         if batch.may_be_repeat and not self.is_empty():
-            written = self._near(rows, clock).where(F.col("batch_key") == batch.key).select(*rows.columns)
+            written = self._possible_copies(rows).where(F.col("batch_key") == batch.key).select(*rows.columns)
             if not written.isEmpty():
                 rows = rows.exceptAll(written)
-        self.append(rows.withColumns({**(stamps or {}), "batch_key": F.lit(batch.key)}))
-
-    def _near(self, rows: DataFrame, clock: str) -> DataFrame:
-        partitions, low, high = rows.agg(
-            F.collect_set(self.layout.partition()), F.min(clock).cast("string"), F.max(clock).cast("string")
-        ).first()
-        kind = self.layout.schema[clock]
-        return self.read(partitions).where(F.col(clock).between(F.lit(low).cast(kind), F.lit(high).cast(kind)))
+        self._append(rows.withColumns({**(stamps or {}), "batch_key": F.lit(batch.key)}))
+
+    def _append(self, rows: DataFrame) -> None:
+        writer = self.layout.arrange(rows).write.option(_STAGING_OPTION, secrets.randbits(31))
+        writer.partitionBy(*self.layout.partition_by).mode("append").parquet(self.path)
+
+    def _possible_copies(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the same partitions and clock range; file statistics rule out most of a large table."""
+        rows = self.layout.conform(rows, only=[*self.identity, self.clock, *self.layout.partition_by])
+        ends = (end(self.clock).cast("string") for end in (F.min, F.max))
+        low, high, partitions, count = rows.agg(*ends, F.collect_set(self.layout.partition()), F.count("*")).first()
+        kind = self.layout.schema[self.clock]
+        near = self.read(partitions).where(F.col(self.clock).between(F.lit(low).cast(kind), F.lit(high).cast(kind)))
+        if count > BROADCAST_HASHES:
+            return near
+        hashed = F.xxhash64(*self.identity)
+        return near.join(F.broadcast(rows.select(hashed.alias("_hash"))), hashed == F.col("_hash"), "left_semi")

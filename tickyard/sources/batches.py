@@ -7,7 +7,7 @@ from dataclasses import dataclass
 class Batch:
     """``stream_id`` belongs to the stream's checkpoint and so stays the same across restarts.
 
-    Only the first batch after a start can be one that was begun before; ``may_be_repeat`` marks it.
+    ``may_be_repeat`` marks a batch that was begun before a restart, so that some of it may be written already.
     """
 
     stream_id: str

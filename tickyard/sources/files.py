@@ -1,8 +1,17 @@
 """The few file system calls that Spark's readers and writers don't offer, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def parquet_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The uri, name and size of every finished Parquet file anywhere below the folders. No file is opened."""
+    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
+    return reader.load(list(folders)).selectExpr(
+        "_metadata.file_path AS uri", "_metadata.file_name AS name", "_metadata.file_size AS size"
+    )
 
 
 class Folder:

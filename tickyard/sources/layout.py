@@ -16,13 +16,17 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class Layout:
     """Columns, partition folders and the order of rows within a file.
 
-    Partition columns come last in the schema. They hold calendar values or fixed words, so the number of
-    partitions doesn't grow with the number of rows and their folder names need no escaping.
+    Partition columns hold calendar values or fixed words, so the number of partitions doesn't grow with the
+    number of rows and their folder names need no escaping.
+
+    With ``rebalance`` a write shuffles the rows into few large files. Tables whose rows arrive in time order
+    go without: each of their tasks only meets a partition or two anyway.
     """
 
     schema: Schema
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    rebalance: bool = True
 
     def partition(self) -> Column:
         """The name of a row's partition folder, such as ``year=2025/month=01``."""
@@ -32,24 +36,24 @@ class Layout:
         )
         return F.concat_ws("/", *levels)
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """The rows with exactly these columns; absent ones are null."""
-        present = set(rows.columns)
-        return rows.selectExpr(
-            *(f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in self.schema.items())
-        )
+    def conform(self, rows: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+        """The rows with exactly the schema's columns, or ``only`` some of them. Absent ones are null."""
+        sources = dict.fromkeys(self.schema, "NULL") | {name: name for name in rows.columns}
+        wanted = (name for name in self.schema if only is None or name in only)
+        return rows.selectExpr(*(f"CAST({sources[name]} AS {self.schema[name]}) AS {name}" for name in wanted))
 
     def sort(self, rows: DataFrame) -> DataFrame:
+        """Conform the rows and put each task's share in file order."""
         order = [*self.partition_by, *self.sort_by]
-        return rows.sortWithinPartitions(*order) if order else rows
+        return self.conform(rows).sortWithinPartitions(*order) if order else self.conform(rows)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Prepare rows for writing: a small partition goes to one task and a large one is split over many."""
-        return self.sort(self.conform(rows).hint("rebalance", *self.partition_by))
+        """Prepare rows for writing. Rebalancing sends a small partition to one task and a large one to many."""
+        return self.sort(rows.hint("rebalance", *self.partition_by) if self.rebalance else rows)
 
-    def read(self, spark: SparkSession, base: str, folders: Sequence[str]) -> DataFrame:
-        """Read the given folders below ``base``, without listing any other."""
-        if not folders:
+    def read(self, spark: SparkSession, base: str, paths: Sequence[str]) -> DataFrame:
+        """Read the given files or folders of the table at ``base``. Unfinished uploads are left out."""
+        if not paths:
             return empty_table(spark, self.schema)
         reader = spark.read.schema(ddl(self.schema)).options(basePath=base, pathGlobFilter="*.parquet")
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*self.schema)
+        return reader.parquet(*paths).selectExpr(*self.schema)

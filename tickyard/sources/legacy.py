@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, TimestampType
 
 from tickyard.functions.text_forms import FROM_TEXT
-from tickyard.functions.times import EPOCH_SQL, from_epoch_seconds
+from tickyard.functions.times import MICROSECOND, SECOND, from_epoch
 from tickyard.schemas import MESSAGE_FIELDS, Schema
+from tickyard.sources.files import parquet_files
 from tickyard.sources.tables import empty_table, read_parquet, union_all
 
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.
@@ -52,10 +53,7 @@ def files_by_schema(spark: SparkSession, path: str) -> list[list[str]]:
                 shapes.append(hashlib.sha256(repr(described).encode()).hexdigest())
             yield batch.append_column("shape", pa.array(shapes, pa.string()))
 
-    listing = spark.read.format("binaryFile").options(pathGlobFilter="*.parquet", recursiveFileLookup=True).load(path)
-    footers = listing.select(F.col("_metadata.file_path").alias("uri")).mapInArrow(
-        fingerprints, "uri string, shape string"
-    )
+    footers = parquet_files(spark, [path]).select("uri").mapInArrow(fingerprints, "uri string, shape string")
     groups: dict[str, list[str]] = {}
     for uri, shape in footers.collect():
         groups.setdefault(shape, []).append(unquote(uri))
@@ -71,9 +69,9 @@ def _convert(value: Column, found: DataType | None, wanted: str) -> Column:
     if found is None:
         return F.lit(None).cast(wanted)
     if wanted == "timestamp_ntz" and isinstance(found, NumericType):
-        return F.when(value.between(*_EPOCH_RANGE), from_epoch_seconds(F.floor(value)))
+        return F.when(value.between(*_EPOCH_RANGE), from_epoch(F.floor(value), SECOND))
     if wanted == "timestamp_ntz" and isinstance(found, TimestampType):
-        return F.expr(EPOCH_SQL) + F.unix_micros(value) * F.expr("INTERVAL 1 MICROSECOND")
+        return from_epoch(F.unix_micros(value), MICROSECOND)
     if wanted in FROM_TEXT and isinstance(found, StringType):
         return FROM_TEXT[wanted](value)
     if wanted == "date" and isinstance(found, NumericType):

@@ -1,8 +1,9 @@
 """The raw zone: landed messages as text cells, in ``feed=<type>/year=YYYY/month=MM/day=DD`` folders."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,54 +12,68 @@ from tickyard.functions.times import iso_text, utc_now
 from tickyard.schemas import ALERTS, MESSAGE_ID, QUOTES, RAW_ROW_ID, Feed, ddl
 from tickyard.sources.append_table import AppendTable
 from tickyard.sources.batches import Batch
-from tickyard.sources.files import Folder
+from tickyard.sources.files import Folder, parquet_files
 from tickyard.sources.layout import Layout
-from tickyard.sources.tables import empty_table
+from tickyard.sources.versioned_table import VersionedTable
 
 # Text, so that months and days keep their leading zero.
 _DAY_FOLDERS = {"year": "string", "month": "string", "day": "string"}
 # Both feeds share one fixed file schema, so one write lands both. price is the message's main price as a number.
 _FILE_COLUMNS = {**QUOTES.raw_schema, **ALERTS.raw_schema, "price": "double", "batch_key": "string"}
-_LAYOUT = Layout(
-    {**_FILE_COLUMNS, "feed": "string", **_DAY_FOLDERS},
-    partition_by=["feed", *_DAY_FOLDERS],
-    sort_by=["symbol", "kafka_offset"],
-)
+_LAYOUT = Layout({**_FILE_COLUMNS, "feed": "string", **_DAY_FOLDERS}, ["feed", *_DAY_FOLDERS], rebalance=False)
+
+
+def raw_days_table(spark: SparkSession, path: str, feed: Feed) -> VersionedTable:
+    """A feed's raw rows in one replaceable folder per day, each with the name of the file it landed in."""
+    layout = Layout({**feed.raw_schema, "landed_file": "string"}, ["folder_date"], sort_by=["symbol", "raw_id"])
+    return VersionedTable(spark, f"{path}/{feed.raw_table}", layout)
 
 
 @dataclass(frozen=True)
 class RawZone:
+    """Every flush adds small files. Compaction rewrites days of them as large ones, which readers then get instead."""
+
     spark: SparkSession
     path: str
 
     @property
-    def table(self) -> AppendTable:
-        """Both feeds together, with the names of each row's folders as columns."""
-        return AppendTable(self.spark, self.path, _LAYOUT)
+    def landed(self) -> AppendTable:
+        """The flushes of both feeds together, with the names of each row's folders as columns."""
+        return AppendTable(self.spark, self.path, _LAYOUT, [*MESSAGE_ID, *RAW_ROW_ID], clock="kafka_timestamp")
+
+    def compacted(self, feed: Feed) -> VersionedTable:
+        return raw_days_table(self.spark, f"{self.path}/_compacted", feed)
 
     def land(self, messages: DataFrame, batch: Batch | None = None) -> None:
-        """Add decoded messages as one flush. Outside a stream, those that are already there are skipped."""
-        rows = _with_folders(messages, F.col("data_type"))
+        """Add decoded messages as one flush. Outside a stream, those that were landed before are skipped."""
+        rows = messages.withColumns({"feed": F.col("data_type"), **_day_folders()})
         stamps = {"ingested_at": iso_text(utc_now()), "flush_id": F.unix_micros(F.current_timestamp())}
         if batch:
-            self.table.append_batch(rows, batch, clock="kafka_timestamp", stamps=stamps)
+            self.landed.append_batch(rows, batch, stamps)
         else:
-            self.table.append_new(rows.withColumns(stamps), MESSAGE_ID, clock="kafka_timestamp")
+            self.landed.append_new(rows.withColumns(stamps))
 
     def import_rows(self, feed: Feed, raw: DataFrame) -> None:
-        """Add rows that were landed elsewhere, unchanged. Those that are already there are skipped."""
-        self.table.append_new(_with_folders(raw, F.lit(feed.data_type)), RAW_ROW_ID, clock="kafka_timestamp")
+        """Add rows that were landed elsewhere, unchanged. Those that were imported before are skipped."""
+        self.landed.append_new(raw.withColumns({"feed": F.lit(feed.data_type), **_day_folders()}))
 
-    def read(self, feed: Feed, days: Iterable[date] | None = None) -> DataFrame:
+    def read(self, feed: Feed, days: Sequence[date] | None = None) -> DataFrame:
         """A feed's raw rows with their year, month and day. Folders of other days aren't even listed."""
-        root = f"feed={feed.data_type}"
-        wanted = [root] if days is None else [f"{root}/{day:year=%Y/month=%m/day=%d}" for day in days]
-        if not self.table.folders(wanted):
-            return empty_table(self.spark, {**feed.raw_schema, **_DAY_FOLDERS})
-        return _raw_rows(self.table.read(wanted), feed)
+        root, compacted = f"feed={feed.data_type}", self.compacted(feed)
+        if days is None:
+            paths, merged = self.landed.folders([root]), compacted.read()
+        else:
+            paths = self.landed.folders(f"{root}/{day:year=%Y/month=%m/day=%d}" for day in days)
+            merged = compacted.read(f"folder_date={day}" for day in days)
+        if paths and compacted.partitions():
+            replaced = merged.select(F.col("landed_file").alias("name")).distinct()
+            remaining = parquet_files(self.spark, paths).join(replaced, "name", "left_anti")
+            paths = [unquote(file.uri) for file in remaining.collect()]
+        rows = merged.withColumns(_day_folders())
+        return rows.unionByName(_raw_rows(_LAYOUT.read(self.spark, self.path, paths), feed)) if paths else rows
 
     def read_stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
-        """A feed's raw rows as their files arrive, in whichever day's folder."""
+        """A feed's raw rows as their files land, in whichever day's folder."""
         folder = f"{self.path}/feed={feed.data_type}"
         Folder(self.spark, folder).create()
         reader = self.spark.readStream.schema(ddl({**_FILE_COLUMNS, **_DAY_FOLDERS}))
@@ -67,18 +82,21 @@ class RawZone:
         return _raw_rows(reader.option("pathGlobFilter", "*.parquet").parquet(folder), feed)
 
 
-def _with_folders(rows: DataFrame, feed: Column) -> DataFrame:
-    parts = F.split(F.col("folder_date").cast("string"), "-")
-    return rows.withColumns({"feed": feed, **{name: parts[i] for i, name in enumerate(_DAY_FOLDERS)}})
+def _day_folders() -> dict[str, Column]:
+    return {
+        "year": F.year("folder_date").cast("string"),
+        "month": F.lpad(F.month("folder_date"), 2, "0"),
+        "day": F.lpad(F.dayofmonth("folder_date"), 2, "0"),
+    }
 
 
 def _raw_rows(files: DataFrame, feed: Feed) -> DataFrame:
     """Imported rows keep their identity; landed ones are known by their file and their place in it."""
-    own_path = F.format_string(
-        f"raw/{feed.data_type}/year=%s/month=%s/day=%s/%s", *_DAY_FOLDERS, "_metadata.file_name"
-    )
-    identity = {
+    name = F.col("_metadata.file_name")
+    folders = (F.concat(F.lit(f"{level}="), level) for level in _DAY_FOLDERS)
+    origin = {
         "raw_id": F.coalesce("raw_id", "_metadata.row_index"),
-        "file_path": F.coalesce("file_path", own_path),
+        "file_path": F.coalesce("file_path", F.concat_ws("/", F.lit(f"raw/{feed.data_type}"), *folders, name)),
+        "landed_file": name,
     }
-    return files.withColumns(identity).select(*feed.raw_schema, *_DAY_FOLDERS)
+    return files.withColumns(origin).select(*feed.raw_schema, "landed_file", *_DAY_FOLDERS)

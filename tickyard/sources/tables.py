@@ -1,9 +1,10 @@
 """Reading the input tables. Each is a Parquet file or folder ``<name>.parquet`` in a data folder."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickyard.schemas import FEEDS, TABLES, Schema, ddl
 
@@ -26,11 +27,16 @@ def read_warehouse_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]
     return [read_table(spark, data_dir, feed.table) for feed in FEEDS]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table as a stream of its files."""
-    reader = spark.readStream.schema(ddl(TABLES[name])).option("recursiveFileLookup", True)
+def stream_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """A file, or the files below a folder as they arrive, as a stream."""
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    reader = spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", True)
     # A file stream takes folders and patterns only; the braces make a pattern of a single file's name too.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{folder}{slash}{{{name}}}")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return stream_parquet(spark, f"{data_dir}/{name}.parquet", TABLES[name])
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -40,3 +46,8 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name. Columns that a table lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def union_labelled(column: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Like ``union_all``, with a first column that holds the label of each row's table."""
+    return union_all(table.select(F.lit(label).alias(column), "*") for label, table in tables.items())

@@ -5,10 +5,10 @@ Both deliver records with the columns of ``topic_records``, so every job runs un
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from tickyard.functions.times import date_of_epoch_millis
 from tickyard.schemas import MESSAGE_ID, TOPIC_RECORDS, TOPICS, ddl
 from tickyard.sources.append_table import AppendTable
 from tickyard.sources.batches import Batch
@@ -19,11 +19,7 @@ KAFKA_SCHEME = "kafka://"
 # A long backlog in one topic partition is read by several tasks of at most this many records.
 KAFKA_RECORDS_PER_TASK = 1_000_000
 
-_TOPIC_LAYOUT = Layout(
-    {**TOPIC_RECORDS, "batch_key": "string", "sent_date": "date"},
-    partition_by=["sent_date"],
-    sort_by=["kafka_partition", "kafka_offset"],
-)
+_TOPIC_LAYOUT = Layout({**TOPIC_RECORDS, "batch_key": "string"}, rebalance=False)
 
 
 @dataclass(frozen=True)
@@ -40,20 +36,20 @@ class FolderTopics:
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
 
-    def read_stream(self) -> DataFrame:
-        return self._load(self.spark.readStream)
+    def read_stream(self, batch_limit: int | None = None) -> DataFrame:
+        """The records from the earliest on, in batches of at most ``batch_limit`` files."""
+        limit = {"maxFilesPerTrigger": batch_limit} if batch_limit else {}
+        return self._load(self.spark.readStream.options(**limit))
 
     def publish(self, topic: str, records: DataFrame, batch: Batch | None = None) -> None:
-        table = AppendTable(self.spark, f"{self.path}/{topic}", _TOPIC_LAYOUT)
-        rows = records.withColumns(
-            {"kafka_topic": F.lit(topic), "sent_date": date_of_epoch_millis(F.col("kafka_timestamp"))}
-        )
+        table = AppendTable(self.spark, f"{self.path}/{topic}", _TOPIC_LAYOUT, MESSAGE_ID, clock="kafka_offset")
+        rows = records.withColumn("kafka_topic", F.lit(topic))
         if batch:
-            table.append_batch(rows, batch, clock="kafka_timestamp")
+            table.append_batch(rows, batch)
         else:
-            table.append_new(rows, MESSAGE_ID, clock="kafka_timestamp")
+            table.append_new(rows)
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         Folder(self.spark, self.path).create()
         return reader.schema(ddl(TOPIC_RECORDS)).option("recursiveFileLookup", True).parquet(self.path)
 
@@ -66,10 +62,12 @@ class KafkaTopics:
     servers: str
 
     def read(self) -> DataFrame:
-        return from_kafka(self.spark.read.format("kafka").options(**self.read_options()).load())
+        return self._load(self.spark.read)
 
-    def read_stream(self) -> DataFrame:
-        return from_kafka(self.spark.readStream.format("kafka").options(**self.read_options()).load())
+    def read_stream(self, batch_limit: int | None = None) -> DataFrame:
+        """The records from the earliest on, in batches of at most ``batch_limit`` records."""
+        limit = {"maxOffsetsPerTrigger": batch_limit} if batch_limit else {}
+        return self._load(self.spark.readStream.options(**limit))
 
     def publish(self, topic: str, records: DataFrame, batch: Batch | None = None) -> None:
         to_kafka(records).write.format("kafka").options(**self.write_options(), topic=topic).save()
@@ -85,6 +83,9 @@ class KafkaTopics:
     def write_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "kafka.enable.idempotence": "true"}
 
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return from_kafka(reader.format("kafka").options(**self.read_options()).load())
+
 
 Topics = FolderTopics | KafkaTopics
 

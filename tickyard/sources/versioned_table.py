@@ -25,6 +25,10 @@ class _Commit:
     write_of_partition: dict[str, str] = field(default_factory=dict)
     last_batch_of_stream: dict[str, int] = field(default_factory=dict)
 
+    def writes_of(self, partitions: Iterable[str] | None) -> dict[str, str]:
+        writes = self.write_of_partition
+        return writes if partitions is None else {name: writes[name] for name in partitions if name in writes}
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -35,10 +39,12 @@ class VersionedTable:
     layout: Layout
 
     def partitions(self) -> list[str]:
+        """The names of the partitions, such as ``bar_date=2025-01-14``."""
         return sorted(self._latest().write_of_partition)
 
-    def read(self) -> DataFrame:
-        return self._read(self._latest().write_of_partition)
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The current rows, or those of the named partitions. Later writes don't change what was read."""
+        return self._read(self._latest().writes_of(partitions))
 
     def upsert(
         self,
@@ -56,12 +62,10 @@ class VersionedTable:
         base = self._latest()
         if batch and batch.number <= base.last_batch_of_stream.get(batch.stream_id, -1):
             return
-        stored = base.write_of_partition
-        if stored and self.layout.partition_by:
-            if partitions is None:
-                changes = materialize(changes)
-                partitions = changes.agg(F.collect_set(self.layout.partition())).first()[0]
-            stored = {name: stored[name] for name in partitions if name in stored}
+        if partitions is None and base.write_of_partition and self.layout.partition_by:
+            changes = materialize(changes)
+            partitions = changes.agg(F.collect_set(self.layout.partition())).first()[0]
+        stored = base.writes_of(partitions)
         rows = merge(self._read(stored).unionByName(self.layout.conform(changes))) if stored else changes
         self._commit(base, self._write(self.layout.arrange(rows)), replaced=stored, batch=batch)
 
@@ -71,7 +75,7 @@ class VersionedTable:
         ``verify`` is given the written rows before they become visible, and raises to call the write off.
         """
         base = self._latest()
-        written = self._write(self.layout.sort(self.layout.conform(rows)))
+        written = self._write(self.layout.sort(rows))
         if verify:
             verify(self._read(written))
         self._commit(base, written)
@@ -106,7 +110,7 @@ class VersionedTable:
         return _Commit(**json.loads(commits.read_text(f"{known}.json"))) if known else _Commit()
 
     def _read(self, write_of_partition: dict[str, str]) -> DataFrame:
-        folders = [f"{write}/{partition}" for partition, write in write_of_partition.items()]
+        folders = [f"{self.path}/data/{write}/{partition}" for partition, write in write_of_partition.items()]
         return self.layout.read(self.spark, f"{self.path}/data", folders)
 
     def _partitions_of(self, write: str) -> list[str]:

@@ -1,47 +1,42 @@
-"""Alerting on the quote stream, and matching the alert stream with it."""
+"""Alerting on the quote stream: on every quote outside its band, or only on entering and leaving it."""
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickyard.feeds.messages import alert_message, as_records
-from tickyard.functions.times import epoch_seconds, floor_div, timestamp_literal
-from tickyard.landing.decode import live_quotes, priced_events
+from tickyard.landing.decode import live_quotes
 from tickyard.operators.lookup import join_lookup
 from tickyard.operators.ordering import where_previous
 from tickyard.operators.rules import raise_alerts, with_band
-from tickyard.schemas import ALERTS, MESSAGE_ID, QUOTES, Feed
-from tickyard.session import materialize, side_by_side
+from tickyard.schemas import ALERTS
+from tickyard.session import materialize
 from tickyard.sources.append_table import AppendTable
 from tickyard.sources.batches import Batch
 from tickyard.sources.layout import Layout
-from tickyard.sources.tables import union_all
 from tickyard.sources.topics import Topics
 from tickyard.sources.versioned_table import VersionedTable
 from tickyard.streaming import runner
 
 ALERT_INTERVAL = timedelta(seconds=5)
-MATCH_TOLERANCE = timedelta(seconds=10)
 
-_QUOTE_COLUMNS = ("symbol", "kafka_partition", "kafka_offset", "kafka_timestamp", "event_ts", "close_price")
-# A symbol's quotes are followed in stretches of 2 ** 20 offsets.
+# A symbol is followed on its own in each topic partition, in stretches of 2 ** 20 offsets.
+_TRACK = {"symbol": "string", "kafka_partition": "bigint"}
 _STRETCH_BITS = 20
-
-CROSSINGS = Layout(
-    {
-        **dict.fromkeys(["kafka_partition", "kafka_offset"], "bigint"),
-        **dict.fromkeys(["symbol", "from_state", "to_state"], "string"),
-        "event_ts": "timestamp_ntz",
-        "current_price": "double",
-        "event_date": "date",
-    },
-    partition_by=["event_date"],
-    sort_by=["symbol", "kafka_offset"],
-)
-_BAND_STATES = Layout({"symbol": "string", "kafka_partition": "bigint", "seen_offset": "bigint", "seen_state": "string"})
+_QUOTE_COLUMNS = (*_TRACK, "kafka_offset", "event_ts", "close_price")
+_NOTICE = {
+    "kafka_partition": "bigint",
+    "kafka_offset": "bigint",
+    "symbol": "string",
+    "from_state": "string",
+    "to_state": "string",
+    "event_ts": "timestamp_ntz",
+    "current_price": "double",
+}
 
 
 def start_price_alerts(
@@ -52,134 +47,54 @@ def start_price_alerts(
     def write(quotes: DataFrame, batch: Batch) -> None:
         topics.publish(ALERTS.topic, as_records(raise_alerts(quotes, rules), alert_message()), batch)
 
-    return runner.start(live_quotes(records).select(*_QUOTE_COLUMNS), write, checkpoint, every)
-
-
-def start_crossings(
-    records: DataFrame, rules: DataFrame, path: str, checkpoint: str, every: timedelta | None = ALERT_INTERVAL
-) -> StreamingQuery:
-    """Append a row to a CROSSINGS table whenever a symbol leaves or re-enters its band.
-
-    Each symbol is followed by offset within each topic partition. Its last offset and state are kept in a
-    table beside the checkpoint rather than in keyed state, which would pass a busy symbol's whole backlog
-    through one task.
-    """
-    spark = records.sparkSession
-    crossings = AppendTable(spark, path, CROSSINGS)
-    states = VersionedTable(spark, f"{checkpoint}/band_states", _BAND_STATES)
-    track = ["symbol", "kafka_partition"]
-
-    def last_seen(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*track).agg(F.max(F.struct("seen_offset", "seen_state")).alias("last")).select(*track, "last.*")
-
-    def write(quotes: DataFrame, batch: Batch) -> None:
-        offset = F.col("kafka_offset")
-        unseen = materialize(
-            join_lookup(with_band(quotes, rules), states.read(), track, "left").where(
-                F.col("seen_offset").isNull() | (offset > F.col("seen_offset"))
-            ).distinct()
-        )
-        before = F.coalesce("previous", "seen_state", F.lit("NORMAL"))
-        stretch = F.shiftright(offset, _STRETCH_BITS)
-        changed = where_previous(unseen, track, ["kafka_offset"], stretch, "band_state", F.col("band_state") != before)
-        notices = changed.withColumns({"from_state": before, "event_date": F.col("event_ts").cast("date")})
-        # Notices go first: if the job dies in between, the batch is repeated from the old state.
-        crossings.append_new(
-            notices.withColumnsRenamed({"band_state": "to_state", "close_price": "current_price"}),
-            ["kafka_partition", "kafka_offset"],
-            clock="event_ts",
-        )
-        seen = unseen.select(*track, offset.alias("seen_offset"), F.col("band_state").alias("seen_state"))
-        states.upsert(last_seen(seen), last_seen)
-
-    return runner.start(live_quotes(records).select(*_QUOTE_COLUMNS), write, f"{checkpoint}/stream", every)
-
-
-def _side_columns(side: str) -> dict[str, str]:
-    return {f"{side}_partition": "bigint", f"{side}_offset": "bigint", f"{side}_ts": "timestamp_ntz"}
-
-
-_MATCH_KEY = {"symbol": "string", "current_price": "double"}
-_ALERT_ID = ["alert_partition", "alert_offset"]
-_QUOTE_ID = ["quote_partition", "quote_offset"]
+    return runner.start(live_quotes(records).select(*_QUOTE_COLUMNS, "kafka_timestamp"), write, checkpoint, every)
 
 
 @dataclass(frozen=True)
-class AlertMatches:
-    """Alerts paired with the quotes that triggered them, however late either side arrives.
+class BandCrossings:
+    """A notice for each time that a symbol leaves or re-enters its band, following its quotes by offset.
 
-    Spark's stream-stream outer join needs a watermark, which drops late rows and holds back the last alerts.
-    Here both sides are stored, and each batch is joined with the stored rows near it in time. The output only
-    grows: an alert without a quote is written as such, and a pair that is found later outranks that row.
+    Each symbol's last offset and state are kept in a table beside the notices rather than in Spark's keyed
+    state, which would pass a busy symbol's whole backlog through one task.
     """
 
     spark: SparkSession
     path: str
-    tolerance: timedelta = MATCH_TOLERANCE
 
-    def start(self, records: DataFrame, checkpoint: str, every: timedelta | None = ALERT_INTERVAL) -> StreamingQuery:
-        events = priced_events(records).select(*MESSAGE_ID, "symbol", "price", "event_ts")
-        return runner.start(events, self._write, checkpoint, every)
+    def start(
+        self, records: DataFrame, rules: DataFrame, checkpoint: str, every: timedelta | None = ALERT_INTERVAL
+    ) -> StreamingQuery:
+        quotes = live_quotes(records).select(*_QUOTE_COLUMNS)
+        return runner.start(quotes, partial(self._write, rules), checkpoint, every)
 
     def read(self) -> DataFrame:
-        """One row per matching pair, and one with null quote columns per alert that still has none."""
-        rows = self._table("alert").read()
-        matched = rows.where(F.col("quote_offset").isNotNull())
-        unmatched = rows.where(F.col("quote_offset").isNull()).join(matched.select(*_ALERT_ID), _ALERT_ID, "left_anti")
-        return matched.unionByName(unmatched).select(*_ALERT_ID, *_MATCH_KEY, "alert_ts", *_side_columns("quote"))
-
-    def _table(self, side: str) -> AppendTable:
-        schema = {**_MATCH_KEY, **_side_columns(side), **_side_columns("quote"), f"{side}_date": "date"}
-        layout = Layout(schema, partition_by=[f"{side}_date"], sort_by=[f"{side}_ts"])
-        return AppendTable(self.spark, f"{self.path}/{side}s", layout)
-
-    def _write(self, arrived: DataFrame, batch: Batch) -> None:
-        events = materialize(arrived.distinct())
-        alerts, quotes = _side_of(events, ALERTS, "alert"), _side_of(events, QUOTES, "quote")
-        stored_alerts, stored_quotes = self._stored_near(quotes, "quote", "alert"), self._stored_near(alerts, "alert", "quote")
-        found = union_all(
-            [self._match(alerts, union_all([quotes, stored_quotes]), "left"), self._match(stored_alerts, quotes, "inner")]
-        )
-        new_rows = {"alert": (found.distinct(), _ALERT_ID + _QUOTE_ID), "quote": (quotes, _QUOTE_ID)}
-        side_by_side(self.spark, lambda side: self._table(side).append_new(*new_rows[side], clock=f"{side}_ts"), new_rows)
-
-    def _stored_near(self, rows: DataFrame, rows_side: str, side: str) -> DataFrame:
-        """The stored rows of one side that lie within the tolerance of the time span of the other's."""
-        table = self._table(side)
-        stored = table.read().select(*_MATCH_KEY, *_side_columns(side), f"{side}_date")
-        span = (None, None) if table.is_empty() else rows.agg(F.min(f"{rows_side}_ts"), F.max(f"{rows_side}_ts")).first()
-        if span[0] is None:
-            return stored.limit(0)
-        low, high = timestamp_literal(span[0]) - F.lit(self.tolerance), timestamp_literal(span[1]) + F.lit(self.tolerance)
-        return stored.where(
-            F.col(f"{side}_date").between(low.cast("date"), high.cast("date")) & F.col(f"{side}_ts").between(low, high)
+        return self._notices().read().select(*_NOTICE)
+
+    def _notices(self) -> AppendTable:
+        layout = Layout({**_NOTICE, "event_date": "date"}, ["event_date"], sort_by=["symbol", "kafka_offset"])
+        return AppendTable(
+            self.spark, f"{self.path}/notices", layout, ["kafka_partition", "kafka_offset"], clock="event_ts"
         )
 
-    def _match(self, alerts: DataFrame, quotes: DataFrame, how: str) -> DataFrame:
-        """Join on a time slot as well, so that a price that recurs all day isn't compared with all its like."""
+    def _states(self) -> VersionedTable:
+        layout = Layout({**_TRACK, "seen": "struct<kafka_offset bigint, band_state string>"})
+        return VersionedTable(self.spark, f"{self.path}/states", layout)
 
-        def slot(moment: Column) -> Column:
-            return floor_div(epoch_seconds(moment), max(1, 3 * int(self.tolerance.total_seconds())))
+    def _write(self, rules: DataFrame, quotes: DataFrame, batch: Batch) -> None:
+        offset, state = F.col("kafka_offset"), F.col("band_state")
+        tracked = join_lookup(with_band(quotes, rules), self._states().read(), list(_TRACK), "left")
+        is_unseen = F.col("seen").isNull() | (offset > F.col("seen.kafka_offset"))
+        unseen = materialize(tracked.where(is_unseen).select(*_QUOTE_COLUMNS, state, "seen").distinct())
+        unseen = unseen.withColumn("event_date", F.col("event_ts").cast("date"))
 
-        deadline = F.col("quote_ts") + F.lit(self.tolerance)
-        slots = F.explode(F.sequence(slot(F.col("quote_ts")), slot(deadline)))
-        offered = quotes.select(
-            *_side_columns("quote"), *(F.col(key).alias(f"quote_{key}") for key in _MATCH_KEY), slots.alias("quote_slot")
-        )
-        matches = [
-            *(F.col(key) == F.col(f"quote_{key}") for key in _MATCH_KEY),
-            slot(F.col("alert_ts")) == F.col("quote_slot"),
-            F.col("alert_ts").between(F.col("quote_ts"), deadline),
-        ]
-        return alerts.join(offered, matches, how).select(*alerts.columns, *_side_columns("quote"))
-
-
-def _side_of(events: DataFrame, feed: Feed, side: str) -> DataFrame:
-    return events.where(F.col("kafka_topic") == feed.topic).select(
-        "symbol",
-        F.col("price").alias("current_price"),
-        F.col("kafka_partition").alias(f"{side}_partition"),
-        F.col("kafka_offset").alias(f"{side}_offset"),
-        F.col("event_ts").alias(f"{side}_ts"),
-        F.col("event_ts").cast("date").alias(f"{side}_date"),
-    )
+        before = F.coalesce("previous", "seen.band_state", F.lit("NORMAL"))
+        stretch = F.shiftright(offset, _STRETCH_BITS)
+        changes = where_previous(unseen, list(_TRACK), ["kafka_offset"], stretch, "band_state", keep=state != before)
+        notice = {"from_state": before, "to_state": state, "current_price": F.col("close_price")}
+        # Notices go first: if the job dies in between, the batch is repeated from the old state.
+        self._notices().append_new(changes.withColumns(notice), scope=unseen)
+        self._states().upsert(_last_seen(unseen.withColumn("seen", F.struct(offset, state))), _last_seen)
+
+
+def _last_seen(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_TRACK).agg(F.max("seen").alias("seen"))

@@ -1,21 +1,31 @@
-"""The two always-on hops: from the topics to the raw zone, and from there to the warehouse."""
+"""The three always-on hops: from the providers to the topics, on to the raw zone, and into the warehouse."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickyard.feeds.live import publish_live_quotes
 from tickyard.landing.decode import raw_messages
 from tickyard.schemas import FEEDS, Feed
 from tickyard.sources.raw_zone import RawZone
+from tickyard.sources.topics import Topics
 from tickyard.streaming import runner
 from tickyard.warehouse.loads import load
 from tickyard.warehouse.store import Warehouse
 
+PUBLISH_INTERVAL = timedelta(seconds=5)
 LANDING_INTERVAL = timedelta(seconds=60)
 LOAD_INTERVAL = timedelta(minutes=10)
 
 
+def start_publishing(
+    responses: DataFrame, rules: DataFrame, topics: Topics, checkpoint: str, every: timedelta | None = PUBLISH_INTERVAL
+) -> StreamingQuery:
+    """Publish quotes and alerts as provider responses are logged. Failover chooses among the responses of a batch."""
+    return runner.start(responses, lambda logged, _: publish_live_quotes(logged, rules, topics), checkpoint, every)
+
+
 def start_landing(
     records: DataFrame, zone: RawZone, checkpoint: str, every: timedelta | None = LANDING_INTERVAL
 ) -> StreamingQuery:

@@ -5,16 +5,17 @@ prices, which are one row per symbol, live there. The other jobs merge each batc
 stored table that it touches, and their cost doesn't grow with the length of the history.
 """
 
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickyard.functions.prices import rounded_percent_change
 from tickyard.functions.times import month_of
 from tickyard.landing.decode import live_quotes
-from tickyard.operators.bars import BAR_ENDS, BAR_VALUES, merge_bars, mergeable_bars, valid_quotes
+from tickyard.operators.bars import BAR_ENDS, BAR_VALUES, QUOTE_ORDER, merge_bars, mergeable_bars, valid_quotes
 from tickyard.operators.sessions import Sessionizer
 from tickyard.session import materialize
 from tickyard.sources.append_table import AppendTable
@@ -24,9 +25,15 @@ from tickyard.sources.versioned_table import VersionedTable
 from tickyard.streaming import runner
 
 REFRESH_INTERVAL = timedelta(seconds=30)
-BAR_LENGTH = timedelta(minutes=5)
-SESSION_GAP = timedelta(minutes=30)
 
+_LATEST_PRICE = {
+    "symbol": "string",
+    "event_ts": "timestamp_ntz",
+    "current_price": "double",
+    "daily_change_pct": "double",
+    "kafka_partition": "bigint",
+    "kafka_offset": "bigint",
+}
 _QUOTE_CONTENT = {
     "symbol": "string",
     "event_ts": "timestamp_ntz",
@@ -34,120 +41,120 @@ _QUOTE_CONTENT = {
     "data_source": "string",
     "processed_at": "string",
 }
-LATEST_PRICES = Layout(
-    {
-        "symbol": "string",
-        "event_ts": "timestamp_ntz",
-        "current_price": "double",
-        "daily_change_pct": "double",
-        "kafka_partition": "bigint",
-        "kafka_offset": "bigint",
-    },
-    sort_by=["symbol"],
-)
-DISTINCT_QUOTES = Layout(
-    {**_QUOTE_CONTENT, "event_date": "date"}, partition_by=["event_date"], sort_by=["symbol", "event_ts"]
-)
-LIVE_BARS = Layout(
-    {"symbol": "string", "bar_start": "timestamp_ntz", **BAR_VALUES, **BAR_ENDS, "bar_date": "date"},
-    partition_by=["bar_date"],
-    sort_by=["symbol", "bar_start"],
-)
-SESSIONS = Layout(
-    {
-        "symbol": "string",
-        "session_start": "timestamp_ntz",
-        "session_end": "timestamp_ntz",
-        "quote_count": "bigint",
-        "session_low": "double",
-        "session_high": "double",
-        "end_month": "string",
-    },
-    partition_by=["end_month"],
-    sort_by=["symbol", "session_start"],
-)
-
-
-def start_latest_prices(
-    records: DataFrame, path: str, checkpoint: str, every: timedelta | None = REFRESH_INTERVAL
-) -> StreamingQuery:
-    """Keep each symbol's newest live quote in a LATEST_PRICES table."""
-    table = VersionedTable(records.sparkSession, path, LATEST_PRICES)
-    recency = ("event_ts", "kafka_offset", "kafka_partition")
-
-    def newest(rows: DataFrame, *values: str) -> DataFrame:
-        return rows.groupBy("symbol").agg(F.max(F.struct(*recency, *values)).alias("quote")).select("symbol", "quote.*")
-
-    def write(changed: DataFrame, batch: Batch) -> None:
-        table.upsert(changed, lambda rows: newest(rows, "current_price", "daily_change_pct"))
-
-    changes = newest(live_quotes(records), "close_price", "open_price").withColumns(
-        {
-            "current_price": F.col("close_price"),
-            "daily_change_pct": rounded_percent_change(F.col("close_price"), F.col("open_price")),
-        }
-    )
-    return runner.start(changes, write, checkpoint, every, output_mode="update")
-
-
-def start_deduplication(
-    records: DataFrame, path: str, checkpoint: str, every: timedelta | None = REFRESH_INTERVAL
-) -> StreamingQuery:
-    """Append each live quote to a DISTINCT_QUOTES table once, however far apart its copies arrive."""
-    table = AppendTable(records.sparkSession, path, DISTINCT_QUOTES)
-
-    def write(quotes: DataFrame, batch: Batch) -> None:
-        table.append_new(materialize(quotes.distinct()), list(_QUOTE_CONTENT), clock="event_ts")
-
-    quotes = live_quotes(records).select(*_QUOTE_CONTENT, F.col("event_ts").cast("date").alias("event_date"))
-    return runner.start(quotes, write, checkpoint, every)
-
-
-def start_bars(
-    quotes: DataFrame,
-    path: str,
-    checkpoint: str,
-    every: timedelta | None = REFRESH_INTERVAL,
-    length: timedelta = BAR_LENGTH,
-) -> StreamingQuery:
-    """Keep price bars in a LIVE_BARS table, correcting them when late quotes arrive."""
-    table = VersionedTable(quotes.sparkSession, path, LIVE_BARS)
-
-    def dated(bars: DataFrame) -> DataFrame:
-        return bars.withColumn("bar_date", F.col("bar_start").cast("date"))
-
-    def write(arrived: DataFrame, batch: Batch) -> None:
-        table.upsert(dated(mergeable_bars(arrived, length)), lambda parts: dated(merge_bars(parts)), batch)
-
-    needed = valid_quotes(quotes).select("symbol", "event_ts", "kafka_offset", "close_price", "volume")
-    return runner.start(needed, write, checkpoint, every)
-
-
-def start_sessions(
-    quotes: DataFrame,
-    path: str,
-    checkpoint: str,
-    every: timedelta | None = REFRESH_INTERVAL,
-    gap: timedelta = SESSION_GAP,
-) -> StreamingQuery:
-    """Keep each symbol's stretches of unbroken quoting in a SESSIONS table. A late quote can join two."""
-    table = VersionedTable(quotes.sparkSession, path, SESSIONS)
-    sessionizer = Sessionizer(["symbol"], gap, {"quote_count": F.sum, "session_low": F.min, "session_high": F.max})
-
-    def filed(sessions: DataFrame, moment: str = "session_end") -> DataFrame:
-        return sessions.withColumn("end_month", month_of(F.col(moment)))
-
-    def write(arrived: DataFrame, batch: Batch) -> None:
-        fresh, within_reach = filed(sessionizer.sessions(arrived, "event_ts")), table.partitions()
+_BAR = {"symbol": "string", "bar_start": "timestamp_ntz", **BAR_VALUES}
+_SESSION = {
+    "symbol": "string",
+    "session_start": "timestamp_ntz",
+    "session_end": "timestamp_ntz",
+    "quote_count": "bigint",
+    "session_low": "double",
+    "session_high": "double",
+}
+
+
+@dataclass(frozen=True)
+class LatestPrices:
+    """Each symbol's newest live quote from the topic records. A late quote never replaces a newer one."""
+
+    spark: SparkSession
+    path: str
+
+    def start(self, records: DataFrame, checkpoint: str, every: timedelta | None = REFRESH_INTERVAL) -> StreamingQuery:
+        newest = F.max(F.struct("event_ts", "kafka_offset", "kafka_partition", "close_price", "open_price"))
+        quotes = live_quotes(records).groupBy("symbol").agg(newest.alias("quote")).select("symbol", "quote.*")
+        price = F.col("close_price")
+        prices = quotes.withColumns(
+            {"current_price": price, "daily_change_pct": rounded_percent_change(price, F.col("open_price"))}
+        )
+        return runner.start(prices, lambda rows, _: self._table().rebuild(rows), checkpoint, every, "complete")
+
+    def read(self) -> DataFrame:
+        return self._table().read()
+
+    def _table(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.path, Layout(_LATEST_PRICE, sort_by=["symbol"]))
+
+
+@dataclass(frozen=True)
+class DistinctQuotes:
+    """Each live quote of the topic records once, however far apart its copies arrive."""
+
+    spark: SparkSession
+    path: str
+
+    def start(self, records: DataFrame, checkpoint: str, every: timedelta | None = REFRESH_INTERVAL) -> StreamingQuery:
+        return runner.start(live_quotes(records).select(*_QUOTE_CONTENT), self._write, checkpoint, every)
+
+    def read(self) -> DataFrame:
+        return self._table().read().select(*_QUOTE_CONTENT)
+
+    def _table(self) -> AppendTable:
+        layout = Layout({**_QUOTE_CONTENT, "event_date": "date"}, ["event_date"], sort_by=["event_ts"])
+        return AppendTable(self.spark, self.path, layout, list(_QUOTE_CONTENT), clock="event_ts")
+
+    def _write(self, quotes: DataFrame, batch: Batch) -> None:
+        unique = materialize(quotes.distinct())
+        self._table().append_new(unique.withColumn("event_date", F.col("event_ts").cast("date")))
+
+
+@dataclass(frozen=True)
+class LiveBars:
+    """Price bars of a stream of typed quotes, which are corrected when late quotes arrive."""
+
+    spark: SparkSession
+    path: str
+    length: timedelta = timedelta(minutes=5)
+
+    def start(self, quotes: DataFrame, checkpoint: str, every: timedelta | None = REFRESH_INTERVAL) -> StreamingQuery:
+        needed = valid_quotes(quotes).select("symbol", *QUOTE_ORDER, "volume")
+        return runner.start(needed, self._write, checkpoint, every)
+
+    def read(self) -> DataFrame:
+        return self._table().read().select(*_BAR)
+
+    def _table(self) -> VersionedTable:
+        layout = Layout({**_BAR, **BAR_ENDS, "bar_date": "date"}, ["bar_date"], sort_by=["symbol", "bar_start"])
+        return VersionedTable(self.spark, self.path, layout)
+
+    def _write(self, quotes: DataFrame, batch: Batch) -> None:
+        def dated(bars: DataFrame) -> DataFrame:
+            return bars.withColumn("bar_date", F.col("bar_start").cast("date"))
+
+        self._table().upsert(dated(mergeable_bars(quotes, self.length)), lambda parts: dated(merge_bars(parts)), batch)
+
+
+@dataclass(frozen=True)
+class QuoteSessions:
+    """Each symbol's stretches of unbroken quoting in a stream of typed quotes. A late quote can join two."""
+
+    spark: SparkSession
+    path: str
+    gap: timedelta = timedelta(minutes=30)
+
+    def start(self, quotes: DataFrame, checkpoint: str, every: timedelta | None = REFRESH_INTERVAL) -> StreamingQuery:
+        events = valid_quotes(quotes).selectExpr(
+            "symbol", "event_ts", "1 AS quote_count", "close_price AS session_low", "close_price AS session_high"
+        )
+        return runner.start(events, self._write, checkpoint, every)
+
+    def read(self) -> DataFrame:
+        return self._table().read().select(*_SESSION)
+
+    def _table(self) -> VersionedTable:
+        layout = Layout({**_SESSION, "end_month": "string"}, ["end_month"], sort_by=["symbol", "session_start"])
+        return VersionedTable(self.spark, self.path, layout)
+
+    def _write(self, events: DataFrame, batch: Batch) -> None:
+        def filed(sessions: DataFrame) -> DataFrame:
+            return sessions.withColumn("end_month", month_of(F.col("session_end")))
+
+        measures = {"quote_count": F.sum, "session_low": F.min, "session_high": F.max}
+        table, sessionizer = self._table(), Sessionizer(["symbol"], self.gap, measures)
+        fresh, within_reach = filed(sessionizer.sessions(events, "event_ts")), table.partitions()
         if within_reach:
             fresh = materialize(fresh)
             # Sessions that ended more than a gap before the batch's earliest quote can't be affected.
-            reach = fresh.agg((F.min("session_start") - F.lit(gap)).alias("reach"))
-            earliest = filed(reach, "reach").select(SESSIONS.partition()).first()[0]
+            reach = fresh.agg((F.min("session_start") - F.lit(self.gap)).alias("session_end"))
+            earliest = filed(reach).select(table.layout.partition()).first()[0]
             within_reach = [partition for partition in within_reach if partition >= earliest]
         table.upsert(fresh, lambda sessions: filed(sessionizer.merge(sessions)), batch, within_reach)
-
-    events = valid_quotes(quotes).selectExpr(
-        "symbol", "event_ts", "1 AS quote_count", "close_price AS session_low", "close_price AS session_high"
-    )
-    return runner.start(events, write, checkpoint, every)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickyard.functions.times import interval_text
 from tickyard.sources.batches import Batch
+from tickyard.sources.files import Folder
 
 # Spark sets this property on the stream's thread to the id that it keeps in the checkpoint.
 _STREAM_ID_PROPERTY = "sql.streaming.queryId"
@@ -16,19 +17,18 @@ _STREAM_ID_PROPERTY = "sql.streaming.queryId"
 
 def start(
     stream: DataFrame,
-    write: Callable[[DataFrame, Batch], None],
+    write: Callable[[DataFrame, Batch], object],
     checkpoint: str,
     every: timedelta | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Write a batch at once and then ``every`` so often; with None, write what has arrived and stop."""
-    is_first = True
+    # Spark notes each batch here before running it, and runs it again after a restart unless it had finished.
+    begun = Folder(stream.sparkSession, f"{checkpoint}/offsets").names()
 
     def handle(rows: DataFrame, number: int) -> None:
-        nonlocal is_first
         stream_id = rows.sparkSession.sparkContext.getLocalProperty(_STREAM_ID_PROPERTY) or checkpoint
-        write(rows, Batch(stream_id, number, may_be_repeat=is_first))
-        is_first = False
+        write(rows, Batch(stream_id, number, may_be_repeat=str(number) in begun))
 
     trigger = {"availableNow": True} if every is None else {"processingTime": interval_text(every)}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)

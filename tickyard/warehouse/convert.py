@@ -41,15 +41,15 @@ def checked_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     return with_parsed(raw, cells).withColumn("is_good", ~reduce(or_, _fault_tests(feed).values()))
 
 
-def good_rows(checked: DataFrame, feed: Feed) -> DataFrame:
-    """Of checked rows, the good ones in warehouse types, with their origin in the raw zone."""
+def good_rows(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The rows without a fault in warehouse types, with their origin in the raw zone."""
     converted = _converted_columns(feed)
     columns = (F.col(f"typed_{name}").alias(name) if name in converted else name for name in feed.typed_schema)
-    return checked.where("is_good").select(*RAW_ORIGIN, *columns)
+    return checked_rows(raw, feed).where("is_good").select(*RAW_ORIGIN, *columns)
 
 
-def bad_rows(checked: DataFrame, feed: Feed) -> DataFrame:
-    """Of checked rows, the others, unchanged, with a list of their ``faults``."""
+def bad_rows(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The other rows, unchanged, with a list of their ``faults``."""
     faults = (
         F.when(
             fails,
@@ -61,4 +61,5 @@ def bad_rows(checked: DataFrame, feed: Feed) -> DataFrame:
         )
         for name, fails in _fault_tests(feed).items()
     )
-    return checked.where("NOT is_good").select(*feed.raw_schema, F.array_compact(F.array(*faults)).alias("faults"))
+    rejected = checked_rows(raw, feed).where("NOT is_good")
+    return rejected.select(*feed.raw_schema, F.array_compact(F.array(*faults)).alias("faults"))

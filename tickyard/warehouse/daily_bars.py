@@ -1,10 +1,11 @@
 """The provider's daily bars: their current values, and the history of their revisions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickyard.feeds.series import BAR_VALUES, DAILY, daily_bars
-from tickyard.operators.ordering import SLICE, sliced, where_previous, with_position
+from tickyard.feeds.series import BAR_VALUES, daily_bars
+from tickyard.functions.times import HOUR, to_epoch
+from tickyard.operators.ordering import where_previous
 from tickyard.schemas import PRICES
 from tickyard.sources.layout import Layout
 from tickyard.sources.versioned_table import VersionedTable
@@ -51,20 +52,25 @@ def upsert_daily_bars(responses: DataFrame, path: str) -> VersionedTable:
 
 
 def bar_versions(responses: DataFrame) -> DataFrame:
-    """One row for each stretch of fetches in which a bar kept its values, with the time it was valid."""
-    # Responses are sliced before they are parsed, so that choosing the cuts doesn't parse them too.
-    fetches = sliced(responses.where(F.col("series_kind") == DAILY), ["symbol", *_FETCH_ORDER])
-    sightings = daily_bars(fetches).select(*_BAR_KEY, *_FETCH_ORDER, SLICE, F.struct(*BAR_VALUES).alias("bar"))
+    """One row for each stretch of fetches in which a bar kept its values, with the time it was valid.
+
+    Unchanged sightings are dropped hour by hour, so only the revisions of a much-fetched bar meet in one task.
+    """
+    sightings = daily_bars(responses).select(*_BAR_KEY, *_FETCH_ORDER, F.struct(*BAR_VALUES).alias("bar"))
     differs = ~F.col("bar").eqNullSafe(F.col("previous"))
-    changes = where_previous(sightings, _BAR_KEY, _FETCH_ORDER, F.col(SLICE), "bar", differs)
-    versions = with_position(changes.drop(SLICE, "previous"), _BAR_KEY, _FETCH_ORDER, "version")
-    endings = versions.select(*_BAR_KEY, (F.col("version") - 1).alias("version"), F.col("fetched_at").alias("valid_to"))
-    return versions.join(endings, [*_BAR_KEY, "version"], "left").select(
-        *_BAR_KEY, "version", "bar.*", F.col("fetched_at").alias("valid_from"), "valid_to"
+    changes = where_previous(sightings, _BAR_KEY, _FETCH_ORDER, to_epoch(F.col("fetched_at"), HOUR), "bar", differs)
+    along = Window.partitionBy(*_BAR_KEY).orderBy(*_FETCH_ORDER)
+    return changes.select(
+        *_BAR_KEY,
+        F.row_number().over(along).cast("bigint").alias("version"),
+        "bar.*",
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(along).alias("valid_to"),
     )
 
 
 def store_bar_versions(responses: DataFrame, path: str) -> VersionedTable:
+    """Replace the stored version history by that of the given responses."""
     table = VersionedTable(responses.sparkSession, path, BAR_VERSIONS)
     table.rebuild(bar_versions(responses).withColumn("bar_month", _bar_month()))
     return table

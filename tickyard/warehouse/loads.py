@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -10,10 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickyard.functions.market_hours import days_between
-from tickyard.schemas import FEEDS, MESSAGE_ID, QUOTES, Feed
+from tickyard.functions.offsets import holds_offset, offset_bits, offset_word
+from tickyard.functions.text_forms import to_timestamp
+from tickyard.operators.lookup import join_lookup
+from tickyard.schemas import FEEDS, MESSAGE_ID, QUOTES, TOPIC_PARTITION, Feed
 from tickyard.session import materialize, side_by_side
-from tickyard.sources.tables import union_all
-from tickyard.warehouse.convert import bad_rows, checked_rows, good_rows
+from tickyard.sources.tables import union_labelled
+from tickyard.warehouse.convert import bad_rows, good_rows
 from tickyard.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,13 +28,14 @@ DayReader = Callable[[Feed, Sequence[date]], DataFrame]
 
 def load(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> None:
     """Load the raw rows that haven't been loaded before."""
-    checked = checked_rows(raw, feed)
-    _store(warehouse, feed, good_rows(checked, feed), bad_rows(checked, feed))
+    timed = raw.withColumn("event_ts", to_timestamp(F.col("event_ts")))
+    insert = partial(warehouse.insert, feed, good_rows(raw, feed), scope=timed)
+    side_by_side(warehouse.spark, [insert, partial(set_aside, warehouse, feed, raw)])
 
 
-def _store(warehouse: Warehouse, feed: Feed, good: DataFrame, bad: DataFrame) -> None:
-    rows_for = {warehouse.insert: good, warehouse.set_aside: bad}
-    side_by_side(warehouse.spark, lambda write: write(feed, rows_for[write]), rows_for)
+def set_aside(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> None:
+    """Put the raw rows that can't be loaded in quarantine, unless they are there already."""
+    warehouse.quarantine(feed).append_new(bad_rows(raw, feed), scope=raw)
 
 
 def merge_quotes(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -38,20 +43,32 @@ def merge_quotes(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 
     Returns the raw row that stands for each message, with the ``action`` taken: inserted or skipped.
     """
-    checked = checked_rows(raw, QUOTES)
-    good = good_rows(checked, QUOTES)
-    content = [name for name in good.columns if name not in MESSAGE_ID]
-    standing = materialize(
-        good.groupBy(*MESSAGE_ID).agg(F.min(F.struct(*content)).alias("row")).select(*MESSAGE_ID, "row.*")
+    good = good_rows(raw, QUOTES)
+    content = F.struct("raw_id", *good.drop("raw_id", *MESSAGE_ID).columns)
+    standing = good.groupBy("kafka_offset", *TOPIC_PARTITION).agg(F.min(content).alias("row"))
+    known = _stored_offsets(warehouse.table(QUOTES).read(), raw)
+    action = F.when(holds_offset("bits"), "skipped").otherwise("inserted")
+    decided = materialize(
+        join_lookup(standing.select("*", offset_word()), known, [*TOPIC_PARTITION, "offset_word"], "left").select(
+            *MESSAGE_ID, "row.*", action.alias("action")
+        )
     )
-    low, high = standing.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
-    known = warehouse.table(QUOTES).read().where(F.col("kafka_offset").between(low, high))
-    skipped = known.select(*MESSAGE_ID, F.lit("skipped").alias("action")).distinct()
-    decided = materialize(standing.join(skipped, list(MESSAGE_ID), "left").fillna({"action": "inserted"}))
-    _store(warehouse, QUOTES, decided.where("action = 'inserted'"), bad_rows(checked, QUOTES))
+    insert = partial(warehouse.insert, QUOTES, decided.where(F.col("action") == "inserted"))
+    side_by_side(warehouse.spark, [insert, partial(set_aside, warehouse, QUOTES, raw)])
     return decided
 
 
+def _stored_offsets(stored: DataFrame, raw: DataFrame) -> DataFrame:
+    """The stored offsets, as words of ``bits``, within the range that the raw rows span in each topic partition."""
+    spans = raw.groupBy(*TOPIC_PARTITION).agg(F.min("kafka_offset").alias("low"), F.max("kafka_offset").alias("high"))
+    return (
+        join_lookup(stored, spans, TOPIC_PARTITION)
+        .where("kafka_offset BETWEEN low AND high")
+        .groupBy(*TOPIC_PARTITION, offset_word())
+        .agg(offset_bits().alias("bits"))
+    )
+
+
 def backfill(warehouse: Warehouse, read_days: DayReader, start: date, end: date) -> DataFrame:
     """Load both feeds' folders from start to end, both included, and report on every day.
 
@@ -61,7 +78,7 @@ def backfill(warehouse: Warehouse, read_days: DayReader, start: date, end: date)
         raise ValueError("The backfill ends before it starts.")
     days = days_between(start, end)
     warehouse.create()
-    failures = side_by_side(warehouse.spark, lambda feed: _load_days(warehouse, feed, read_days, days), FEEDS)
+    failures = side_by_side(warehouse.spark, [partial(_load_days, warehouse, feed, read_days, days) for feed in FEEDS])
     failed = set().union(*failures)
     log.info("Backfill succeeded for %d of %d days", len(days) - len(failed), len(days))
     return _backfill_report(warehouse, start, end, failed)
@@ -81,17 +98,16 @@ def _load_days(warehouse: Warehouse, feed: Feed, read_days: DayReader, days: Seq
 
 
 def _backfill_report(warehouse: Warehouse, start: date, end: date, failed: set[date]) -> DataFrame:
-    tables = {}
-    for feed in FEEDS:
-        tables |= {f"{feed.name}_loaded": warehouse.table(feed), f"{feed.name}_rejected": warehouse.quarantine(feed)}
-    calendar = warehouse.spark.range((end - start).days + 1).select(
-        F.date_add(F.lit(start), F.col("id").cast("int")).alias("folder_date")
-    )
-    stored = (table.read().select("folder_date", F.lit(name).alias("count")) for name, table in tables.items())
+    stored = {
+        f"{feed.name}_{outcome}": table.read().select("folder_date")
+        for feed in FEEDS
+        for outcome, table in (("loaded", warehouse.table(feed)), ("rejected", warehouse.quarantine(feed)))
+    }
+    calendar = warehouse.spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("folder_date"))
     return (
-        union_all([calendar, *stored])
+        union_labelled("origin", {"calendar": calendar, **stored})
         .where(F.col("folder_date").between(start, end))
         .groupBy(F.col("folder_date").alias("load_date"))
-        .agg(*(F.count_if(F.col("count") == name).alias(name) for name in tables))
+        .agg(*(F.count_if(F.col("origin") == name).alias(name) for name in stored))
         .withColumn("succeeded", ~F.col("load_date").isin(sorted(failed)))
     )

@@ -33,15 +33,16 @@ class Warehouse:
     database: str | None = None
 
     def table(self, feed: Feed) -> AppendTable:
+        """The feed's typed rows."""
         schema = {**feed.warehouse_schema, **RAW_ORIGIN, "event_date": "date"}
-        layout = Layout(schema, partition_by=["event_date"], sort_by=["symbol", "event_ts"])
-        return AppendTable(self.spark, f"{self.path}/{feed.table}.parquet", layout)
+        layout = Layout(schema, ["event_date"], sort_by=["symbol", "event_ts"])
+        return AppendTable(self.spark, f"{self.path}/{feed.table}.parquet", layout, RAW_ROW_ID, clock="kafka_timestamp")
 
     def quarantine(self, feed: Feed) -> AppendTable:
         """The raw rows that loads have set aside, whole, with their faults."""
-        columns = {name: kind for name, kind in feed.raw_schema.items() if name != "folder_date"}
-        layout = Layout({**columns, "faults": FAULTS_TYPE, "folder_date": "date"}, partition_by=["folder_date"])
-        return AppendTable(self.spark, f"{self.path}/quarantine/{feed.raw_table}", layout)
+        layout = Layout({**feed.raw_schema, "faults": FAULTS_TYPE}, ["folder_date"])
+        path = f"{self.path}/quarantine/{feed.raw_table}"
+        return AppendTable(self.spark, path, layout, RAW_ROW_ID, clock="kafka_timestamp")
 
     def create(self, as_of: datetime | None = None) -> None:
         """Create whatever is absent and define the views. Stored rows stay.
@@ -53,18 +54,17 @@ class Warehouse:
         if self.database:
             self._register(as_of)
 
-    def insert(self, feed: Feed, rows: DataFrame) -> None:
-        """Append typed rows that aren't stored yet. They are stamped with loaded_at unless they have one."""
-        if "loaded_at" not in rows.columns:
-            rows = rows.withColumn("loaded_at", utc_now())
-        dated = rows.withColumn("event_date", F.col("event_ts").cast("date"))
-        self.table(feed).append_new(dated, RAW_ROW_ID, clock="kafka_timestamp")
+    def insert(self, feed: Feed, rows: DataFrame, scope: DataFrame | None = None) -> None:
+        """Append typed rows that aren't stored yet. They are stamped with loaded_at unless they have one.
+
+        For ``scope``, see ``AppendTable.append_new``.
+        """
+        dated = {"event_date": F.col("event_ts").cast("date")}
+        stamped = {} if "loaded_at" in rows.columns else {"loaded_at": utc_now()}
+        self.table(feed).append_new(rows.withColumns(dated | stamped), scope and scope.withColumns(dated))
         if self.database:
             self.spark.catalog.recoverPartitions(self.name_of(feed.table))
 
-    def set_aside(self, feed: Feed, rows: DataFrame) -> None:
-        self.quarantine(feed).append_new(rows, RAW_ROW_ID, clock="kafka_timestamp")
-
     def import_files(self, feed: Feed, files: DataFrame) -> None:
         """Copy a typed table that is read from Parquet files. A row is known by its file and place in it."""
         origin = {"file_path": F.col("_metadata.file_path"), "raw_id": F.col("_metadata.row_index")}

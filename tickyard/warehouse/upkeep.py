@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickyard.functions.prices import finite
-from tickyard.functions.times import month_of, timestamp_literal
-from tickyard.operators.bars import BAR_VALUES, HOUR, ohlc_bars
+from tickyard.functions.times import HOUR, timestamp_literal
+from tickyard.operators.bars import BAR_VALUES, ohlc_bars
 from tickyard.schemas import QUOTES
 from tickyard.sources.layout import Layout
 from tickyard.sources.versioned_table import VersionedTable
@@ -31,10 +31,9 @@ DAILY_SUMMARY = Layout(
         **dict.fromkeys(["day_open", "day_high", "day_low", "day_close"], "double"),
         **dict.fromkeys(["total_volume", "data_points"], "bigint"),
         **dict.fromkeys(["first_loaded_at", "last_loaded_at"], "timestamp_ntz"),
-        "trade_month": "string",
     },
-    partition_by=["trade_month"],
-    sort_by=["symbol", "trade_date"],
+    partition_by=["trade_date"],
+    sort_by=["symbol"],
 )
 _SUMMARY_MEASURES = {
     "day_open": F.min,
@@ -69,12 +68,14 @@ def unique_quotes(quotes: DataFrame) -> DataFrame:
 
 
 def store_unique_quotes(quotes: DataFrame, path: str) -> VersionedTable:
+    """Replace the stored clean copy of the quote table."""
     table = VersionedTable(quotes.sparkSession, path, UNIQUE_QUOTES)
     table.rebuild(unique_quotes(quotes).withColumn("event_date", F.col("event_ts").cast("date")))
     return table
 
 
 def store_bars(quotes: DataFrame, path: str, length: timedelta = HOUR) -> VersionedTable:
+    """Replace the stored price bars by those of the given quotes."""
     table = VersionedTable(quotes.sparkSession, path, BARS)
     table.rebuild(ohlc_bars(quotes, length).withColumn("bar_date", F.col("bar_start").cast("date")))
     return table
@@ -83,8 +84,8 @@ def store_bars(quotes: DataFrame, path: str, length: timedelta = HOUR) -> Versio
 def refresh_daily_summary(quotes: DataFrame, path: str, loaded_before: datetime | None = None) -> VersionedTable:
     """Fold the quotes loaded since the last refresh into the stored summary, however late their events are.
 
-    The summary itself records the newest load it has seen, so a repeated refresh finds nothing to add.
-    ``loaded_before`` holds back loads that may still be running.
+    Only the days that they touch are rewritten. The summary itself records the newest load it has seen, so a
+    repeated refresh finds nothing to add. ``loaded_before`` holds back loads that may still be running.
     """
     table = VersionedTable(quotes.sparkSession, path, DAILY_SUMMARY)
     fresh = quotes.where(F.col("data_type") == QUOTES.data_type)
@@ -107,10 +108,8 @@ def refresh_daily_summary(quotes: DataFrame, path: str, loaded_before: datetime
 
 
 def _merge_days(parts: DataFrame) -> DataFrame:
-    merged = parts.groupBy("symbol", "trade_date").agg(
-        *(aggregate(name).alias(name) for name, aggregate in _SUMMARY_MEASURES.items())
-    )
-    return merged.withColumn("trade_month", month_of(F.col("trade_date")))
+    measures = (aggregate(name).alias(name) for name, aggregate in _SUMMARY_MEASURES.items())
+    return parts.groupBy("symbol", "trade_date").agg(*measures)
 
 
 def refresh_action(since: datetime) -> Column:
