@@ -14,8 +14,10 @@ from tests.support import at, physical_plan, values
 from tickyard.operators import lookup, ordering
 from tickyard.operators.components import connected_components
 from tickyard.operators.correlation import pairwise_correlation
+from tickyard.operators.ends import group_ends
 from tickyard.operators.sessions import Sessionizer
 from tickyard.operators.smoothing import with_exponential_average
+from tickyard.settings import BROADCAST_BYTES, BROADCAST_HASHES, ROWS_PER_TASK, TWO_PASS_BYTES
 
 pytestmark = pytest.mark.usefixtures("many_slices")
 
@@ -49,7 +51,7 @@ def along_each_key(compute) -> dict:
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("broadcast_bytes", [0, 200, 10**6])
 def test_lookup_gives_the_same_rows_whatever_its_size(spark, settings, how, broadcast_bytes):
-    settings({lookup.BROADCAST_SETTING: broadcast_bytes, lookup.TASK_ROWS_SETTING: 50})
+    settings({BROADCAST_BYTES.key: broadcast_bytes, ROWS_PER_TASK.key: 50})
     labels = {"hot": "H", None: "N", "unused": "U"}
     table = frame(spark, [{"key": key, "label": label} for key, label in labels.items()])
     joined = lookup.join_lookup(frame(spark, ROWS), table, ["key"], how)
@@ -59,13 +61,25 @@ def test_lookup_gives_the_same_rows_whatever_its_size(spark, settings, how, broa
 
 
 def test_a_large_lookup_spreads_copies_of_one_row_over_tasks(spark, settings):
-    settings({lookup.BROADCAST_SETTING: 0, lookup.TASK_ROWS_SETTING: 100})
+    settings({BROADCAST_BYTES.key: 0, ROWS_PER_TASK.key: 100})
     copies = spark.range(1600, numPartitions=16).select(F.lit("hot").alias("key"))
     joined = lookup.join_lookup(copies, frame(spark, [{"key": "hot", "label": "H"}]), ["key"])
     per_task = values(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(per_task) == 1600 and max(per_task) <= 400
 
 
+@pytest.mark.parametrize(("two_pass_bytes", "broadcast_hashes"), [(10**9, 100), (0, 100), (0, 1)])
+def test_group_ends_are_the_same_in_one_pass_or_two(spark, settings, two_pass_bytes, broadcast_hashes):
+    settings({TWO_PASS_BYTES.key: two_pass_bytes, BROADCAST_HASHES.key: broadcast_hashes})
+    groups = {}
+    for row in ROWS:
+        groups.setdefault(row["key"], []).append((row["time"] % 7, row["time"]))
+    rows, order = frame(spark, ROWS).withColumn("tied", F.col("time") % 7), ["tied", "time"]
+    ends = group_ends(rows, ["key"], first=order, last=order, measures={"rows": F.count("*")})
+    assert {end.key: end[1:] for end in ends.collect()} == {key: (min(g), max(g), len(g)) for key, g in groups.items()}
+    assert ("LeftSemi" in physical_plan(ends)) == ((two_pass_bytes, broadcast_hashes) == (0, 100))
+
+
 def test_positions_count_along_each_key(spark):
     numbered = ordering.with_position(frame(spark, ROWS), ["key"], ["time"], "place")
     assert by_time(numbered, "place") == along_each_key(lambda _, place: place + 1)

@@ -8,7 +8,7 @@ from pathlib import Path
 from threading import Event
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame
 
 from tests.awkward_data import awkward_tables
@@ -148,6 +148,11 @@ def test_an_alert_is_unmatched_only_until_its_quote_arrives(spark, tmp_path):
         assert values(job.read(), "alert_offset", "quote_offset") == [(0, quote_offset)]
 
 
+def test_streaming_a_table_that_does_not_exist_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stream_table(spark, str(tmp_path), "topic_records")
+
+
 def test_shutdown_writes_what_arrived_since_the_last_batch(spark, tmp_path):
     job, shutdown = build_job(spark, tmp_path, "topic_landing_stream"), Event()
     job.deliver([quote_record(0, 1.0)])

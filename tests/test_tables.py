@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import data_files, values
 from tickyard.session import materialize, scratch_folder, shared_folder, side_by_side
-from tickyard.sources import append_table
+from tickyard.settings import BROADCAST_HASHES
 from tickyard.sources.append_table import AppendTable
 from tickyard.sources.batches import Batch
 from tickyard.sources.layout import Layout
@@ -45,8 +45,8 @@ def add_up(parts):
 
 
 @pytest.mark.parametrize("broadcast_hashes", [0, 100])
-def test_append_new_completes_a_partial_append(growing, rows, monkeypatch, broadcast_hashes):
-    monkeypatch.setattr(append_table, "BROADCAST_HASHES", broadcast_hashes)
+def test_append_new_completes_a_partial_append(growing, rows, settings, broadcast_hashes):
+    settings({BROADCAST_HASHES.key: broadcast_hashes})
     cells = [(None, 1, None), ("a", 2, MONDAY), ("b", 2, MONDAY), ("c", 3, TUESDAY)]
     for attempt in (cells[:2], cells, cells):
         growing.append_new(rows(*attempt))

@@ -10,7 +10,8 @@ from tickyard.functions.prices import HIGH_PRICE, LOW_PRICE, finite, is_finite,
 from tickyard.functions.text_forms import to_double, to_timestamp
 from tickyard.functions.times import micros_between
 from tickyard.landing.inventory import in_finished_file
-from tickyard.operators.bars import quote_order, valid_quotes
+from tickyard.operators.bars import QUOTE_ORDER, valid_quotes
+from tickyard.operators.ends import group_ends
 from tickyard.operators.lookup import join_lookup
 from tickyard.operators.ordering import with_position
 from tickyard.operators.parsing import with_parsed
@@ -25,10 +26,8 @@ CHART_BUCKETS = 200
 
 
 def _price_tiles(points: DataFrame, keys: Sequence[str], tie_break: str) -> DataFrame:
-    point = F.struct("point_ts", tie_break, "price")
-    ends = points.groupBy(*keys).agg(
-        F.min(point).alias("first"), F.max(point).alias("last"), F.count("*").alias("points")
-    )
+    order = ("point_ts", tie_break, "price")
+    ends = group_ends(points, keys, first=order, last=order, measures={"points": F.count("*")})
     change = F.coalesce(percent_change(F.col("last.price"), F.col("first.price")), F.lit(0.0))
     return ends.select(
         *keys,
@@ -95,33 +94,36 @@ def downsample(quotes: DataFrame, buckets: int = CHART_BUCKETS) -> DataFrame:
     bucket = F.expr(
         f"coalesce(try_multiply(elapsed, {buckets}) DIV span, CAST(elapsed AS decimal(20)) * {buckets} DIV span)"
     )
-    return (
-        join_lookup(valid, spans, ["symbol"])
-        .withColumn("elapsed", micros_between(F.col("first_ts"), F.col("event_ts")))
-        .groupBy("symbol", bucket.cast("int").alias("bucket"))
-        .agg(
-            F.count("*").alias("points"),
-            F.min("close_price").alias("min_price"),
-            F.min(F.struct("close_price", "event_ts"))["event_ts"].alias("min_ts"),
-            F.max("close_price").alias("max_price"),
-            F.min(F.struct(-F.col("close_price"), "event_ts"))["event_ts"].alias("max_ts"),
-        )
+    elapsed = micros_between(F.col("first_ts"), F.col("event_ts"))
+    points = join_lookup(valid, spans, ["symbol"]).withColumn("elapsed", elapsed)
+    extremes = group_ends(
+        points.withColumns({"bucket": bucket.cast("int"), "earliness": -F.col("elapsed")}),
+        ["symbol", "bucket"],
+        first=["close_price", "event_ts"],
+        last=["close_price", "earliness", "event_ts"],
+        measures={"points": F.count("*")},
+    )
+    return extremes.selectExpr(
+        "symbol",
+        "bucket",
+        "points",
+        "first.close_price AS min_price",
+        "first.event_ts AS min_ts",
+        "last.close_price AS max_price",
+        "last.event_ts AS max_ts",
     )
 
 
 def market_overview(quotes: DataFrame, alerts: DataFrame, rules: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Each symbol's latest price, the range of that day, its recent alerts and its place in the alert band."""
-    days = (
-        _priced(quotes.where(F.col("data_type") == QUOTES.data_type))
-        .groupBy("symbol", F.col("event_ts").cast("date"))
-        .agg(
-            F.max(quote_order()).alias("quote"),
-            F.max(finite(F.col("high_price"))).alias("day_high"),
-            F.min(finite(F.col("low_price"))).alias("day_low"),
-            F.count("*").alias("data_points"),
-        )
-    )
-    last_day = days.groupBy("symbol").agg(F.max(F.struct("quote", "day_high", "day_low", "data_points")).alias("day"))
+    dated = _priced(quotes.where(F.col("data_type") == QUOTES.data_type)).withColumn("date", F.to_date("event_ts"))
+    measures = {
+        "day_high": F.max(finite(F.col("high_price"))),
+        "day_low": F.min(finite(F.col("low_price"))),
+        "data_points": F.count("*"),
+    }
+    days = group_ends(dated, ["symbol", "date"], last=QUOTE_ORDER, measures=measures)
+    last_day = days.groupBy("symbol").agg(F.max(F.struct("last", *measures)).alias("day"))
     recent = (
         alerts.where(F.col("event_ts") >= F.expr(recent_since_sql(as_of)))
         .groupBy("symbol")
@@ -129,11 +131,9 @@ def market_overview(quotes: DataFrame, alerts: DataFrame, rules: DataFrame, as_o
     )
     overview = last_day.join(recent, "symbol", "left").select(
         "symbol",
-        "day.quote.event_ts",
-        F.col("day.quote.close_price").alias("current_price"),
-        "day.day_high",
-        "day.day_low",
-        "day.data_points",
+        "day.last.event_ts",
+        F.col("day.last.close_price").alias("current_price"),
+        *(f"day.{name}" for name in measures),
         F.coalesce("alert_count", F.lit(0)).alias("alert_count"),
         "last_alert_ts",
     )

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickyard.functions.times import MINUTE
+from tickyard.functions.times import DAY, MINUTE
 
 # The regular session as times of day, and the clock hours that it touches.
 MARKET_OPEN = timedelta(hours=14, minutes=30)
@@ -33,5 +33,5 @@ def is_trading_hour(moment: Column) -> Column:
 
 def in_session_time(moment: Column) -> Column:
     """Whether the time of day lies in the regular session, on whatever date."""
-    minute_of_day = F.hour(moment) * 60 + F.minute(moment)
-    return (minute_of_day >= MARKET_OPEN // MINUTE) & (minute_of_day < MARKET_CLOSE // MINUTE)
+    since_open = F.hour(moment) * 60 + F.minute(moment) - MARKET_OPEN // MINUTE
+    return F.pmod(since_open, F.lit(DAY // MINUTE)) < (MARKET_CLOSE - MARKET_OPEN) // MINUTE

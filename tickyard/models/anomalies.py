@@ -5,6 +5,8 @@ and how long after its own time it was sent. A symbol's profile holds the centre
 come from percentiles, which the very outliers that are sought can't drag along.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,38 +17,46 @@ from tickyard.operators.lookup import join_lookup
 ANOMALY_SCORE = 6.0
 # The least spread assumed for each measure, so that a very regular symbol isn't flagged for trifles.
 MIN_SPREAD = {"price": 0.002, "volume": 0.25, "timing": 0.5}
+# Percentiles are read from histograms with this many bins to the least spread.
+_BINS_PER_SPREAD = 10
 # The 10th and 90th percentile of a normal distribution are this many standard deviations apart.
 _DECILE_RANGE = 2.5631
-_ACCURACY = 1000
 
 
 def measure_quotes(quotes: DataFrame) -> DataFrame:
     """The valid quotes with their price, volume and timing measures, all on logarithmic scales."""
     valid = valid_quotes(quotes).withColumn("day", F.col("event_ts").cast("date"))
-    medians = valid.groupBy("symbol", "day").agg(F.percentile_approx("close_price", 0.5, _ACCURACY).alias("day_price"))
+    medians = _percentiles(valid.withColumn("bin", _bin(F.log("close_price"), "price")), ["symbol", "day"], [0.5])
+    day_levels = medians.select("symbol", "day", F.col("percentiles")[0].alias("day_level"))
     delay = seconds_between(F.col("event_ts"), from_epoch(F.col("kafka_timestamp"), MILLISECOND))
-    return join_lookup(valid, medians, ["symbol", "day"]).select(
+    return join_lookup(valid, day_levels, ["symbol", "day"]).select(
         "symbol",
         "event_ts",
         "kafka_partition",
         "kafka_offset",
         "close_price",
         "volume",
-        (F.log("close_price") - F.log("day_price")).alias("price_measure"),
-        F.asinh("volume").alias("volume_measure"),
-        F.asinh(delay).alias("timing_measure"),
+        (F.log("close_price") - F.col("day_level")).alias("price_measure"),
+        _signed_log(F.col("volume")).alias("volume_measure"),
+        _signed_log(delay).alias("timing_measure"),
     )
 
 
 def learn_profiles(measured: DataFrame) -> DataFrame:
-    """One row per symbol, with the centre and spread of each measure."""
+    """One row per symbol, with the centre and spread of each measure. It can be stored to score later quotes."""
+    bins = F.map_from_arrays(
+        F.lit(list(MIN_SPREAD)), F.array(*(_bin(F.col(f"{name}_measure"), name) for name in MIN_SPREAD))
+    )
+    binned = measured.select("symbol", F.explode(bins).alias("measure", "bin"))
+    low, centre, high = (F.col("percentiles")[place] for place in range(3))
 
     def profile(name: str) -> Column:
-        deciles = F.percentile_approx(f"{name}_measure", [0.1, 0.5, 0.9], _ACCURACY)
-        spread = F.greatest((deciles[2] - deciles[0]) / _DECILE_RANGE, F.lit(MIN_SPREAD[name]))
-        return F.struct(deciles[1].alias("centre"), spread.alias("spread")).alias(f"{name}_profile")
+        spread = F.greatest((high - low) / _DECILE_RANGE, F.lit(MIN_SPREAD[name]))
+        figures = F.struct(centre.alias("centre"), spread.alias("spread"))
+        return F.max(F.when(F.col("measure") == name, figures)).alias(f"{name}_profile")
 
-    return measured.groupBy("symbol").agg(*map(profile, MIN_SPREAD))
+    deciles = _percentiles(binned, ["symbol", "measure"], [0.1, 0.5, 0.9])
+    return deciles.groupBy("symbol").agg(*map(profile, MIN_SPREAD))
 
 
 def score_quotes(measured: DataFrame, profiles: DataFrame, limit: float = ANOMALY_SCORE) -> DataFrame:
@@ -58,11 +68,28 @@ def score_quotes(measured: DataFrame, profiles: DataFrame, limit: float = ANOMAL
         f"{name}_score": F.expr(f"({name}_measure - {name}_profile.centre) / {name}_profile.spread")
         for name in MIN_SPREAD
     }
-    worst = F.greatest(*(F.expr(f"struct(abs({name}_score) AS score, '{name}' AS name)") for name in MIN_SPREAD))
+    worst = F.col("anomaly_score")
+    cause = F.coalesce(*(F.when(F.abs(f"{name}_score") == worst, name) for name in MIN_SPREAD))
     return (
         join_lookup(measured, profiles, ["symbol"], "left")
         .withColumns(scores)
-        .withColumns({"anomaly_score": worst["score"], "cause": F.when(worst["score"] > limit, worst["name"])})
+        .withColumn("anomaly_score", F.greatest(*map(F.abs, scores)))
+        .withColumn("cause", F.when(worst > limit, cause))
         .withColumn("is_anomaly", F.col("cause").isNotNull())
         .drop(*(f"{name}_{part}" for name in MIN_SPREAD for part in ("measure", "profile")))
     )
+
+
+def _signed_log(value: Column) -> Column:
+    return F.signum(value) * F.log1p(F.abs(value.cast("double")))
+
+
+def _bin(value: Column, measure: str) -> Column:
+    width = MIN_SPREAD[measure] / _BINS_PER_SPREAD
+    return F.rint(value / width) * width
+
+
+def _percentiles(binned: DataFrame, keys: Sequence[str], fractions: list[float]) -> DataFrame:
+    """Bins are counted before the shuffle, and on a logarithmic scale even the busiest symbol fills few of them."""
+    histograms = binned.groupBy(*keys, "bin").count()
+    return histograms.groupBy(*keys).agg(F.percentile("bin", fractions, F.col("count")).alias("percentiles"))

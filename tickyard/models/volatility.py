@@ -1,7 +1,7 @@
 """Forecasting a day's volatility from the symbol's last day, week and month.
 
-This is the heterogeneous autoregression of Corsi (2009), fitted on square roots and with medians for the
-averages, so that a single price spike distorts neither the fit nor a month of forecasts.
+This is the heterogeneous autoregression of Corsi (2009), made to withstand price spikes. It is fitted on
+square roots, uses medians for the averages, and doesn't learn from jumps, which nothing could have foretold.
 """
 
 import logging
@@ -21,11 +21,13 @@ log = logging.getLogger(__name__)
 
 LOOKBACK_DAYS = (1, 5, 22)
 MIN_RETURNS = 2
+# A level more than this factor away from the month's median is a jump.
+_JUMP_FACTOR = 2
 _REGULARISATION = 1e-4
 
 
 def volatility_examples(quotes: DataFrame) -> DataFrame:
-    """Each symbol's days with their ``realized`` volatility, and ``features`` from its earlier days only."""
+    """Each symbol's days with ``realized`` volatility and ``is_jump``, and ``features`` from earlier days only."""
     days = (
         hourly_returns(quotes)
         .groupBy("symbol", F.col("bar_start").cast("date").alias("trade_date"))
@@ -39,9 +41,11 @@ def volatility_examples(quotes: DataFrame) -> DataFrame:
     last_level = F.last(level, ignorenulls=True).over(along.rowsBetween(Window.unboundedPreceding, -1))
     medians = [F.percentile_approx(level, 0.5).over(along.rowsBetween(-span, -1)) for span in LOOKBACK_DAYS]
     history = [F.coalesce(median, last_level, F.lit(0.0)) for median in medians]
-    on_weekdays = [F.lit(1.0), last_level.isNull().cast("double"), *history]
+    lowest, highest = history[-1] / _JUMP_FACTOR, history[-1] * _JUMP_FACTOR
+    on_weekdays = [F.lit(1.0), last_level.isNull().cast("double"), *(F.least(value, highest) for value in history)]
     features = F.array(*(F.when(weekday, value).otherwise(0.0) for value in on_weekdays))
-    return days.select("symbol", "trade_date", "realized", features.alias("features"))
+    is_jump = last_level.isNotNull() & ((F.sqrt("realized") > highest) | (weekday & (level < lowest)))
+    return days.select("symbol", "trade_date", "realized", features.alias("features"), is_jump.alias("is_jump"))
 
 
 def forecast_volatility(quotes: DataFrame, train_before: date) -> Holdout:
@@ -49,7 +53,7 @@ def forecast_volatility(quotes: DataFrame, train_before: date) -> Holdout:
     examples = materialize(volatility_examples(quotes)).withColumns(
         {"features": array_to_vector("features"), "label": F.sqrt("realized")}
     )
-    training = examples.where(F.col("trade_date") < train_before)
+    training = examples.where((F.col("trade_date") < train_before) & ~F.col("is_jump"))
     held_out = examples.where(F.col("trade_date") >= train_before)
     if training.isEmpty():
         predicted = held_out.withColumn("prediction", F.lit(0.0))

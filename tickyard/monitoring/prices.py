@@ -2,31 +2,36 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickyard.functions.market_hours import in_session_time
 from tickyard.functions.prices import is_tradable, percent_change, rounded_percent_change
-from tickyard.functions.times import HOUR, period_start
-from tickyard.operators.bars import QUOTE_ORDER, along_bars, ohlc_bars, quote_order, valid_quotes
+from tickyard.functions.times import MILLISECOND, from_epoch
+from tickyard.operators.bars import BAR_KEY, QUOTE_ORDER, along_bars, ohlc_bars, quote_order, with_bar_start
+from tickyard.operators.ends import group_ends
 from tickyard.operators.lookup import join_lookup
 from tickyard.operators.ordering import with_neighbourhood
+from tickyard.session import materialize
 
 # Rounding moves a percentage by less than this.
 _ROUNDING_MARGIN = 0.01
-_PERIOD = ["symbol", "day", "period"]
 
 
 def official_close_check(quotes: DataFrame) -> DataFrame:
     """Each official daily close beside the last live price of the same day."""
-    is_bar = F.col("bar_date").isNotNull()
-    bar_order = F.struct("kafka_timestamp", "kafka_offset", "close_price")
-    return (
+    is_bar, time = F.col("is_bar"), F.col("event_ts")
+    priced = (
         quotes.where(F.col("symbol").isNotNull() & is_tradable(F.col("close_price")))
-        .groupBy("symbol", F.coalesce("bar_date", F.col("event_ts").cast("date")).alias("day"))
+        .withColumns({"is_bar": F.col("bar_date").isNotNull(), "day": F.coalesce("bar_date", time.cast("date"))})
+        .withColumn("event_ts", F.when(is_bar, from_epoch(F.col("kafka_timestamp"), MILLISECOND)).otherwise(time))
+    )
+    return (
+        group_ends(priced, ["symbol", "day", "is_bar"], last=QUOTE_ORDER)
+        .groupBy("symbol", "day")
         .agg(
-            F.max(F.when(is_bar, bar_order))["close_price"].alias("official_close"),
-            F.max(F.when(~is_bar, quote_order())).alias("live"),
+            F.max(F.when(is_bar, F.col("last.close_price"))).alias("official_close"),
+            F.max(F.when(~is_bar, F.col("last"))).alias("live"),
         )
         .where(F.col("official_close").isNotNull())
         .select(
@@ -47,8 +52,8 @@ def price_spikes(quotes: DataFrame, reach: int = 5, limit_pct: float = 8) -> Dat
     out the calm stretches, and only the quotes of the others are shuffled and put in order.
     """
     price, prices, least_spread = F.col("close_price"), F.col("prices"), limit_pct - _ROUNDING_MARGIN
-    ticks = valid_quotes(quotes).select("symbol", *QUOTE_ORDER, period_start("event_ts", HOUR).alias("bar_start"))
-    candidates = join_lookup(ticks, _turbulent_hours(quotes, reach, least_spread), ["symbol", "bar_start"])
+    ticks = with_bar_start(quotes).select(*BAR_KEY, *QUOTE_ORDER)
+    candidates = join_lookup(ticks, _turbulent_hours(ticks, reach, least_spread), BAR_KEY)
     spread = percent_change(F.array_max("neighbourhood"), F.array_min("neighbourhood"))
     middle = (F.size(prices) - 1) / 2
     median = (prices[F.floor(middle)] + prices[F.ceil(middle)]) / 2
@@ -62,13 +67,14 @@ def price_spikes(quotes: DataFrame, reach: int = 5, limit_pct: float = 8) -> Dat
     )
 
 
-def _turbulent_hours(quotes: DataFrame, reach: int, least_spread_pct: float) -> DataFrame:
+def _turbulent_hours(ticks: DataFrame, reach: int, least_spread_pct: float) -> DataFrame:
     """The hours that may hold a spike, and those that may hold its neighbours. Every bar has at least one quote."""
     near = along_bars().rowsBetween(-reach, reach)
     spread = percent_change(F.max("bar_high").over(near), F.min("bar_low").over(near))
     return (
-        ohlc_bars(quotes)
-        .select("symbol", "bar_start", (spread > least_spread_pct).alias("is_turbulent"))
+        ticks.groupBy(*BAR_KEY)
+        .agg(F.max("close_price").alias("bar_high"), F.min("close_price").alias("bar_low"))
+        .select(*BAR_KEY, (spread > least_spread_pct).alias("is_turbulent"))
         .withColumn("is_needed", F.bool_or("is_turbulent").over(near))
         .where("is_needed")
         .drop("is_needed")
@@ -78,56 +84,51 @@ def _turbulent_hours(quotes: DataFrame, reach: int, least_spread_pct: float) ->
 def stale_runs(quotes: DataFrame, min_duration: timedelta = timedelta(minutes=15), min_times: int = 3) -> DataFrame:
     """Stretches of a trading session in which a symbol's price never moved.
 
-    The session is cut into periods no longer than ``min_duration``. A run that starts and ends inside one is
-    too short to matter, so only the opening and the closing run of each period are kept and then chained.
+    The session is cut into bars half as long as ``min_duration``. A run of that duration covers one of them
+    whole, which is then flat or empty. Single quotes are only looked at around such bars, to find its ends.
     """
-    time = F.col("event_ts")
-    period = {"day": time.cast("date"), "period": period_start(time, min_duration)}
-    pieces = _outer_runs(valid_quotes(quotes).where(in_session_time(time)).withColumns(period))
-    along = Window.partitionBy("symbol", "day").orderBy("period", "is_closing")
-    # A closing run always follows a change of price, even if it has the price of its period's opening run.
-    breaks = F.col("is_closing") | (F.col("price") != F.lag("price").over(along))
-    return (
-        pieces.withColumn("breaks", breaks)
-        .withColumn("run", F.count_if("breaks").over(along))
-        .groupBy("symbol", "day", "run")
-        .agg(
-            F.min("run_start").alias("run_start"),
-            F.max("run_end").alias("run_end"),
-            F.max("price").alias("price"),
-            *(F.sum(name).alias(name) for name in ("quote_count", "times")),
-        )
-        .where((F.col("times") >= min_times) & (F.col("run_end") - F.col("run_start") >= F.lit(min_duration)))
-        .drop("day", "run", "times")
+    time, price, length = F.col("event_ts"), F.col("close_price"), min_duration / 2
+    in_session = quotes.where(in_session_time(time))
+    ticks = with_bar_start(in_session, length).select(*BAR_KEY, *QUOTE_ORDER)
+    candidates = materialize(join_lookup(ticks, _bars_of_long_runs(ohlc_bars(in_session, length), length), BAR_KEY))
+    borders = candidates.groupBy(*BAR_KEY).agg(
+        F.min(F.when(price != F.col("bar_open"), quote_order())).alias("opening_ends"),
+        F.max(F.when(price != F.col("bar_close"), quote_order())).alias("closing_starts"),
     )
-
-
-def _outer_runs(ticks: DataFrame) -> DataFrame:
-    """Each period's opening run, and its closing run if the price moved at all."""
     is_opening = F.col("opening_ends").isNull() | (quote_order() < F.col("opening_ends"))
     return (
-        join_lookup(ticks, _run_borders(ticks), _PERIOD)
+        join_lookup(candidates, borders, BAR_KEY)
         .where(is_opening | (quote_order() > F.col("closing_starts")))
-        .groupBy(*_PERIOD, (~is_opening).alias("is_closing"), F.col("close_price").alias("price"))
+        .groupBy("symbol", (F.col("opening_run") + F.when(is_opening, 0).otherwise(1)).alias("run"))
         .agg(
-            F.min("event_ts").alias("run_start"),
-            F.max("event_ts").alias("run_end"),
+            F.min(time).alias("run_start"),
+            F.max(time).alias("run_end"),
+            F.max(price).alias("price"),
             F.count("*").alias("quote_count"),
-            F.count_distinct("event_ts").alias("times"),
+            F.count_distinct(time).alias("times"),
         )
+        .where((F.col("times") >= min_times) & (F.col("run_end") - F.col("run_start") >= F.lit(min_duration)))
+        .drop("run", "times")
     )
 
 
-def _run_borders(ticks: DataFrame) -> DataFrame:
-    """A period's opening run ends where its second price first appears, and likewise from the other end."""
-    first, last, period = F.col("first"), F.col("last"), Window.partitionBy(*_PERIOD)
+def _bars_of_long_runs(bars: DataFrame, length: timedelta) -> DataFrame:
+    """The bars that a long run may touch, with the number of the run that each opens with.
+
+    If the price moves within a bar, the run that it closes with has the next number.
+    """
+
+    def previous(value: Column) -> Column:
+        return F.lag(value).over(along_bars())
+
+    start, is_flat = F.col("bar_start"), F.col("bar_high") == F.col("bar_low")
+    continues = (F.col("bar_open") == previous(F.col("bar_close"))) & (F.to_date(start) == F.to_date(previous(start)))
+    may_be_long = is_flat | previous(is_flat) | (start > previous(start) + F.lit(length))
+    new_runs = F.when(previous(is_flat), 0).otherwise(1) + F.when(continues, 0).otherwise(1)
     return (
-        ticks.groupBy("close_price", *_PERIOD)
-        .agg(F.min(quote_order()).alias("first"), F.max(quote_order()).alias("last"))
-        .withColumns({"opens": first == F.min(first).over(period), "closes": last == F.max(last).over(period)})
-        .groupBy(*_PERIOD)
-        .agg(
-            F.min(F.when(~F.col("opens"), first)).alias("opening_ends"),
-            F.max(F.when(~F.col("closes"), last)).alias("closing_starts"),
-        )
+        bars.withColumns({"is_linked": continues & may_be_long, "new_runs": new_runs})
+        .withColumn("opening_run", F.sum("new_runs").over(along_bars()))
+        .withColumn("is_needed", F.col("is_linked") | F.lead("is_linked").over(along_bars()))
+        .where("is_needed")
+        .select(*BAR_KEY, "bar_open", "bar_close", "opening_run")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickyard.functions.prices import is_tradable
 from tickyard.functions.times import HOUR, interval_text, period_start
+from tickyard.operators.ends import group_ends
 
 QUOTE_ORDER = ("event_ts", "kafka_offset", "close_price")
 BAR_VALUES = {
@@ -21,10 +22,11 @@ BAR_VALUES = {
     "bar_volume": "bigint",
     "quote_count": "bigint",
 }
+BAR_KEY = ("symbol", "bar_start")
 # A bar that keeps its first and last quote can be merged with other parts of the same period.
-BAR_ENDS = dict.fromkeys(
-    ["first_quote", "last_quote"], "struct<event_ts timestamp_ntz, kafka_offset bigint, close_price double>"
-)
+BAR_ENDS = dict.fromkeys(["first", "last"], "struct<event_ts timestamp_ntz, kafka_offset bigint, close_price double>")
+# Quotes are stored nearly in time order, so they sort fastest by time first.
+_TIME_FIRST = ("bar_start", "symbol")
 
 
 def valid_quotes(quotes: DataFrame) -> DataFrame:
@@ -40,37 +42,42 @@ def quote_order() -> Column:
 
 
 def along_bars() -> WindowSpec:
+    """Each symbol's bars from first to last."""
     return Window.partitionBy("symbol").orderBy("bar_start")
 
 
+def with_bar_start(quotes: DataFrame, length: timedelta = HOUR) -> DataFrame:
+    """The valid quotes, each with the start of the clock-aligned bar that it belongs to."""
+    return valid_quotes(quotes).withColumn("bar_start", period_start("event_ts", length))
+
+
+def mergeable_bars(quotes: DataFrame, length: timedelta) -> DataFrame:
+    """Bars that still hold their first and last quote."""
+    measures = {
+        "bar_high": F.max("close_price"),
+        "bar_low": F.min("close_price"),
+        "bar_volume": F.sum("volume"),
+        "quote_count": F.count("*"),
+    }
+    return _as_bars(group_ends(with_bar_start(quotes, length), _TIME_FIRST, QUOTE_ORDER, QUOTE_ORDER, measures))
+
+
 def merge_bars(parts: DataFrame) -> DataFrame:
     """Combine partial bars that have the same symbol and bar_start."""
-    merged = parts.groupBy("bar_start", "symbol").agg(
-        F.min("first_quote").alias("first_quote"),
-        F.max("last_quote").alias("last_quote"),
-        F.max("bar_high").alias("bar_high"),
-        F.min("bar_low").alias("bar_low"),
-        F.sum("bar_volume").alias("bar_volume"),
-        F.sum("quote_count").alias("quote_count"),
-    )
-    return merged.withColumns(
-        {"bar_open": F.col("first_quote.close_price"), "bar_close": F.col("last_quote.close_price")}
-    ).select("symbol", "bar_start", *BAR_VALUES, *BAR_ENDS)
+    aggregates = {
+        "first": F.min,
+        "last": F.max,
+        "bar_high": F.max,
+        "bar_low": F.min,
+        "bar_volume": F.sum,
+        "quote_count": F.sum,
+    }
+    return _as_bars(parts.groupBy(*_TIME_FIRST).agg(*(merge(name).alias(name) for name, merge in aggregates.items())))
 
 
-def mergeable_bars(quotes: DataFrame, length: timedelta) -> DataFrame:
-    """Clock-aligned bars that still hold their first and last quote."""
-    one_quote_bars = valid_quotes(quotes).select(
-        "symbol",
-        period_start("event_ts", length).alias("bar_start"),
-        quote_order().alias("first_quote"),
-        quote_order().alias("last_quote"),
-        F.col("close_price").alias("bar_high"),
-        F.col("close_price").alias("bar_low"),
-        F.col("volume").alias("bar_volume"),
-        F.lit(1).alias("quote_count"),
-    )
-    return merge_bars(one_quote_bars)
+def _as_bars(groups: DataFrame) -> DataFrame:
+    prices = {"bar_open": F.col("first.close_price"), "bar_close": F.col("last.close_price")}
+    return groups.withColumns(prices).select(*BAR_KEY, *BAR_VALUES, *BAR_ENDS)
 
 
 def ohlc_bars(quotes: DataFrame, length: timedelta = HOUR) -> DataFrame:
@@ -93,7 +100,9 @@ def sliding_bars(quotes: DataFrame, length: timedelta, step: timedelta) -> DataF
 
 
 def hourly_closes(quotes: DataFrame) -> DataFrame:
-    return ohlc_bars(quotes).select("symbol", "bar_start", "bar_close")
+    """The last price of each symbol and clock hour."""
+    bars = group_ends(with_bar_start(quotes), _TIME_FIRST, last=QUOTE_ORDER)
+    return bars.select(*BAR_KEY, F.col("last.close_price").alias("bar_close"))
 
 
 def log_return() -> Column:
@@ -108,10 +117,9 @@ def hourly_returns(quotes: DataFrame) -> DataFrame:
 
 def daily_closes(quotes: DataFrame) -> DataFrame:
     """Each symbol's last price of a date, beside that of its latest earlier date."""
-    closes = (
-        valid_quotes(quotes)
-        .groupBy("symbol", F.col("event_ts").cast("date").alias("trade_date"))
-        .agg(F.max(quote_order())["close_price"].alias("day_close"))
+    dated = valid_quotes(quotes).withColumn("trade_date", F.col("event_ts").cast("date"))
+    closes = group_ends(dated, ["symbol", "trade_date"], last=QUOTE_ORDER).select(
+        "symbol", "trade_date", F.col("last.close_price").alias("day_close")
     )
     previous = F.lag("day_close").over(Window.partitionBy("symbol").orderBy("trade_date"))
     return closes.withColumn("previous_close", previous)

@@ -6,12 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
+from tickyard import settings
 from tickyard.session import materialize
 
-BROADCAST_SETTING = "spark.tickyard.lookup.broadcastBytes"
-TASK_ROWS_SETTING = "spark.tickyard.lookup.rowsPerTask"
-DEFAULT_BROADCAST_BYTES = 64 << 20
-DEFAULT_TASK_ROWS = 5_000_000
 # Any key beyond this many holds under 0.1% of the rows. It is joined like the rest, unsalted.
 SALTED_KEYS = 1000
 # Rows are assumed to take up to this many times their size in files.
@@ -24,16 +21,24 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     Unless its input is tiny, the lookup table is computed once and measured. If it is small it is broadcast
     and the rows aren't shuffled at all. Otherwise both sides are shuffled, with the most frequent keys salted.
     """
-    conf = rows.sparkSession.conf
-    limit = int(conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if _planned_bytes(lookup) * _COMPRESSION_ALLOWANCE > limit:
+    limit = settings.BROADCAST_BYTES.of(rows)
+    if planned_bytes(lookup) * _COMPRESSION_ALLOWANCE > limit:
         lookup = materialize(lookup)
         if _table_bytes(lookup) > limit:
-            return _salted_join(rows, lookup, keys, how, int(conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+            return _salted_join(rows, lookup, keys, how, settings.ROWS_PER_TASK.of(rows))
     return _join(rows, F.broadcast(lookup), keys, how)
 
 
-def _planned_bytes(table: DataFrame) -> int:
+def possible_matches(rows: DataFrame, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that equal a wanted row in the columns, and very rarely another, without a shuffle.
+
+    One hash per wanted row is broadcast, so the caller must have counted them against BROADCAST_HASHES.
+    """
+    hashed = F.xxhash64(*columns)
+    return rows.join(F.broadcast(wanted.select(hashed.alias("_hash"))), hashed == F.col("_hash"), "left_semi")
+
+
+def planned_bytes(table: DataFrame) -> int:
     """The optimizer's figure, which it derives from the sizes of the input files and which costs no job."""
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 

@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickyard import settings
+from tickyard.operators.lookup import possible_matches
 from tickyard.sources.batches import Batch
 from tickyard.sources.files import Folder
 from tickyard.sources.layout import Layout
 
-# Up to this many new rows, their 8-byte hashes are broadcast to pick out the stored rows worth comparing.
-BROADCAST_HASHES = 2_000_000
 # Hadoop stages a job's files in a folder named after this number, which is 0 unless it is set. With a
 # number of its own, an append can't publish the files that a killed job left staged.
 _STAGING_OPTION = "mapreduce.job.application.attempt.id"
@@ -81,7 +81,4 @@ class AppendTable:
         low, high, partitions, count = rows.agg(*ends, F.collect_set(self.layout.partition()), F.count("*")).first()
         kind = self.layout.schema[self.clock]
         near = self.read(partitions).where(F.col(self.clock).between(F.lit(low).cast(kind), F.lit(high).cast(kind)))
-        if count > BROADCAST_HASHES:
-            return near
-        hashed = F.xxhash64(*self.identity)
-        return near.join(F.broadcast(rows.select(hashed.alias("_hash"))), hashed == F.col("_hash"), "left_semi")
+        return possible_matches(near, rows, self.identity) if count <= settings.BROADCAST_HASHES.of(rows) else near

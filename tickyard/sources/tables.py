@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickyard.schemas import FEEDS, TABLES, Schema, ddl
+from tickyard.sources.files import Folder
 
 
 def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -29,10 +30,11 @@ def read_warehouse_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]
 
 def stream_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """A file, or the files below a folder as they arrive, as a stream."""
-    folder, slash, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", True)
-    # A file stream takes folders and patterns only; the braces make a pattern of a single file's name too.
-    return reader.parquet(f"{folder}{slash}{{{name}}}")
+    if Folder(spark, path).is_file():
+        # A file stream takes folders and patterns only; the braces make a pattern of the file's name.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    return spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", True).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -24,9 +24,9 @@ from tickyard.streaming import runner
 
 ALERT_INTERVAL = timedelta(seconds=5)
 
-# A symbol is followed on its own in each topic partition, in stretches of 2 ** 20 offsets.
+# A symbol is followed on its own in each topic partition, in stretches of 2 ** 16 offsets.
 _TRACK = {"symbol": "string", "kafka_partition": "bigint"}
-_STRETCH_BITS = 20
+_STRETCH_BITS = 16
 _QUOTE_COLUMNS = (*_TRACK, "kafka_offset", "event_ts", "close_price")
 _NOTICE = {
     "kafka_partition": "bigint",

@@ -1,6 +1,6 @@
 """The warehouse's three views.
 
-Each is one piece of Spark SQL, used both to define the view in the catalog and to query any DataFrame.
+The same Spark SQL serves to define each view in the catalog and to query any DataFrame.
 """
 
 from datetime import datetime
@@ -8,9 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tickyard.functions.times import UTC_NOW_SQL, timestamp_sql
+from tickyard.operators.ends import group_ends
 from tickyard.schemas import PRICES, QUOTES
 
 RECENT_DAYS = 7
+# The order in which a symbol's quotes compete for being the newest.
+_RECENCY = "event_ts kafka_offset kafka_partition close_price open_price high_price low_price volume".split()
 
 
 def _finite(price: str) -> str:
@@ -30,22 +33,20 @@ def _stock_data(quotes: str) -> str:
     """
 
 
-def latest_prices_sql(quotes: str) -> str:
+def _price_list(newest: str) -> str:
     return f"""
-        WITH newest AS (
-            SELECT symbol,
-                   max(struct(event_ts, kafka_offset, kafka_partition,
-                              close_price, open_price, high_price, low_price, volume)) AS quote
-            FROM ({_stock_data(quotes)})
-            GROUP BY symbol
-        )
-        SELECT symbol, quote.event_ts, quote.close_price AS current_price,
-               quote.open_price, quote.high_price, quote.low_price, quote.volume,
-               {_change_pct("quote.close_price", "quote.open_price")} AS daily_change_pct
-        FROM newest
+        SELECT symbol, last.event_ts, last.close_price AS current_price,
+               last.open_price, last.high_price, last.low_price, last.volume,
+               {_change_pct("last.close_price", "last.open_price")} AS daily_change_pct
+        FROM {newest}
     """
 
 
+def latest_prices_sql(quotes: str) -> str:
+    newest = f"SELECT symbol, max(struct({', '.join(_RECENCY)})) AS last FROM ({_stock_data(quotes)}) GROUP BY symbol"
+    return _price_list(f"({newest})")
+
+
 def daily_summary_sql(quotes: str) -> str:
     return f"""
         SELECT symbol, date(event_ts) AS trade_date,
@@ -76,7 +77,9 @@ def recent_alerts_sql(alerts: str, as_of: datetime | None) -> str:
 
 def latest_prices(quotes: DataFrame) -> DataFrame:
     """Each symbol's newest quote and its change against that day's open."""
-    return quotes.sparkSession.sql(latest_prices_sql("{quotes}"), quotes=quotes)
+    sql = quotes.sparkSession.sql
+    newest = group_ends(sql(_stock_data("{quotes}"), quotes=quotes), ["symbol"], last=_RECENCY)
+    return sql(_price_list("{newest}"), newest=newest)
 
 
 def daily_summary(quotes: DataFrame) -> DataFrame:
