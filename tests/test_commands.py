@@ -111,6 +111,10 @@ def test_reports_are_written_or_shown(spark, root, tmp_path, capsys):
     assert values(written("consumer_lag"), "pending_messages") == [0, 0]
     assert values(written("freshness"), "age_seconds") == [60]
 
+    run("raw-dashboard", raw_zone=root / "raw", day="2025-01-14", output=tmp_path)
+    assert values(written("quote_tiles"), "start_price", "current_price", "color") == [(190, 210, "green")]
+    assert values(written("alert_feed"), "feed_position", "color") == [(1, "#ff4d4d")]
+
     run("query", name="latest_stock_prices", data=root / "warehouse")
     run("setup", warehouse=root / "warehouse", database=f"market_{uuid.uuid4().hex}")
     run("files", source=root / "raw")
@@ -124,10 +128,11 @@ def test_upkeep_commands_write_their_tables(spark, root, tmp_path):
     run("replay", warehouse=root / "warehouse", topics=tmp_path / "replayed")
     run("dead-letters", topics=tmp_path / "replayed", output=tmp_path / "dead")
     run("migrate", source=root / "raw/feed=alerts", output=tmp_path / "migrated", feed="alerts")
+    run("import-table", source=tmp_path / "migrated", warehouse=tmp_path / "imported", feed="alerts")
     run("refresh-summary", warehouse=root / "warehouse", output=tmp_path / "summary")
     run("upsert-bars", responses=root / "series_responses.parquet", output=tmp_path / "bars")
     reader = spark.read.schema("symbol string").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    expected = {"replayed": 2, "dead": 0, "migrated": 1, "summary": 1, "bars": 2}
+    expected = {"replayed": 2, "dead": 0, "migrated": 1, "imported": 1, "summary": 1, "bars": 2}
     assert {name: reader.parquet(str(tmp_path / name)).count() for name in expected} == expected
 
 

@@ -1,6 +1,8 @@
 """Column expressions, on the values where they are easiest to get wrong. The malformed texts are made up."""
 
+import json
 import math
+import random
 from datetime import date, datetime, timedelta, timezone
 
 import pyarrow as pa
@@ -107,6 +109,25 @@ def test_only_one_whole_object_counts_as_json(spark):
     assert read_json(spark, whole + broken, "double", JsonObject.is_object) == [True] * 3 + [False] * len(broken)
 
 
+@pytest.mark.parametrize(("kind", "value"), [("string", '"AB"'), ("map<string, struct<a string>>", '{"k":{"a": "1"}}')])
+def test_damaged_documents_are_judged_as_by_a_strict_parser(spark, kind, value):
+    dice, sound = random.Random(1), f'{{"x": {value}, "other": ["v", {{}}], "after": 1.5}}'
+
+    def damaged(text: str) -> str:
+        place, inserted = dice.randrange(len(text) + 1), dice.choice([*'{}[]",:0.\t', "", "", "\\u", "null"])
+        return text[:place] + inserted + text[place + dice.randrange(3) :]
+
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    documents = [damaged(sound) for _ in range(3000)] + [damaged(damaged(sound)) for _ in range(3000)]
+    found = read_json(spark, documents, kind, JsonObject.is_object)
+    assert [text for text, judged in zip(documents, found) if judged != is_object(text)] == []
+
+
 @pytest.mark.parametrize(
     ("accessor", "kind", "cases"),
     [

@@ -12,11 +12,13 @@ INDEX_BASE = 100
 
 def daily_returns(watchlists: DataFrame, quotes: DataFrame) -> DataFrame:
     """Per watchlist and date, the mean return of the members that have one."""
-    returns = daily_closes(quotes).where(F.col("previous_close").isNotNull()).select(
-        "symbol", "trade_date", (F.col("day_close") / F.col("previous_close") - 1).alias("member_return")
-    )
+    member_return = (F.col("day_close") / F.col("previous_close") - 1).alias("member_return")
+    returns = daily_closes(quotes).select("symbol", "trade_date", member_return).dropna()
+    # A short list grows by a row per member and day, so the lists are spread over all tasks before they do.
+    # The aggregates and windows by watchlist then need no further shuffle.
+    tasks = int(watchlists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        join_lookup(members(watchlists), returns, ["symbol"])
+        join_lookup(members(watchlists.repartition(tasks, "watchlist_id")), returns, ["symbol"])
         .groupBy("watchlist_id", "trade_date")
         .agg(F.count("*").alias("priced_members"), F.avg("member_return").alias("daily_return"))
     )

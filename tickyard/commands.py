@@ -13,7 +13,7 @@ from tickyard.analytics import dashboard as figures
 from tickyard.deployment import Deployment
 from tickyard.feeds import live, series
 from tickyard.functions.market_hours import days_between
-from tickyard.landing import recovery
+from tickyard.landing import inventory, recovery
 from tickyard.landing import upkeep as raw_upkeep
 from tickyard.monitoring import delivery, quality
 from tickyard.operators.rules import default_rules
@@ -49,6 +49,12 @@ def _tracked(responses: DataFrame, symbols: str | None) -> DataFrame:
     return responses if symbols is None else responses.where(F.col("symbol").isin(symbols.split(",")))
 
 
+def _created(spark: SparkSession, path: str, database: str | None) -> Warehouse:
+    warehouse = Warehouse(spark, path, database)
+    warehouse.create()
+    return warehouse
+
+
 def _serve(start_job: Callable, drain: bool) -> None:
     shutdown = Event()
     if drain:
@@ -185,9 +191,13 @@ def migrate(spark: SparkSession, source: str, output: str, feed: str) -> None:
 @_command
 def setup(spark: SparkSession, warehouse: str, database: str) -> None:
     """Create the warehouse's tables and views where absent, and count their rows."""
-    store = Warehouse(spark, warehouse, database)
-    store.create()
-    _report(store.row_counts())
+    _report(_created(spark, warehouse, database).row_counts())
+
+
+@_command
+def import_table(spark: SparkSession, source: str, warehouse: str, feed: str, database: str | None = None) -> None:
+    """Copy a typed Parquet table, such as the output of migrate, into the warehouse."""
+    _created(spark, warehouse, database).import_files(FEED_BY_NAME[feed], spark.read.parquet(source))
 
 
 @_command
@@ -200,8 +210,7 @@ def load(
     database: str | None = None,
 ) -> None:
     """Load one day of the raw zone, or all of it, into one table or both."""
-    store = Warehouse(spark, warehouse, database)
-    store.create()
+    store = _created(spark, warehouse, database)
     for chosen in [FEED_BY_NAME[feed]] if feed else FEEDS:
         loads.load(store, chosen, RawZone(spark, raw_zone).read(chosen, [day] if day else None))
 
@@ -237,8 +246,7 @@ def backfill(
 @_command
 def merge(spark: SparkSession, raw_zone: str, warehouse: str, database: str | None = None) -> None:
     """Load each quote message that the warehouse lacks, once."""
-    store = Warehouse(spark, warehouse, database)
-    store.create()
+    store = _created(spark, warehouse, database)
     _report(loads.merge_quotes(store, RawZone(spark, raw_zone).read(QUOTES)).groupBy("action").count())
 
 
@@ -337,6 +345,19 @@ def dashboard(
     _report_each(reports, output)
 
 
+@_command
+def raw_dashboard(spark: SparkSession, raw_zone: str, day: date | None = None, output: str | None = None) -> None:
+    """Compute the dashboard's file list, tiles and alert list from the raw zone, ahead of any load."""
+    quotes, alerts = (RawZone(spark, raw_zone).read(feed, [day] if day else None) for feed in FEEDS)
+    reports = {
+        "files": inventory.file_inventory(quotes, alerts),
+        "quote_tiles": figures.file_tiles(quotes),
+        "alert_tiles": figures.file_tiles(alerts),
+        "alert_feed": figures.alert_feed(alerts),
+    }
+    _report_each(reports, output)
+
+
 @_command
 def health(
     spark: SparkSession,

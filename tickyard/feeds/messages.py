@@ -28,16 +28,19 @@ def _bar_fields() -> dict[str, Column]:
 
 
 def quote_message(timestamp: Column) -> Column:
+    """A live quote. Its timestamp is epoch seconds, or the provider's own text for a one-minute bar."""
     return _json_object({"symbol": F.col("symbol"), "timestamp": timestamp, **_bar_fields()})
 
 
 def daily_message() -> Column:
+    """A daily bar, which has a date in place of a timestamp."""
     return _json_object(
         {"symbol": F.col("symbol"), "date": F.col("bar_date"), **_bar_fields(), "data_type": F.lit(DAILY_DATA_TYPE)}
     )
 
 
 def alert_message() -> Column:
+    """A price alert with the limit that was crossed."""
     fields = {name: F.col(name) for name in ("symbol", "alert_type", "current_price", "threshold")}
     return _json_object({**fields, "timestamp": F.col("event_ts")})
 

@@ -20,6 +20,7 @@ def days_between(start: date, end: date) -> list[date]:
 
 
 def trading_days(start: date, end: date, holidays: Collection[date] = ()) -> list[date]:
+    """The weekdays from start to end that are no holidays."""
     return [day for day in days_between(start, end) if day.weekday() < 5 and day not in holidays]
 
 
@@ -28,6 +29,7 @@ def is_weekday(moment: Column) -> Column:
 
 
 def is_trading_hour(moment: Column) -> Column:
+    """Whether the moment lies on a weekday, in a clock hour that the session touches."""
     return is_weekday(moment) & F.hour(moment).isin(*TRADING_HOURS)
 
 

@@ -11,6 +11,7 @@ WORD_BITS = 64
 
 
 def offset_word() -> Column:
+    """The number of the word that holds a row's kafka_offset."""
     return F.shiftright("kafka_offset", 6).alias("offset_word")
 
 

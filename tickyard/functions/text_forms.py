@@ -29,7 +29,7 @@ def _whole_part(text: Column) -> Column:
 
 def to_double(text: Column) -> Column:
     """A finite decimal number with optional sign, fraction and exponent."""
-    return F.when(_has_form(text, _NUMBER), finite(text.try_cast("double")))
+    return finite(F.when(_has_form(text, _NUMBER), text).try_cast("double"))
 
 
 def to_bigint(text: Column) -> Column:
@@ -62,8 +62,9 @@ def to_integers(texts: Column) -> Column:
 
 def _converted_array(texts: Column, kind: str, character: str) -> Column:
     """Among these few characters the casts are strict, so one check of all texts together is enough."""
-    values = texts.try_cast(f"array<{kind}>")
-    return F.when(F.array_join(texts, "").rlike(rf"\A{character}*\z") & F.forall(values, is_finite), values)
+    values = F.when(F.array_join(texts, "").rlike(rf"\A{character}*\z"), texts).try_cast(f"array<{kind}>")
+    # A filter over one element tests and returns the values without computing them twice.
+    return F.get(F.filter(F.array(values), lambda array: F.forall(array, is_finite)), 0)
 
 
 FROM_TEXT = {"double": to_double, "bigint": to_bigint, "date": to_date, "timestamp_ntz": to_timestamp}

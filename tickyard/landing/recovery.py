@@ -27,6 +27,7 @@ def with_landed_offset(records: DataFrame, landed: Iterable[DataFrame]) -> DataF
 
 
 def is_pending() -> Column:
+    """Whether a record lies beyond its ``landed_offset``."""
     return F.col("landed_offset").isNull() | (F.col("kafka_offset") > F.col("landed_offset"))
 
 

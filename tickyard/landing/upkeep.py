@@ -1,7 +1,10 @@
 """Rewriting the raw zone: merging small files, and keeping only each file's newest flush."""
 
+from datetime import date
 from functools import partial
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,30 +26,38 @@ def compact(raw: DataFrame, target: VersionedTable, rows_per_file: int = ROWS_PE
     Symbols are dealt to a day's files in order, so a symbol's rows lie together, and a symbol that fills
     several files is spread over neighbouring ones. A day never gets more files than it had.
     """
-    shares = materialize(_symbol_shares(raw, rows_per_file))
+    sizes = materialize(raw.groupBy("folder_date", "symbol").agg(F.count("*").alias("symbol_rows")))
+    file_counts = _plan_files(raw, rows_per_file)
+    if not file_counts:
+        return
     place = F.col("rows_before") + F.pmod(F.xxhash64(*RAW_ROW_ID), F.col("symbol_rows"))
-    dealt = join_lookup(raw, shares, ["folder_date", "symbol"]).repartition(
-        "folder_date", F.floor(place / F.col("file_rows"))
-    )
-    target.replace(dealt, verify=partial(_verify_row_counts, shares))
+    file_no = F.col("first_file") + F.floor(place / F.col("file_rows"))
+    dealt = join_lookup(raw, _symbol_shares(sizes, file_counts), ["folder_date", "symbol"])
+    one_task_per_file = dealt.repartitionById(sum(file_counts.values()), file_no.cast("int"))
+    target.replace(one_task_per_file, verify=partial(_verify_row_counts, sizes))
+
+
+def _plan_files(raw: DataFrame, rows_per_file: int) -> dict[date, int]:
+    """The number of files that each day is to have."""
+    needed, before = F.ceil(F.count("*") / rows_per_file), F.count_distinct("file_path", "flush_id")
+    return dict(raw.groupBy("folder_date").agg(F.least(needed, before)).collect())
 
 
-def _symbol_shares(raw: DataFrame, rows_per_file: int) -> DataFrame:
-    """Per day and symbol: its rows, the rows of the symbols before it, and the rows in each of the day's files."""
-    sizes = raw.groupBy("folder_date", "symbol").agg(F.count("*").alias("symbol_rows"))
-    old_files = raw.groupBy("folder_date").agg(F.count_distinct("file_path", "flush_id").alias("old_files"))
+def _symbol_shares(sizes: DataFrame, file_counts: dict[date, int]) -> DataFrame:
+    """Add each day's first file and rows per file, and each symbol's number of rows before it on that day."""
+    dates, files = zip(*file_counts.items())
+    days = pa.table({"folder_date": dates, "files": files, "first_file": list(accumulate(files[:-1], initial=0))})
     day = Window.partitionBy("folder_date")
-    day_rows = F.sum("symbol_rows").over(day)
-    new_files = F.least(F.ceil(day_rows / rows_per_file), "old_files")
-    return sizes.join(old_files, "folder_date").select(
-        *sizes.columns,
-        (F.sum("symbol_rows").over(day.orderBy("symbol")) - F.col("symbol_rows")).alias("rows_before"),
-        F.ceil(day_rows / new_files).alias("file_rows"),
+    return sizes.join(sizes.sparkSession.createDataFrame(days), "folder_date").withColumns(
+        {
+            "rows_before": F.sum("symbol_rows").over(day.orderBy("symbol")) - F.col("symbol_rows"),
+            "file_rows": F.ceil(F.sum("symbol_rows").over(day) / F.col("files")),
+        }
     )
 
 
-def _verify_row_counts(shares: DataFrame, written: DataFrame) -> None:
-    balance = shares.select("folder_date", "symbol_rows").union(written.select("folder_date", F.lit(-1)))
+def _verify_row_counts(sizes: DataFrame, written: DataFrame) -> None:
+    balance = sizes.select("folder_date", "symbol_rows").union(written.select("folder_date", F.lit(-1)))
     wrong = balance.groupBy("folder_date").agg(F.sum("symbol_rows").alias("missing")).where("missing != 0")
     if days := sorted(str(row.folder_date) for row in wrong.collect()):
         raise CompactionError(f"Row counts differ on {', '.join(days)}; the old files stay in use.")

@@ -17,6 +17,7 @@ _PARTITIONS = 8
 
 
 def risk_profiles(quotes: DataFrame, min_returns: int = 20) -> DataFrame:
+    """The three measures for each symbol that has enough hourly returns."""
     return (
         drawdowns(quotes)
         .withColumn("log_return", log_return())

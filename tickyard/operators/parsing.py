@@ -44,13 +44,17 @@ class JsonObject:
         """Prepare the rows for the accessors.
 
         ``from_json`` stops at the end of the first value and returns what it could read of a cut one. The
-        document is therefore set in a frame whose last field is only reached after exactly one whole value.
+        document is therefore set in a frame that counts its values, and whose last field is only reached if they
+        are whole. ``from_json`` also takes some syntax errors for misfits, which a strict parse tells apart.
         """
-        framed = F.concat(F.lit('{"fields":'), self.document, F.lit(',"is_whole":true}'))
-        frame = f"fields struct<{ddl(self.schema)}>, is_whole boolean, {_MISFIT} string"
-        return with_parsed(rows, {"_frame": F.from_json(framed, frame, _READER_OPTIONS)}).withColumn(
-            "_json", F.expr("if(_frame.is_whole, _frame.fields, NULL)")
-        )
+        framed = F.concat(F.lit('{"values":['), self.document, F.lit('],"is_whole":true}'))
+        frame_type = f"values array<struct<{ddl(self.schema)}>>, is_whole boolean, {_MISFIT} string"
+        frame = F.col("_frame")
+        has_misfit = frame[_MISFIT].isNotNull()
+        is_one_value = frame["is_whole"] & (F.size(frame["values"]) == 1)
+        fields = F.when(is_one_value & (~has_misfit | F.try_parse_json(self.document).isNotNull()), frame["values"][0])
+        read = rows.withColumn("_frame", F.from_json(framed, frame_type, _READER_OPTIONS))
+        return with_parsed(read, {"_json": fields, "_has_misfit": has_misfit}).drop("_frame")
 
     def is_object(self) -> Column:
         """Whether the document is one whole JSON object. If not, all its fields are null."""
@@ -74,7 +78,7 @@ class JsonObject:
         exact = self.variant(name).try_cast("string")
         if self.schema[name] == "string":
             return F.when(self[name].contains("E"), exact).otherwise(self[name])
-        return F.coalesce(self[name].cast("string"), F.when(F.col("_frame")[_MISFIT].isNotNull(), exact))
+        return F.coalesce(self[name].cast("string"), F.when(F.col("_has_misfit"), exact))
 
     def number(self, name: str) -> Column:
         """A ``double`` field, if it is a finite JSON number."""

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 
 @dataclass(frozen=True)
 class Limit:
+    """A whole-number setting with its default."""
+
     key: str
     default: int
 
@@ -23,3 +25,5 @@ BROADCAST_HASHES = Limit("spark.tickyard.broadcastHashes", 4_000_000)
 ROWS_PER_TASK = Limit("spark.tickyard.rowsPerTask", 5_000_000)
 # The input size from which reading it twice is faster than sorting it.
 TWO_PASS_BYTES = Limit("spark.tickyard.twoPassBytes", 128 << 20)
+# The size of a write from which it is worth giving each partition several files, by symbol.
+CLUSTER_BYTES = Limit("spark.tickyard.clusterBytes", 16 << 20)

@@ -6,10 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickyard import settings
+from tickyard.operators.lookup import planned_bytes
 from tickyard.schemas import Schema, ddl
 from tickyard.sources.tables import empty_table
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+CLUSTERS = 8
 
 
 @dataclass(frozen=True)
@@ -20,13 +23,15 @@ class Layout:
     number of rows and their folder names need no escaping.
 
     With ``rebalance`` a write shuffles the rows into few large files. Tables whose rows arrive in time order
-    go without: each of their tasks only meets a partition or two anyway.
+    go without: each of their tasks only meets a partition or two anyway. A large write also deals the
+    values of ``cluster_by`` to separate groups of files, so that a reader of one value can skip the others.
     """
 
     schema: Schema
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     rebalance: bool = True
+    cluster_by: str | None = None
 
     def partition(self) -> Column:
         """The name of a row's partition folder, such as ``year=2025/month=01``."""
@@ -49,7 +54,12 @@ class Layout:
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Prepare rows for writing. Rebalancing sends a small partition to one task and a large one to many."""
-        return self.sort(rows.hint("rebalance", *self.partition_by) if self.rebalance else rows)
+        if not self.rebalance:
+            return self.sort(rows)
+        if self.cluster_by and planned_bytes(rows) >= settings.CLUSTER_BYTES.of(rows):
+            clustered = rows.withColumn("_cluster", F.pmod(F.hash(self.cluster_by), F.lit(CLUSTERS)))
+            return self.sort(clustered.hint("rebalance", *self.partition_by, "_cluster"))
+        return self.sort(rows.hint("rebalance", *self.partition_by))
 
     def read(self, spark: SparkSession, base: str, paths: Sequence[str]) -> DataFrame:
         """Read the given files or folders of the table at ``base``. Unfinished uploads are left out."""

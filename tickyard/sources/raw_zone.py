@@ -42,6 +42,7 @@ class RawZone:
         return AppendTable(self.spark, self.path, _LAYOUT, [*MESSAGE_ID, *RAW_ROW_ID], clock="kafka_timestamp")
 
     def compacted(self, feed: Feed) -> VersionedTable:
+        """The feed's compacted days. The small files that they were made from stay until retention removes them."""
         return raw_days_table(self.spark, f"{self.path}/_compacted", feed)
 
     def land(self, messages: DataFrame, batch: Batch | None = None) -> None:

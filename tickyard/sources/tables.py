@@ -11,10 +11,12 @@ from tickyard.sources.files import Folder
 
 
 def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """A Parquet file or folder with a known schema, which saves reading a footer to find it."""
     return spark.read.schema(ddl(schema)).parquet(path).select(*schema)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the input tables of a data folder."""
     return read_parquet(spark, f"{data_dir}/{name}.parquet", TABLES[name])
 
 

@@ -34,6 +34,7 @@ class FolderTopics:
     path: str
 
     def read(self) -> DataFrame:
+        """All records that are there now."""
         return self._load(self.spark.read)
 
     def read_stream(self, batch_limit: int | None = None) -> DataFrame:
@@ -42,6 +43,7 @@ class FolderTopics:
         return self._load(self.spark.readStream.options(**limit))
 
     def publish(self, topic: str, records: DataFrame, batch: Batch | None = None) -> None:
+        """Add the records, each once. A stream gives its ``batch`` and so keeps records that it repeats."""
         table = AppendTable(self.spark, f"{self.path}/{topic}", _TOPIC_LAYOUT, MESSAGE_ID, clock="kafka_offset")
         rows = records.withColumn("kafka_topic", F.lit(topic))
         if batch:
@@ -62,6 +64,7 @@ class KafkaTopics:
     servers: str
 
     def read(self) -> DataFrame:
+        """All records that the brokers still retain."""
         return self._load(self.spark.read)
 
     def read_stream(self, batch_limit: int | None = None) -> DataFrame:
@@ -70,6 +73,7 @@ class KafkaTopics:
         return self._load(self.spark.readStream.options(**limit))
 
     def publish(self, topic: str, records: DataFrame, batch: Batch | None = None) -> None:
+        """Send the records. A batch that is run again after a restart is sent again."""
         to_kafka(records).write.format("kafka").options(**self.write_options(), topic=topic).save()
 
     def read_options(self) -> dict[str, str]:

@@ -64,10 +64,12 @@ class BandCrossings:
     def start(
         self, records: DataFrame, rules: DataFrame, checkpoint: str, every: timedelta | None = ALERT_INTERVAL
     ) -> StreamingQuery:
+        """Follow a stream of topic records that delivers each topic partition in offset order."""
         quotes = live_quotes(records).select(*_QUOTE_COLUMNS)
         return runner.start(quotes, partial(self._write, rules), checkpoint, every)
 
     def read(self) -> DataFrame:
+        """The notices so far, each with the state that the symbol came from and went to."""
         return self._notices().read().select(*_NOTICE)
 
     def _notices(self) -> AppendTable:

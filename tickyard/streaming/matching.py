@@ -46,6 +46,7 @@ class AlertMatches:
     tolerance: timedelta = timedelta(seconds=10)
 
     def start(self, records: DataFrame, checkpoint: str, every: timedelta | None = ALERT_INTERVAL) -> StreamingQuery:
+        """Follow a stream of the records of both topics."""
         events = priced_events(records).withColumn("event_date", F.col("event_ts").cast("date"))
         return runner.start(events.select("kafka_topic", *_EVENT), self._write, checkpoint, every)
 
@@ -92,14 +93,17 @@ class AlertMatches:
     def _match(self, alerts: DataFrame, quotes: DataFrame, how: str) -> DataFrame:
         """Join on a time slot as well, so that a price that recurs all day isn't compared with all its like."""
         time, tolerance, slot_length = F.col("event_ts"), F.lit(self.tolerance), max(3 * self.tolerance, SECOND)
+        slot = to_epoch(time, slot_length)
         offered = quotes.select(
-            F.struct("symbol", "price").alias("quoted"),
-            F.explode(F.sequence(to_epoch(time, slot_length), to_epoch(time + tolerance, slot_length))).alias("slot"),
+            F.col("symbol").alias("quote_symbol"),
+            F.col("price").alias("quote_price"),
+            F.explode(F.sequence(slot, to_epoch(time + tolerance, slot_length))).alias("quote_slot"),
             *(F.col(name).alias(renamed) for name, renamed in zip([*_EVENT_ID, "event_ts"], _MATCHED_QUOTE)),
         )
         matches = [
-            F.struct("symbol", "price") == F.col("quoted"),
-            to_epoch(time, slot_length) == F.col("slot"),
+            F.col("price") == F.col("quote_price"),
+            F.col("slot") == F.col("quote_slot"),
+            F.col("symbol") == F.col("quote_symbol"),
             time.between(F.col("quote_ts"), F.col("quote_ts") + tolerance),
         ]
-        return alerts.join(offered, matches, how).select(*_EVENT, *_MATCHED_QUOTE)
+        return alerts.withColumn("slot", slot).join(offered, matches, how).select(*_EVENT, *_MATCHED_QUOTE)

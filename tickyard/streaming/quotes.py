@@ -60,6 +60,7 @@ class LatestPrices:
     path: str
 
     def start(self, records: DataFrame, checkpoint: str, every: timedelta | None = REFRESH_INTERVAL) -> StreamingQuery:
+        """Rewrite the table from Spark's state after each batch."""
         newest = F.max(F.struct("event_ts", "kafka_offset", "kafka_partition", "close_price", "open_price"))
         quotes = live_quotes(records).groupBy("symbol").agg(newest.alias("quote")).select("symbol", "quote.*")
         price = F.col("close_price")
@@ -83,6 +84,7 @@ class DistinctQuotes:
     path: str
 
     def start(self, records: DataFrame, checkpoint: str, every: timedelta | None = REFRESH_INTERVAL) -> StreamingQuery:
+        """Append each batch's quotes that aren't stored yet."""
         return runner.start(live_quotes(records).select(*_QUOTE_CONTENT), self._write, checkpoint, every)
 
     def read(self) -> DataFrame:
@@ -106,6 +108,7 @@ class LiveBars:
     length: timedelta = timedelta(minutes=5)
 
     def start(self, quotes: DataFrame, checkpoint: str, every: timedelta | None = REFRESH_INTERVAL) -> StreamingQuery:
+        """Merge each batch into the bars of the days that it touches."""
         needed = valid_quotes(quotes).select("symbol", *QUOTE_ORDER, "volume")
         return runner.start(needed, self._write, checkpoint, every)
 
@@ -132,6 +135,7 @@ class QuoteSessions:
     gap: timedelta = timedelta(minutes=30)
 
     def start(self, quotes: DataFrame, checkpoint: str, every: timedelta | None = REFRESH_INTERVAL) -> StreamingQuery:
+        """Merge each batch into the sessions that it can reach."""
         events = valid_quotes(quotes).selectExpr(
             "symbol", "event_ts", "1 AS quote_count", "close_price AS session_low", "close_price AS session_high"
         )

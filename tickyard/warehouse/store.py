@@ -35,7 +35,7 @@ class Warehouse:
     def table(self, feed: Feed) -> AppendTable:
         """The feed's typed rows."""
         schema = {**feed.warehouse_schema, **RAW_ORIGIN, "event_date": "date"}
-        layout = Layout(schema, ["event_date"], sort_by=["symbol", "event_ts"])
+        layout = Layout(schema, ["event_date"], sort_by=["symbol", "event_ts"], cluster_by="symbol")
         return AppendTable(self.spark, f"{self.path}/{feed.table}.parquet", layout, RAW_ROW_ID, clock="kafka_timestamp")
 
     def quarantine(self, feed: Feed) -> AppendTable:
@@ -71,6 +71,7 @@ class Warehouse:
         self.insert(feed, files.withColumns(origin))
 
     def name_of(self, table_or_view: str) -> str:
+        """The name by which SQL finds one of the warehouse's tables or views."""
         return f"`{self.database}`.{table_or_view}"
 
     def row_counts(self) -> DataFrame:

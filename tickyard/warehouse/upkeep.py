@@ -18,6 +18,7 @@ UNIQUE_QUOTES = Layout(
     {**QUOTES.warehouse_schema, "copies": "bigint", "event_date": "date"},
     partition_by=["event_date"],
     sort_by=["symbol", "event_ts"],
+    cluster_by="symbol",
 )
 BARS = Layout(
     {"symbol": "string", "bar_start": "timestamp_ntz", **BAR_VALUES, "bar_date": "date"},
