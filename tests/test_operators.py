@@ -85,6 +85,14 @@ def test_positions_count_along_each_key(spark):
     assert by_time(numbered, "place") == along_each_key(lambda _, place: place + 1)
 
 
+def test_positions_survive_the_loss_of_all_shuffle_output(spark):
+    numbered = ordering.with_position(frame(spark, ROWS).repartition(5), ["key"], ["time"], "place")
+    before = sorted(numbered.collect(), key=lambda row: row.time)
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(numbered.collect(), key=lambda row: row.time) == before
+
+
 def test_copies_of_one_row_are_sliced_apart_and_still_numbered_without_gaps(spark):
     copies = spark.range(800, numPartitions=8).select((F.col("id") * 0).alias("time"))
     assert max(values(ordering.sliced(copies, ["time"]).groupBy(ordering.SLICE).count(), "count")) <= 200
@@ -132,11 +140,11 @@ def test_exponential_average_follows_its_recurrence_over_a_long_series(spark, we
 
 
 def test_components_join_a_long_chain_and_leave_others_apart(spark):
-    links = [(node, node + 1) for node in range(60)] + [(70, 71), (72, 71), (72, 72)]
+    links = [(node, node + 1) for node in range(4, 2000)] + [(0, 1), (2, 1), (2, 2)]
     edges = frame(spark, [{"source": source, "target": target} for source, target in links])
-    labelled = connected_components(spark.range(74).toDF("node"), edges)
+    labelled = connected_components(spark.range(2001).toDF("node"), edges)
     found = values(labelled.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes")), "nodes")
-    assert found == sorted([list(range(61)), [70, 71, 72], [73], *([node] for node in range(61, 70))])
+    assert found == [[0, 1, 2], [3], list(range(4, 2001))]
 
 
 def test_tiled_correlation_equals_the_direct_one(spark):

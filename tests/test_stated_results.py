@@ -1,9 +1,11 @@
 """Every named query that has SQL must return what DuckDB computes from that SQL."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import assert_same_rows, run_sql
-from tickyard.plans.catalog import named_queries, stated_results
+from tickyard.plans.catalog import exact_figures, named_queries, stated_results
 
 QUERIES = named_queries()
 STATED = stated_results()
@@ -24,4 +26,9 @@ def test_query_returns_its_stated_result(request, results, data_dirs, data, name
 
 
 def test_every_statement_belongs_to_a_query():
-    assert set(STATED) <= set(QUERIES)
+    assert {*STATED, *exact_figures()} <= set(QUERIES)
+
+
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parent.parent / "docs/queries.md").read_text()
+    assert [name for name, query in QUERIES.items() if f"| `{name}` | {query.__doc__} |" not in catalogue] == []

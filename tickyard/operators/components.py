@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickyard.operators.lookup import join_lookup
-from tickyard.session import materialize
+from tickyard.session import write_through
 
 _ENDS = ("source", "target")
 
@@ -21,7 +21,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     links = _between_groups(edges.select(both_ways))
     while not links.isEmpty():
         ranked_ends = (F.struct(F.xxhash64(end, F.lit(passes)), F.col(end).alias("node")) for end in _ENDS)
-        moves = materialize(links.groupBy("source").agg(F.min(F.least(*ranked_ends))["node"].alias("_moved")))
+        lowest = F.min(F.least(*ranked_ends))["node"]
+        moves = write_through(links.groupBy("source").agg(lowest.alias("_moved")), "moves")
         labelled = _moved(labelled, "component", moves)
         links = _between_groups(_moved(_moved(links, "source", moves), "target", moves))
         passes += 1
@@ -29,7 +30,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _between_groups(links: DataFrame) -> DataFrame:
-    return materialize(links.where("source != target").distinct())
+    return write_through(links.where("source != target").distinct(), "links")
 
 
 def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:

@@ -58,6 +58,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_through(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, whose true size the optimizer then knows.
+
+    A checkpoint keeps the size estimate of the plan that made it, which multiplies with every join of a loop.
+    """
+    path = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run a few independent Spark jobs at the same time, and return their results in order.
 
