@@ -7,7 +7,7 @@ import pytest
 from tests.support import assert_same_rows, run_sql
 from tickyard.plans.catalog import exact_figures, named_queries
 
-pytestmark = pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+pytestmark = pytest.mark.parametrize("data", ["large", "awkward", "empty"])
 
 
 @pytest.fixture

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickyard.functions.offsets import distinct_offsets, offset_bits, offset_word
+from tickyard.functions.percentiles import approximate_percentiles
 from tickyard.functions.prices import HIGH_PRICE, LOW_PRICE, finite, is_tradable, percent_change
 from tickyard.functions.times import HOUR, to_epoch
 from tickyard.operators.bars import quote_order, valid_quotes
@@ -16,8 +17,6 @@ from tickyard.operators.sessions import Sessionizer
 from tickyard.sources.tables import union_all
 
 EPISODE_GAP = timedelta(minutes=30)
-# Suggested limits are off by at most this fraction's inverse, in rank.
-_PERCENTILE_ACCURACY = 1000
 
 
 def _price_alerts(alerts: DataFrame) -> DataFrame:
@@ -111,7 +110,7 @@ def suggest_limits(quotes: DataFrame, rules: DataFrame, low: float = 0.05, high:
         .groupBy("symbol")
         .agg(
             F.count("*").alias("quote_count"),
-            F.percentile_approx("close_price", [low, high], _PERCENTILE_ACCURACY).alias("suggested"),
+            approximate_percentiles("close_price", [low, high]).alias("suggested"),
             F.max("low_limit").alias("low_limit"),
             F.max("high_limit").alias("high_limit"),
             F.avg((F.nullif("band_state", F.lit("NO_RULE")) != "NORMAL").cast("int")).alias("firing_share"),

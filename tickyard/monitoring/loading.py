@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickyard.functions.percentiles import approximate_percentiles
 from tickyard.functions.times import MILLISECOND, from_epoch, period_start, seconds_between
 from tickyard.schemas import ALERTS, QUOTES
 from tickyard.sources.tables import union_labelled
@@ -12,8 +13,6 @@ from tickyard.streaming.ingest import LOAD_INTERVAL
 from tickyard.warehouse.convert import checked_rows
 
 LATENCY_TARGET_SECONDS = 30
-# Percentiles are off by at most 1/2000 in rank.
-_PERCENTILE_ACCURACY = 2000
 _PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 # The moments between which each hop is measured.
 _HOPS = {
@@ -73,7 +72,7 @@ def latency_percentiles(quotes: DataFrame) -> DataFrame:
             F.count(hop).alias("row_count"),
             F.count_if(F.col(hop) > LATENCY_TARGET_SECONDS).alias(f"over_{LATENCY_TARGET_SECONDS}s"),
             F.max(hop).alias("max_seconds"),
-            F.percentile_approx(hop, list(_PERCENTILES.values()), _PERCENTILE_ACCURACY).alias("percentiles"),
+            approximate_percentiles(hop, _PERCENTILES.values()).alias("percentiles"),
         )
         for hop in _HOPS
     )

@@ -53,12 +53,13 @@ def price_spikes(quotes: DataFrame, reach: int = 5, limit_pct: float = 8) -> Dat
     """
     price, prices, least_spread = F.col("close_price"), F.col("prices"), limit_pct - _ROUNDING_MARGIN
     ticks = with_bar_start(quotes).select(*BAR_KEY, *QUOTE_ORDER)
-    candidates = join_lookup(ticks, _turbulent_hours(ticks, reach, least_spread), BAR_KEY)
+    hours = _turbulent_hours(ticks, reach, least_spread)
+    candidates = materialize(join_lookup(ticks, hours, BAR_KEY).drop("bar_start"))
     spread = percent_change(F.array_max("neighbourhood"), F.array_min("neighbourhood"))
     middle = (F.size(prices) - 1) / 2
     median = (prices[F.floor(middle)] + prices[F.ceil(middle)]) / 2
     return (
-        with_neighbourhood(candidates.drop("bar_start"), ["symbol"], QUOTE_ORDER, "close_price", reach)
+        with_neighbourhood(candidates, ["symbol"], QUOTE_ORDER, "close_price", reach)
         .where(F.col("is_turbulent") & (spread > least_spread))
         .withColumn("prices", F.sort_array(F.array_compact("neighbourhood")))
         .select("symbol", *QUOTE_ORDER, median.alias("local_median"))
