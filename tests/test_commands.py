@@ -30,7 +30,7 @@ SERIES = [
 
 def run(command: str, **options) -> int:
     flags = (f"--{name.replace('_', '-')}" + ("" if value is True else f"={value}") for name, value in options.items())
-    return main([command, *flags])
+    return main([*command.split(), *flags])
 
 
 @pytest.fixture(scope="module")
@@ -115,7 +115,10 @@ def test_reports_are_written_or_shown(spark, root, tmp_path, capsys):
     assert values(written("quote_tiles"), "start_price", "current_price", "color") == [(190, 210, "green")]
     assert values(written("alert_feed"), "feed_position", "color") == [(1, "#ff4d4d")]
 
-    run("query", name="latest_stock_prices", data=root / "warehouse")
+    run("query symbol_freshness", data=root / "warehouse", as_of="2025-01-14T15:03:00", output=tmp_path / "query")
+    assert values(written("query"), "age_seconds") == [120]
+
+    run("query latest_stock_prices", data=root / "warehouse")
     run("setup", warehouse=root / "warehouse", database=f"market_{uuid.uuid4().hex}")
     run("files", source=root / "raw")
     shown = capsys.readouterr().out.replace(" ", "")
@@ -137,9 +140,9 @@ def test_upkeep_commands_write_their_tables(spark, root, tmp_path):
 
 
 def test_help_lists_every_command_and_query(capsys):
-    assert main(["queries"]) == 0
-    with pytest.raises(SystemExit):
-        main(["--help"])
+    for command in ([], ["query"], ["query", "feed_availability"]):
+        with pytest.raises(SystemExit, match="0"):
+            main([*command, "--help"])
     shown = capsys.readouterr().out
     assert all(name in shown for name in named_queries())
     assert all(command.__name__.replace("_", "-") in shown for command in COMMANDS)

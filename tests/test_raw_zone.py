@@ -95,6 +95,8 @@ def test_readers_get_compacted_files_and_whatever_lands_afterwards(zone):
 
     land(zone, [quote_record(2, 1.0)])
     assert values(zone.read(QUOTES, [DAY]), "kafka_offset") == [0, 1, 2]
+    assert values(zone.flush_files(QUOTES), "is_replaced") == [False, True, True]
+    assert zone.read(QUOTES, [NEXT_DAY]).collect() == []
     upkeep.compact(zone.read(QUOTES, [DAY]), zone.compacted(QUOTES))
     assert values(zone.read(QUOTES), "kafka_offset") == [0, 1, 2]
     assert len(set(values(zone.read(QUOTES), *RAW_ROW_ID))) == 3

@@ -47,7 +47,7 @@ def add_up(parts):
 @pytest.mark.parametrize("broadcast_hashes", [0, 100])
 def test_append_new_completes_a_partial_append(growing, rows, settings, broadcast_hashes):
     settings({BROADCAST_HASHES.key: broadcast_hashes})
-    cells = [(None, 1, None), ("a", 2, MONDAY), ("b", 2, MONDAY), ("c", 3, TUESDAY)]
+    cells = [(None, None, None), ("a", 2, MONDAY), ("b", 2, MONDAY), ("c", 3, TUESDAY)]
     for attempt in (cells[:2], cells, cells):
         growing.append_new(rows(*attempt))
     assert values(growing.read(), *LAYOUT.schema) == cells

@@ -1,18 +1,18 @@
 """The command line: ``python -m tickyard COMMAND --help``.
 
 Each function in ``commands.COMMANDS`` becomes a command. Its parameters after ``spark`` are its options,
-described here; those without a default are required.
+described here; those without a default are required. The named queries become ``query NAME`` in the same way.
 """
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from tickyard.commands import COMMANDS, FEED_BY_NAME
+from tickyard.commands import COMMANDS, FEED_BY_NAME, query
 from tickyard.plans.catalog import named_queries
 from tickyard.session import build_session
 
@@ -32,28 +32,50 @@ _OPTIONS = {
     "drain": {"help": "handle what has arrived and stop", "action": "store_true"},
     "batch_limit": {"help": "most records (from Kafka) or files (from a folder) in one batch", "type": int},
     "feed": {"help": "which table", "choices": list(FEED_BY_NAME)},
-    "day": {"help": "folder day, YYYY-MM-DD (default: all)", "type": date.fromisoformat},
+    "day": {"help": "only this folder day, YYYY-MM-DD", "type": date.fromisoformat},
     "start": {"help": "first day, YYYY-MM-DD", "type": date.fromisoformat},
     "end": {"help": "last day, YYYY-MM-DD", "type": date.fromisoformat},
-    "as_of": {"help": "the UTC time to report for (default: now)", "type": datetime.fromisoformat},
+    "as_of": {"help": "the UTC time to report for instead of now", "type": datetime.fromisoformat},
     "loaded_before": {"help": "leave out loads from this UTC time on", "type": datetime.fromisoformat},
-    "days_back": {"help": "newest bars to publish per response (default: %(default)s)", "type": int},
-    "name": {"help": "a query that the command 'queries' lists", "choices": list(named_queries()), "metavar": "NAME"},
+    "days_back": {"help": "newest bars to publish per response", "type": int},
+    "train_before": {"help": "the UTC time at which the training period ends", "type": datetime.fromisoformat},
+    "split_at": {"help": "the UTC time that parts the first run from the second", "type": datetime.fromisoformat},
+    "holidays": {"help": "weekdays without trading, YYYY-MM-DD", "type": date.fromisoformat, "nargs": "*"},
     "data": {"help": "folder of input tables, or a warehouse"},
 }
 
 
+def _add_command(commands: argparse._SubParsersAction, name: str, function: Callable) -> argparse.ArgumentParser:
+    summary = inspect.getdoc(function)
+    return commands.add_parser(name, help=summary.replace("%", "%%"), description=summary)
+
+
+def _add_options(command: argparse.ArgumentParser, parameters: Iterable[inspect.Parameter]) -> None:
+    for parameter in parameters:
+        presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+        option = command.add_argument(f"--{parameter.name.replace('_', '-')}", **_OPTIONS[parameter.name], **presence)
+        if option.default and not option.nargs:
+            option.help += " (default: %(default)s)"
+
+
+def _parameters(function: Callable) -> list[inspect.Parameter]:
+    return list(inspect.signature(function).parameters.values())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickyard", description="Market quotes on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function in COMMANDS:
-        summary = inspect.getdoc(function)
-        command = commands.add_parser(function.__name__.replace("_", "-"), help=summary, description=summary)
+        command = _add_command(commands, function.__name__.replace("_", "-"), function)
         command.set_defaults(function=function)
-        for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
-            presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-            command.add_argument(f"--{name.replace('_', '-')}", **_OPTIONS[name], **presence)
-    commands.add_parser("queries", help="List the named queries.").set_defaults(function=None)
+        _add_options(command, _parameters(function)[1:])
+
+    query_command = _add_command(commands, "query", query)
+    query_command.set_defaults(function=query)
+    names = query_command.add_subparsers(required=True, metavar="NAME", dest="name")
+    locations = [parameter for parameter in _parameters(query) if parameter.name in ("data", "output")]
+    for name, function in named_queries().items():
+        _add_options(_add_command(names, name, function), [*locations, *_parameters(function)[2:]])
     return parser
 
 
@@ -61,10 +83,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = vars(_parser().parse_args(arguments))
     function = options.pop("function")
-    if function is None:
-        for name, named_query in named_queries().items():
-            print(f"{name:28}{named_query.__doc__}")
-        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tickyard").setLevel(logging.INFO)
     return function(SparkSession.getActiveSession() or build_session(), **options) or 0

@@ -166,11 +166,12 @@ def dead_letters(spark: SparkSession, topics: str, output: str) -> None:
 
 
 @_command
-def compact(spark: SparkSession, raw_zone: str, start: date, end: date) -> None:
-    """Rewrite days of the raw zone as a few large files each."""
-    zone = RawZone(spark, raw_zone)
+def compact(spark: SparkSession, raw_zone: str, start: date, end: date, output: str | None = None) -> None:
+    """Rewrite days of the raw zone as a few large files each, and list the small files that those replace."""
+    zone, days = RawZone(spark, raw_zone), days_between(start, end)
     for feed in FEEDS:
-        raw_upkeep.compact(zone.read(feed, days_between(start, end)), zone.compacted(feed))
+        raw_upkeep.compact(zone.read(feed, days), zone.compacted(feed))
+    _report_each({feed.name: zone.flush_files(feed, days).where("is_replaced") for feed in FEEDS}, output)
 
 
 @_command
@@ -378,7 +379,6 @@ def health(
     _report_each(reports, output)
 
 
-@_command
-def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
+def query(spark: SparkSession, name: str, data: str, output: str | None = None, **parameters: object) -> None:
     """Run a named query, and write its result to a new Parquet folder or show its first rows."""
-    _report(named_queries()[name](spark, data), output)
+    _report(named_queries()[name](spark, data, **parameters), output)

@@ -26,12 +26,12 @@ INTRADAY = "TIME_SERIES_INTRADAY"
 HISTORY_PROVIDER = "alpha_vantage"
 DAILY_SOURCE = "alpha_vantage_historical"
 DEFAULT_DAYS_BACK = 30
-BAR_VALUES = (*PRICES, "volume")
+BAR_CELLS = (*PRICES, "volume")
 
 _FIRST_ERROR_STATUS = 400
 # The provider's names for the series, for a bar's cells, and for its two kinds of refusal.
 _SERIES_KEYS = {DAILY: "Time Series (Daily)", INTRADAY: "Time Series (1min)"}
-_CELL_KEYS = dict(zip(BAR_VALUES, ("1. open", "2. high", "3. low", "4. close", "5. volume")))
+_CELL_KEYS = dict(zip(BAR_CELLS, ("1. open", "2. high", "3. low", "4. close", "5. volume")))
 _REFUSAL_KEYS = {"Error Message": "error", "Note": "rate_limited"}
 # A number as the value of any key, which a body as the provider writes it never has.
 _NUMBER_VALUE = r'"\s*:\s*[-\d]'
@@ -140,7 +140,7 @@ def publish_daily_history(responses: DataFrame, topics: Topics, days_back: int =
     bars = accepted_bars(parsed, "bar_date").withColumn("data_source", F.lit(DAILY_SOURCE))
     _publish(bars, daily_message(), _FIRST_DAILY_PARTITION + F.col("age"), topics)
     published = bars.select(
-        "response_id", "bar_date", "symbol", *BAR_VALUES, "data_source", F.lit(DAILY_DATA_TYPE).alias("data_type")
+        "response_id", "bar_date", "symbol", *BAR_CELLS, "data_source", F.lit(DAILY_DATA_TYPE).alias("data_type")
     )
     return Publication(published, _rejected(parsed))
 
@@ -154,7 +154,7 @@ def publish_intraday_bars(responses: DataFrame, topics: Topics | None) -> Public
     bars = accepted_bars(parsed, "bar_time").withColumn("data_source", F.lit(HISTORY_PROVIDER))
     if topics:
         _publish(bars, quote_message(F.col("bar_time")), F.lit(_INTRADAY_PARTITION), topics)
-    return Publication(bars.select("response_id", "symbol", "bar_time", *BAR_VALUES, "data_source"), _rejected(parsed))
+    return Publication(bars.select("response_id", "symbol", "bar_time", *BAR_CELLS, "data_source"), _rejected(parsed))
 
 
 def _publish(bars: DataFrame, message: Column, partition: Column, topics: Topics) -> None:

@@ -1,6 +1,7 @@
-"""Named queries: each job bound to a data folder and to fixed parameters.
+"""Named queries: each job bound to the tables of a data folder.
 
 Every public function in the modules of this package takes ``(spark, data_dir)`` and returns a DataFrame.
-Jobs that write do so in a new folder under ``spark.checkpoint.dir``. Where plain SQL can state a query's
-result, ``sql/<name>.sql`` does, for DuckDB; the tests hold the query to it.
+Further parameters are keywords with defaults. Jobs that write do so in a new folder under
+``spark.checkpoint.dir``. Where plain SQL can state a query's result with those defaults, ``sql/<name>.sql``
+does, for DuckDB; the tests hold the query to it.
 """

@@ -1,13 +1,13 @@
 """Named queries on trends, risk and portfolios."""
 
-from datetime import timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickyard.analytics import portfolios, risk, trends
 from tickyard.functions.times import HOUR
 from tickyard.operators.bars import sliding_bars
-from tickyard.plans.parameters import HISTORY_LAST_HOUR, HISTORY_START
+from tickyard.plans.parameters import FIRST_DAY, LAST_DAY
 from tickyard.sources.tables import read_table
 
 
@@ -20,9 +20,12 @@ def ohlc_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     return sliding_bars(_quotes(spark, data_dir), HOUR, timedelta(minutes=15))
 
 
-def hourly_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_price_grid(
+    spark: SparkSession, data_dir: str, *, start: date = FIRST_DAY, end: date = LAST_DAY
+) -> DataFrame:
     """All symbols on one gapless hourly axis, with the last price carried forward."""
-    return trends.price_grid(_quotes(spark, data_dir), HISTORY_START, HISTORY_LAST_HOUR)
+    first_hour, last_hour = datetime.combine(start, time(0)), datetime.combine(end, time(23))
+    return trends.price_grid(_quotes(spark, data_dir), first_hour, last_hour)
 
 
 def daily_vwap(spark: SparkSession, data_dir: str) -> DataFrame:

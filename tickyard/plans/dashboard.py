@@ -1,5 +1,7 @@
 """Named queries behind the dashboard."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickyard.analytics import dashboard
@@ -24,9 +26,9 @@ def dashboard_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.alert_feed(read_table(spark, data_dir, "raw_alerts"))
 
 
-def dashboard_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_price_series(spark: SparkSession, data_dir: str, *, symbol: str = CHART_SYMBOL) -> DataFrame:
     """The selected symbol's whole price series in time order."""
-    return dashboard.price_series(read_table(spark, data_dir, "stock_quotes"), CHART_SYMBOL)
+    return dashboard.price_series(read_table(spark, data_dir, "stock_quotes"), symbol)
 
 
 def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,10 +36,10 @@ def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.downsample(read_table(spark, data_dir, "stock_quotes"))
 
 
-def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_overview(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Each symbol's latest price, that day's range, its recent alerts and its place in the alert band."""
     quotes, alerts = read_warehouse_tables(spark, data_dir)
-    return dashboard.market_overview(quotes, alerts, read_table(spark, data_dir, "alert_thresholds"), AS_OF)
+    return dashboard.market_overview(quotes, alerts, read_table(spark, data_dir, "alert_thresholds"), as_of)
 
 
 def symbol_directory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,10 +28,10 @@ def quote_response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_history_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the newest seven bars of each accepted daily series."""
+def daily_history_publish(spark: SparkSession, data_dir: str, *, days_back: int = DAYS_BACK) -> DataFrame:
+    """Publish the newest bars of each accepted daily series."""
     responses = read_table(spark, data_dir, "series_responses")
-    return series.publish_daily_history(responses, _new_topics(spark), DAYS_BACK).bars
+    return series.publish_daily_history(responses, _new_topics(spark), days_back).bars
 
 
 def intraday_latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Named queries of the consumer and the raw zone."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,12 +60,12 @@ def flush_symbol_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.flush_counts(*read_raw_tables(spark, data_dir))
 
 
-def raw_day_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_day_scan(spark: SparkSession, data_dir: str, *, day: date = SCAN_DAY) -> DataFrame:
     """Lay the raw quotes out in day folders and read one day back without touching the others."""
     zone = _new_zone(spark)
     zone.import_rows(QUOTES, read_table(spark, data_dir, QUOTES.raw_table))
     folders = (F.col(part).alias(f"folder_{part}") for part in ("year", "month", "day"))
-    return zone.read(QUOTES, [SCAN_DAY]).select("raw_id", *folders, "symbol", "event_ts", "close_price")
+    return zone.read(QUOTES, [day]).select("raw_id", *folders, "symbol", "event_ts", "close_price")
 
 
 def raw_last_flush_wins(spark: SparkSession, data_dir: str) -> DataFrame:

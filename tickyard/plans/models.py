@@ -1,5 +1,7 @@
 """Named queries of the learned models."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickyard.models import anomalies, direction, factors, segments, volatility
@@ -7,14 +9,14 @@ from tickyard.plans.parameters import TRAIN_BEFORE
 from tickyard.sources.tables import read_table
 
 
-def next_bar_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_bar_direction(spark: SparkSession, data_dir: str, *, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """The probability that a symbol's next hourly close is higher, for the days after the training period."""
-    return direction.predict_direction(read_table(spark, data_dir, "stock_quotes"), TRAIN_BEFORE).scored
+    return direction.predict_direction(read_table(spark, data_dir, "stock_quotes"), train_before).scored
 
 
-def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def volatility_forecast(spark: SparkSession, data_dir: str, *, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """Forecast and realized daily volatility, for the days after the training period."""
-    return volatility.forecast_volatility(read_table(spark, data_dir, "stock_quotes"), TRAIN_BEFORE.date()).scored
+    return volatility.forecast_volatility(read_table(spark, data_dir, "stock_quotes"), train_before.date()).scored
 
 
 def symbol_risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,13 @@
 """Named queries on the health of the feeds and the quality of the data."""
 
+from collections.abc import Collection
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tickyard.functions.market_hours import trading_days
 from tickyard.monitoring import delivery, loading, prices, providers, quality
-from tickyard.plans.parameters import AS_OF, TRADING_DAYS
+from tickyard.plans.parameters import AS_OF, FIRST_DAY, HOLIDAYS, LAST_DAY
 from tickyard.sources.tables import read_raw_tables, read_table, read_warehouse_tables
 
 
@@ -59,9 +63,9 @@ def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.latency_percentiles(read_table(spark, data_dir, "stock_quotes"))
 
 
-def symbol_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def symbol_freshness(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """The age of each symbol's newest quote, its longest silence and its landing delay."""
-    return quality.freshness(read_table(spark, data_dir, "stock_quotes"), AS_OF)
+    return quality.freshness(read_table(spark, data_dir, "stock_quotes"), as_of)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,14 +73,28 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rule_failures(read_table(spark, data_dir, "stock_quotes"))
 
 
-def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_completeness(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = FIRST_DAY,
+    end: date = LAST_DAY,
+    holidays: Collection[date] = HOLIDAYS,
+) -> DataFrame:
     """For each symbol and trading day, which trading hours have quotes and which are missing."""
-    return quality.completeness(read_table(spark, data_dir, "stock_quotes"), TRADING_DAYS)
+    return quality.completeness(read_table(spark, data_dir, "stock_quotes"), trading_days(start, end, holidays))
 
 
-def feed_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_availability(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = FIRST_DAY,
+    end: date = LAST_DAY,
+    holidays: Collection[date] = HOLIDAYS,
+) -> DataFrame:
     """Uptime and outages of the whole feed on each trading day, against the target of 99.9%."""
-    return quality.availability(read_table(spark, data_dir, "stock_quotes"), TRADING_DAYS)
+    return quality.availability(read_table(spark, data_dir, "stock_quotes"), trading_days(start, end, holidays))
 
 
 def official_close_check(spark: SparkSession, data_dir: str) -> DataFrame:

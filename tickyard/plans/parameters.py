@@ -1,14 +1,11 @@
-"""The dates and choices that the named queries run with. The jobs themselves take them as arguments."""
+"""The defaults of the named queries' parameters."""
 
 from datetime import date, datetime
 
-from tickyard.functions.market_hours import trading_days
-
 AS_OF = datetime(2025, 1, 16)
-HISTORY_START = datetime(2024, 12, 2)
-HISTORY_LAST_HOUR = datetime(2025, 1, 15, 23)
-HOLIDAYS = (date(2024, 12, 25), date(2025, 1, 1))
-TRADING_DAYS = trading_days(HISTORY_START.date(), HISTORY_LAST_HOUR.date(), HOLIDAYS)
+FIRST_DAY = date(2024, 12, 2)
+LAST_DAY = date(2025, 1, 15)
+HOLIDAYS = (date(2024, 12, 25), date(2025, 1, 1), date(2025, 1, 20))
 TRAIN_BEFORE = datetime(2025, 1, 6)
 
 DAYS_BACK = 7
@@ -18,5 +15,5 @@ BACKFILL_START = date(2025, 1, 12)
 BACKFILL_END = date(2025, 1, 24)
 
 # Where the incremental jobs split their input into a first and a second run.
-SUMMARY_FIRST_RUN_BEFORE = datetime(2025, 1, 8)
-BARS_FIRST_RUN_BEFORE = datetime(2025, 1, 1)
+SUMMARY_SPLIT = datetime(2025, 1, 8)
+BARS_SPLIT = datetime(2025, 1, 1)

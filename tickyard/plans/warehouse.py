@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickyard.deployment import Deployment
 from tickyard.functions.times import timestamp_literal
-from tickyard.plans import parameters
+from tickyard.plans.parameters import AS_OF, BACKFILL_END, BACKFILL_START, BARS_SPLIT, SUMMARY_SPLIT
 from tickyard.schemas import ALERTS, FEEDS, MESSAGE_ID, QUOTES, Feed
 from tickyard.session import scratch_folder, side_by_side
 from tickyard.sources.raw_zone import RawZone
@@ -21,9 +21,9 @@ from tickyard.warehouse import daily_bars, loads, upkeep, views
 from tickyard.warehouse.store import Warehouse
 
 
-def _new_warehouse(spark: SparkSession, database: str | None = None) -> Warehouse:
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), database)
-    warehouse.create(parameters.AS_OF)
+def _new_warehouse(spark: SparkSession) -> Warehouse:
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse.create()
     return warehouse
 
 
@@ -43,14 +43,15 @@ def daily_stock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.daily_summary(read_table(spark, data_dir, "stock_quotes"))
 
 
-def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_alerts(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """The alerts of the last seven days with their distance from the threshold, newest first."""
-    return views.recent_alerts(read_table(spark, data_dir, "stock_alerts"), parameters.AS_OF)
+    return views.recent_alerts(read_table(spark, data_dir, "stock_alerts"), as_of)
 
 
-def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_setup(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Create the two tables and three views in a new database, fill them and count their rows."""
-    warehouse = _new_warehouse(spark, database=f"market_{uuid.uuid4().hex}")
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), database=f"market_{uuid.uuid4().hex}")
+    warehouse.create(as_of)
     tables = zip(FEEDS, read_warehouse_tables(spark, data_dir))
     side_by_side(spark, (partial(warehouse.import_files, feed, rows) for feed, rows in tables))
     return warehouse.row_counts()
@@ -82,13 +83,15 @@ def warehouse_quote_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*MESSAGE_ID, "action", "raw_id", "symbol", "event_ts", "close_price")
 
 
-def backfill_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_date_range(
+    spark: SparkSession, data_dir: str, *, start: date = BACKFILL_START, end: date = BACKFILL_END
+) -> DataFrame:
     """Backfill both tables for a range of days, and report each day."""
 
     def read_days(feed: Feed, days: Sequence[date]) -> DataFrame:
         return read_table(spark, data_dir, feed.raw_table).where(F.col("folder_date").between(days[0], days[-1]))
 
-    return loads.backfill(_new_warehouse(spark), read_days, parameters.BACKFILL_START, parameters.BACKFILL_END)
+    return loads.backfill(_new_warehouse(spark), read_days, start, end)
 
 
 def scheduled_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,22 +130,22 @@ def ohlc_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop("bar_date")
 
 
-def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_summary_refresh(spark: SparkSession, data_dir: str, *, split_at: datetime = SUMMARY_SPLIT) -> DataFrame:
     """Store the daily summary of the earlier loads, fold in the later ones, and show what that changed."""
     quotes, path = read_table(spark, data_dir, "stock_quotes"), scratch_folder(spark, "summary")
-    upkeep.refresh_daily_summary(quotes, path, loaded_before=parameters.SUMMARY_FIRST_RUN_BEFORE)
+    upkeep.refresh_daily_summary(quotes, path, loaded_before=split_at)
     return (
         upkeep.refresh_daily_summary(quotes, path)
         .read()
-        .withColumn("refresh_action", upkeep.refresh_action(parameters.SUMMARY_FIRST_RUN_BEFORE))
+        .withColumn("refresh_action", upkeep.refresh_action(split_at))
         .drop("first_loaded_at", "last_loaded_at")
     )
 
 
-def daily_bar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_bar_upsert(spark: SparkSession, data_dir: str, *, split_at: datetime = BARS_SPLIT) -> DataFrame:
     """Upsert the earlier and then the later history fetches into one table of daily bars, and read it."""
     responses, path = read_table(spark, data_dir, "series_responses"), scratch_folder(spark, "daily-bars")
-    is_earlier = F.col("fetched_at") < timestamp_literal(parameters.BARS_FIRST_RUN_BEFORE)
+    is_earlier = F.col("fetched_at") < timestamp_literal(split_at)
     daily_bars.upsert_daily_bars(responses.where(is_earlier), path)
     return daily_bars.upsert_daily_bars(responses.where(~is_earlier), path).read().drop("bar_month")
 

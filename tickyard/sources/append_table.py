@@ -22,8 +22,8 @@ _STAGING_OPTION = "mapreduce.job.application.attempt.id"
 class AppendTable:
     """A table that any Parquet reader can read. It takes one writer at a time.
 
-    ``identity`` names the columns by which a row is recognised. ``clock`` is a column that is never null, is
-    the same in all copies of a row, and rises with time, so that each file covers a short stretch of it.
+    ``identity`` names the columns by which a row is recognised. ``clock`` is a column that is the same in
+    all copies of a row and rises with time, so that each file covers a short stretch of it.
     """
 
     spark: SparkSession
@@ -79,6 +79,7 @@ class AppendTable:
         rows = self.layout.conform(rows, only=[*self.identity, self.clock, *self.layout.partition_by])
         ends = (end(self.clock).cast("string") for end in (F.min, F.max))
         low, high, partitions, count = rows.agg(*ends, F.collect_set(self.layout.partition()), F.count("*")).first()
-        kind = self.layout.schema[self.clock]
-        near = self.read(partitions).where(F.col(self.clock).between(F.lit(low).cast(kind), F.lit(high).cast(kind)))
+        clock, kind = F.col(self.clock), self.layout.schema[self.clock]
+        in_range = clock.between(F.lit(low).cast(kind), F.lit(high).cast(kind))
+        near = self.read(partitions).where(in_range | clock.isNull())
         return possible_matches(near, rows, self.identity) if count <= settings.BROADCAST_HASHES.of(rows) else near

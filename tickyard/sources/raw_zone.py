@@ -60,19 +60,17 @@ class RawZone:
 
     def read(self, feed: Feed, days: Sequence[date] | None = None) -> DataFrame:
         """A feed's raw rows with their year, month and day. Folders of other days aren't even listed."""
-        root, compacted = f"feed={feed.data_type}", self.compacted(feed)
-        if days is None:
-            paths, merged = self.landed.folders([root]), compacted.read()
-        else:
-            paths = self.landed.folders(f"{root}/{day:year=%Y/month=%m/day=%d}" for day in days)
-            merged = compacted.read(f"folder_date={day}" for day in days)
-        if paths and compacted.partitions():
-            replaced = merged.select(F.col("landed_file").alias("name")).distinct()
-            remaining = parquet_files(self.spark, paths).join(replaced, "name", "left_anti")
-            paths = [unquote(file.uri) for file in remaining.collect()]
-        rows = merged.withColumns(_day_folders())
+        rows, paths = self._compacted_rows(feed, days).withColumns(_day_folders()), self._folders(feed, days)
+        if self.compacted(feed).partitions():
+            paths = [unquote(file.uri) for file in self.flush_files(feed, days).where("NOT is_replaced").collect()]
         return rows.unionByName(_raw_rows(_LAYOUT.read(self.spark, self.path, paths), feed)) if paths else rows
 
+    def flush_files(self, feed: Feed, days: Sequence[date] | None = None) -> DataFrame:
+        """A feed's small files. Once loaded, one that ``is_replaced`` by compacted files can be removed."""
+        replaced = self._compacted_rows(feed, days).selectExpr("landed_file AS name", "true AS is_replaced").distinct()
+        files = parquet_files(self.spark, self._folders(feed, days))
+        return files.join(replaced, "name", "left").fillna({"is_replaced": False})
+
     def read_stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
         """A feed's raw rows as their files land, in whichever day's folder."""
         folder = f"{self.path}/feed={feed.data_type}"
@@ -82,6 +80,14 @@ class RawZone:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return _raw_rows(reader.option("pathGlobFilter", "*.parquet").parquet(folder), feed)
 
+    def _folders(self, feed: Feed, days: Sequence[date] | None) -> list[str]:
+        root = f"feed={feed.data_type}"
+        wanted = [root] if days is None else [f"{root}/{day:year=%Y/month=%m/day=%d}" for day in days]
+        return self.landed.folders(wanted)
+
+    def _compacted_rows(self, feed: Feed, days: Sequence[date] | None) -> DataFrame:
+        return self.compacted(feed).read(None if days is None else [f"folder_date={day}" for day in days])
+
 
 def _day_folders() -> dict[str, Column]:
     return {

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickyard.feeds.series import BAR_VALUES, daily_bars
+from tickyard.feeds.series import BAR_CELLS, daily_bars
 from tickyard.functions.times import HOUR, to_epoch
 from tickyard.operators.ordering import where_previous
 from tickyard.schemas import PRICES
@@ -40,7 +40,7 @@ def _bar_month() -> Column:
 
 
 def _newest_fetch(bars: DataFrame) -> DataFrame:
-    newest = bars.groupBy(*_BAR_KEY).agg(F.max(F.struct(*_FETCH_ORDER, *BAR_VALUES)).alias("bar"))
+    newest = bars.groupBy(*_BAR_KEY).agg(F.max(F.struct(*_FETCH_ORDER, *BAR_CELLS)).alias("bar"))
     return newest.select(*_BAR_KEY, "bar.*", _bar_month().alias("bar_month"))
 
 
@@ -56,7 +56,7 @@ def bar_versions(responses: DataFrame) -> DataFrame:
 
     Unchanged sightings are dropped hour by hour, so only the revisions of a much-fetched bar meet in one task.
     """
-    sightings = daily_bars(responses).select(*_BAR_KEY, *_FETCH_ORDER, F.struct(*BAR_VALUES).alias("bar"))
+    sightings = daily_bars(responses).select(*_BAR_KEY, *_FETCH_ORDER, F.struct(*BAR_CELLS).alias("bar"))
     differs = ~F.col("bar").eqNullSafe(F.col("previous"))
     changes = where_previous(sightings, _BAR_KEY, _FETCH_ORDER, to_epoch(F.col("fetched_at"), HOUR), "bar", differs)
     along = Window.partitionBy(*_BAR_KEY).orderBy(*_FETCH_ORDER)
