@@ -80,6 +80,13 @@ def test_group_ends_are_the_same_in_one_pass_or_two(spark, settings, two_pass_by
     assert ("LeftSemi" in physical_plan(ends)) == ((two_pass_bytes, broadcast_hashes) == (0, 100))
 
 
+def test_known_rows_are_recognised_across_word_borders(spark):
+    rows = frame(spark, ROWS).withColumn("serial", F.col("time") % 300 - 150)
+    known = {(row["key"], row["time"] % 300) for row in ROWS if row["value"] == 1}
+    found = lookup.with_is_known(rows, rows.where("value = 1"), ["key", "serial"], "serial")
+    assert by_time(found, "is_known") == {row["time"]: (row["key"], row["time"] % 300) in known for row in ROWS}
+
+
 def test_positions_count_along_each_key(spark):
     numbered = ordering.with_position(frame(spark, ROWS), ["key"], ["time"], "place")
     assert by_time(numbered, "place") == along_each_key(lambda _, place: place + 1)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import data_files, values
 from tickyard.session import materialize, scratch_folder, shared_folder, side_by_side
-from tickyard.settings import BROADCAST_HASHES
+from tickyard.settings import BROADCAST_BYTES, BROADCAST_HASHES
 from tickyard.sources.append_table import AppendTable
 from tickyard.sources.batches import Batch
 from tickyard.sources.layout import Layout
@@ -44,9 +44,9 @@ def add_up(parts):
     return parts.groupBy("name", "day").agg(F.sum("amount").alias("amount"))
 
 
-@pytest.mark.parametrize("broadcast_hashes", [0, 100])
-def test_append_new_completes_a_partial_append(growing, rows, settings, broadcast_hashes):
-    settings({BROADCAST_HASHES.key: broadcast_hashes})
+@pytest.mark.parametrize("broadcast_limit", [0, 10**6])
+def test_append_new_completes_a_partial_append(growing, rows, settings, broadcast_limit):
+    settings({BROADCAST_HASHES.key: broadcast_limit, BROADCAST_BYTES.key: broadcast_limit})
     cells = [(None, None, None), ("a", 2, MONDAY), ("b", 2, MONDAY), ("c", 3, TUESDAY)]
     for attempt in (cells[:2], cells, cells):
         growing.append_new(rows(*attempt))

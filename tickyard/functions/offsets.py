@@ -1,4 +1,4 @@
-"""Sets of topic offsets as 64-bit words.
+"""Sets of topic offsets, or of other serial numbers, as 64-bit words.
 
 Offsets are dense and stored nearly in order. Grouping by ``offset_word`` and aggregating with
 ``offset_bits`` removes repeats like a DISTINCT would, but shuffles up to 64 times fewer rows.
@@ -10,22 +10,21 @@ from pyspark.sql import functions as F
 WORD_BITS = 64
 
 
-def offset_word() -> Column:
-    """The number of the word that holds a row's kafka_offset."""
-    return F.shiftright("kafka_offset", 6).alias("offset_word")
+def offset_word(serial: str = "kafka_offset") -> Column:
+    """The number of the word that holds a row's offset."""
+    return F.shiftright(serial, 6).alias("offset_word")
+
+
+def offset_bit(serial: str = "kafka_offset") -> Column:
+    """A word in which only the bit of a row's offset is set."""
+    return F.expr(f"shiftleft(1L, int({serial} & 63))")
 
 
 def offset_bits(condition: Column | None = None) -> Column:
     """Aggregate: one bit for each offset of the word that occurs in a row meeting the condition."""
-    bit = F.expr("shiftleft(1L, int(kafka_offset & 63))")
-    return F.bit_or(bit if condition is None else F.when(condition, bit).otherwise(0))
+    return F.bit_or(offset_bit() if condition is None else F.when(condition, offset_bit()).otherwise(0))
 
 
 def distinct_offsets(bits: str) -> Column:
     """Aggregate over words: the number of offsets they hold."""
     return F.sum(F.bit_count(bits))
-
-
-def holds_offset(bits: str) -> Column:
-    """Whether a word's bits include the row's own offset."""
-    return F.expr(f"getbit({bits}, int(kafka_offset & 63)) = 1")

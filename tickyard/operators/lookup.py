@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 from tickyard import settings
+from tickyard.functions.offsets import offset_bit, offset_word
 from tickyard.session import materialize
 
 # Any key beyond this many holds under 0.1% of the rows. It is joined like the rest, unsalted.
@@ -16,7 +17,7 @@ _COMPRESSION_ALLOWANCE = 32
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join in which null keys match each other and no key overloads a task.
+    """Inner, left or anti join in which null keys match each other and no key overloads a task.
 
     Unless its input is tiny, the lookup table is computed once and measured. If it is small it is broadcast
     and the rows aren't shuffled at all. Otherwise both sides are shuffled, with the most frequent keys salted.
@@ -29,6 +30,19 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return _join(rows, F.broadcast(lookup), keys, how)
 
 
+def with_is_known(rows: DataFrame, known: DataFrame, identity: Sequence[str], serial: str) -> DataFrame:
+    """Add ``is_known``: whether a known row has the same identity.
+
+    ``serial`` is the column of the identity that numbers rows consecutively and is never null. Packing it into
+    words makes the lookup table up to 64 times smaller.
+    """
+    keys = [name for name in identity if name != serial]
+    words = known.groupBy(offset_word(serial), *keys).agg(F.bit_or(offset_bit(serial)).alias("_bits"))
+    is_known = F.coalesce(F.col("_bits").bitwiseAND(offset_bit(serial)) != 0, F.lit(False))
+    joined = join_lookup(rows.select("*", offset_word(serial)), words, ["offset_word", *keys], "left")
+    return joined.select(*rows.columns, is_known.alias("is_known"))
+
+
 def possible_matches(rows: DataFrame, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that equal a wanted row in the columns, and very rarely another, without a shuffle.
 

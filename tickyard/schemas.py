@@ -55,7 +55,7 @@ MESSAGE_FIELDS = {
 
 # Where a raw row lies. file_path and raw_id together identify it.
 RAW_ORIGIN = {"raw_id": "bigint", "file_path": "string", "flush_id": "bigint", "folder_date": "date"}
-RAW_ROW_ID = ("file_path", "raw_id")
+RAW_ROW_ID = ("raw_id", "file_path")
 
 
 @dataclass(frozen=True, eq=False)

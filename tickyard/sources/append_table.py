@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickyard import settings
-from tickyard.operators.lookup import possible_matches
+from tickyard.operators.lookup import join_lookup, possible_matches, with_is_known
 from tickyard.sources.batches import Batch
 from tickyard.sources.files import Folder
 from tickyard.sources.layout import Layout
@@ -23,7 +23,8 @@ class AppendTable:
     """A table that any Parquet reader can read. It takes one writer at a time.
 
     ``identity`` names the columns by which a row is recognised. ``clock`` is a column that is the same in
-    all copies of a row and rises with time, so that each file covers a short stretch of it.
+    all copies of a row and rises with time, so that each file covers a short stretch of it. If a column of
+    the identity numbers the rows consecutively, naming it as ``serial`` makes comparing them much cheaper.
     """
 
     spark: SparkSession
@@ -31,6 +32,7 @@ class AppendTable:
     layout: Layout
     identity: Sequence[str]
     clock: str
+    serial: str | None = None
 
     def is_empty(self) -> bool:
         return not Folder(self.spark, self.path).names()
@@ -53,9 +55,7 @@ class AppendTable:
         """
         rows = self.layout.conform(rows)
         if not self.is_empty():
-            identity = F.struct(*self.identity)
-            stored = self._possible_copies(rows if scope is None else scope).select(identity.alias("_stored"))
-            rows = rows.join(stored.distinct(), identity == F.col("_stored"), "left_anti")
+            rows = self._not_stored(rows, rows if scope is None else scope)
         self._append(rows)
 
     def append_batch(self, rows: DataFrame, batch: Batch, stamps: Mapping[str, Column] | None = None) -> None:
@@ -65,7 +65,8 @@ class AppendTable:
         earlier attempt wrote is subtracted. ``stamps`` are further columns that may differ between attempts.
         """
         if batch.may_be_repeat and not self.is_empty():
-            written = self._possible_copies(rows).where(F.col("batch_key") == batch.key).select(*rows.columns)
+            stored, _ = self._stored_near(rows)
+            written = stored.where(F.col("batch_key") == batch.key).select(*rows.columns)
             if not written.isEmpty():
                 rows = rows.exceptAll(written)
         self._append(rows.withColumns({**(stamps or {}), "batch_key": F.lit(batch.key)}))
@@ -74,12 +75,22 @@ class AppendTable:
         writer = self.layout.arrange(rows).write.option(_STAGING_OPTION, secrets.randbits(31))
         writer.partitionBy(*self.layout.partition_by).mode("append").parquet(self.path)
 
-    def _possible_copies(self, rows: DataFrame) -> DataFrame:
-        """The stored rows in the same partitions and clock range; file statistics rule out most of a large table."""
-        rows = self.layout.conform(rows, only=[*self.identity, self.clock, *self.layout.partition_by])
+    def _not_stored(self, rows: DataFrame, scope: DataFrame) -> DataFrame:
+        scope = self.layout.conform(scope, only=[*self.identity, self.clock, *self.layout.partition_by])
+        stored, new_rows = self._stored_near(scope)
+        if self.serial:
+            return with_is_known(rows, stored, self.identity, self.serial).where("NOT is_known")
+        if new_rows <= settings.BROADCAST_HASHES.of(rows):
+            stored = possible_matches(stored, scope, self.identity)
+        return join_lookup(rows, stored.select(*self.identity).distinct(), self.identity, "left_anti")
+
+    def _stored_near(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The stored rows in the same partitions and clock range, and the number of rows given.
+
+        File statistics rule out nearly all of a large table.
+        """
         ends = (end(self.clock).cast("string") for end in (F.min, F.max))
         low, high, partitions, count = rows.agg(*ends, F.collect_set(self.layout.partition()), F.count("*")).first()
         clock, kind = F.col(self.clock), self.layout.schema[self.clock]
         in_range = clock.between(F.lit(low).cast(kind), F.lit(high).cast(kind))
-        near = self.read(partitions).where(in_range | clock.isNull())
-        return possible_matches(near, rows, self.identity) if count <= settings.BROADCAST_HASHES.of(rows) else near
+        return self.read(partitions).where(in_range | clock.isNull()), count

@@ -44,7 +44,8 @@ class FolderTopics:
 
     def publish(self, topic: str, records: DataFrame, batch: Batch | None = None) -> None:
         """Add the records, each once. A stream gives its ``batch`` and so keeps records that it repeats."""
-        table = AppendTable(self.spark, f"{self.path}/{topic}", _TOPIC_LAYOUT, MESSAGE_ID, clock="kafka_offset")
+        path = f"{self.path}/{topic}"
+        table = AppendTable(self.spark, path, _TOPIC_LAYOUT, MESSAGE_ID, clock="kafka_offset", serial="kafka_offset")
         rows = records.withColumn("kafka_topic", F.lit(topic))
         if batch:
             table.append_batch(rows, batch)

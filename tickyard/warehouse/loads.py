@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickyard.functions.market_hours import days_between
-from tickyard.functions.offsets import holds_offset, offset_bits, offset_word
 from tickyard.functions.text_forms import to_timestamp
-from tickyard.operators.lookup import join_lookup
+from tickyard.operators.lookup import join_lookup, with_is_known
 from tickyard.schemas import FEEDS, MESSAGE_ID, QUOTES, TOPIC_PARTITION, Feed
 from tickyard.session import materialize, side_by_side
 from tickyard.sources.tables import union_labelled
@@ -46,27 +45,19 @@ def merge_quotes(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     good = good_rows(raw, QUOTES)
     content = F.struct("raw_id", *good.drop("raw_id", *MESSAGE_ID).columns)
     standing = good.groupBy("kafka_offset", *TOPIC_PARTITION).agg(F.min(content).alias("row"))
-    known = _stored_offsets(warehouse.table(QUOTES).read(), raw)
-    action = F.when(holds_offset("bits"), "skipped").otherwise("inserted")
-    decided = materialize(
-        join_lookup(standing.select("*", offset_word()), known, [*TOPIC_PARTITION, "offset_word"], "left").select(
-            *MESSAGE_ID, "row.*", action.alias("action")
-        )
-    )
+    known = _within_offsets_of(raw, warehouse.table(QUOTES).read())
+    action = F.when(F.col("is_known"), "skipped").otherwise("inserted").alias("action")
+    compared = with_is_known(standing, known, MESSAGE_ID, serial="kafka_offset")
+    decided = materialize(compared.select(*MESSAGE_ID, "row.*", action))
     insert = partial(warehouse.insert, QUOTES, decided.where(F.col("action") == "inserted"))
     side_by_side(warehouse.spark, [insert, partial(set_aside, warehouse, QUOTES, raw)])
     return decided
 
 
-def _stored_offsets(stored: DataFrame, raw: DataFrame) -> DataFrame:
-    """The stored offsets, as words of ``bits``, within the range that the raw rows span in each topic partition."""
+def _within_offsets_of(raw: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows within the range of offsets that the raw rows span in each topic partition."""
     spans = raw.groupBy(*TOPIC_PARTITION).agg(F.min("kafka_offset").alias("low"), F.max("kafka_offset").alias("high"))
-    return (
-        join_lookup(stored, spans, TOPIC_PARTITION)
-        .where("kafka_offset BETWEEN low AND high")
-        .groupBy(*TOPIC_PARTITION, offset_word())
-        .agg(offset_bits().alias("bits"))
-    )
+    return join_lookup(stored, spans, TOPIC_PARTITION).where("kafka_offset BETWEEN low AND high")
 
 
 def backfill(warehouse: Warehouse, read_days: DayReader, start: date, end: date) -> DataFrame:

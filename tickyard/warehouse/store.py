@@ -36,13 +36,12 @@ class Warehouse:
         """The feed's typed rows."""
         schema = {**feed.warehouse_schema, **RAW_ORIGIN, "event_date": "date"}
         layout = Layout(schema, ["event_date"], sort_by=["symbol", "event_ts"], cluster_by="symbol")
-        return AppendTable(self.spark, f"{self.path}/{feed.table}.parquet", layout, RAW_ROW_ID, clock="kafka_timestamp")
+        return self._stored(f"{feed.table}.parquet", layout)
 
     def quarantine(self, feed: Feed) -> AppendTable:
         """The raw rows that loads have set aside, whole, with their faults."""
         layout = Layout({**feed.raw_schema, "faults": FAULTS_TYPE}, ["folder_date"])
-        path = f"{self.path}/quarantine/{feed.raw_table}"
-        return AppendTable(self.spark, path, layout, RAW_ROW_ID, clock="kafka_timestamp")
+        return self._stored(f"quarantine/{feed.raw_table}", layout)
 
     def create(self, as_of: datetime | None = None) -> None:
         """Create whatever is absent and define the views. Stored rows stay.
@@ -84,6 +83,10 @@ class Warehouse:
             for name, kind in objects.items()
         )
 
+    def _stored(self, folder: str, layout: Layout) -> AppendTable:
+        path = f"{self.path}/{folder}"
+        return AppendTable(self.spark, path, layout, RAW_ROW_ID, clock="kafka_timestamp", serial="raw_id")
+
     def _register(self, as_of: datetime | None) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {self._location(self.path)}")
         for feed in FEEDS:
