@@ -3,6 +3,8 @@
 import uuid
 from datetime import UTC, date, datetime, timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
@@ -147,6 +149,23 @@ def test_a_late_quote_is_folded_into_its_own_day_once(spark, tmp_path):
     assert summary.read(["trade_date=2025-01-14"]).inputFiles() == untouched
 
 
+def test_refreshing_from_the_warehouse_skips_the_files_of_earlier_loads(spark, tmp_path, warehouse):
+    def load_and_refresh(minute: int):
+        add_file(tmp_path, "stock_quotes", [quote("AAA", START, 1.0, loaded_at=at(minute))])
+        newest = max((tmp_path / "stock_quotes.parquet").iterdir())
+        warehouse.import_files(QUOTES, spark.read.parquet(str(newest)))
+        return upkeep.refresh_daily_summary(warehouse.table(QUOTES).read(), str(tmp_path / "summary"))
+
+    load_and_refresh(0)
+    [oldest] = data_files(tmp_path / "warehouse")
+    load_and_refresh(10)
+    # A made-up decoy with the first load's loaded_second. Its row would be counted if such files were still read.
+    rows = pq.ParquetFile(oldest).read()
+    late = rows.set_column(rows.schema.get_field_index("loaded_at"), "loaded_at", pa.array([at(15)]))
+    pq.write_table(late, oldest.with_name("copy.parquet"))
+    assert values(load_and_refresh(20).read(), "data_points") == [3]
+
+
 def test_the_newest_fetch_of_a_bar_wins_in_any_order_of_arrival(spark, tmp_path):
     older = series_response(2, {"2024-12-31": series_bar("1"), "2025-01-02": series_bar("2")})
     newer = series_response(1, {"2025-01-02": series_bar("3"), "2025-01-03": series_bar("4")}, fetched_at=at(1))

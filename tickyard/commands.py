@@ -18,7 +18,7 @@ from tickyard.landing import upkeep as raw_upkeep
 from tickyard.monitoring import delivery, quality
 from tickyard.operators.rules import default_rules
 from tickyard.plans.catalog import named_queries
-from tickyard.schemas import ALERT_THRESHOLDS, FEEDS, QUOTE_RESPONSES, QUOTES, SERIES_RESPONSES
+from tickyard.schemas import ALERT_THRESHOLDS, ALERTS, FEEDS, QUOTE_RESPONSES, QUOTES, SERIES_RESPONSES
 from tickyard.sources.files import parquet_files
 from tickyard.sources.legacy import migrate_legacy_folder
 from tickyard.sources.raw_zone import RawZone
@@ -254,7 +254,7 @@ def merge(spark: SparkSession, raw_zone: str, warehouse: str, database: str | No
 @_command
 def refresh_summary(spark: SparkSession, warehouse: str, output: str, loaded_before: datetime | None = None) -> None:
     """Fold newly loaded quotes into the stored daily summary."""
-    upkeep.refresh_daily_summary(read_table(spark, warehouse, QUOTES.table), output, loaded_before)
+    upkeep.refresh_daily_summary(Warehouse(spark, warehouse).table(QUOTES).read(), output, loaded_before)
 
 
 @_command
@@ -335,7 +335,8 @@ def dashboard(
     output: str | None = None,
 ) -> None:
     """Compute the dashboard's tables from the warehouse, with the chart of one symbol if it is given."""
-    quotes, alerts = read_warehouse_tables(spark, warehouse)
+    store = Warehouse(spark, warehouse)
+    quotes, alerts = store.table(QUOTES).read(), store.recent_days(ALERTS, as_of)
     reports = {
         "overview": figures.market_overview(quotes, alerts, _rules(spark, rules), as_of),
         "tiles": figures.symbol_tiles(quotes),

@@ -99,15 +99,13 @@ def priced_events(records: DataFrame) -> DataFrame:
     """Live quotes and alerts that have all three of a text symbol, a numeric price and a valid time."""
     message = _message(["symbol", "timestamp", "source", "processed_at"], ["open", *_MAIN_PRICES])
     events = _with_event_time(records.where(F.col("kafka_topic").isin(*TOPICS)), message)
-    required = {"symbol": message.text("symbol"), "time": F.col("event_ts"), "price": _main_price(message)}
+    required = {"symbol": message.text("symbol"), "event_ts": F.col("event_ts"), "price": _main_price(message)}
     return (
         with_parsed(events, required)
         .dropna(subset=list(required))
         .select(
             *KAFKA_COLUMNS,
-            "symbol",
-            F.col("time").alias("event_ts"),
-            "price",
+            *required,
             message.number("open").alias("open_price"),
             message.text("source").alias("data_source"),
             message.text("processed_at").alias("processed_at"),

@@ -42,8 +42,8 @@ def success_rates(raw_quotes: DataFrame, raw_alerts: DataFrame) -> DataFrame:
 def run_history(quotes: DataFrame, alerts: DataFrame, interval: timedelta = LOAD_INTERVAL) -> DataFrame:
     """One row per table and turn of the load schedule in which rows were loaded.
 
-    ``overdue_rows`` had waited in the raw zone for over two intervals, so an earlier turn should have taken
-    them. Together with a long ``idle_seconds`` since the table's previous load they mark a stalled loader.
+    ``overdue_rows`` were already in the raw zone two turns earlier, so they should have been loaded by now.
+    Together with a long ``idle_seconds`` since the table's previous load they mark a stalled loader.
     """
     wait = seconds_between(F.col("ingested_at"), F.col("loaded_at"))
     turns = (
@@ -52,7 +52,7 @@ def run_history(quotes: DataFrame, alerts: DataFrame, interval: timedelta = LOAD
         .groupBy("table_name", "run_start")
         .agg(
             F.count("*").alias("loaded_rows"),
-            F.count_if(wait > 2 * interval.total_seconds()).alias("overdue_rows"),
+            F.count_if(F.col("ingested_at") < F.col("run_start") - F.lit(2 * interval)).alias("overdue_rows"),
             F.max(wait).alias("longest_wait_seconds"),
         )
     )

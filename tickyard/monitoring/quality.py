@@ -1,7 +1,7 @@
 """Are the stored quotes sound, fresh and complete?"""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from tickyard.schemas import PRICES, TOPIC_PARTITION
 from tickyard.session import materialize
 
 AVAILABILITY_TARGET = 0.999
+# Shorter silences are ordinary pauses between polls.
+MIN_OUTAGE = timedelta(minutes=5)
 
 
 def rule_failures(quotes: DataFrame) -> DataFrame:
@@ -114,8 +116,13 @@ def completeness(quotes: DataFrame, days: Sequence[date], hours: Sequence[int] =
     )
 
 
-def availability(quotes: DataFrame, days: Sequence[date], target: float = AVAILABILITY_TARGET) -> DataFrame:
-    """Uptime of the feed as a whole: on each of the days, the session's minutes with a valid quote of any symbol."""
+def availability(
+    quotes: DataFrame, days: Sequence[date], min_outage: timedelta = MIN_OUTAGE, target: float = AVAILABILITY_TARGET
+) -> DataFrame:
+    """Uptime of the feed as a whole in the session of each of the days.
+
+    An outage is a stretch of clock minutes, ``min_outage`` or more of them, without a valid quote of any symbol.
+    """
     first_minute, end_minute = MARKET_OPEN // MINUTE, MARKET_CLOSE // MINUTE
     quoted = (
         valid_quotes(quotes)
@@ -126,15 +133,16 @@ def availability(quotes: DataFrame, days: Sequence[date], target: float = AVAILA
     # A mark at each close ends the day's last outage, and keeps days without any quote in the report.
     closes = quotes.sparkSession.range(1).select(F.explode(F.lit(list(days)).cast("array<date>")), F.lit(end_minute))
     previous = F.lag("minute", default=first_minute - 1).over(Window.partitionBy("trade_date").orderBy("minute"))
+    silent = (F.col("minute") - previous - 1).cast("bigint")
     return (
         quoted.union(closes)
-        .withColumn("silent", (F.col("minute") - previous - 1).cast("bigint"))
+        .withColumn("outage", F.when(silent >= min_outage / MINUTE, silent).otherwise(0))
         .groupBy("trade_date")
         .agg(
-            F.count_if(F.col("silent") > 0).alias("outages"),
-            F.sum("silent").alias("silent_minutes"),
-            F.max("silent").alias("longest_outage_minutes"),
+            F.count_if(F.col("outage") > 0).alias("outages"),
+            F.sum("outage").alias("outage_minutes"),
+            F.max("outage").alias("longest_outage_minutes"),
         )
-        .withColumn("availability", 1 - F.col("silent_minutes") / (end_minute - first_minute))
+        .withColumn("availability", 1 - F.col("outage_minutes") / (end_minute - first_minute))
         .withColumn("meets_target", F.col("availability") >= target)
     )

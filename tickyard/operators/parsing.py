@@ -19,13 +19,14 @@ _EXACT_DOUBLES = 2**53
 
 
 def with_parsed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add new columns that later filters read instead of recomputing.
+    """Add or replace columns so that later filters read them instead of recomputing them.
 
     A filter on an ordinary column is pushed down with the column's whole expression in its place, once
     per mention. The output of a one-row ``stack`` stays where it is, while filters on the other columns
     still reach the scan.
     """
-    return rows.withColumns(dict(columns)).select(*rows.columns, F.stack(F.lit(1), *columns).alias(*columns))
+    others = (name for name in rows.columns if name not in columns)
+    return rows.withColumns(dict(columns)).select(*others, F.stack(F.lit(1), *columns).alias(*columns))
 
 
 @dataclass(frozen=True, eq=False)

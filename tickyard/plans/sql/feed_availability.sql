@@ -3,11 +3,11 @@ WITH minutes AS (
     FROM (SELECT trade_date, trade_date + to_minutes(unnest(range(870, 1260))) AS moment FROM ({{trading_days}}))
 ),
 stretches AS (
-    SELECT trade_date, count(*) FILTER (is_silent) AS silent
+    SELECT trade_date, count(*) FILTER (is_silent) AS silent, if(silent >= 5, silent, 0) AS outage
     FROM (SELECT *, count(*) FILTER (NOT is_silent) OVER (ORDER BY moment) AS stretch FROM minutes)
     GROUP BY trade_date, stretch
 )
-SELECT trade_date, count(*) FILTER (silent > 0) AS outages, sum(silent)::BIGINT AS silent_minutes,
-       max(silent) AS longest_outage_minutes, 1 - silent_minutes / 390 AS availability,
+SELECT trade_date, count(*) FILTER (outage > 0) AS outages, sum(outage)::BIGINT AS outage_minutes,
+       max(outage) AS longest_outage_minutes, 1 - outage_minutes / 390 AS availability,
        availability >= 0.999 AS meets_target
 FROM stretches GROUP BY trade_date

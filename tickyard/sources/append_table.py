@@ -22,9 +22,11 @@ _STAGING_OPTION = "mapreduce.job.application.attempt.id"
 class AppendTable:
     """A table that any Parquet reader can read. It takes one writer at a time.
 
-    ``identity`` names the columns by which a row is recognised. ``clock`` is a column that is the same in
-    all copies of a row and rises with time, so that each file covers a short stretch of it. If a column of
-    the identity numbers the rows consecutively, naming it as ``serial`` makes comparing them much cheaper.
+    ``identity`` names the columns by which a row is recognised. If one of them numbers the rows consecutively,
+    naming it as ``serial`` makes comparing rows much cheaper.
+
+    ``clock`` is a column that is the same in all copies of a row and rises with time, so that each file covers
+    a short stretch of it. It must hold integers: Spark doesn't skip files by zoneless timestamps.
     """
 
     spark: SparkSession
@@ -89,8 +91,6 @@ class AppendTable:
 
         File statistics rule out nearly all of a large table.
         """
-        ends = (end(self.clock).cast("string") for end in (F.min, F.max))
-        low, high, partitions, count = rows.agg(*ends, F.collect_set(self.layout.partition()), F.count("*")).first()
-        clock, kind = F.col(self.clock), self.layout.schema[self.clock]
-        in_range = clock.between(F.lit(low).cast(kind), F.lit(high).cast(kind))
-        return self.read(partitions).where(in_range | clock.isNull()), count
+        clock, partitions = F.col(self.clock), F.collect_set(self.layout.partition())
+        low, high, touched, count = rows.agg(F.min(clock), F.max(clock), partitions, F.count("*")).first()
+        return self.read(touched).where(clock.between(low, high) | clock.isNull()), count

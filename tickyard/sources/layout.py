@@ -7,12 +7,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickyard import settings
+from tickyard.functions.times import SECOND, to_epoch
 from tickyard.operators.lookup import planned_bytes
 from tickyard.schemas import Schema, ddl
 from tickyard.sources.tables import empty_table
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 CLUSTERS = 8
+EVENT_FILING = {"event_date": "date", "event_second": "bigint"}
+
+
+def with_event_filing(rows: DataFrame) -> DataFrame:
+    """Add event_ts in the two forms by which a scan can skip rows: a date for folders, and a number for files."""
+    time = F.col("event_ts")
+    return rows.withColumns({"event_date": time.cast("date"), "event_second": to_epoch(time, SECOND)})
 
 
 @dataclass(frozen=True)

@@ -75,7 +75,7 @@ class BandCrossings:
     def _notices(self) -> AppendTable:
         layout = Layout({**_NOTICE, "event_date": "date"}, ["event_date"], sort_by=["symbol", "kafka_offset"])
         return AppendTable(
-            self.spark, f"{self.path}/notices", layout, ["kafka_partition", "kafka_offset"], clock="event_ts"
+            self.spark, f"{self.path}/notices", layout, ["kafka_partition", "kafka_offset"], clock="kafka_offset"
         )
 
     def _states(self) -> VersionedTable:

@@ -1,5 +1,6 @@
 """Matching the alert stream with the quote stream."""
 
+import math
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -8,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickyard.functions.times import SECOND, timestamp_literal, to_epoch
+from tickyard.functions.times import SECOND, from_epoch, to_epoch
 from tickyard.landing.decode import priced_events
 from tickyard.schemas import ALERTS, QUOTES
 from tickyard.session import materialize, side_by_side
 from tickyard.sources.append_table import AppendTable
 from tickyard.sources.batches import Batch
-from tickyard.sources.layout import Layout
+from tickyard.sources.layout import EVENT_FILING, Layout, with_event_filing
 from tickyard.streaming import runner
 from tickyard.streaming.alerts import ALERT_INTERVAL
 
@@ -24,7 +25,7 @@ _EVENT = {
     "symbol": "string",
     "price": "double",
     "event_ts": "timestamp_ntz",
-    "event_date": "date",
+    **EVENT_FILING,
 }
 _EVENT_ID = ["kafka_partition", "kafka_offset"]
 _MATCHED_QUOTE = {"quote_partition": "bigint", "quote_offset": "bigint", "quote_ts": "timestamp_ntz"}
@@ -47,7 +48,7 @@ class AlertMatches:
 
     def start(self, records: DataFrame, checkpoint: str, every: timedelta | None = ALERT_INTERVAL) -> StreamingQuery:
         """Follow a stream of the records of both topics."""
-        events = priced_events(records).withColumn("event_date", F.col("event_ts").cast("date"))
+        events = with_event_filing(priced_events(records))
         return runner.start(events.select("kafka_topic", *_EVENT), self._write, checkpoint, every)
 
     def read(self) -> DataFrame:
@@ -65,12 +66,14 @@ class AlertMatches:
         )
 
     def _alerts(self) -> AppendTable:
-        layout = Layout(_EVENT | _MATCHED_QUOTE, ["event_date"], sort_by=["event_ts"])
-        return AppendTable(self.spark, f"{self.path}/alerts", layout, [*_EVENT_ID, *_MATCHED_QUOTE], clock="event_ts")
+        layout = Layout(_EVENT | _MATCHED_QUOTE, ["event_date"], sort_by=["event_second"])
+        identity = [*_EVENT_ID, *_MATCHED_QUOTE]
+        return AppendTable(self.spark, f"{self.path}/alerts", layout, identity, clock="event_second")
 
     def _quotes(self) -> AppendTable:
-        layout = Layout(_EVENT, ["event_date"], sort_by=["event_ts"])
-        return AppendTable(self.spark, f"{self.path}/quotes", layout, _EVENT_ID, clock="event_ts")
+        layout = Layout(_EVENT, ["event_date"], sort_by=["event_second"])
+        path = f"{self.path}/quotes"
+        return AppendTable(self.spark, path, layout, _EVENT_ID, clock="event_second", serial="kafka_offset")
 
     def _write(self, arrived: DataFrame, batch: Batch) -> None:
         events = materialize(arrived.distinct())
@@ -83,12 +86,13 @@ class AlertMatches:
 
     def _stored_near(self, table: AppendTable, events: DataFrame) -> DataFrame:
         """The table's events that lie within the tolerance of the time span of the given ones."""
-        first, last = (None, None) if table.is_empty() else events.agg(F.min("event_ts"), F.max("event_ts")).first()
+        second, margin = F.col("event_second"), math.ceil(self.tolerance / SECOND)
+        first, last = (None, None) if table.is_empty() else events.agg(F.min(second), F.max(second)).first()
         if first is None:
             return events.limit(0)
-        low, high = timestamp_literal(first) - F.lit(self.tolerance), timestamp_literal(last) + F.lit(self.tolerance)
-        in_days = F.col("event_date").between(low.cast("date"), high.cast("date"))
-        return table.read().where(in_days & F.col("event_ts").between(low, high)).select(*_EVENT)
+        span = first - margin, last + margin
+        in_days = F.col("event_date").between(*(from_epoch(F.lit(end), SECOND).cast("date") for end in span))
+        return table.read().where(in_days & second.between(*span)).select(*_EVENT)
 
     def _match(self, alerts: DataFrame, quotes: DataFrame, how: str) -> DataFrame:
         """Join on a time slot as well, so that a price that recurs all day isn't compared with all its like."""

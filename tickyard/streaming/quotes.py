@@ -20,7 +20,7 @@ from tickyard.operators.sessions import Sessionizer
 from tickyard.session import materialize
 from tickyard.sources.append_table import AppendTable
 from tickyard.sources.batches import Batch
-from tickyard.sources.layout import Layout
+from tickyard.sources.layout import EVENT_FILING, Layout, with_event_filing
 from tickyard.sources.versioned_table import VersionedTable
 from tickyard.streaming import runner
 
@@ -91,12 +91,11 @@ class DistinctQuotes:
         return self._table().read().select(*_QUOTE_CONTENT)
 
     def _table(self) -> AppendTable:
-        layout = Layout({**_QUOTE_CONTENT, "event_date": "date"}, ["event_date"], sort_by=["event_ts"])
-        return AppendTable(self.spark, self.path, layout, list(_QUOTE_CONTENT), clock="event_ts")
+        layout = Layout(_QUOTE_CONTENT | EVENT_FILING, ["event_date"], sort_by=["event_second"])
+        return AppendTable(self.spark, self.path, layout, list(_QUOTE_CONTENT), clock="event_second")
 
     def _write(self, quotes: DataFrame, batch: Batch) -> None:
-        unique = materialize(quotes.distinct())
-        self._table().append_new(unique.withColumn("event_date", F.col("event_ts").cast("date")))
+        self._table().append_new(with_event_filing(materialize(quotes.distinct())))
 
 
 @dataclass(frozen=True)

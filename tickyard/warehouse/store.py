@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickyard.functions.times import utc_now
+from tickyard.functions.times import SECOND, to_epoch, utc_now
 from tickyard.schemas import ALERTS, FEEDS, QUOTES, RAW_ORIGIN, RAW_ROW_ID, Feed, ddl
 from tickyard.sources.append_table import AppendTable
 from tickyard.sources.files import Folder
@@ -33,8 +33,8 @@ class Warehouse:
     database: str | None = None
 
     def table(self, feed: Feed) -> AppendTable:
-        """The feed's typed rows."""
-        schema = {**feed.warehouse_schema, **RAW_ORIGIN, "event_date": "date"}
+        """The feed's typed rows. Filters on event_date skip folders, and filters on loaded_second skip files."""
+        schema = {**feed.warehouse_schema, **RAW_ORIGIN, "loaded_second": "bigint", "event_date": "date"}
         layout = Layout(schema, ["event_date"], sort_by=["symbol", "event_ts"], cluster_by="symbol")
         return self._stored(f"{feed.table}.parquet", layout)
 
@@ -43,6 +43,10 @@ class Warehouse:
         layout = Layout({**feed.raw_schema, "faults": FAULTS_TYPE}, ["folder_date"])
         return self._stored(f"quarantine/{feed.raw_table}", layout)
 
+    def recent_days(self, feed: Feed, as_of: datetime | None = None) -> DataFrame:
+        """The feed's rows from the folders of the days that count as recent."""
+        return self.table(feed).read().where(_in_recent_days(as_of))
+
     def create(self, as_of: datetime | None = None) -> None:
         """Create whatever is absent and define the views. Stored rows stay.
 
@@ -59,7 +63,8 @@ class Warehouse:
         For ``scope``, see ``AppendTable.append_new``.
         """
         dated = {"event_date": F.col("event_ts").cast("date")}
-        stamped = {} if "loaded_at" in rows.columns else {"loaded_at": utc_now()}
+        loaded_at = F.col("loaded_at") if "loaded_at" in rows.columns else utc_now()
+        stamped = {"loaded_at": loaded_at, "loaded_second": to_epoch(loaded_at, SECOND)}
         self.table(feed).append_new(rows.withColumns(dated | stamped), scope and scope.withColumns(dated))
         if self.database:
             self.spark.catalog.recoverPartitions(self.name_of(feed.table))
@@ -98,9 +103,7 @@ class Warehouse:
             if not table.is_empty():
                 self.spark.catalog.recoverPartitions(name)
         quotes = self.name_of(QUOTES.table)
-        recent_days = (
-            f"(SELECT * FROM {self.name_of(ALERTS.table)} WHERE event_date >= date({views.recent_since_sql(as_of)}))"
-        )
+        recent_days = f"(SELECT * FROM {self.name_of(ALERTS.table)} WHERE {_in_recent_days(as_of)})"
         definitions = (
             views.latest_prices_sql(quotes),
             views.daily_summary_sql(quotes),
@@ -111,3 +114,7 @@ class Warehouse:
 
     def _location(self, path: str) -> str:
         return "'{}'".format(Folder(self.spark, path).uri().replace("\\", "\\\\").replace("'", "\\'"))
+
+
+def _in_recent_days(as_of: datetime | None) -> str:
+    return f"event_date >= date({views.recent_since_sql(as_of)})"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickyard.functions.prices import finite
-from tickyard.functions.times import HOUR, timestamp_literal
+from tickyard.functions.times import HOUR, SECOND, timestamp_literal, to_epoch
 from tickyard.operators.bars import BAR_VALUES, ohlc_bars
 from tickyard.schemas import QUOTES
 from tickyard.sources.layout import Layout
@@ -93,8 +93,11 @@ def refresh_daily_summary(quotes: DataFrame, path: str, loaded_before: datetime
     if loaded_before is not None:
         fresh = fresh.where(F.col("loaded_at") < timestamp_literal(loaded_before))
     if table.partitions():
-        seen = table.read().agg(F.max("last_loaded_at")).first()[0]
-        fresh = fresh.where(F.col("loaded_at") > timestamp_literal(seen))
+        seen = timestamp_literal(table.read().agg(F.max("last_loaded_at")).first()[0])
+        fresh = fresh.where(F.col("loaded_at") > seen)
+        if "loaded_second" in quotes.columns:
+            # The warehouse's own table has this column so that the files of earlier loads are skipped.
+            fresh = fresh.where(F.col("loaded_second") >= to_epoch(seen, SECOND))
     one_quote_days = fresh.select(
         "symbol",
         F.col("event_ts").cast("date").alias("trade_date"),
