@@ -47,9 +47,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def new_subfolder(folder: str, purpose: str) -> str:
+    """A location inside a folder that no other writer will choose."""
+    return f"{folder}/{purpose}-{uuid.uuid4().hex}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new location under the shared folder, for one run's output."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return new_subfolder(shared_folder(spark), purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
