@@ -13,6 +13,9 @@ from tickyard.llm.learning import sigmoid
 
 _ITERATIONS = 20
 _PSEUDO_COUNT = 0.5
+# A labelled row weighs as much as this many others. Otherwise the hidden label can drift to whatever else explains
+# the votes, such as the language.
+_LABEL_WEIGHT = 30
 
 
 @dataclass(frozen=True)
@@ -32,7 +35,7 @@ class LabelModel:
 
         ``labels`` is NaN where the truth is unknown; there the fit starts from ``guesses``.
         """
-        beliefs = guesses
+        beliefs, counts = guesses, counts * np.where(np.isnan(labels), 1, _LABEL_WEIGHT)
         for _ in range(_ITERATIONS):
             beliefs = np.where(np.isnan(labels), beliefs, labels)
             overall = _pair_counts(votes, counts) + _PSEUDO_COUNT * _pair_shares_by_chance(votes.shape[1])

@@ -81,14 +81,14 @@ class Network:
 
 @dataclass(frozen=True)
 class LinearClassifier:
-    """Logistic regression on features that a row has or lacks, given as pairs of a row and a feature."""
+    """Logistic regression on sparse counts, given as a pair of a row and a feature for each occurrence."""
 
     weights: np.ndarray
     bias: np.ndarray
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, features: np.ndarray, width: int, targets: np.ndarray, penalty: float = 0.05
+        cls, rows: np.ndarray, features: np.ndarray, width: int, targets: np.ndarray, penalty: float = 1.0
     ) -> "LinearClassifier":
         """Fit probabilities as targets, with a ridge penalty. Without rows all scores are 0.5."""
         model = cls(np.zeros(width), np.zeros(1))

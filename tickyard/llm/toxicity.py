@@ -2,8 +2,8 @@
 
 1. Voters: fixed lexicons and patterns, and lexicons mined from whatever labels there are, in any language.
 2. A label model learns the voters' accuracies and correlations from their votes on the whole corpus.
-3. A linear classifier on words and stems is trained on the label model's probabilities. It also picks up the terms
-   that no voter knows but that keep company with those they do.
+3. A linear classifier on words, stems and votes is trained on the label model's probabilities. It also picks up
+   terms that no voter knows but that keep company with those they do.
 """
 
 from collections.abc import Mapping
@@ -18,24 +18,36 @@ from tickyard.llm.documents import doc_id, one_label_each, training_sample, vali
 from tickyard.llm.label_model import LabelModel
 from tickyard.llm.learning import LinearClassifier
 from tickyard.llm.tasks import flattened, list_array, map_texts
-from tickyard.llm.voters import PATTERNS, SEED_LEXICONS, TERM_SIZES, TermIndex, Terms, Voters, term_kinds, whole_words
+from tickyard.llm.voters import (
+    PATTERNS,
+    SEED_LEXICONS,
+    TERM_SIZES,
+    Features,
+    Lexicon,
+    TermIndex,
+    Terms,
+    Voters,
+    term_kinds,
+    whole_words,
+)
 from tickyard.session import write_through
 
 # The votes on a text are the bits of one number, and the distinct numbers are collected.
 MAX_VOTERS = 20
-# A term is a sign of toxicity if this many toxic texts hold it, and they are this share of all that do.
-_LEAST_TEXTS = 3
-_LEAST_PRECISION = 0.8
+# A term is a sign of toxicity if it occurs this often in toxic texts, and that is this share of all its occurrences.
+_LEAST_OCCURRENCES = 5
+_LEAST_PRECISION = 0.6
+# Such a term has harmless uses too, so a single one makes no vote.
+_MINED_HITS = 2
 _MAX_TERMS = 20_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The voters, what the label model makes of them, and the classifier with its terms."""
+    """The voters and terms, what the label model makes of the voters, and the classifier."""
 
-    voters: Voters
+    features: Features
     label_model: LabelModel
-    vocabulary: TermIndex
     classifier: LinearClassifier
 
     @classmethod
@@ -57,27 +69,27 @@ class ToxicityModel:
             raise ValueError(f"There may be {MAX_VOTERS - len(TERM_SIZES)} lexicons and patterns at most.")
         known = write_through(one_label_each(labels), "labels")
         mined = _mined_lexicons(training_sample(docs, known, max_training_rows, seed))
-        voters = Voters.of({**{name: whole_words(words) for name, words in lexicons.items()}, **mined}, patterns)
+        voters = Voters({name: Lexicon(whole_words(words)) for name, words in lexicons.items()} | mined, patterns)
         label_model = _fit_label_model(docs, known, voters)
 
         def posterior_labels(batch: pa.RecordBatch):
-            return batch["doc_id"], label_model.posterior(voters.votes(batch["text"])), batch["text"]
+            return batch["doc_id"], label_model.posterior(voters.votes(Terms(batch["text"]))), batch["text"]
 
         sample = training_sample(docs, docs.select(doc_id()).distinct(), max_training_rows, seed + 1)
         weak = write_through(map_texts(sample, posterior_labels, "doc_id long, label double, text string"), "weak")
-        vocabulary = TermIndex(np.concatenate([_telling_terms(weak), voters.index.terms]))
-        targets, rows, terms = _occurrences(weak, vocabulary)
-        return cls(voters, label_model, vocabulary, LinearClassifier.fit(rows, terms, len(vocabulary.terms), targets))
+        features = Features(TermIndex(np.concatenate([_telling_terms(weak), voters.index.terms])), voters)
+        targets, rows, found = _occurrences(weak, features)
+        return cls(features, label_model, LinearClassifier.fit(rows, found, len(features), targets))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id`` and ``score``, the probability of being toxic, from the whole text alone.
 
         Null and empty texts score as any text without a known term. Null and repeated ids are passed on.
         """
-        vocabulary, classifier = self.vocabulary, self.classifier
+        features, classifier = self.features, self.classifier
 
         def scores(batch: pa.RecordBatch):
-            return batch["doc_id"], classifier.probabilities(*vocabulary.found_in(Terms(batch["text"])), len(batch))
+            return batch["doc_id"], classifier.probabilities(*features.found_in(Terms(batch["text"])), len(batch))
 
         return map_texts(docs.select(doc_id(), valid_text()), scores, "doc_id long, score double")
 
@@ -87,45 +99,46 @@ def _telling_terms(sample: DataFrame) -> np.ndarray:
 
     def terms(batch: pa.RecordBatch):
         sets = Terms(batch["text"]).per_text()
-        held, which, texts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        held, which, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         labels = np.repeat(batch["label"].to_numpy(), [len(members) for members in sets])
-        return held.view(np.int64), texts, np.bincount(which[labels >= 0.5], minlength=len(held))
+        return held.view(np.int64), uses, np.bincount(which[labels >= 0.5], minlength=len(held))
 
-    counted = map_texts(sample, terms, "term long, texts long, toxic long").groupBy("term")
-    totals = counted.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    telling = totals.where(F.col("toxic") >= F.greatest(F.lit(_LEAST_TEXTS), _LEAST_PRECISION * F.col("texts")))
+    counted = map_texts(sample, terms, "term long, uses long, toxic long").groupBy("term")
+    totals = counted.agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"))
+    telling = totals.where(F.col("toxic") >= F.greatest(F.lit(_LEAST_OCCURRENCES), _LEAST_PRECISION * F.col("uses")))
     return telling.orderBy(F.desc("toxic"), "term").limit(_MAX_TERMS).toArrow()["term"].to_numpy().view(np.uint64)
 
 
-def _occurrences(sample: DataFrame, index: TermIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _occurrences(sample: DataFrame, index: TermIndex | Features) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The labels of a sample's rows, and each pair of a row and a term of the index that it holds."""
 
     def terms(batch: pa.RecordBatch):
         holders, numbers = index.found_in(Terms(batch["text"]))
-        lists = list_array(numbers, np.bincount(holders, minlength=len(batch)))
+        lists = list_array(numbers[np.argsort(holders, kind="stable")], np.bincount(holders, minlength=len(batch)))
         return batch["doc_id"], batch["label"].cast(pa.float64()), lists
 
     rows = map_texts(sample, terms, "doc_id long, label double, terms array<long>").toArrow().sort_by("doc_id")
     return rows["label"].to_numpy(), *flattened(rows["terms"])
 
 
-def _mined_lexicons(labelled: DataFrame) -> dict[str, np.ndarray]:
+def _mined_lexicons(labelled: DataFrame) -> dict[str, Lexicon]:
     """For each kind of term, a few terms that together cover the toxic texts.
 
-    Each next term is the one that most of the texts still uncovered hold. That leaves out the harmless rare words
-    of a toxic text that was copied often.
+    Each next term is the most frequent in the texts that have few hits so far. That leaves out the harmless rare
+    words of a toxic text that was copied often.
     """
     index = TermIndex(_telling_terms(labelled))
-    _, all_rows, all_terms = _occurrences(labelled.where("label = 1"), index)
+    toxic, all_rows, all_terms = _occurrences(labelled.where("label = 1"), index)
     lexicons = {}
     for kind, size in enumerate(TERM_SIZES):
         of_kind = term_kinds(index.terms[all_terms]) == kind
-        rows, terms, chosen = all_rows[of_kind], all_terms[of_kind], []
-        while (gains := np.bincount(terms, minlength=1)).max() >= _LEAST_TEXTS:
+        rows, terms, chosen, hits = all_rows[of_kind], all_terms[of_kind], [], np.zeros(len(toxic), np.int64)
+        while (gains := np.bincount(terms, minlength=1)).max() >= _LEAST_OCCURRENCES:
             chosen.append(gains.argmax())
-            uncovered = ~np.isin(rows, rows[terms == chosen[-1]])
-            rows, terms = rows[uncovered], terms[uncovered]
-        lexicons[f"mined_stems_{size}" if size else "mined_words"] = index.terms[chosen]
+            np.add.at(hits, rows[terms == chosen[-1]], 1)
+            still_open = (hits[rows] < 2 * _MINED_HITS) & (terms != chosen[-1])
+            rows, terms = rows[still_open], terms[still_open]
+        lexicons[f"mined_stems_{size}" if size else "mined_words"] = Lexicon(index.terms[chosen], _MINED_HITS)
     return lexicons
 
 
@@ -133,13 +146,13 @@ def _fit_label_model(docs: DataFrame, known: DataFrame, voters: Voters) -> Label
     bits = np.arange(len(voters.names))
 
     def ballots(batch: pa.RecordBatch):
-        return batch["doc_id"], voters.votes(batch["text"]) @ (1 << bits)
+        return batch["doc_id"], voters.votes(Terms(batch["text"])) @ (1 << bits)
 
     voted = map_texts(docs.select(doc_id(), valid_text()), ballots, "doc_id long, ballot long")
     tallies = voted.join(known, "doc_id", "left").groupBy("ballot", F.col("label").cast("double").alias("label"))
     tally = tallies.count().toArrow().sort_by([("ballot", "ascending"), ("label", "ascending")])
     votes = tally["ballot"].to_numpy()[:, None] >> bits & 1
     # At the start a lexicon's vote is believed, and a pattern's counts only a little.
-    doubts = np.where(bits < voters.listed.shape[1], 0.05, 0.8)
+    doubts = np.where(bits < len(voters.lexicons), 0.05, 0.8)
     guesses = 1 - np.prod(doubts**votes, axis=1)
     return LabelModel.fit(votes, tally["count"].to_numpy(), tally["label"].to_numpy(), guesses)

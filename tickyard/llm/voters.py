@@ -28,6 +28,8 @@ PATTERNS = {
 }
 # A term is a whole word (0) or the first bytes of one, which catches the inflections of a stem.
 TERM_SIZES = (0, 4, 5, 6, 7)
+# Beyond this many occurrences in a text, a term says nothing more about it.
+SATURATION = 4
 _KIND_BITS = np.uint64(7)
 
 
@@ -36,13 +38,13 @@ class Terms:
 
     def __init__(self, texts: pa.Array):
         words = Words.folded(texts)
-        self.count, self.owners, self._spans = len(texts), words.owners(), list(words.spans())
+        self.texts, self.owners, self._spans = texts, words.owners(), list(words.spans())
         hashes = np.stack([words.stems(size) if size else words.hashes() for size in TERM_SIZES])
         self.hashes = hashes & ~_KIND_BITS | np.arange(len(TERM_SIZES), dtype=np.uint64)[:, None]
 
     def per_text(self) -> list[np.ndarray]:
-        """The distinct terms of each text."""
-        return [distinct(self.hashes[:, span].ravel()) for span in self._spans]
+        """The terms of each text, each up to SATURATION times."""
+        return [distinct(self.hashes[:, span].ravel(), SATURATION) for span in self._spans]
 
 
 def term_kinds(terms: np.ndarray) -> np.ndarray:
@@ -64,13 +66,13 @@ class TermIndex:
         self._may_hold[self._cells(self.terms)] = True
 
     def found_in(self, texts: Terms) -> tuple[np.ndarray, np.ndarray]:
-        """Each pair of a text and the number of a term that it holds, once."""
+        """Each pair of a text and the number of a term that it holds, up to SATURATION times."""
         hashes = texts.hashes.ravel()
         likely = np.flatnonzero(self._may_hold[self._cells(hashes)])
         numbers = np.minimum(np.searchsorted(self.terms, hashes[likely]), len(self.terms) - 1)
         held = self.terms[numbers] == hashes[likely]
         owners = texts.owners.take(likely[held], mode="wrap")
-        return np.divmod(distinct(owners * len(self.terms) + numbers[held]), len(self.terms))
+        return np.divmod(distinct(owners * len(self.terms) + numbers[held], SATURATION), len(self.terms))
 
     @staticmethod
     def _cells(hashes: np.ndarray) -> np.ndarray:
@@ -78,24 +80,42 @@ class TermIndex:
 
 
 @dataclass(frozen=True)
-class Voters:
-    """Lexicons, which vote 1 on a text that holds one of their terms, and then patterns, which do if they match."""
+class Lexicon:
+    """Terms, and how many occurrences of them make a vote."""
+
+    terms: np.ndarray
+    least_hits: int = 1
 
-    names: list[str]
-    index: TermIndex
-    listed: np.ndarray
-    patterns: list[str]
 
-    @classmethod
-    def of(cls, lexicons: Mapping[str, np.ndarray], patterns: Mapping[str, str]) -> "Voters":
-        index = TermIndex(np.concatenate(list(lexicons.values())))
-        listed = np.stack([np.isin(index.terms, terms) for terms in lexicons.values()], axis=1)
-        return cls([*lexicons, *patterns], index, listed, list(patterns.values()))
+class Voters:
+    """Lexicons, which vote 1 on a text that holds enough of their terms, and then patterns, which do if they match."""
 
-    def votes(self, texts: pa.Array) -> np.ndarray:
+    def __init__(self, lexicons: Mapping[str, Lexicon], patterns: Mapping[str, str]):
+        self.names, self.lexicons, self.patterns = [*lexicons, *patterns], dict(lexicons), dict(patterns)
+        self.index = TermIndex(np.concatenate([lexicon.terms for lexicon in lexicons.values()]))
+        self._listed = np.stack([np.isin(self.index.terms, lexicon.terms) for lexicon in lexicons.values()], axis=1)
+
+    def votes(self, terms: Terms) -> np.ndarray:
         """One row of 0 and 1 for each text."""
-        holders, terms = self.index.found_in(Terms(texts))
-        by_lexicon = np.zeros((len(texts), self.listed.shape[1]), bool)
-        np.logical_or.at(by_lexicon, holders, self.listed[terms])
-        by_pattern = (pc.match_substring_regex(texts, pattern).to_numpy(False) for pattern in self.patterns)
+        texts, (holders, numbers) = terms.texts, self.index.found_in(terms)
+        hits = np.zeros((len(texts), len(self.lexicons)), np.int64)
+        np.add.at(hits, holders, self._listed[numbers])
+        by_lexicon = hits >= [lexicon.least_hits for lexicon in self.lexicons.values()]
+        by_pattern = (pc.match_substring_regex(texts, pattern).to_numpy(False) for pattern in self.patterns.values())
         return np.column_stack([by_lexicon, *by_pattern]).astype(np.int64)
+
+
+@dataclass(frozen=True)
+class Features:
+    """What the classifier sees of a text: the terms of a vocabulary, and after them the votes."""
+
+    vocabulary: TermIndex
+    voters: Voters
+
+    def __len__(self) -> int:
+        return len(self.vocabulary.terms) + len(self.voters.names)
+
+    def found_in(self, terms: Terms) -> tuple[np.ndarray, np.ndarray]:
+        """A pair of a text and a feature's number for each occurrence."""
+        (holders, numbers), (voted_on, voter) = self.vocabulary.found_in(terms), self.voters.votes(terms).nonzero()
+        return np.concatenate([holders, voted_on]), np.concatenate([numbers, len(self.vocabulary.terms) + voter])

@@ -25,11 +25,11 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
 
 
-def distinct(values: np.ndarray) -> np.ndarray:
-    """The distinct values in rising order. For integers this is several times faster than ``np.unique``."""
+def distinct(values: np.ndarray, times: int = 1) -> np.ndarray:
+    """The values in rising order, each at most so many ``times``. For integers this is faster than ``np.unique``."""
     ordered = np.sort(values)
     is_new = np.ones(len(ordered), bool)
-    is_new[1:] = ordered[1:] != ordered[:-1]
+    is_new[times:] = ordered[times:] != ordered[:-times]
     return ordered[is_new]
 
 
