@@ -5,7 +5,8 @@ import math
 import pytest
 
 from tests.support import assert_same_rows, run_sql
-from tickyard.plans.catalog import exact_figures, named_queries
+from tickyard.plans.catalog import named_queries
+from tickyard.plans.sql import exact_figures
 
 pytestmark = pytest.mark.parametrize("data", ["large", "awkward", "empty"])
 

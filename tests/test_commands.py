@@ -5,11 +5,12 @@ import uuid
 
 import pytest
 
-from tests.support import add_file, at, response, rule, series_bar, series_response, table, values
+from tests.support import add_file, at, response, rule, run_sql, series_bar, series_response, table, values
 from tickyard.cli import main
-from tickyard.commands import COMMANDS
+from tickyard.commands import COMMANDS, SHOWN_ROWS
 from tickyard.deployment import STAGES, Deployment
 from tickyard.plans.catalog import named_queries
+from tickyard.plans.sql import stated_results
 from tickyard.schemas import ALERTS, QUOTES
 from tickyard.sources.topics import FolderTopics
 from tickyard.streaming.alerts import BandCrossings
@@ -19,7 +20,7 @@ from tickyard.streaming.quotes import DistinctQuotes, LatestPrices, LiveBars, Qu
 # Under the built-in rules, the second price is above its symbol's band.
 POLLS = [
     response(1, '{"c": 190, "o": 200}', symbol="AAPL"),
-    response(2, '{"c": 210, "o": 200}', symbol="AAPL", fetched_at=at(1)),
+    response(7, '{"c": 210, "o": 200}', symbol="AAPL", fetched_at=at(1)),
     response(3, '{"c": 1}', symbol="UNTRACKED"),
 ]
 SERIES = [
@@ -95,7 +96,8 @@ def test_the_stages_also_run_as_separate_commands(spark, root, tmp_path, capsys)
     ],
 )
 def test_live_tables_follow_a_deployment(spark, root, tmp_path, command, source, job_type, rows):
-    run(command, **{source: root / source}, output=tmp_path / "output", checkpoint=tmp_path / "state", drain=True)
+    places = {source: root / source, "output": tmp_path / "output", "checkpoint": tmp_path / "state"}
+    run(command, **places, batch_limit=1, drain=True)
     assert job_type(spark, str(tmp_path / "output")).read().count() == rows
 
 
@@ -109,11 +111,15 @@ def test_reports_are_written_or_shown(spark, root, tmp_path, capsys):
     assert values(written("overview"), "current_price", "alert_count", "band_state") == [(210, 1, "HIGH")]
     assert values(written("chart"), "point_no", "price") == [(1, 190), (2, 210)]
     assert values(written("consumer_lag"), "pending_messages") == [0, 0]
+    assert written("offset_gaps").collect() == written("unreadable_files").collect() == []
     assert values(written("freshness"), "age_seconds") == [60]
 
     run("raw-dashboard", raw_zone=root / "raw", day="2025-01-14", output=tmp_path)
     assert values(written("quote_tiles"), "start_price", "current_price", "color") == [(190, 210, "green")]
     assert values(written("alert_feed"), "feed_position", "color") == [(1, "#ff4d4d")]
+    [file] = values(written("quote_tiles"), "file_path")
+    run("raw-dashboard", raw_zone=root / "raw", file=file, symbol="AAPL", output=tmp_path / "raw")
+    assert values(written("raw/chart"), "point_no", "price") == [(1, 190), (2, 210)]
 
     run("query symbol_freshness", data=root / "warehouse", as_of="2025-01-14T15:03:00", output=tmp_path / "query")
     assert values(written("query"), "age_seconds") == [120]
@@ -134,11 +140,28 @@ def test_upkeep_commands_write_their_tables(spark, root, tmp_path):
     run("import-table", source=tmp_path / "migrated", warehouse=tmp_path / "imported", feed="alerts")
     run("refresh-summary", warehouse=root / "warehouse", output=tmp_path / "summary")
     run("upsert-bars", responses=root / "series_responses.parquet", output=tmp_path / "bars")
+    run("set-rules", rule_book=tmp_path / "rules")
+    alerting = {"rule_book": tmp_path / "rules", "output": tmp_path / "alerts", "checkpoint": tmp_path / "state"}
+    run("stream-alerts", topics=root / "topics", **alerting, drain=True)
+    sources = {"source": root / "warehouse", "raw_zone": root / "raw", "topics": root / "topics"}
+    run("recover", **sources, warehouse=tmp_path / "rebuilt", restore_point="2025-01-01")
     reader = spark.read.schema("symbol string").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
     expected = {"replayed": 2, "dead": 0, "migrated": 1, "imported": 1, "summary": 1, "bars": 2}
+    expected |= {"alerts": 1, "rebuilt": 2}
     assert {name: reader.parquet(str(tmp_path / name)).count() for name in expected} == expected
 
 
+def test_every_rejection_is_stored_and_a_long_report_is_written_whole(spark, data_dirs, tmp_path, capsys):
+    for _ in range(2):
+        run("publish-daily", responses=f"{data_dirs['large']}/series_responses.parquet", topics=tmp_path)
+    report = capsys.readouterr().out.rpartition("All rows are in ")[2].strip()
+    outcomes = run_sql(data_dirs["large"], stated_results()["series_response_outcomes"]).to_pandas()
+    rejected = sorted(outcomes.query("series_kind == 'TIME_SERIES_DAILY' and outcome != 'accepted'").response_id)
+    assert len(rejected) > SHOWN_ROWS
+    for folder in (report, str(tmp_path / "_rejected")):
+        assert values(spark.read.parquet(folder), "response_id") == rejected
+
+
 def test_help_lists_every_command_and_query(capsys):
     for command in ([], ["query"], ["query", "feed_availability"]):
         with pytest.raises(SystemExit, match="0"):

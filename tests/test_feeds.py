@@ -93,6 +93,20 @@ def test_cells_must_be_text_but_other_fields_may_be_numbers(spark):
     assert values(parsed, "response_id", "outcome") == [(0, "accepted"), (1, "bad_bar"), (2, "bad_bar")]
 
 
+def test_a_body_must_be_one_object_in_which_the_last_of_a_repeated_key_counts(spark):
+    bodies = ['{"c":1}],"x":[1', '{"c":1},{"c":2}', '{"c":1}]}', '{"c":1,"o":"x","t":1,"t":2}', '{"c":1,"c":2}']
+    parsed = live.parse_responses(table(spark, "quote_responses", [response(*call) for call in enumerate(bodies)]))
+    expected = [("bad_body", None)] * 3 + [("ok", 1.0), ("ok", 2.0)]
+    assert [row[1:] for row in values(parsed, "response_id", "outcome", "price")] == expected
+
+
+def test_a_date_that_occurs_twice_in_a_series_gives_one_bar(spark):
+    call = series_response(1, {"2025-01-13": series_bar("n/a"), "2025-01-10": series_bar("1"), "twin": series_bar("2")})
+    call["body"] = call["body"].replace("twin", "2025-01-13")
+    bars = series.daily_bars(table(spark, "series_responses", [call]))
+    assert values(bars, "bar_date", "close_price") == [("2025-01-10", 1.0), ("2025-01-13", 2.0)]
+
+
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 def test_replayed_messages_give_back_the_stored_quotes(spark, data_dirs, data):
     expected = Counter()

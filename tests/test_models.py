@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, at, kafka, quote, run_sql, table, va
 from tickyard.functions.times import timestamp_literal
 from tickyard.models import anomalies, direction, factors, volatility
 from tickyard.plans import models as named
-from tickyard.plans.catalog import exact_figures
+from tickyard.plans.sql import exact_figures
 from tickyard.plans.parameters import TRAIN_BEFORE
 from tickyard.sources.tables import read_table
 
@@ -96,9 +96,11 @@ def test_risk_segments_do_not_depend_on_partitioning(spark, data_dirs, settings)
     assert values(named.symbol_risk_segments(spark, data_dirs["sample"]), "symbol", "segment") == expected
 
 
-@pytest.mark.parametrize(("data", "direct_solve_symbols"), [("large", 2048), ("awkward", 2048), ("awkward", 0)])
-def test_factors_are_the_leading_eigenvectors(quotes, data_dirs, data, direct_solve_symbols):
-    found = factors.return_factors(quotes(data), direct_solve_symbols=direct_solve_symbols).toPandas()
+# The large tables have enough symbols for Spark to multiply on the executors in each step of the solver.
+@pytest.mark.parametrize(("data", "least_symbols"), [("large", 100), ("awkward", 3)])
+def test_factors_are_the_leading_eigenvectors(quotes, data_dirs, data, least_symbols):
+    found = factors.return_factors(quotes(data)).toPandas()
+    assert found.symbol.nunique() >= least_symbols
     returns = run_sql(data_dirs[data], EXACT["return_factors"]).to_pandas()
     matrix = returns.pivot(index="bar_start", columns="symbol", values="log_return").fillna(0).corr()
     vectors = found.pivot(index="symbol", columns="factor", values="loading")

@@ -5,7 +5,8 @@ import random
 import pytest
 
 from tests.support import assert_same_rows, at, quote, run_sql, write_tables
-from tickyard.plans.catalog import named_queries, stated_results
+from tickyard.plans.catalog import named_queries
+from tickyard.plans.sql import stated_results
 
 
 def dense_quotes() -> list[dict]:

@@ -77,7 +77,9 @@ def test_group_ends_are_the_same_in_one_pass_or_two(spark, settings, two_pass_by
     rows, order = frame(spark, ROWS).withColumn("tied", F.col("time") % 7), ["tied", "time"]
     ends = group_ends(rows, ["key"], first=order, last=order, measures={"rows": F.count("*")})
     assert {end.key: end[1:] for end in ends.collect()} == {key: (min(g), max(g), len(g)) for key, g in groups.items()}
-    assert ("LeftSemi" in physical_plan(ends)) == ((two_pass_bytes, broadcast_hashes) == (0, 100))
+    second_pass = "BroadcastHashJoin LeftSemi" if broadcast_hashes == 100 else "ShuffledHashJoin LeftSemi"
+    assert (second_pass in physical_plan(ends)) == (two_pass_bytes == 0)
+    assert "LeftSemi" not in physical_plan(group_ends(rows, ["key"], first=order, small_groups=True))
 
 
 def test_known_rows_are_recognised_across_word_borders(spark):

@@ -3,7 +3,8 @@
 import pytest
 
 from tests.support import assert_same_rows, run_sql
-from tickyard.plans.catalog import named_queries, stated_results
+from tickyard.plans.catalog import named_queries
+from tickyard.plans.sql import stated_results
 from tickyard.settings import BROADCAST_BYTES, CLUSTER_BYTES, ROWS_PER_TASK, TWO_PASS_BYTES
 
 

@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 
 from tests.support import assert_same_rows, run_sql
-from tickyard.plans.catalog import exact_figures, named_queries, stated_results
+from tickyard.plans.catalog import named_queries
+from tickyard.plans.sql import exact_figures, stated_results
 
 QUERIES = named_queries()
 STATED = stated_results()

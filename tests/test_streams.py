@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tests.awkward_data import awkward_tables
 from tests.support import add_file, alert_record, assert_same_rows, at, quote, quote_record, run_sql, table, values
 from tickyard.landing.decode import typed_alerts
-from tickyard.plans.catalog import stated_results
+from tickyard.plans.sql import stated_results
 from tickyard.schemas import KAFKA_COLUMNS, QUOTES
 from tickyard.sources.raw_zone import RawZone
 from tickyard.sources.tables import stream_table

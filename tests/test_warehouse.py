@@ -3,8 +3,6 @@
 import uuid
 from datetime import UTC, date, datetime, timedelta
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
@@ -23,7 +21,7 @@ from tests.support import (
 from tickyard.plans import warehouse as named
 from tickyard.schemas import ALERTS, QUOTES
 from tickyard.sources.raw_zone import RawZone
-from tickyard.sources.tables import read_table
+from tickyard.sources.tables import read_table, stream_table
 from tickyard.warehouse import daily_bars, loads, upkeep
 from tickyard.warehouse.store import VIEW_NAMES, Warehouse
 
@@ -141,29 +139,32 @@ def test_merging_again_inserts_nothing(spark, warehouse):
 def test_a_late_quote_is_folded_into_its_own_day_once(spark, tmp_path):
     early = [quote("AAA", at(-24 * 60), 10.0, volume=1), quote("AAA", START, 11.0, volume=2)]
     late = quote("AAA", at(-23 * 60), 12.0, volume=4, loaded_at=at(10))
-    summary = upkeep.refresh_daily_summary(table(spark, "stock_quotes", early), str(tmp_path))
+    add_file(tmp_path, "stock_quotes", early)
+    quotes = stream_table(spark, str(tmp_path), "stock_quotes")
+    summary = upkeep.refresh_daily_summary(quotes, str(tmp_path / "summary"))
     untouched = summary.read(["trade_date=2025-01-14"]).inputFiles()
+    add_file(tmp_path, "stock_quotes", [late])
     for _ in range(2):
-        upkeep.refresh_daily_summary(table(spark, "stock_quotes", [*early, late]), str(tmp_path))
+        upkeep.refresh_daily_summary(quotes, summary.path)
     assert values(summary.read(), "day_close", "total_volume", "data_points") == [(11.0, 2, 1), (12.0, 5, 2)]
     assert summary.read(["trade_date=2025-01-14"]).inputFiles() == untouched
 
 
-def test_refreshing_from_the_warehouse_skips_the_files_of_earlier_loads(spark, tmp_path, warehouse):
-    def load_and_refresh(minute: int):
-        add_file(tmp_path, "stock_quotes", [quote("AAA", START, 1.0, loaded_at=at(minute))])
-        newest = max((tmp_path / "stock_quotes.parquet").iterdir())
-        warehouse.import_files(QUOTES, spark.read.parquet(str(newest)))
-        return upkeep.refresh_daily_summary(warehouse.table(QUOTES).read(), str(tmp_path / "summary"))
-
-    load_and_refresh(0)
-    [oldest] = data_files(tmp_path / "warehouse")
-    load_and_refresh(10)
-    # A made-up decoy with the first load's loaded_second. Its row would be counted if such files were still read.
-    rows = pq.ParquetFile(oldest).read()
-    late = rows.set_column(rows.schema.get_field_index("loaded_at"), "loaded_at", pa.array([at(15)]))
-    pq.write_table(late, oldest.with_name("copy.parquet"))
-    assert values(load_and_refresh(20).read(), "data_points") == [3]
+def test_a_refresh_counts_rows_with_equal_and_older_stamps_and_reads_each_file_once(spark, tmp_path, warehouse):
+    def refresh():
+        quotes = stream_table(spark, warehouse.path, QUOTES.table)
+        return upkeep.refresh_daily_summary(quotes, str(tmp_path / "summary")).read()
+
+    for symbol, minute in (("AAA", 10), ("AAA", 10), ("BBB", 0)):
+        add_file(tmp_path, "stock_quotes", [quote(symbol, START, 1.0, loaded_at=at(minute))])
+        warehouse.import_files(QUOTES, read_table(spark, str(tmp_path), "stock_quotes"))
+        summary = refresh()
+    columns = ["symbol", "trade_date", "day_close", "data_points"]
+    assert values(summary, *columns) == values(named.daily_stock_summary(spark, warehouse.path), *columns)
+    # Made-up damage, which a refresh would run into if it still opened the files that it has folded in.
+    for file in data_files(tmp_path / "warehouse"):
+        file.write_bytes(b"not Parquet")
+    assert values(refresh(), "symbol", "data_points") == [("AAA", 2), ("BBB", 1)]
 
 
 def test_the_newest_fetch_of_a_bar_wins_in_any_order_of_arrival(spark, tmp_path):

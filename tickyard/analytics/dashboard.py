@@ -41,12 +41,26 @@ def _price_tiles(points: DataFrame, keys: Sequence[str], tie_break: str) -> Data
     )
 
 
-def file_tiles(raw: DataFrame) -> DataFrame:
-    """Starting price, current price, change and colour per raw file and symbol, for quotes or alerts."""
+def _file_points(raw: DataFrame) -> DataFrame:
+    """The rows of finished files that have a time, with whichever price column they have as ``price``."""
     price = "close_price" if "close_price" in raw.columns else "current_price"
     point = {"point_ts": to_timestamp(F.col("event_ts")), "price": to_double(F.col(price))}
-    points = with_parsed(raw.where(in_finished_file()), point).dropna(subset=list(point))
-    return _price_tiles(points, ["symbol", "file_path"], "raw_id").select(
+    return with_parsed(raw.where(in_finished_file()), point).dropna(subset="point_ts")
+
+
+def file_chart(raw: DataFrame, file_path: str | None = None, symbol: str | None = None) -> DataFrame:
+    """The line chart of each raw file and symbol, or of those chosen, for quotes or alerts. Bad prices are gaps."""
+    for name, chosen in {"file_path": file_path, "symbol": symbol}.items():
+        raw = raw if chosen is None else raw.where(F.col(name) == chosen)
+    points = _file_points(raw).select("raw_id", "file_path", "symbol", F.col("point_ts").alias("event_ts"), "price")
+    return with_position(points, ["file_path", "symbol"], ["event_ts", "raw_id"], "point_no").select(
+        "raw_id", "file_path", "symbol", "point_no", "event_ts", "price"
+    )
+
+
+def file_tiles(raw: DataFrame) -> DataFrame:
+    """Starting price, current price, change and colour per raw file and symbol, for quotes or alerts."""
+    return _price_tiles(_file_points(raw).dropna(subset="price"), ["symbol", "file_path"], "raw_id").select(
         "file_path", "symbol", "points", "start_price", "current_price", "change_pct", "color"
     )
 

@@ -1,6 +1,8 @@
 """Performance and trend analysis on hourly and daily closes."""
 
+from collections.abc import Collection
 from datetime import datetime
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,23 +67,60 @@ def top_movers(quotes: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
-def moving_averages(quotes: DataFrame, fast: int = 5, slow: int = 20) -> DataFrame:
-    """Two moving averages of the hourly closes, and the bars on which they cross."""
+def _average(bars: int) -> Column:
+    mean = F.avg("bar_close").over(along_bars().rowsBetween(1 - bars, 0))
+    return F.when(F.row_number().over(along_bars()) >= bars, mean)
+
+
+def _is_uptrend(fast: int, slow: int) -> Column:
+    return F.col(f"ma_{fast}") - F.col(f"ma_{slow}") > F.col(f"ma_{slow}") * _TREND_TOLERANCE
 
-    def average(bars: int) -> Column:
-        mean = F.avg("bar_close").over(along_bars().rowsBetween(1 - bars, 0))
-        return F.when(F.row_number().over(along_bars()) >= bars, mean)
 
-    fast_mean, slow_mean, uptrend = F.col(f"ma_{fast}"), F.col(f"ma_{slow}"), F.col("uptrend")
+def moving_averages(quotes: DataFrame, fast: int = 5, slow: int = 20) -> DataFrame:
+    """Two moving averages of the hourly closes, and the bars on which they cross."""
+    uptrend = F.col("uptrend")
     turned = uptrend != F.lag(uptrend).over(along_bars())
     return (
         hourly_closes(quotes)
-        .withColumns({f"ma_{bars}": average(bars) for bars in (fast, slow)})
-        .withColumn("uptrend", fast_mean - slow_mean > slow_mean * _TREND_TOLERANCE)
+        .withColumns({f"ma_{bars}": _average(bars) for bars in (fast, slow)})
+        .withColumn("uptrend", _is_uptrend(fast, slow))
         .withColumn("crossover", F.when(turned, F.when(uptrend, "up").otherwise("down")))
     )
 
 
+def backtest_trends(quotes: DataFrame, fast_bars: Collection[int], slow_bars: Collection[int]) -> DataFrame:
+    """Per symbol and pair of lengths: what became of 1 that was invested for each hourly bar after an uptrend.
+
+    Each average is computed once, however many pairs use it, and the bars stay in their symbol's partition.
+    """
+    lengths = {*fast_bars, *slow_bars}
+    if not fast_bars or not slow_bars or min(lengths) < 1:
+        raise ValueError("A backtest needs a fast and a slow length, of at least one bar each.")
+    signals = (
+        F.struct(F.lit(fast).alias("fast_bars"), F.lit(slow).alias("slow_bars"), _is_uptrend(fast, slow).alias("up"))
+        for fast, slow in product(set(fast_bars), set(slow_bars))
+    )
+    strategy = ["symbol", "fast_bars", "slow_bars"]
+    in_order = Window.partitionBy(*strategy).orderBy("bar_start")
+    invested, was_invested = (F.coalesce(F.lag("up", bars).over(in_order), F.lit(False)) for bars in (1, 2))
+    return (
+        hourly_returns(quotes)
+        .withColumns({f"ma_{bars}": _average(bars) for bars in lengths})
+        .select("symbol", "bar_start", "bar_close", "log_return", F.inline(F.array(*signals)))
+        .withColumns({"invested": invested, "enters": invested & ~was_invested})
+        .withColumn("log_value", F.sum(F.when(F.col("invested"), F.col("log_return")).otherwise(0.0)).over(in_order))
+        .withColumn("below_peak", F.col("log_value") - F.max("log_value").over(in_order))
+        .groupBy(*strategy)
+        .agg(
+            F.count_if("invested").alias("invested_bars"),
+            F.count_if("enters").alias("trades"),
+            F.exp(F.max_by("log_value", "bar_start")).alias("final_value"),
+            F.exp(F.min("below_peak")).alias("worst_peak_ratio"),
+            (F.max_by("bar_close", "bar_start") / F.min_by("bar_close", "bar_start")).alias("hold_value"),
+        )
+    )
+
+
 def exponential_trend(quotes: DataFrame, spans: tuple[int, ...] = (12, 26), variance_decay: float = 0.94) -> DataFrame:
     """Exponential moving averages of the hourly closes, and exponentially weighted volatility."""
     bars = hourly_returns(quotes).withColumn("bar_no", F.row_number().over(along_bars()) - 1)

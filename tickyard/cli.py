@@ -19,6 +19,11 @@ from tickyard.session import build_session
 _OPTIONS = {
     "responses": {"help": "Parquet table of provider responses"},
     "rules": {"help": "Parquet table of alert limits (default: the built-in rules)"},
+    "rule_book": {"help": "folder of the versions of the alert rules"},
+    "rejected": {"help": "table for the rejected responses (default: _rejected in a topic folder, or a new folder)"},
+    "file": {"help": "the raw file to chart, as the file list names it"},
+    "fast_bars": {"help": "lengths of the fast average", "type": int, "nargs": "+"},
+    "slow_bars": {"help": "lengths of the slow average", "type": int, "nargs": "+"},
     "symbols": {"help": "comma-separated symbols to track (default: all)"},
     "symbol": {"help": "the symbol to chart"},
     "topics": {"help": "kafka://HOST:PORT, or a folder of topic records"},
@@ -36,7 +41,7 @@ _OPTIONS = {
     "start": {"help": "first day, YYYY-MM-DD", "type": date.fromisoformat},
     "end": {"help": "last day, YYYY-MM-DD", "type": date.fromisoformat},
     "as_of": {"help": "the UTC time to report for instead of now", "type": datetime.fromisoformat},
-    "loaded_before": {"help": "leave out loads from this UTC time on", "type": datetime.fromisoformat},
+    "restore_point": {"help": "the UTC time from which loads are not trusted", "type": datetime.fromisoformat},
     "days_back": {"help": "newest bars to publish per response", "type": int},
     "train_before": {"help": "the UTC time at which the training period ends", "type": datetime.fromisoformat},
     "split_at": {"help": "the UTC time that parts the first run from the second", "type": datetime.fromisoformat},

@@ -1,5 +1,6 @@
 """The jobs as an operator runs them: locations in, one job each. ``cli`` turns them into commands."""
 
+import logging
 import signal
 from collections.abc import Callable
 from datetime import date, datetime
@@ -18,19 +19,32 @@ from tickyard.landing import upkeep as raw_upkeep
 from tickyard.monitoring import delivery, quality
 from tickyard.operators.rules import default_rules
 from tickyard.plans.catalog import named_queries
-from tickyard.schemas import ALERT_THRESHOLDS, ALERTS, FEEDS, QUOTE_RESPONSES, QUOTES, SERIES_RESPONSES
+from tickyard.schemas import ALERT_THRESHOLDS, ALERTS, FEEDS, MESSAGE_ID, QUOTE_RESPONSES, QUOTES, SERIES_RESPONSES
+from tickyard.session import scratch_folder
 from tickyard.sources.files import parquet_files
 from tickyard.sources.legacy import migrate_legacy_folder
 from tickyard.sources.raw_zone import RawZone
-from tickyard.sources.tables import read_parquet, read_table, read_warehouse_tables, stream_parquet, stream_table
-from tickyard.sources.topics import open_topics
+from tickyard.sources.rule_book import RuleBook
+from tickyard.sources.tables import (
+    read_parquet,
+    read_table,
+    read_warehouse_tables,
+    stream_parquet,
+    stream_table,
+    union_all,
+)
+from tickyard.sources.topics import FolderTopics, Topics, open_topics
 from tickyard.streaming import ingest, runner
-from tickyard.streaming.alerts import BandCrossings, start_price_alerts
+from tickyard.streaming.alerts import BandCrossings, start_price_alerts, start_versioned_alerts
 from tickyard.streaming.matching import AlertMatches
+from tickyard.streaming.producer import LiveProducer
 from tickyard.streaming.quotes import DistinctQuotes, LatestPrices, LiveBars, QuoteSessions
-from tickyard.warehouse import daily_bars, loads, upkeep, views
+from tickyard.warehouse import daily_bars, loads, restore, upkeep, views
+from tickyard.warehouse.file_loader import FileLoader
 from tickyard.warehouse.store import Warehouse
 
+log = logging.getLogger(__name__)
+
 SHOWN_ROWS = 100
 FEED_BY_NAME = {feed.name: feed for feed in FEEDS}
 COMMANDS: list[Callable[..., int | None]] = []
@@ -66,11 +80,25 @@ def _serve(start_job: Callable, drain: bool) -> None:
 
 
 def _report(rows: DataFrame, output: str | None = None) -> None:
-    """Write all rows to a new Parquet folder, or print the first ones."""
-    if output:
-        rows.write.parquet(output)
-    else:
-        rows.show(SHOWN_ROWS, truncate=False)
+    """Write the rows to a new Parquet folder, or print them. If they are too many to print, they are written too."""
+    folder = output or scratch_folder(rows.sparkSession, "report")
+    if not output:
+        head = rows.limit(SHOWN_ROWS + 1).toArrow()
+        rows.sparkSession.createDataFrame(head, rows.schema).show(SHOWN_ROWS, truncate=False)
+        if len(head) <= SHOWN_ROWS:
+            return
+        print(f"All rows are in {folder}")
+    rows.write.parquet(folder)
+
+
+def _report_publication(
+    publication: series.Publication, topics: Topics | None, rejected: str | None, output: str | None
+) -> None:
+    beside_topics = f"{topics.path}/_rejected" if isinstance(topics, FolderTopics) else None
+    folder = rejected or beside_topics or scratch_folder(publication.bars.sparkSession, "rejected")
+    publication.store_rejected(folder)
+    log.info("Rejected responses are in %s", folder)
+    _report_each({"bars": publication.bars, "rejected": publication.rejected}, output)
 
 
 def _report_each(reports: dict[str, DataFrame], output: str | None) -> None:
@@ -100,11 +128,13 @@ def publish_stream(
     checkpoint: str,
     rules: str | None = None,
     symbols: str | None = None,
+    batch_limit: int = 0,
     drain: bool = False,
 ) -> None:
-    """Publish quotes and alerts every five seconds, as responses are logged."""
-    tracked, target = _tracked(stream_parquet(spark, responses, QUOTE_RESPONSES), symbols), open_topics(spark, topics)
-    _serve(partial(ingest.start_publishing, tracked, _rules(spark, rules), target, checkpoint), drain)
+    """Publish quotes and alerts every five seconds, deciding each poll once as its responses are logged."""
+    tracked = _tracked(stream_parquet(spark, responses, QUOTE_RESPONSES, batch_limit), symbols)
+    producer = LiveProducer(spark, f"{checkpoint}/polls")
+    _serve(partial(producer.start, tracked, _rules(spark, rules), open_topics(spark, topics), checkpoint), drain)
 
 
 @_command
@@ -114,19 +144,27 @@ def publish_daily(
     topics: str,
     days_back: int = series.DEFAULT_DAYS_BACK,
     symbols: str | None = None,
+    rejected: str | None = None,
+    output: str | None = None,
 ) -> None:
-    """Publish the newest bars of each accepted daily series, and list the rejected responses."""
-    tracked = _tracked(read_parquet(spark, responses, SERIES_RESPONSES), symbols)
-    _report(series.publish_daily_history(tracked, open_topics(spark, topics), days_back).rejected)
+    """Publish the newest bars of each accepted daily series, and store the rejected responses."""
+    tracked, target = _tracked(read_parquet(spark, responses, SERIES_RESPONSES), symbols), open_topics(spark, topics)
+    _report_publication(series.publish_daily_history(tracked, target, days_back), target, rejected, output)
 
 
 @_command
 def publish_intraday(
-    spark: SparkSession, responses: str, topics: str | None = None, symbols: str | None = None
+    spark: SparkSession,
+    responses: str,
+    topics: str | None = None,
+    symbols: str | None = None,
+    rejected: str | None = None,
+    output: str | None = None,
 ) -> None:
-    """Show the newest bar of each accepted one-minute series, and publish it if topics are given."""
+    """Take the newest bar of each one-minute series, publish it if topics are given, and store the rejections."""
     tracked = _tracked(read_parquet(spark, responses, SERIES_RESPONSES), symbols)
-    _report(series.publish_intraday_bars(tracked, open_topics(spark, topics) if topics else None).bars)
+    target = open_topics(spark, topics) if topics else None
+    _report_publication(series.publish_intraday_bars(tracked, target), target, rejected, output)
 
 
 @_command
@@ -144,7 +182,7 @@ def land(
     topics: str,
     raw_zone: str,
     checkpoint: str,
-    batch_limit: int | None = None,
+    batch_limit: int = 0,
     drain: bool = False,
 ) -> None:
     """Stream both topics into the raw zone, writing every minute and at shutdown."""
@@ -154,8 +192,10 @@ def land(
 
 @_command
 def catch_up(spark: SparkSession, topics: str, raw_zone: str) -> None:
-    """Land the records beyond what the raw zone holds, without a checkpoint."""
-    recovery.catch_up(open_topics(spark, topics).read(), RawZone(spark, raw_zone))
+    """Land the records that came after those in the raw zone, without a checkpoint."""
+    source = open_topics(spark, topics)
+    job = recovery.catch_up if source.numbers_records else recovery.land_missing
+    job(source.read(), RawZone(spark, raw_zone))
 
 
 @_command
@@ -223,10 +263,10 @@ def load_stream(
     warehouse: str,
     checkpoint: str,
     database: str | None = None,
-    batch_limit: int | None = None,
+    batch_limit: int = 0,
     drain: bool = False,
 ) -> None:
-    """Load new raw files at once and then every ten minutes."""
+    """Load new raw files at once and then every ten minutes. Unreadable files are reported and tried again."""
     zone, store = RawZone(spark, raw_zone), Warehouse(spark, warehouse, database)
     _serve(partial(ingest.start_loading, zone, store, checkpoint, files_per_batch=batch_limit), drain)
 
@@ -252,9 +292,26 @@ def merge(spark: SparkSession, raw_zone: str, warehouse: str, database: str | No
 
 
 @_command
-def refresh_summary(spark: SparkSession, warehouse: str, output: str, loaded_before: datetime | None = None) -> None:
+def recover(
+    spark: SparkSession,
+    source: str,
+    raw_zone: str,
+    topics: str,
+    warehouse: str,
+    restore_point: datetime,
+    output: str | None = None,
+) -> None:
+    """Rebuild the quote table of the damaged warehouse at the source in a new one, and list what is lost."""
+    sources = spark.read.parquet(f"{source}/{QUOTES.table}.parquet"), RawZone(spark, raw_zone).read(QUOTES)
+    records = open_topics(spark, topics).read()
+    messages = restore.rebuild_quotes(Warehouse(spark, warehouse), *sources, records, restore_point)
+    _report(messages.where(F.col("origin") == "unrecovered").select(*MESSAGE_ID), output)
+
+
+@_command
+def refresh_summary(spark: SparkSession, warehouse: str, output: str) -> None:
     """Fold newly loaded quotes into the stored daily summary."""
-    upkeep.refresh_daily_summary(Warehouse(spark, warehouse).table(QUOTES).read(), output, loaded_before)
+    upkeep.refresh_daily_summary(stream_table(spark, warehouse, QUOTES.table), output)
 
 
 @_command
@@ -264,62 +321,108 @@ def upsert_bars(spark: SparkSession, responses: str, output: str) -> None:
 
 
 @_command
-def run(spark: SparkSession, responses: str, root: str, rules: str | None = None, symbols: str | None = None) -> None:
+def run(
+    spark: SparkSession,
+    responses: str,
+    root: str,
+    rules: str | None = None,
+    symbols: str | None = None,
+    output: str | None = None,
+) -> None:
     """Run every stage from provider responses to the warehouse, and show the latest prices."""
     deployment = Deployment(spark, root)
     deployment.run(_tracked(read_parquet(spark, responses, QUOTE_RESPONSES), symbols), _rules(spark, rules))
-    _report(deployment.latest_prices().orderBy("symbol"))
+    _report(deployment.latest_prices().orderBy("symbol"), output)
 
 
 # Live tables
 
 
+@_command
+def set_rules(spark: SparkSession, rule_book: str, rules: str | None = None) -> None:
+    """Put a new version of the alert rules in force. Streams that follow the rule book take it up as they run."""
+    log.info("Rule version %d is in force", RuleBook(spark, rule_book).publish(_rules(spark, rules)))
+
+
 @_command
 def stream_alerts(
-    spark: SparkSession, topics: str, output: str, checkpoint: str, rules: str | None = None, drain: bool = False
+    spark: SparkSession,
+    topics: str,
+    output: str,
+    checkpoint: str,
+    rules: str | None = None,
+    rule_book: str | None = None,
+    batch_limit: int = 0,
+    drain: bool = False,
 ) -> None:
-    """Raise price alerts from the quote topic and publish them to the topics at the output."""
-    records, target = open_topics(spark, topics).read_stream(), open_topics(spark, output)
-    _serve(partial(start_price_alerts, records, _rules(spark, rules), target, checkpoint), drain)
+    """Raise price alerts from the quote topic, by fixed rules or a rule book, and publish them at the output."""
+    if rules and rule_book:
+        raise ValueError("Give either fixed rules or a rule book.")
+    records, target = open_topics(spark, topics).read_stream(batch_limit), open_topics(spark, output)
+    if rule_book:
+        _serve(partial(start_versioned_alerts, records, RuleBook(spark, rule_book), target, checkpoint), drain)
+    else:
+        _serve(partial(start_price_alerts, records, _rules(spark, rules), target, checkpoint), drain)
 
 
 @_command
 def stream_crossings(
-    spark: SparkSession, topics: str, output: str, checkpoint: str, rules: str | None = None, drain: bool = False
+    spark: SparkSession,
+    topics: str,
+    output: str,
+    checkpoint: str,
+    rules: str | None = None,
+    batch_limit: int = 0,
+    drain: bool = False,
 ) -> None:
     """Store a notice whenever a symbol leaves or re-enters its price band."""
-    records = open_topics(spark, topics).read_stream()
+    records = open_topics(spark, topics).read_stream(batch_limit)
     _serve(partial(BandCrossings(spark, output).start, records, _rules(spark, rules), checkpoint), drain)
 
 
 @_command
-def stream_matches(spark: SparkSession, topics: str, output: str, checkpoint: str, drain: bool = False) -> None:
+def stream_matches(
+    spark: SparkSession, topics: str, output: str, checkpoint: str, batch_limit: int = 0, drain: bool = False
+) -> None:
     """Match alerts with the quotes that triggered them."""
-    _serve(partial(AlertMatches(spark, output).start, open_topics(spark, topics).read_stream(), checkpoint), drain)
+    records = open_topics(spark, topics).read_stream(batch_limit)
+    _serve(partial(AlertMatches(spark, output).start, records, checkpoint), drain)
 
 
 @_command
-def stream_latest(spark: SparkSession, topics: str, output: str, checkpoint: str, drain: bool = False) -> None:
+def stream_latest(
+    spark: SparkSession, topics: str, output: str, checkpoint: str, batch_limit: int = 0, drain: bool = False
+) -> None:
     """Keep each symbol's latest price current."""
-    _serve(partial(LatestPrices(spark, output).start, open_topics(spark, topics).read_stream(), checkpoint), drain)
+    records = open_topics(spark, topics).read_stream(batch_limit)
+    _serve(partial(LatestPrices(spark, output).start, records, checkpoint), drain)
 
 
 @_command
-def stream_dedupe(spark: SparkSession, topics: str, output: str, checkpoint: str, drain: bool = False) -> None:
+def stream_dedupe(
+    spark: SparkSession, topics: str, output: str, checkpoint: str, batch_limit: int = 0, drain: bool = False
+) -> None:
     """Store each live quote exactly once."""
-    _serve(partial(DistinctQuotes(spark, output).start, open_topics(spark, topics).read_stream(), checkpoint), drain)
+    records = open_topics(spark, topics).read_stream(batch_limit)
+    _serve(partial(DistinctQuotes(spark, output).start, records, checkpoint), drain)
 
 
 @_command
-def stream_bars(spark: SparkSession, warehouse: str, output: str, checkpoint: str, drain: bool = False) -> None:
+def stream_bars(
+    spark: SparkSession, warehouse: str, output: str, checkpoint: str, batch_limit: int = 0, drain: bool = False
+) -> None:
     """Keep five-minute bars current from the quotes that arrive in the warehouse."""
-    _serve(partial(LiveBars(spark, output).start, stream_table(spark, warehouse, QUOTES.table), checkpoint), drain)
+    quotes = stream_table(spark, warehouse, QUOTES.table, batch_limit)
+    _serve(partial(LiveBars(spark, output).start, quotes, checkpoint), drain)
 
 
 @_command
-def stream_sessions(spark: SparkSession, warehouse: str, output: str, checkpoint: str, drain: bool = False) -> None:
+def stream_sessions(
+    spark: SparkSession, warehouse: str, output: str, checkpoint: str, batch_limit: int = 0, drain: bool = False
+) -> None:
     """Keep each symbol's stretches of unbroken quoting current."""
-    _serve(partial(QuoteSessions(spark, output).start, stream_table(spark, warehouse, QUOTES.table), checkpoint), drain)
+    quotes = stream_table(spark, warehouse, QUOTES.table, batch_limit)
+    _serve(partial(QuoteSessions(spark, output).start, quotes, checkpoint), drain)
 
 
 # Reports
@@ -348,8 +451,15 @@ def dashboard(
 
 
 @_command
-def raw_dashboard(spark: SparkSession, raw_zone: str, day: date | None = None, output: str | None = None) -> None:
-    """Compute the dashboard's file list, tiles and alert list from the raw zone, ahead of any load."""
+def raw_dashboard(
+    spark: SparkSession,
+    raw_zone: str,
+    day: date | None = None,
+    file: str | None = None,
+    symbol: str | None = None,
+    output: str | None = None,
+) -> None:
+    """Compute the file list, tiles and alert list from the raw zone, and the chart of a file or symbol if given."""
     quotes, alerts = (RawZone(spark, raw_zone).read(feed, [day] if day else None) for feed in FEEDS)
     reports = {
         "files": inventory.file_inventory(quotes, alerts),
@@ -357,6 +467,9 @@ def raw_dashboard(spark: SparkSession, raw_zone: str, day: date | None = None, o
         "alert_tiles": figures.file_tiles(alerts),
         "alert_feed": figures.alert_feed(alerts),
     }
+    if (file, symbol) != (None, None):
+        charts = figures.file_chart(quotes, file, symbol).union(figures.file_chart(alerts, file, symbol))
+        reports["chart"] = charts.orderBy("file_path", "symbol", "point_no")
     _report_each(reports, output)
 
 
@@ -369,11 +482,14 @@ def health(
     as_of: datetime | None = None,
     output: str | None = None,
 ) -> None:
-    """Report consumer lag, lost messages, data quality and freshness of a running deployment."""
-    raw, stored = [RawZone(spark, raw_zone).read(feed) for feed in FEEDS], read_warehouse_tables(spark, warehouse)
+    """Report consumer lag, lost messages, unreadable files, data quality and freshness of a running deployment."""
+    source, zone, store = open_topics(spark, topics), RawZone(spark, raw_zone), Warehouse(spark, warehouse)
+    raw, stored = [zone.read(feed) for feed in FEEDS], read_warehouse_tables(spark, warehouse)
+    find_gaps = delivery.offset_gaps if source.numbers_records else partial(delivery.missing_messages, source.read())
     reports = {
-        "consumer_lag": delivery.consumer_lag(open_topics(spark, topics).read(), raw),
-        "offset_gaps": delivery.offset_gaps([*raw, *stored]),
+        "consumer_lag": delivery.consumer_lag(source.read(), raw),
+        "offset_gaps": find_gaps([*raw, *stored]),
+        "unreadable_files": union_all(FileLoader(zone, store, feed).unreadable_files() for feed in FEEDS),
         "quality": quality.rule_failures(stored[0]),
         "freshness": quality.freshness(stored[0], as_of),
     }

@@ -65,7 +65,7 @@ class Deployment:
         wait_for(start_landing(self.topics.read_stream(), self.zone, f"{self.path}/checkpoints/land", every=None))
 
     def _load(self) -> None:
-        wait_for(*start_loading(self.zone, self.warehouse, f"{self.path}/checkpoints/load", every=None))
+        wait_for(start_loading(self.zone, self.warehouse, f"{self.path}/checkpoints/load", every=None))
 
     def latest_prices(self) -> DataFrame:
         """Each loaded symbol's latest price, with its numbers of quotes and alerts."""

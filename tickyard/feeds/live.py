@@ -26,6 +26,10 @@ LIVE_PARTITION = 0
 _PRIMARY_BODY = dict.fromkeys(["c", "o", "h", "l", "v"], "double")
 _FALLBACK_BODY = {"price": "string"}
 _DAY_VALUES = ("open_price", "high_price", "low_price", "volume")
+ANSWER_TYPE = (
+    "struct<response_id bigint, provider string, symbol string, fetched_at timestamp_ntz, price double, "
+    "open_price double, high_price double, low_price double, volume bigint>"
+)
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -52,32 +56,42 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def answer() -> Column:
+    """What a parsed response offers for its poll, if it is usable. Of a provider's answers the earliest is least."""
+    offer = F.struct("response_id", "provider", "symbol", "fetched_at", "price", *_DAY_VALUES)
+    return F.when(F.col("price").isNotNull(), offer)
+
+
+def answered_quotes(polls: DataFrame) -> DataFrame:
+    """The quote of each poll, from the ``answer`` that was chosen for it."""
+    return polls.select(
+        "poll_id",
+        "answer.symbol",
+        from_epoch(to_epoch(F.col("answer.fetched_at"), SECOND), SECOND).alias("event_ts"),
+        F.col("answer.price").alias("close_price"),
+        *(f"answer.{name}" for name in _DAY_VALUES),
+        F.col("answer.provider").alias("data_source"),
+    )
+
+
 def poll_quotes(responses: DataFrame) -> DataFrame:
     """One quote per poll that has a usable response: the primary provider's if any, then the earliest call."""
-    preference = [(F.col("provider") != PRIMARY).alias("is_fallback"), "response_id"]
-    answer = F.struct(*preference, "provider", "symbol", "fetched_at", "price", *_DAY_VALUES)
-    return (
-        parse_responses(responses)
-        .where(F.col("price").isNotNull())
-        .groupBy("poll_id")
-        .agg(F.min(answer).alias("answer"))
-        .select(
-            "poll_id",
-            "answer.symbol",
-            from_epoch(to_epoch(F.col("answer.fetched_at"), SECOND), SECOND).alias("event_ts"),
-            F.col("answer.price").alias("close_price"),
-            *(f"answer.{name}" for name in _DAY_VALUES),
-            F.col("answer.provider").alias("data_source"),
-        )
-    )
+    preferred = F.min(F.struct(F.col("provider") != PRIMARY, answer().alias("answer")))["answer"]
+    usable = parse_responses(responses).where(F.col("price").isNotNull())
+    return answered_quotes(usable.groupBy("poll_id").agg(preferred.alias("answer")))
 
 
 def publish_live_quotes(responses: DataFrame, rules: DataFrame, topics: Topics) -> DataFrame:
-    """Publish the polls' quotes and alerts, and return one row per message.
+    """Publish the quotes and alerts of polls whose responses are all there, and return one row per message."""
+    return publish_quotes(materialize(poll_quotes(responses)), rules, topics)
+
+
+def publish_quotes(quotes: DataFrame, rules: DataFrame, topics: Topics) -> DataFrame:
+    """Publish the quotes of decided polls and the alerts that they raise, and return one row per message.
 
     The topics are written independently, so alerts go out even if the quotes can't be written.
     """
-    quotes = materialize(poll_quotes(responses)).withColumns(
+    quotes = quotes.withColumns(
         {
             "processed_at": utc_now(),
             "kafka_partition": F.lit(LIVE_PARTITION),
@@ -87,7 +101,7 @@ def publish_live_quotes(responses: DataFrame, rules: DataFrame, topics: Topics)
     )
     alerts = raise_alerts(quotes, rules).drop(*_DAY_VALUES, "data_source")
     side_by_side(
-        responses.sparkSession,
+        quotes.sparkSession,
         [
             partial(topics.publish, QUOTES.topic, as_records(quotes, _live_message())),
             partial(topics.publish, ALERTS.topic, as_records(alerts, alert_message())),

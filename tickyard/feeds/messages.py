@@ -39,9 +39,9 @@ def daily_message() -> Column:
     )
 
 
-def alert_message() -> Column:
-    """A price alert with the limit that was crossed."""
-    fields = {name: F.col(name) for name in ("symbol", "alert_type", "current_price", "threshold")}
+def alert_message(*further: str) -> Column:
+    """A price alert with the limit that was crossed, and any further columns as fields."""
+    fields = {name: F.col(name) for name in ("symbol", "alert_type", "current_price", "threshold", *further)}
     return _json_object({**fields, "timestamp": F.col("event_ts")})
 
 

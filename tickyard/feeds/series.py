@@ -16,6 +16,8 @@ from tickyard.functions.times import MILLISECOND, to_epoch, utc_now
 from tickyard.operators.parsing import JsonObject, with_parsed
 from tickyard.schemas import PRICES, QUOTES, ddl
 from tickyard.session import materialize
+from tickyard.sources.append_table import AppendTable
+from tickyard.sources.layout import Layout
 from tickyard.sources.topics import Topics
 
 log = logging.getLogger(__name__)
@@ -32,7 +34,8 @@ _FIRST_ERROR_STATUS = 400
 # The provider's names for the series, for a bar's cells, and for its two kinds of refusal.
 _SERIES_KEYS = {DAILY: "Time Series (Daily)", INTRADAY: "Time Series (1min)"}
 _CELL_KEYS = dict(zip(BAR_CELLS, ("1. open", "2. high", "3. low", "4. close", "5. volume")))
-_REFUSAL_KEYS = {"Error Message": "error", "Note": "rate_limited"}
+RATE_LIMIT_KEY = "Note"
+_REFUSAL_KEYS = {"Error Message": "error", RATE_LIMIT_KEY: "rate_limited"}
 # A number as the value of any key, which a body as the provider writes it never has.
 _NUMBER_VALUE = r'"\s*:\s*[-\d]'
 
@@ -40,6 +43,8 @@ _NUMBER_VALUE = r'"\s*:\s*[-\d]'
 _INTRADAY_PARTITION = LIVE_PARTITION + 1
 _FIRST_DAILY_PARTITION = LIVE_PARTITION + 2
 
+_REJECTION = {"response_id": "bigint", "symbol": "string", "fetched_at": "timestamp_ntz", "outcome": "string"}
+
 
 @dataclass(frozen=True)
 class Publication:
@@ -48,6 +53,13 @@ class Publication:
     bars: DataFrame
     rejected: DataFrame
 
+    def store_rejected(self, path: str) -> AppendTable:
+        """Add the rejected responses to a table that keeps each once, in a folder for its outcome."""
+        layout = Layout(_REJECTION, ["outcome"], sort_by=["response_id"])
+        table = AppendTable(self.rejected.sparkSession, path, layout, ["response_id"], clock="response_id")
+        table.append_new(self.rejected)
+        return table
+
 
 def parse_series(responses: DataFrame) -> DataFrame:
     """Each daily or intraday response with its outcome, bar_count, newest_key and checked ``bars``.
@@ -98,11 +110,21 @@ def _read_series(responses: DataFrame) -> DataFrame:
     bodies = body.parse(responses.where(F.col("series_kind").isin(*_SERIES_KEYS)))
     return (
         with_parsed(bodies, {"series": F.when(_is_daily(), daily).otherwise(intraday)})
+        .withColumn("series", _last_of_each_key(F.col("series")))
         .withColumn("newest_key", F.array_max(F.map_keys("series")))
         .withColumn("refusal", refusal)
     )
 
 
+def _last_of_each_key(series: Column) -> Column:
+    """The JSON reader keeps every entry of a repeated key in a map."""
+    keys = F.map_keys(series)
+    last = F.filter(
+        F.map_entries(series), lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"])
+    )
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(last)).otherwise(series)
+
+
 def _text_cells(body: JsonObject, key: str) -> Column:
     """A series with null for whatever isn't text. Only a body of unusual shape is looked at cell by cell."""
 
@@ -170,7 +192,7 @@ def _publish(bars: DataFrame, message: Column, partition: Column, topics: Topics
 
 
 def _rejected(parsed: DataFrame) -> DataFrame:
-    rejected = parsed.where(F.col("outcome") != "accepted").select("response_id", "symbol", "fetched_at", "outcome")
+    rejected = parsed.where(F.col("outcome") != "accepted").select(*_REJECTION)
     for outcome, responses in rejected.groupBy("outcome").count().collect():
         log.warning("Rejected %d series responses: %s", responses, outcome)
     return rejected

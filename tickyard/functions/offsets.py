@@ -8,6 +8,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD_BITS = 64
+_BLOCK_BITS = 18
+
+
+def serial_block(serial: str = "kafka_offset") -> Column:
+    """The block of 262,144 numbers that holds a row's offset. Tables that are searched by number are filed by it."""
+    return F.shiftright(serial, _BLOCK_BITS)
 
 
 def offset_word(serial: str = "kafka_offset") -> Column:

@@ -78,10 +78,10 @@ def typed_quotes(records: DataFrame) -> DataFrame:
     )
 
 
-def typed_alerts(records: DataFrame) -> DataFrame:
-    """The alert topic's messages in their types. A faulty field is null."""
+def typed_alerts(records: DataFrame, *integers: str) -> DataFrame:
+    """The alert topic's messages in their types, with any further integer fields. A faulty field is null."""
     texts, prices = ("symbol", "alert_type"), ("current_price", "threshold")
-    message = _message([*texts, "timestamp"], prices)
+    message = _message([*texts, "timestamp"], [*prices, *integers])
     return (
         _with_event_time(records.where(F.col("kafka_topic") == ALERTS.topic), message)
         .where(message.is_object())
@@ -91,6 +91,7 @@ def typed_alerts(records: DataFrame) -> DataFrame:
             *(message.text(name).alias(name) for name in texts),
             *(message.number(name).alias(name) for name in prices),
             "event_ts",
+            *(message.whole_number(name).try_cast("int").alias(name) for name in integers),
         )
     )
 

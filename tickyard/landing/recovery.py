@@ -1,12 +1,13 @@
-"""Batch jobs beside the landing stream: catching up after a long stop, and collecting dead letters."""
+"""Finding the records that have not landed yet, catching up after a long stop, and collecting dead letters."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickyard.functions.times import date_of_epoch_millis
 from tickyard.landing.decode import faulty_records, raw_messages
-from tickyard.operators.lookup import join_lookup
+from tickyard.operators.lookup import join_lookup, with_is_known
 from tickyard.schemas import FEEDS, MESSAGE_ID, TOPIC_PARTITION, TOPIC_RECORDS
 from tickyard.sources.append_table import AppendTable
 from tickyard.sources.layout import Layout
@@ -31,6 +32,27 @@ def is_pending() -> Column:
     return F.col("landed_offset").isNull() | (F.col("kafka_offset") > F.col("landed_offset"))
 
 
+def not_landed(records: DataFrame, zone: RawZone, own_stream: str | None = None) -> DataFrame:
+    """The records whose message the zone doesn't hold, whatever the order of their offsets.
+
+    What ``own_stream`` landed doesn't count, so a stream still lands a record as often as it is delivered. Only
+    the files from the time at which the records were sent are read.
+    """
+    if zone.landed.is_empty():
+        return records
+    sent = F.col("kafka_timestamp")
+    first, last, days = records.agg(F.min(sent), F.max(sent), F.collect_set(date_of_epoch_millis(sent))).first()
+    landed = union_all(zone.read(feed, days) for feed in FEEDS).where(sent.between(first, last))
+    if own_stream:
+        landed = landed.where(F.isnull("batch_key") | ~F.col("batch_key").startswith(f"{own_stream}/"))
+    return with_is_known(records, landed, MESSAGE_ID, serial="kafka_offset").where("NOT is_known").drop("is_known")
+
+
+def land_missing(records: DataFrame, zone: RawZone) -> None:
+    """Land, once each, all messages that the zone lacks. This is the way to catch up where offsets don't rise."""
+    zone.land(raw_messages(not_landed(records, zone).distinct()))
+
+
 def catch_up(records: DataFrame, zone: RawZone, landed_elsewhere: Iterable[DataFrame] = ()) -> None:
     """Land, once each, the messages beyond the highest offsets that have been landed.
 

@@ -15,15 +15,10 @@ from tickyard.operators.ordering import with_position
 from tickyard.session import materialize
 from tickyard.sources.tables import empty_table
 
-# Up to this many symbols their matrix (32 MB) is summed in one pass. Beyond it the matrix is never formed,
-# and each step of an iterative solver is a pass over the hours.
-DIRECT_SOLVE_SYMBOLS = 2048
 _LOADINGS = {"symbol": "string", "factor": "int", "eigenvalue": "double", "loading": "double"}
 
 
-def return_factors(
-    quotes: DataFrame, factors: int = 3, min_returns: int = 20, direct_solve_symbols: int = DIRECT_SOLVE_SYMBOLS
-) -> DataFrame:
+def return_factors(quotes: DataFrame, factors: int = 3, min_returns: int = 20) -> DataFrame:
     """Each symbol's loading on the strongest factors. An hour without a return counts as a return of 0.
 
     Symbols need ``min_returns`` returns that aren't all equal. A factor's loadings have length 1 and are
@@ -39,7 +34,7 @@ def return_factors(
     if width == 0:
         return empty_table(quotes.sparkSession, _LOADINGS)
     hours = materialize(_hour_vectors(join_lookup(returns, places, ["symbol"]), width))
-    values, vectors = _leading_eigenpairs(hours, width, min(factors, width), width <= direct_solve_symbols)
+    values, vectors = _leading_eigenpairs(hours, width, min(factors, width))
     vectors = vectors * np.where(vectors.sum(axis=0) < 0, -1, 1)
     place, factor = np.indices(vectors.shape).reshape(2, -1)
     loadings = pa.table(
@@ -63,13 +58,10 @@ def _hour_vectors(returns: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _leading_eigenpairs(hours: DataFrame, width: int, count: int, directly: bool) -> tuple[np.ndarray, np.ndarray]:
+def _leading_eigenpairs(hours: DataFrame, width: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """A truncated singular value decomposition of the standardised returns. The hours stay on the executors."""
     scaler = StandardScaler(inputCol="returns", outputCol="scores", withMean=True)
     scores = MLUtils.convertVectorColumnsFromML(scaler.fit(hours).transform(hours).select("scores"))
     matrix = RowMatrix(scores, numCols=width)
-    if directly:
-        products = matrix.computeGramianMatrix().toArray()
-        values, vectors = np.linalg.eigh(products / products[0, 0])
-        return values[::-1][:count], vectors[:, ::-1][:, :count]
     decomposition = matrix.computeSVD(count, rCond=0.0)
     return decomposition.s.toArray() ** 2 / (matrix.numRows() - 1), decomposition.V.toArray()

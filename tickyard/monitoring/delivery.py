@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tickyard.functions.offsets import WORD_BITS, distinct_offsets, offset_bits, offset_word
 from tickyard.functions.times import DAY, HOUR, MILLISECOND, SECOND, date_of_epoch_millis, floor_div, from_epoch
-from tickyard.landing.decode import value_bytes
+from tickyard.landing.decode import raw_messages, value_bytes
 from tickyard.landing.recovery import is_pending, with_landed_offset
+from tickyard.operators.lookup import with_is_known
 from tickyard.operators.ordering import where_previous
 from tickyard.schemas import MESSAGE_ID, TOPIC_PARTITION, TOPICS
 from tickyard.sources.tables import union_all, union_labelled
@@ -97,6 +98,14 @@ def offset_gaps(tables: Iterable[DataFrame]) -> DataFrame:
     )
 
 
+def missing_messages(records: DataFrame, tables: Iterable[DataFrame]) -> DataFrame:
+    """Like ``offset_gaps``, for topics whose offsets have holes: a gap for each usable record that no table has."""
+    held = union_all(table.select(*MESSAGE_ID) for table in tables)
+    absent = with_is_known(records, held, MESSAGE_ID, serial="kafka_offset").where("NOT is_known")
+    gap = ["kafka_offset AS first_missing", "kafka_offset AS last_missing", "1L AS missing_count"]
+    return raw_messages(absent).selectExpr(*TOPIC_PARTITION, *gap).distinct()
+
+
 def reconcile_stages(stages: Mapping[str, Iterable[DataFrame]]) -> DataFrame:
     """Count the messages of each topic and day by the stages that hold them, flagged as ``in_<stage>``."""
     sightings = union_labelled("stage", {stage: union_all(tables) for stage, tables in stages.items()})

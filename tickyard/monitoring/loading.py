@@ -1,13 +1,14 @@
 """Do the loads run on time, how much do they accept, and how long does a quote take to reach the warehouse?"""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickyard.functions.percentiles import approximate_percentiles
-from tickyard.functions.times import MILLISECOND, from_epoch, period_start, seconds_between
+from tickyard.functions.times import MILLISECOND, from_epoch, moment_or_now, period_start, seconds_between
 from tickyard.schemas import ALERTS, QUOTES
+from tickyard.session import materialize
 from tickyard.sources.tables import union_labelled
 from tickyard.streaming.ingest import LOAD_INTERVAL
 from tickyard.warehouse.convert import checked_rows
@@ -39,14 +40,17 @@ def success_rates(raw_quotes: DataFrame, raw_alerts: DataFrame) -> DataFrame:
     )
 
 
-def run_history(quotes: DataFrame, alerts: DataFrame, interval: timedelta = LOAD_INTERVAL) -> DataFrame:
-    """One row per table and turn of the load schedule in which rows were loaded.
+def run_history(
+    quotes: DataFrame, alerts: DataFrame, as_of: datetime | None = None, interval: timedelta = LOAD_INTERVAL
+) -> DataFrame:
+    """One row per table and turn of the load schedule in which rows were loaded, and for the turn of ``as_of``.
 
     ``overdue_rows`` were already in the raw zone two turns earlier, so they should have been loaded by now.
-    Together with a long ``idle_seconds`` since the table's previous load they mark a stalled loader.
+    Together with a long ``idle_seconds`` since the table's previous load they mark a stalled loader. A stall that
+    is still going on shows in the turn of ``as_of``, which then has no rows.
     """
     wait = seconds_between(F.col("ingested_at"), F.col("loaded_at"))
-    turns = (
+    turns = materialize(
         union_labelled("table_name", {QUOTES.table: quotes, ALERTS.table: alerts})
         .withColumn("run_start", period_start("loaded_at", interval))
         .groupBy("table_name", "run_start")
@@ -56,6 +60,11 @@ def run_history(quotes: DataFrame, alerts: DataFrame, interval: timedelta = LOAD
             F.max(wait).alias("longest_wait_seconds"),
         )
     )
+    current = turns.groupBy("table_name").agg(F.max("run_start").alias("last_run")).select(
+        "*", period_start(moment_or_now(as_of), interval).alias("run_start")
+    )
+    stalled = current.where("run_start > last_run").drop("last_run")
+    turns = turns.unionByName(stalled, allowMissingColumns=True).fillna(0, ["loaded_rows", "overdue_rows"])
     # The calendar bounds a table's turns, whatever the number of rows.
     previous = F.lag("run_start").over(Window.partitionBy("table_name").orderBy("run_start"))
     return turns.withColumn("idle_seconds", seconds_between(previous, F.col("run_start")))

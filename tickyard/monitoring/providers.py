@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickyard.feeds.live import PRIMARY, parse_responses
-from tickyard.feeds.series import HISTORY_PROVIDER, parse_series
+from tickyard.feeds.series import HISTORY_PROVIDER, RATE_LIMIT_KEY
 from tickyard.functions.times import HOUR, MINUTE, period_start
+from tickyard.operators.parsing import JsonObject
 
 
 def _is_too_many_requests() -> Column:
@@ -42,14 +43,15 @@ def failover_rates(responses: DataFrame) -> DataFrame:
 def call_rates(quote_responses: DataFrame, series_responses: DataFrame) -> DataFrame:
     """Per provider and day: the calls made, the busiest minute, and how often the provider's rate limit struck.
 
-    The live providers refuse with a status, the history provider with a note in an otherwise normal answer.
+    A provider refuses with status 429, or under any status with a body that has 429 as its code or holds a note.
     """
-    live = quote_responses.select("provider", "fetched_at", _is_too_many_requests().alias("is_limited"))
-    history = parse_series(series_responses).select(
-        F.lit(HISTORY_PROVIDER), "fetched_at", F.col("outcome") == "rate_limited"
-    )
+    calls = quote_responses.unionByName(series_responses.withColumn("provider", F.lit(HISTORY_PROVIDER)), True)
+    # A variant is present even where the key's value is null.
+    body = JsonObject(F.col("body"), {"code": "double", RATE_LIMIT_KEY: "variant"})
+    says_so = (body.number("code") == HTTPStatus.TOO_MANY_REQUESTS.value) | body[RATE_LIMIT_KEY].isNotNull()
     return (
-        live.union(history)
+        body.parse(calls)
+        .select("provider", "fetched_at", (_is_too_many_requests() | says_so).alias("is_limited"))
         .withColumn("minute", period_start("fetched_at", MINUTE))
         .groupBy("provider", "minute")
         .agg(F.count("*").alias("calls"), F.count_if("is_limited").alias("limited"))

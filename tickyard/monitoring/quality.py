@@ -1,15 +1,15 @@
 """Are the stored quotes sound, fresh and complete?"""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickyard.functions.market_hours import MARKET_CLOSE, MARKET_OPEN, TRADING_HOURS, in_session_time
+from tickyard.functions.market_hours import MARKET_CLOSE, MARKET_OPEN, TRADING_HOURS, in_session_time, is_weekday
 from tickyard.functions.offsets import distinct_offsets, offset_bits, offset_word
 from tickyard.functions.prices import finite
-from tickyard.functions.times import HOUR, MINUTE, moment_or_now, period_start, seconds_between
+from tickyard.functions.times import HOUR, SECOND, moment_or_now, period_start, seconds_between
 from tickyard.operators.bars import valid_quotes
 from tickyard.operators.lookup import join_lookup
 from tickyard.schemas import PRICES, TOPIC_PARTITION
@@ -117,32 +117,43 @@ def completeness(quotes: DataFrame, days: Sequence[date], hours: Sequence[int] =
 
 
 def availability(
-    quotes: DataFrame, days: Sequence[date], min_outage: timedelta = MIN_OUTAGE, target: float = AVAILABILITY_TARGET
+    quotes: DataFrame,
+    start: date | None = None,
+    end: date | None = None,
+    holidays: Collection[date] = (),
+    min_outage: timedelta = MIN_OUTAGE,
+    target: float = AVAILABILITY_TARGET,
 ) -> DataFrame:
-    """Uptime of the feed as a whole in the session of each of the days.
+    """Uptime of the feed as a whole in the session of each trading day, by default from the first quote to the last.
 
-    An outage is a stretch of clock minutes, ``min_outage`` or more of them, without a valid quote of any symbol.
+    An outage lasts ``min_outage`` or longer, from the open or a valid quote of any symbol to the next or the close.
     """
-    first_minute, end_minute = MARKET_OPEN // MINUTE, MARKET_CLOSE // MINUTE
-    quoted = (
+    time, day = F.col("event_ts"), F.col("trade_date")
+    # No outage fits inside a period of its own least length, so the periods' first and last quotes show them all.
+    periods = materialize(
         valid_quotes(quotes)
-        .where(in_session_time(F.col("event_ts")) & F.col("event_ts").cast("date").isin(list(days)))
-        .selectExpr("date(event_ts) AS trade_date", "hour(event_ts) * 60 + minute(event_ts) AS minute")
-        .distinct()
+        .withColumn("period", period_start(time, min_outage))
+        .groupBy(time.cast("date").alias("trade_date"), in_session_time(time).alias("in_session"), "period")
+        .agg(F.min(time).alias("first"), F.max(time).alias("last"))
     )
-    # A mark at each close ends the day's last outage, and keeps days without any quote in the report.
-    closes = quotes.sparkSession.range(1).select(F.explode(F.lit(list(days)).cast("array<date>")), F.lit(end_minute))
-    previous = F.lag("minute", default=first_minute - 1).over(Window.partitionBy("trade_date").orderBy("minute"))
-    silent = (F.col("minute") - previous - 1).cast("bigint")
+    span = periods.agg(F.coalesce(F.lit(start), F.min(day)), F.coalesce(F.lit(end), F.max(day))).toDF("start", "end")
+    days = span.where("start <= end").select(F.explode(F.sequence("start", "end")).alias("trade_date"))
+    bells = F.array(*(day.cast("timestamp_ntz") + F.lit(bell) for bell in (MARKET_OPEN, MARKET_CLOSE)))
+    marks = days.where(is_weekday(day) & ~day.isin(list(holidays))).select(day, F.explode(bells).alias("first"))
+    silence = seconds_between(F.lag("last").over(Window.partitionBy(day).orderBy("first", "last")), F.col("first"))
     return (
-        quoted.union(closes)
-        .withColumn("outage", F.when(silent >= min_outage / MINUTE, silent).otherwise(0))
-        .groupBy("trade_date")
+        marks.withColumns({"last": F.col("first"), "is_mark": F.lit(True)})
+        .unionByName(periods.where("in_session"), allowMissingColumns=True)
+        .withColumn("outage", F.when(silence >= min_outage / SECOND, silence).otherwise(0.0))
+        .groupBy(day)
         .agg(
+            F.bool_or("is_mark").alias("is_trading_day"),
             F.count_if(F.col("outage") > 0).alias("outages"),
-            F.sum("outage").alias("outage_minutes"),
-            F.max("outage").alias("longest_outage_minutes"),
+            F.sum("outage").alias("outage_seconds"),
+            F.max("outage").alias("longest_outage_seconds"),
         )
-        .withColumn("availability", 1 - F.col("outage_minutes") / (end_minute - first_minute))
+        .where("is_trading_day")
+        .drop("is_trading_day")
+        .withColumn("availability", 1 - F.col("outage_seconds") / ((MARKET_CLOSE - MARKET_OPEN) / SECOND))
         .withColumn("meets_target", F.col("availability") >= target)
     )

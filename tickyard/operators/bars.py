@@ -59,7 +59,8 @@ def mergeable_bars(quotes: DataFrame, length: timedelta) -> DataFrame:
         "bar_volume": F.sum("volume"),
         "quote_count": F.count("*"),
     }
-    return _as_bars(group_ends(with_bar_start(quotes, length), _TIME_FIRST, QUOTE_ORDER, QUOTE_ORDER, measures))
+    placed = with_bar_start(quotes, length)
+    return _as_bars(group_ends(placed, _TIME_FIRST, QUOTE_ORDER, QUOTE_ORDER, measures, small_groups=length < HOUR))
 
 
 def merge_bars(parts: DataFrame) -> DataFrame:

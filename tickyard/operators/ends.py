@@ -21,24 +21,25 @@ def group_ends(
     first: Sequence[str] = (),
     last: Sequence[str] = (),
     measures: Mapping[str, Column] | None = None,
+    small_groups: bool = False,
 ) -> DataFrame:
     """One row per group, with the structs ``first`` and ``last`` and the aggregates in ``measures``.
 
     ``first`` holds the columns of that name from the row that is least in them, and ``last`` those from the
     row that is greatest. If both are given they must start with the same column, which must not be null.
+    With ``small_groups`` a first pass would rule out too few rows to pay, so there is none.
     """
     ends = {name: (pick, order) for name, pick, order in (("first", F.min, first), ("last", F.max, last)) if order}
     measures, lead = measures or {}, (first or last)[0]
     rows = rows.withColumns({name: F.struct(*order) for name, (_, order) in ends.items()})
-    if planned_bytes(rows) >= settings.TWO_PASS_BYTES.of(rows):
+    if not small_groups and planned_bytes(rows) >= settings.TWO_PASS_BYTES.of(rows):
         leads = F.array(*(pick(lead) for pick, _ in ends.values()))
         groups = materialize(_aggregate(rows, keys, {"_leads": leads, **measures}))
-        if groups.count() * len(ends) <= settings.BROADCAST_HASHES.of(rows):
-            at_ends = possible_matches(rows, groups.withColumn(lead, F.explode("_leads")), [*keys, lead])
-            rows = at_ends.select(*keys, *ends)
-            if measures:
-                rows = rows.unionByName(groups, allowMissingColumns=True)
-                measures = {name: F.max(name) for name in measures}
+        wanted = groups.withColumn(lead, F.explode("_leads"))
+        rows = possible_matches(rows, wanted, [*keys, lead], groups.count() * len(ends)).select(*keys, *ends)
+        if measures:
+            rows = rows.unionByName(groups, allowMissingColumns=True)
+            measures = {name: F.max(name) for name in measures}
     return _aggregate(rows, keys, {**{name: pick(name) for name, (pick, _) in ends.items()}, **measures})
 
 

@@ -43,13 +43,14 @@ def with_is_known(rows: DataFrame, known: DataFrame, identity: Sequence[str], se
     return joined.select(*rows.columns, is_known.alias("is_known"))
 
 
-def possible_matches(rows: DataFrame, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that equal a wanted row in the columns, and very rarely another, without a shuffle.
+def possible_matches(rows: DataFrame, wanted: DataFrame, columns: Sequence[str], wanted_rows: int) -> DataFrame:
+    """The rows that equal a wanted row in the columns, and very rarely another.
 
-    One hash per wanted row is broadcast, so the caller must have counted them against BROADCAST_HASHES.
+    Up to BROADCAST_HASHES ``wanted_rows``, their hashes are broadcast and the rows aren't shuffled.
     """
     hashed = F.xxhash64(*columns)
-    return rows.join(F.broadcast(wanted.select(hashed.alias("_hash"))), hashed == F.col("_hash"), "left_semi")
+    method = "broadcast" if wanted_rows <= settings.BROADCAST_HASHES.of(rows) else "shuffle_hash"
+    return rows.join(wanted.select(hashed.alias("_hash")).hint(method), hashed == F.col("_hash"), "left_semi")
 
 
 def planned_bytes(table: DataFrame) -> int:

@@ -1,5 +1,6 @@
 """Parsing text once per row, and reading JSON objects whose fields can't be trusted to have the right type."""
 
+import secrets
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -12,6 +13,10 @@ from tickyard.schemas import Schema, ddl
 # The reader fills this field if any value doesn't fit its declared type.
 _MISFIT = "misfit"
 _READER_OPTIONS = {"allowSingleQuotes": False, "allowNonNumericNumbers": False, "columnNameOfCorruptRecord": _MISFIT}
+# The name of the frame around a document and of the mark after it. A document can't know it, and so can't forge it.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+# Without this setting a variant refuses a repeated key. With it the last value counts, as it does in from_json.
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 # What numbers, booleans, arrays and objects look like once the JSON reader has put them in a string field.
 _RENDERED_VALUE = r'\A(?:[-.\dE]+\z|true\z|false\z|["\[{])'
 # Doubles hold every whole number below this one exactly.
@@ -45,15 +50,16 @@ class JsonObject:
         """Prepare the rows for the accessors.
 
         ``from_json`` stops at the end of the first value and returns what it could read of a cut one. The
-        document is therefore set in a frame that counts its values, and whose last field is only reached if they
-        are whole. ``from_json`` also takes some syntax errors for misfits, which a strict parse tells apart.
+        document is therefore put in a list before a sealed mark, which is that list's second item only if the
+        document is exactly one whole value. ``from_json`` also takes some syntax errors for misfits, which a strict
+        parse of the document tells apart. For that parse the session is set to accept repeated keys.
         """
-        framed = F.concat(F.lit('{"values":['), self.document, F.lit('],"is_whole":true}'))
-        frame_type = f"values array<struct<{ddl(self.schema)}>>, is_whole boolean, {_MISFIT} string"
-        frame = F.col("_frame")
-        has_misfit = frame[_MISFIT].isNotNull()
-        is_one_value = frame["is_whole"] & (F.size(frame["values"]) == 1)
-        fields = F.when(is_one_value & (~has_misfit | F.try_parse_json(self.document).isNotNull()), frame["values"][0])
+        rows.sparkSession.conf.set(_REPEATED_KEYS_SETTING, True)
+        framed = F.concat(F.lit(f'{{"{_SEAL}":['), self.document, F.lit(f',{{"{_SEAL}":true}}]}}'))
+        frame_type = f"{_SEAL} array<struct<{ddl(self.schema)}, {_SEAL} boolean>>, {_MISFIT} string"
+        items, has_misfit = F.col("_frame")[_SEAL], F.col("_frame")[_MISFIT].isNotNull()
+        is_one_value = F.get(items, 1)[_SEAL]
+        fields = F.when(is_one_value & (~has_misfit | F.try_parse_json(self.document).isNotNull()), items[0])
         read = rows.withColumn("_frame", F.from_json(framed, frame_type, _READER_OPTIONS))
         return with_parsed(read, {"_json": fields, "_has_misfit": has_misfit}).drop("_frame")
 

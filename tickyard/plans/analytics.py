@@ -1,5 +1,6 @@
 """Named queries on trends, risk and portfolios."""
 
+from collections.abc import Collection
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickyard.analytics import portfolios, risk, trends
 from tickyard.functions.times import HOUR
 from tickyard.operators.bars import sliding_bars
-from tickyard.plans.parameters import FIRST_DAY, LAST_DAY
+from tickyard.plans.parameters import FAST_BARS, FIRST_DAY, LAST_DAY, SLOW_BARS
 from tickyard.sources.tables import read_table
 
 
@@ -43,6 +44,17 @@ def moving_average_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.moving_averages(_quotes(spark, data_dir))
 
 
+def trend_signal_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    fast_bars: Collection[int] = FAST_BARS,
+    slow_bars: Collection[int] = SLOW_BARS,
+) -> DataFrame:
+    """What trend following would have paid on each symbol for a grid of average lengths, beside holding it."""
+    return trends.backtest_trends(_quotes(spark, data_dir), fast_bars, slow_bars)
+
+
 def ema_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponentially weighted trend lines and volatility over each symbol's whole history."""
     return trends.exponential_trend(_quotes(spark, data_dir))

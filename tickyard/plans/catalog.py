@@ -1,14 +1,7 @@
-"""Looking up the named queries, and the DuckDB SQL that the tests hold them to.
-
-The SQL reads views named like the tables. In its files, ``{{name}}`` stands for the text of
-``sql/shared/name.sql``, and ``{{name value}}`` for that text with ``value`` in place of each ``$value``.
-"""
+"""Looking up the named queries."""
 
 import inspect
-import re
 from collections.abc import Callable
-from importlib.resources import files
-from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +10,6 @@ from tickyard.plans import alerts, analytics, dashboard, feeds, landing, models,
 Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (feeds, landing, warehouse, dashboard, alerts, analytics, monitoring, streams, models)
-_SQL = files("tickyard.plans") / "sql"
 
 
 def named_queries() -> dict[str, Query]:
@@ -28,26 +20,3 @@ def named_queries() -> dict[str, Query]:
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
-
-
-def stated_results() -> dict[str, str]:
-    """For each query whose whole result SQL can state: that SQL."""
-    return _statements(_SQL)
-
-
-def exact_figures() -> dict[str, str]:
-    """For each approximate or learned query: SQL for the exact figures that its result is judged by."""
-    return _statements(_SQL / "exact")
-
-
-def _statements(folder: Traversable) -> dict[str, str]:
-    entries = (entry for entry in folder.iterdir() if entry.name.endswith(".sql"))
-    return {entry.name.removesuffix(".sql"): _expand(entry.read_text()) for entry in entries}
-
-
-def _expand(sql: str) -> str:
-    def shared(mention: re.Match) -> str:
-        name, value = mention.groups()
-        return _expand((_SQL / "shared" / f"{name}.sql").read_text().strip().replace("$value", f"({value})"))
-
-    return re.sub(r"\{\{(\w+) ?(.*?)\}\}", shared, sql)

@@ -16,6 +16,12 @@ def dashboard_file_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled("raw_table", tiles)
 
 
+def dashboard_file_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price series of every raw file and symbol in time order, from quote and alert files alike."""
+    charts = {feed.raw_table: dashboard.file_chart(read_table(spark, data_dir, feed.raw_table)) for feed in FEEDS}
+    return union_labelled("raw_table", charts)
+
+
 def dashboard_symbol_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Starting price, current price, change and colour over each symbol's whole history."""
     return dashboard.symbol_tiles(read_table(spark, data_dir, "stock_quotes"))

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from tickyard.feeds import live, series
 from tickyard.feeds.watchlists import only_tracked
+from tickyard.functions.times import SECOND, from_epoch
+from tickyard.landing.decode import raw_messages
 from tickyard.plans.parameters import DAYS_BACK
-from tickyard.session import scratch_folder
-from tickyard.sources.tables import read_table
+from tickyard.schemas import ALERT_THRESHOLDS
+from tickyard.session import scratch_folder, side_by_side
+from tickyard.sources.tables import empty_table, read_table
 from tickyard.sources.topics import FolderTopics
 
 
@@ -34,6 +37,30 @@ def daily_history_publish(spark: SparkSession, data_dir: str, *, days_back: int
     return series.publish_daily_history(responses, _new_topics(spark), days_back).bars
 
 
+def shared_topic_publish(spark: SparkSession, data_dir: str, *, days_back: int = DAYS_BACK) -> DataFrame:
+    """Run the live and the history producer at the same time on one quote topic, and read the topic."""
+    topics = _new_topics(spark)
+
+    def live_producer() -> None:
+        no_rules = empty_table(spark, ALERT_THRESHOLDS)
+        live.publish_live_quotes(read_table(spark, data_dir, "quote_responses"), no_rules, topics)
+
+    def history_producer() -> None:
+        published = series.publish_daily_history(read_table(spark, data_dir, "series_responses"), topics, days_back)
+        published.store_rejected(scratch_folder(spark, "rejected"))
+
+    side_by_side(spark, [live_producer, history_producer])
+    return raw_messages(topics.read()).select(
+        "kafka_partition",
+        "kafka_offset",
+        "symbol",
+        from_epoch(F.col("event_ts").cast("bigint"), SECOND).alias("event_ts"),
+        "bar_date",
+        F.col("price").alias("close_price"),
+        "data_source",
+    )
+
+
 def intraday_latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest bar of each accepted one-minute series, as it would be published."""
     return series.publish_intraday_bars(read_table(spark, data_dir, "series_responses"), topics=None).bars

@@ -53,9 +53,9 @@ def load_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.success_rates(*read_raw_tables(spark, data_dir))
 
 
-def load_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_run_history(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Each ten-minute turn of the loader with its rows and their wait, so that stalls stand out."""
-    return loading.run_history(*read_warehouse_tables(spark, data_dir))
+    return loading.run_history(*read_warehouse_tables(spark, data_dir), as_of)
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +89,12 @@ def feed_availability(
     spark: SparkSession,
     data_dir: str,
     *,
-    start: date = FIRST_DAY,
-    end: date = LAST_DAY,
+    start: date | None = None,
+    end: date | None = None,
     holidays: Collection[date] = HOLIDAYS,
 ) -> DataFrame:
     """Uptime and outages of the whole feed on each trading day, against the target of 99.9%."""
-    return quality.availability(read_table(spark, data_dir, "stock_quotes"), trading_days(start, end, holidays))
+    return quality.availability(read_table(spark, data_dir, "stock_quotes"), start, end, holidays)
 
 
 def official_close_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,9 @@ CHART_SYMBOL = "QAVOLX"
 SCAN_DAY = date(2025, 1, 22)
 BACKFILL_START = date(2025, 1, 12)
 BACKFILL_END = date(2025, 1, 24)
+RESTORE_POINT = datetime(2025, 1, 13)
+FAST_BARS = (3, 5, 10)
+SLOW_BARS = (20, 35, 50)
 
 # Where the incremental jobs split their input into a first and a second run.
 SUMMARY_SPLIT = datetime(2025, 1, 8)

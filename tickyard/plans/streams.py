@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickyard.functions.times import DAY
 from tickyard.landing.decode import typed_alerts
 from tickyard.session import scratch_folder
 from tickyard.sources.tables import read_table, stream_table
@@ -12,9 +13,9 @@ from tickyard.streaming.quotes import DistinctQuotes, LatestPrices, LiveBars, Qu
 from tickyard.streaming.runner import wait_for
 
 
-def _drained(job_type: type, stream: DataFrame, *static_inputs: DataFrame) -> DataFrame:
+def _drained(job_type: type, stream: DataFrame, *static_inputs: DataFrame, **settings: object) -> DataFrame:
     folder = scratch_folder(stream.sparkSession, job_type.__name__)
-    job = job_type(stream.sparkSession, f"{folder}/output")
+    job = job_type(stream.sparkSession, f"{folder}/output", **settings)
     wait_for(job.start(stream, *static_inputs, f"{folder}/checkpoint", every=None))
     return job.read()
 
@@ -50,7 +51,8 @@ def stream_dedupe_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ohlc_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute price bars that late quotes correct."""
-    return _drained(LiveBars, stream_table(spark, data_dir, "stock_quotes"))
+    # Weeks of quotes arrive at once here, and nothing after them, so a folder for each hour would gain nothing.
+    return _drained(LiveBars, stream_table(spark, data_dir, "stock_quotes"), folder_span=DAY)
 
 
 def stream_quote_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

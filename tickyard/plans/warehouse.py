@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from tickyard.deployment import Deployment
 from tickyard.functions.times import timestamp_literal
-from tickyard.plans.parameters import AS_OF, BACKFILL_END, BACKFILL_START, BARS_SPLIT, SUMMARY_SPLIT
+from tickyard.plans.parameters import AS_OF, BACKFILL_END, BACKFILL_START, BARS_SPLIT, RESTORE_POINT, SUMMARY_SPLIT
 from tickyard.schemas import ALERTS, FEEDS, MESSAGE_ID, QUOTES, Feed
 from tickyard.session import scratch_folder, side_by_side
 from tickyard.sources.raw_zone import RawZone
-from tickyard.sources.tables import read_raw_tables, read_table, read_warehouse_tables, union_labelled
+from tickyard.sources.tables import read_raw_tables, read_table, read_warehouse_tables, stream_table, union_labelled
 from tickyard.streaming.ingest import start_loading
 from tickyard.streaming.runner import wait_for
-from tickyard.warehouse import daily_bars, loads, upkeep, views
+from tickyard.warehouse import daily_bars, loads, restore, upkeep, views
 from tickyard.warehouse.store import Warehouse
 
 
@@ -99,8 +99,8 @@ def scheduled_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     zone, warehouse = RawZone(spark, scratch_folder(spark, "raw")), _new_warehouse(spark)
     for feed in FEEDS:
         zone.import_rows(feed, read_table(spark, data_dir, feed.raw_table))
-    half_of_the_files = (len(zone.read(QUOTES).inputFiles()) + 1) // 2
-    wait_for(*start_loading(zone, warehouse, scratch_folder(spark, "checkpoint"), None, half_of_the_files))
+    half_of_the_files = zone.files(QUOTES).count() // 2 + 1
+    wait_for(start_loading(zone, warehouse, scratch_folder(spark, "checkpoint"), None, half_of_the_files))
     loaded = union_labelled("target", {feed.name: warehouse.table(feed).read() for feed in FEEDS})
     return loaded.groupBy("target", "symbol", F.col("event_date").alias("trade_date")).agg(
         F.count("*").alias("loaded_rows"),
@@ -109,6 +109,14 @@ def scheduled_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warehouse_disaster_recovery(
+    spark: SparkSession, data_dir: str, *, restore_point: datetime = RESTORE_POINT
+) -> DataFrame:
+    """Rebuild the quote table from a restore point, the raw zone and the log, and give each message's origin."""
+    sources = (read_table(spark, data_dir, name) for name in (QUOTES.table, QUOTES.raw_table, "topic_records"))
+    return restore.rebuild_quotes(_new_warehouse(spark), *sources, restore_point)
+
+
 def polls_to_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from provider responses to the warehouse, and read each symbol's latest price."""
     deployment = Deployment(spark, scratch_folder(spark, "deployment"))
@@ -132,10 +140,11 @@ def ohlc_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_summary_refresh(spark: SparkSession, data_dir: str, *, split_at: datetime = SUMMARY_SPLIT) -> DataFrame:
     """Store the daily summary of the earlier loads, fold in the later ones, and show what that changed."""
-    quotes, path = read_table(spark, data_dir, "stock_quotes"), scratch_folder(spark, "summary")
-    upkeep.refresh_daily_summary(quotes, path, loaded_before=split_at)
+    quotes, path = stream_table(spark, data_dir, "stock_quotes"), scratch_folder(spark, "summary")
+    is_earlier = F.col("loaded_at") < timestamp_literal(split_at)
+    upkeep.refresh_daily_summary(quotes.where(is_earlier), path, "earlier")
     return (
-        upkeep.refresh_daily_summary(quotes, path)
+        upkeep.refresh_daily_summary(quotes.where(~is_earlier), path, "later")
         .read()
         .withColumn("refresh_action", upkeep.refresh_action(split_at))
         .drop("first_loaded_at", "last_loaded_at")

@@ -1,32 +1,34 @@
 """Plain partitioned Parquet folders that only grow, with appends that are safe to repeat."""
 
-import secrets
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickyard import settings
+from tickyard.functions.times import floor_div
 from tickyard.operators.lookup import join_lookup, possible_matches, with_is_known
 from tickyard.sources.batches import Batch
 from tickyard.sources.files import Folder
 from tickyard.sources.layout import Layout
 
-# Hadoop stages a job's files in a folder named after this number, which is 0 unless it is set. With a
-# number of its own, an append can't publish the files that a killed job left staged.
-_STAGING_OPTION = "mapreduce.job.application.attempt.id"
+# A scan is given at most this many ranges of the clock. Beyond that, the nearest ones are joined.
+_MAX_RANGES = 64
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that any Parquet reader can read. It takes one writer at a time.
+    """A table that any Parquet reader can read. Writers may overlap, unless they bring the same rows.
 
     ``identity`` names the columns by which a row is recognised. If one of them numbers the rows consecutively,
     naming it as ``serial`` makes comparing rows much cheaper.
 
     ``clock`` is a column that is the same in all copies of a row and rises with time, so that each file covers
-    a short stretch of it. It must hold integers: Spark doesn't skip files by zoneless timestamps.
+    a short stretch of it. It must hold integers: Spark doesn't skip files by zoneless timestamps. Where rows can
+    be late, ``clock_step`` cuts the clock into buckets, and only those that new rows fall in are searched.
     """
 
     spark: SparkSession
@@ -35,9 +37,10 @@ class AppendTable:
     identity: Sequence[str]
     clock: str
     serial: str | None = None
+    clock_step: int | None = None
 
     def is_empty(self) -> bool:
-        return not Folder(self.spark, self.path).names()
+        return Folder(self.spark, self.path).is_empty()
 
     def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
         """The paths of those of the named partitions that exist, or of the whole table."""
@@ -58,7 +61,7 @@ class AppendTable:
         rows = self.layout.conform(rows)
         if not self.is_empty():
             rows = self._not_stored(rows, rows if scope is None else scope)
-        self._append(rows)
+        self.append(rows)
 
     def append_batch(self, rows: DataFrame, batch: Batch, stamps: Mapping[str, Column] | None = None) -> None:
         """Append a stream's batch exactly once, keeping rows that are repeated within it.
@@ -67,30 +70,44 @@ class AppendTable:
         earlier attempt wrote is subtracted. ``stamps`` are further columns that may differ between attempts.
         """
         if batch.may_be_repeat and not self.is_empty():
-            stored, _ = self._stored_near(rows)
+            stored, _ = self.stored_near(rows)
             written = stored.where(F.col("batch_key") == batch.key).select(*rows.columns)
             if not written.isEmpty():
                 rows = rows.exceptAll(written)
-        self._append(rows.withColumns({**(stamps or {}), "batch_key": F.lit(batch.key)}))
+        self.append(rows.withColumns({**(stamps or {}), "batch_key": F.lit(batch.key)}))
 
-    def _append(self, rows: DataFrame) -> None:
-        writer = self.layout.arrange(rows).write.option(_STAGING_OPTION, secrets.randbits(31))
-        writer.partitionBy(*self.layout.partition_by).mode("append").parquet(self.path)
+    def stored_near(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The stored rows in the same partitions and stretches of the clock, and the number of rows given.
+
+        File statistics rule out nearly all of a large table.
+        """
+        clock = F.col(self.clock)
+        bucket = [floor_div(clock, self.clock_step)] if self.clock_step else []
+        extent = F.min(clock).alias("low"), F.max(clock).alias("high"), F.count("*").alias("rows")
+        touched = rows.groupBy(self.layout.partition().alias("folder"), *bucket).agg(*extent).collect()
+        spans = _joined([(part.low, part.high) for part in touched if part.low is not None])
+        is_near = reduce(or_, (clock.between(*span) for span in spans), clock.isNull())
+        return self.read({part.folder for part in touched}).where(is_near), sum(part.rows for part in touched)
+
+    def append(self, rows: DataFrame) -> None:
+        """Append the rows without looking at what is stored."""
+        with Folder(self.spark, self.path).staging() as staged:
+            self.layout.arrange(rows).write.partitionBy(*self.layout.partition_by).parquet(staged)
 
     def _not_stored(self, rows: DataFrame, scope: DataFrame) -> DataFrame:
         scope = self.layout.conform(scope, only=[*self.identity, self.clock, *self.layout.partition_by])
-        stored, new_rows = self._stored_near(scope)
+        stored, new_rows = self.stored_near(scope)
         if self.serial:
             return with_is_known(rows, stored, self.identity, self.serial).where("NOT is_known")
         if new_rows <= settings.BROADCAST_HASHES.of(rows):
-            stored = possible_matches(stored, scope, self.identity)
+            stored = possible_matches(stored, scope, self.identity, new_rows)
         return join_lookup(rows, stored.select(*self.identity).distinct(), self.identity, "left_anti")
 
-    def _stored_near(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """The stored rows in the same partitions and clock range, and the number of rows given.
 
-        File statistics rule out nearly all of a large table.
-        """
-        clock, partitions = F.col(self.clock), F.collect_set(self.layout.partition())
-        low, high, touched, count = rows.agg(F.min(clock), F.max(clock), partitions, F.count("*")).first()
-        return self.read(touched).where(clock.between(low, high) | clock.isNull()), count
+def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """At most _MAX_RANGES ranges that cover the spans and leave out the widest gaps between them."""
+    lows, highs = sorted(low for low, _ in spans), sorted(high for _, high in spans)
+    gaps = [(high, low) for high, low in zip(highs, lows[1:]) if low > high + 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1])
+    edges = [*lows[:1], *(edge for gap in widest for edge in gap), *highs[-1:]]
+    return list(zip(edges[::2], edges[1::2]))

@@ -1,10 +1,13 @@
 """The few file system calls that Spark's readers and writers don't offer, on any Hadoop file system."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 def parquet_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """The uri, name and size of every finished Parquet file anywhere below the folders. No file is opened."""
@@ -15,7 +18,7 @@ def parquet_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
 
 
 class Folder:
-    """A folder that need not exist yet. Nothing here deletes or overwrites."""
+    """A folder that need not exist yet. Nothing here overwrites, and only its own staging folders are deleted."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -42,7 +45,42 @@ class Folder:
         if not self._files.exists(self._path):
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+    def is_empty(self) -> bool:
+        """Whether nothing visible is inside. The search ends at the first visible entry."""
+        if self._files.exists(self._path):
+            entries = self._files.listStatusIterator(self._path)
+            while entries.hasNext():
+                if not entries.next().getPath().getName().startswith(_HIDDEN):
+                    return False
+        return True
+
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """A new hidden folder, whose files move to the same places in this one if the block succeeds.
+
+        Jobs that write straight to one folder share its ``_temporary``, which the first to end removes together
+        with the others' files.
+        """
+        staged = self._child(f"_staging-{uuid.uuid4().hex}")
+        try:
+            yield staged.toString()
+            self._move_contents(staged, self._path)
+        finally:
+            self._files.delete(staged, True)
+
+    def _move_contents(self, source, target) -> None:
+        for entry in self._files.listStatus(source):
+            path = entry.getPath()
+            if (name := path.getName()).startswith(_HIDDEN):
+                continue
+            place = self._path_type(target, name)
+            if entry.isDirectory():
+                self._files.mkdirs(place)
+                self._move_contents(path, place)
+            elif not self._files.rename(path, place):
+                raise OSError(f"Could not move a new file to {place.toString()}.")
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))

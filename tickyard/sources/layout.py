@@ -15,6 +15,8 @@ from tickyard.sources.tables import empty_table
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 CLUSTERS = 8
 EVENT_FILING = {"event_date": "date", "event_second": "bigint"}
+# Tables that are filed so are searched by the hour.
+EVENT_STEP = 3600
 
 
 def with_event_filing(rows: DataFrame) -> DataFrame:
@@ -27,8 +29,8 @@ def with_event_filing(rows: DataFrame) -> DataFrame:
 class Layout:
     """Columns, partition folders and the order of rows within a file.
 
-    Partition columns hold calendar values or fixed words, so the number of partitions doesn't grow with the
-    number of rows and their folder names need no escaping.
+    Partition columns hold calendar values, fixed words or large blocks of serial numbers, so there are few
+    partitions for the number of rows and their folder names need no escaping.
 
     With ``rebalance`` a write shuffles the rows into few large files. Tables whose rows arrive in time order
     go without: each of their tasks only meets a partition or two anyway. A large write also deals the

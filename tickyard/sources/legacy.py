@@ -2,79 +2,74 @@
 
 A writer that infers types per file stores a time as integer in one file, as double in the next and as text
 in a third, and leaves out columns it had no values for. Spark can neither merge nor read such a folder as
-one table. Here the files are grouped by their footers, and each group is read and converted on its own.
+one table. Here the executors open each file with its own schema, and hand each value on in a column for its type.
 """
 
-import hashlib
 from collections.abc import Iterator, Mapping
-from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType, TimestampType
 
 from tickyard.functions.text_forms import FROM_TEXT
-from tickyard.functions.times import MICROSECOND, SECOND, from_epoch
-from tickyard.schemas import MESSAGE_FIELDS, Schema
+from tickyard.functions.times import SECOND, from_epoch
+from tickyard.schemas import MESSAGE_FIELDS, Schema, ddl
 from tickyard.sources.files import parquet_files
-from tickyard.sources.tables import empty_table, read_parquet, union_all
+from tickyard.sources.tables import read_parquet
 
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
+# The types that values are handed on in, each with its Arrow form and the test for the stored types it takes.
+_CARRIERS = {
+    "bigint": (pa.int64(), pa.types.is_integer),
+    "double": (pa.float64(), pa.types.is_floating),
+    "timestamp_ntz": (pa.timestamp("us"), pa.types.is_timestamp),
+    "date": (pa.date32(), pa.types.is_date),
+    "string": (pa.string(), lambda stored: not pa.types.is_nested(stored)),
+}
 
 
 def read_mixed_parquet(
     spark: SparkSession, path: str, schema: Schema, renames: Mapping[str, str] = MESSAGE_FIELDS
 ) -> DataFrame:
     """All rows of the ``*.parquet`` files below a folder, in one schema. What a file lacks is null."""
-    groups = [spark.read.parquet(*files).withColumnsRenamed(renames) for files in files_by_schema(spark, path)]
-    return union_all(_converted(group, schema) for group in groups) if groups else empty_table(spark, schema)
+    slots = {f"{name}_as_{carrier}": carrier for name in schema for carrier in _CARRIERS}
 
+    def slotted(rows: pa.RecordBatch) -> pa.RecordBatch:
+        columns = {slot: pa.nulls(len(rows), _CARRIERS[carrier][0]) for slot, carrier in slots.items()}
+        for name, values in zip(map(str.lower, rows.schema.names), rows.columns):
+            carrier = next((carrier for carrier, (_, takes) in _CARRIERS.items() if takes(values.type)), None)
+            if (slot := f"{renames.get(name, name)}_as_{carrier}") in columns:
+                columns[slot] = values.cast(columns[slot].type, safe=False)
+        return pa.record_batch(columns)
 
-def migrate_legacy_folder(spark: SparkSession, source: str, target: str, schema: Schema) -> DataFrame:
-    """Write a legacy folder's rows to a new folder with one fixed schema, and return that table."""
-    read_mixed_parquet(spark, source, schema).write.parquet(target)
-    return read_parquet(spark, target, schema)
-
-
-def files_by_schema(spark: SparkSession, path: str) -> list[list[str]]:
-    """The names of the files, grouped by schema. Executors read the footers, and nothing but the footers."""
+    def read(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in files for uri in batch["uri"].to_pylist()):
+            store, name = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+            with pyarrow.parquet.ParquetFile(name, filesystem=store, coerce_int96_timestamp_unit="us") as file:
+                yield from map(slotted, file.iter_batches(use_threads=False))
 
-    def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shapes = []
-            for uri in batch["uri"].to_pylist():
-                store, name = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-                columns = pyarrow.parquet.read_schema(name, filesystem=store)
-                described = sorted((column.name, str(column.type)) for column in columns)
-                shapes.append(hashlib.sha256(repr(described).encode()).hexdigest())
-            yield batch.append_column("shape", pa.array(shapes, pa.string()))
+    def column(name: str) -> Column:
+        return F.coalesce(*(_convert(F.col(f"{name}_as_{found}"), found, schema[name]) for found in _CARRIERS))
 
-    footers = parquet_files(spark, [path]).select("uri").mapInArrow(fingerprints, "uri string, shape string")
-    groups: dict[str, list[str]] = {}
-    for uri, shape in footers.collect():
-        groups.setdefault(shape, []).append(unquote(uri))
-    return list(groups.values())
+    rows = parquet_files(spark, [path]).select("uri").mapInArrow(read, ddl(slots))
+    return rows.select(*(column(name).alias(name) for name in schema))
 
 
-def _converted(rows: DataFrame, schema: Schema) -> DataFrame:
-    found = {column.name.lower(): column.dataType for column in rows.schema}
-    return rows.select(*(_convert(F.col(name), found.get(name), kind).alias(name) for name, kind in schema.items()))
+def migrate_legacy_folder(spark: SparkSession, source: str, target: str, schema: Schema) -> DataFrame:
+    """Write a legacy folder's rows to a new folder with one fixed schema, and return that table."""
+    read_mixed_parquet(spark, source, schema).write.parquet(target)
+    return read_parquet(spark, target, schema)
 
 
-def _convert(value: Column, found: DataType | None, wanted: str) -> Column:
-    if found is None:
-        return F.lit(None).cast(wanted)
-    if wanted == "timestamp_ntz" and isinstance(found, NumericType):
+def _convert(value: Column, found: str, wanted: str) -> Column:
+    numbers = ("bigint", "double")
+    if wanted == "timestamp_ntz" and found in numbers:
         return F.when(value.between(*_EPOCH_RANGE), from_epoch(F.floor(value), SECOND))
-    if wanted == "timestamp_ntz" and isinstance(found, TimestampType):
-        return from_epoch(F.unix_micros(value), MICROSECOND)
-    if wanted in FROM_TEXT and isinstance(found, StringType):
+    if wanted in FROM_TEXT and found == "string":
         return FROM_TEXT[wanted](value)
-    if wanted == "date" and isinstance(found, NumericType):
-        # A column of nothing but nulls is stored as integers, which have no cast to dates.
+    if "string" not in (found, wanted) and (found in numbers) == (wanted in ("date", "timestamp_ntz")):
         return F.lit(None).cast(wanted)
     return value.try_cast(wanted)

@@ -3,17 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickyard.functions.times import iso_text, utc_now
+from tickyard.operators.lookup import join_lookup
 from tickyard.schemas import ALERTS, MESSAGE_ID, QUOTES, RAW_ROW_ID, Feed, ddl
 from tickyard.sources.append_table import AppendTable
 from tickyard.sources.batches import Batch
-from tickyard.sources.files import Folder, parquet_files
+from tickyard.sources.files import parquet_files
 from tickyard.sources.layout import Layout
+from tickyard.sources.tables import empty_table
 from tickyard.sources.versioned_table import VersionedTable
 
 # Text, so that months and days keep their leading zero.
@@ -21,11 +22,13 @@ _DAY_FOLDERS = {"year": "string", "month": "string", "day": "string"}
 # Both feeds share one fixed file schema, so one write lands both. price is the message's main price as a number.
 _FILE_COLUMNS = {**QUOTES.raw_schema, **ALERTS.raw_schema, "price": "double", "batch_key": "string"}
 _LAYOUT = Layout({**_FILE_COLUMNS, "feed": "string", **_DAY_FOLDERS}, ["feed", *_DAY_FOLDERS], rebalance=False)
+# What a row keeps of its landing: the batch, and in the first row of each small file that file's name.
+_LANDING = {"batch_key": "string", "opens_file": "string"}
 
 
 def raw_days_table(spark: SparkSession, path: str, feed: Feed) -> VersionedTable:
-    """A feed's raw rows in one replaceable folder per day, each with the name of the file it landed in."""
-    layout = Layout({**feed.raw_schema, "landed_file": "string"}, ["folder_date"], sort_by=["symbol", "raw_id"])
+    """A feed's raw rows in one replaceable folder per day."""
+    layout = Layout({**feed.raw_schema, **_LANDING}, ["folder_date"], sort_by=["symbol", "raw_id"])
     return VersionedTable(spark, f"{path}/{feed.raw_table}", layout)
 
 
@@ -60,25 +63,37 @@ class RawZone:
 
     def read(self, feed: Feed, days: Sequence[date] | None = None) -> DataFrame:
         """A feed's raw rows with their year, month and day. Folders of other days aren't even listed."""
-        rows, paths = self._compacted_rows(feed, days).withColumns(_day_folders()), self._folders(feed, days)
-        if self.compacted(feed).partitions():
-            paths = [unquote(file.uri) for file in self.flush_files(feed, days).where("NOT is_replaced").collect()]
-        return rows.unionByName(_raw_rows(_LAYOUT.read(self.spark, self.path, paths), feed)) if paths else rows
+        rows = self._compacted_rows(feed, days).withColumns(_day_folders())
+        if not self.compacted(feed).partitions():
+            return rows.unionByName(self._small_rows(feed, self._folders(feed, days)).drop("name"))
+        day_folder = F.regexp_extract("uri", r"/(feed=[^/]+/year=[^/]+/month=[^/]+/day=[^/]+)/[^/]+$", 1)
+        open_days = self.flush_files(feed, days).where("NOT is_replaced").agg(F.collect_set(day_folder)).first()[0]
+        if not open_days:
+            return rows
+        small = self._small_rows(feed, self.landed.folders(open_days))
+        return rows.unionByName(join_lookup(small, self._replaced(feed, days), ["name"], "left_anti").drop("name"))
+
+    def files(self, feed: Feed, days: Sequence[date] | None = None) -> DataFrame:
+        """The uri, name and size of a feed's small files."""
+        return parquet_files(self.spark, self._folders(feed, days))
 
     def flush_files(self, feed: Feed, days: Sequence[date] | None = None) -> DataFrame:
         """A feed's small files. Once loaded, one that ``is_replaced`` by compacted files can be removed."""
-        replaced = self._compacted_rows(feed, days).selectExpr("landed_file AS name", "true AS is_replaced").distinct()
-        files = parquet_files(self.spark, self._folders(feed, days))
-        return files.join(replaced, "name", "left").fillna({"is_replaced": False})
-
-    def read_stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
-        """A feed's raw rows as their files land, in whichever day's folder."""
-        folder = f"{self.path}/feed={feed.data_type}"
-        Folder(self.spark, folder).create()
-        reader = self.spark.readStream.schema(ddl({**_FILE_COLUMNS, **_DAY_FOLDERS}))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return _raw_rows(reader.option("pathGlobFilter", "*.parquet").parquet(folder), feed)
+        replaced = self._replaced(feed, days).withColumn("is_replaced", F.lit(True))
+        return self.files(feed, days).join(replaced, "name", "left").fillna({"is_replaced": False})
+
+    def read_files(self, feed: Feed, paths: Sequence[str], skip_unreadable: bool = False) -> DataFrame:
+        """The raw rows in some of a feed's files or folders, each with the ``name`` of its file."""
+        options = {"basePath": self.path, "pathGlobFilter": "*.parquet", "ignoreCorruptFiles": skip_unreadable}
+        return _raw_rows(self.spark.read.schema(ddl(_LAYOUT.schema)).options(**options).parquet(*paths), feed)
+
+    def _small_rows(self, feed: Feed, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, {**feed.raw_schema, **_LANDING, **_DAY_FOLDERS, "name": "string"})
+        return self.read_files(feed, folders)
+
+    def _replaced(self, feed: Feed, days: Sequence[date] | None) -> DataFrame:
+        return self._compacted_rows(feed, days).where("opens_file IS NOT NULL").selectExpr("opens_file AS name")
 
     def _folders(self, feed: Feed, days: Sequence[date] | None) -> list[str]:
         root = f"feed={feed.data_type}"
@@ -104,6 +119,7 @@ def _raw_rows(files: DataFrame, feed: Feed) -> DataFrame:
     origin = {
         "raw_id": F.coalesce("raw_id", "_metadata.row_index"),
         "file_path": F.coalesce("file_path", F.concat_ws("/", F.lit(f"raw/{feed.data_type}"), *folders, name)),
-        "landed_file": name,
+        "opens_file": F.when(F.col("_metadata.row_index") == 0, name),
+        "name": name,
     }
-    return files.withColumns(origin).select(*feed.raw_schema, "landed_file", *_DAY_FOLDERS)
+    return files.withColumns(origin).select(*feed.raw_schema, *_LANDING, *_DAY_FOLDERS, "name")

@@ -30,17 +30,20 @@ def read_warehouse_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]
     return [read_table(spark, data_dir, feed.table) for feed in FEEDS]
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """A file, or the files below a folder as they arrive, as a stream."""
+def stream_parquet(spark: SparkSession, path: str, schema: Schema, batch_limit: int | None = None) -> DataFrame:
+    """A file, or the files below a folder as they arrive, as a stream of at most ``batch_limit`` files a batch."""
     if Folder(spark, path).is_file():
         # A file stream takes folders and patterns only; the braces make a pattern of the file's name.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", True).parquet(path)
+    limit = {"maxFilesPerTrigger": batch_limit} if batch_limit else {}
+    # By default Spark passes over a file that is dated more than a week before the newest it has seen.
+    reader = spark.readStream.schema(ddl(schema)).options(recursiveFileLookup=True, maxFileAge="36500d", **limit)
+    return reader.parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, f"{data_dir}/{name}.parquet", TABLES[name])
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_limit: int | None = None) -> DataFrame:
+    return stream_parquet(spark, f"{data_dir}/{name}.parquet", TABLES[name], batch_limit)
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tickyard.functions.offsets import serial_block
 from tickyard.schemas import MESSAGE_ID, TOPIC_RECORDS, TOPICS, ddl
 from tickyard.sources.append_table import AppendTable
 from tickyard.sources.batches import Batch
@@ -19,19 +20,21 @@ KAFKA_SCHEME = "kafka://"
 # A long backlog in one topic partition is read by several tasks of at most this many records.
 KAFKA_RECORDS_PER_TASK = 1_000_000
 
-_TOPIC_LAYOUT = Layout({**TOPIC_RECORDS, "batch_key": "string"}, rebalance=False)
+_TOPIC_LAYOUT = Layout({**TOPIC_RECORDS, "batch_key": "string", "block": "bigint"}, ["block"])
 
 
 @dataclass(frozen=True)
 class FolderTopics:
-    """Records as Parquet files anywhere below a folder; new ones go to a subfolder for each topic.
+    """Records as Parquet files anywhere below a folder; new ones go to a subfolder by topic and block of offsets.
 
     There is no broker to number the records. They keep the partition and offset that their producer gave
-    them, and a record that is already there isn't published again.
+    them, and a record that is already there isn't published again. Offsets may therefore have holes and arrive
+    in any order. Several producers can publish at the same time.
     """
 
     spark: SparkSession
     path: str
+    numbers_records = False
 
     def read(self) -> DataFrame:
         """All records that are there now."""
@@ -46,7 +49,7 @@ class FolderTopics:
         """Add the records, each once. A stream gives its ``batch`` and so keeps records that it repeats."""
         path = f"{self.path}/{topic}"
         table = AppendTable(self.spark, path, _TOPIC_LAYOUT, MESSAGE_ID, clock="kafka_offset", serial="kafka_offset")
-        rows = records.withColumn("kafka_topic", F.lit(topic))
+        rows = records.withColumns({"kafka_topic": F.lit(topic), "block": serial_block()})
         if batch:
             table.append_batch(rows, batch)
         else:
@@ -63,6 +66,7 @@ class KafkaTopics:
 
     spark: SparkSession
     servers: str
+    numbers_records = True
 
     def read(self) -> DataFrame:
         """All records that the brokers still retain."""

@@ -17,7 +17,9 @@ from tickyard.schemas import ALERTS
 from tickyard.session import materialize
 from tickyard.sources.append_table import AppendTable
 from tickyard.sources.batches import Batch
+from tickyard.sources.files import Folder
 from tickyard.sources.layout import Layout
+from tickyard.sources.rule_book import RuleBook
 from tickyard.sources.topics import Topics
 from tickyard.sources.versioned_table import VersionedTable
 from tickyard.streaming import runner
@@ -50,6 +52,25 @@ def start_price_alerts(
     return runner.start(live_quotes(records).select(*_QUOTE_COLUMNS, "kafka_timestamp"), write, checkpoint, every)
 
 
+def start_versioned_alerts(
+    records: DataFrame, rules: RuleBook, topics: Topics, checkpoint: str, every: timedelta | None = ALERT_INTERVAL
+) -> StreamingQuery:
+    """Like ``start_price_alerts``, under the rules in force when a batch arrives. Alerts name their ``rule_version``.
+
+    Each batch notes its version first, so that it is judged by the same rules if it has to be run again.
+    """
+    versions = Folder(records.sparkSession, f"{checkpoint}/rule-versions")
+
+    def write(quotes: DataFrame, batch: Batch) -> None:
+        if not versions.holds(note := str(batch.number)):
+            versions.publish_text(note, str(rules.version()))
+        version = int(versions.read_text(note))
+        alerts = raise_alerts(quotes, rules.read(version)).withColumn("rule_version", F.lit(version))
+        topics.publish(ALERTS.topic, as_records(alerts, alert_message("rule_version")), batch)
+
+    return runner.start(live_quotes(records).select(*_QUOTE_COLUMNS, "kafka_timestamp"), write, checkpoint, every)
+
+
 @dataclass(frozen=True)
 class BandCrossings:
     """A notice for each time that a symbol leaves or re-enters its band, following its quotes by offset.

@@ -1,36 +1,40 @@
-"""The three always-on hops: from the providers to the topics, on to the raw zone, and into the warehouse."""
+"""The always-on hops from the topics to the raw zone, and from there into the warehouse."""
 
+import logging
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickyard.feeds.live import publish_live_quotes
 from tickyard.landing.decode import raw_messages
-from tickyard.schemas import FEEDS, Feed
+from tickyard.landing.recovery import not_landed
+from tickyard.schemas import FEEDS
+from tickyard.session import side_by_side
+from tickyard.sources.batches import Batch
 from tickyard.sources.raw_zone import RawZone
-from tickyard.sources.topics import Topics
 from tickyard.streaming import runner
-from tickyard.warehouse.loads import load
+from tickyard.warehouse.file_loader import FILES_PER_LOAD, FileLoader
 from tickyard.warehouse.store import Warehouse
 
-PUBLISH_INTERVAL = timedelta(seconds=5)
+log = logging.getLogger(__name__)
+
 LANDING_INTERVAL = timedelta(seconds=60)
 LOAD_INTERVAL = timedelta(minutes=10)
 
 
-def start_publishing(
-    responses: DataFrame, rules: DataFrame, topics: Topics, checkpoint: str, every: timedelta | None = PUBLISH_INTERVAL
-) -> StreamingQuery:
-    """Publish quotes and alerts as provider responses are logged. Failover chooses among the responses of a batch."""
-    return runner.start(responses, lambda logged, _: publish_live_quotes(logged, rules, topics), checkpoint, every)
-
-
 def start_landing(
     records: DataFrame, zone: RawZone, checkpoint: str, every: timedelta | None = LANDING_INTERVAL
 ) -> StreamingQuery:
-    """Land both topics in the raw zone. Every delivered record lands exactly once, also across restarts."""
-    return runner.start(raw_messages(records), zone.land, checkpoint, every)
+    """Land both topics in the raw zone. Every delivered record lands exactly once, also across restarts.
+
+    Messages that a catch-up has landed, or a stream whose checkpoint was lost, are passed over.
+    """
+
+    def land(delivered: DataFrame, batch: Batch) -> None:
+        zone.land(raw_messages(not_landed(delivered, zone, batch.stream_id)), batch)
+
+    return runner.start(records, land, checkpoint, every)
 
 
 def start_loading(
@@ -39,12 +43,22 @@ def start_loading(
     checkpoint: str,
     every: timedelta | None = LOAD_INTERVAL,
     files_per_batch: int | None = None,
-) -> list[StreamingQuery]:
-    """Load each raw file once as it appears, in one stream per feed."""
+) -> StreamingQuery:
+    """In each turn, load the raw files of both feeds that haven't been taken yet.
+
+    The clock drives the turns, and not the arrival of files, so an unreadable file is tried again even if nothing
+    new has landed. A turn that fails as a whole is logged and made up for by the next; a last one raises its error.
+    """
+    loaders = [FileLoader(zone, warehouse, feed, files_per_batch or FILES_PER_LOAD) for feed in FEEDS]
 
-    def start_feed(feed: Feed) -> StreamingQuery:
-        files = zone.read_stream(feed, files_per_batch)
-        return runner.start(files, lambda raw, _: load(warehouse, feed, raw), f"{checkpoint}/{feed.name}", every)
+    def take_turn(_: DataFrame, turn: Batch) -> None:
+        try:
+            side_by_side(zone.spark, (partial(loader.take_turn, turn.number) for loader in loaders))
+        except Exception:
+            if every is None:
+                raise
+            log.exception("Load turn %d failed", turn.number)
 
     warehouse.create()
-    return [start_feed(feed) for feed in FEEDS]
+    ticks = zone.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return runner.start(ticks, take_turn, checkpoint, every)

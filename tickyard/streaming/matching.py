@@ -1,6 +1,5 @@
 """Matching the alert stream with the quote stream."""
 
-import math
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -11,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickyard.functions.times import SECOND, from_epoch, to_epoch
 from tickyard.landing.decode import priced_events
+from tickyard.operators.lookup import join_lookup
 from tickyard.schemas import ALERTS, QUOTES
 from tickyard.session import materialize, side_by_side
 from tickyard.sources.append_table import AppendTable
 from tickyard.sources.batches import Batch
-from tickyard.sources.layout import EVENT_FILING, Layout, with_event_filing
+from tickyard.sources.layout import EVENT_FILING, EVENT_STEP, Layout, with_event_filing
 from tickyard.streaming import runner
 from tickyard.streaming.alerts import ALERT_INTERVAL
 
@@ -29,6 +29,9 @@ _EVENT = {
 }
 _EVENT_ID = ["kafka_partition", "kafka_offset"]
 _MATCHED_QUOTE = {"quote_partition": "bigint", "quote_offset": "bigint", "quote_ts": "timestamp_ntz"}
+_MATCH_KEY = ["symbol", "price", "slot"]
+# The alerts of one symbol, price and slot are dealt to this many tasks at most.
+_LANES = 64
 
 
 @dataclass(frozen=True)
@@ -68,12 +71,12 @@ class AlertMatches:
     def _alerts(self) -> AppendTable:
         layout = Layout(_EVENT | _MATCHED_QUOTE, ["event_date"], sort_by=["event_second"])
         identity = [*_EVENT_ID, *_MATCHED_QUOTE]
-        return AppendTable(self.spark, f"{self.path}/alerts", layout, identity, clock="event_second")
+        return AppendTable(self.spark, f"{self.path}/alerts", layout, identity, "event_second", clock_step=EVENT_STEP)
 
     def _quotes(self) -> AppendTable:
         layout = Layout(_EVENT, ["event_date"], sort_by=["event_second"])
         path = f"{self.path}/quotes"
-        return AppendTable(self.spark, path, layout, _EVENT_ID, clock="event_second", serial="kafka_offset")
+        return AppendTable(self.spark, path, layout, _EVENT_ID, "event_second", "kafka_offset", EVENT_STEP)
 
     def _write(self, arrived: DataFrame, batch: Batch) -> None:
         events = materialize(arrived.distinct())
@@ -85,29 +88,31 @@ class AlertMatches:
         side_by_side(self.spark, writes)
 
     def _stored_near(self, table: AppendTable, events: DataFrame) -> DataFrame:
-        """The table's events that lie within the tolerance of the time span of the given ones."""
-        second, margin = F.col("event_second"), math.ceil(self.tolerance / SECOND)
-        first, last = (None, None) if table.is_empty() else events.agg(F.min(second), F.max(second)).first()
-        if first is None:
+        """The table's events from the stretches of time that lie within the tolerance of the given ones."""
+        if table.is_empty():
             return events.limit(0)
-        span = first - margin, last + margin
-        in_days = F.col("event_date").between(*(from_epoch(F.lit(end), SECOND).cast("date") for end in span))
-        return table.read().where(in_days & second.between(*span)).select(*_EVENT)
+        second, margin = F.col("event_second"), self.tolerance // SECOND + 1
+        reach = events.select(second).distinct().select(F.explode(F.sequence(second - margin, second + margin)))
+        near, _ = table.stored_near(with_event_filing(reach.select(from_epoch(F.col("col"), SECOND).alias("event_ts"))))
+        return near.select(*_EVENT)
 
     def _match(self, alerts: DataFrame, quotes: DataFrame, how: str) -> DataFrame:
-        """Join on a time slot as well, so that a price that recurs all day isn't compared with all its like."""
+        """Join on a time slot as well, so that a price that recurs all day isn't compared with all its like.
+
+        The alerts of a frozen price are split into lanes. A quote goes to each lane that has an alert for it, and
+        so quotes without any never reach the shuffle.
+        """
         time, tolerance, slot_length = F.col("event_ts"), F.lit(self.tolerance), max(3 * self.tolerance, SECOND)
         slot = to_epoch(time, slot_length)
+        asking = alerts.withColumns({"slot": slot, "lane": F.pmod(F.hash(*_EVENT_ID), F.lit(_LANES))})
         offered = quotes.select(
-            F.col("symbol").alias("quote_symbol"),
-            F.col("price").alias("quote_price"),
-            F.explode(F.sequence(slot, to_epoch(time + tolerance, slot_length))).alias("quote_slot"),
+            "symbol",
+            "price",
+            F.explode(F.sequence(slot, to_epoch(time + tolerance, slot_length))).alias("slot"),
             *(F.col(name).alias(renamed) for name, renamed in zip([*_EVENT_ID, "event_ts"], _MATCHED_QUOTE)),
         )
-        matches = [
-            F.col("price") == F.col("quote_price"),
-            F.col("slot") == F.col("quote_slot"),
-            F.col("symbol") == F.col("quote_symbol"),
-            time.between(F.col("quote_ts"), F.col("quote_ts") + tolerance),
-        ]
-        return alerts.withColumn("slot", slot).join(offered, matches, how).select(*_EVENT, *_MATCHED_QUOTE)
+        keys = {name: f"quote_{name}" for name in [*_MATCH_KEY, "lane"]}
+        wanted = join_lookup(offered, asking.select(*keys).distinct(), _MATCH_KEY).withColumnsRenamed(keys)
+        same_key = [F.col(name) == F.col(renamed) for name, renamed in keys.items()]
+        in_time = time.between(F.col("quote_ts"), F.col("quote_ts") + tolerance)
+        return asking.join(wanted, [*same_key, in_time], how).select(*_EVENT, *_MATCHED_QUOTE)

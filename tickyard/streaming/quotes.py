@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickyard.functions.prices import rounded_percent_change
-from tickyard.functions.times import month_of
+from tickyard.functions.times import HOUR, month_of, to_epoch
 from tickyard.landing.decode import live_quotes
 from tickyard.operators.bars import BAR_ENDS, BAR_VALUES, QUOTE_ORDER, merge_bars, mergeable_bars, valid_quotes
 from tickyard.operators.sessions import Sessionizer
 from tickyard.session import materialize
 from tickyard.sources.append_table import AppendTable
 from tickyard.sources.batches import Batch
-from tickyard.sources.layout import EVENT_FILING, Layout, with_event_filing
+from tickyard.sources.layout import EVENT_FILING, EVENT_STEP, Layout, with_event_filing
 from tickyard.sources.versioned_table import VersionedTable
 from tickyard.streaming import runner
 
@@ -92,7 +92,7 @@ class DistinctQuotes:
 
     def _table(self) -> AppendTable:
         layout = Layout(_QUOTE_CONTENT | EVENT_FILING, ["event_date"], sort_by=["event_second"])
-        return AppendTable(self.spark, self.path, layout, list(_QUOTE_CONTENT), clock="event_second")
+        return AppendTable(self.spark, self.path, layout, list(_QUOTE_CONTENT), "event_second", clock_step=EVENT_STEP)
 
     def _write(self, quotes: DataFrame, batch: Batch) -> None:
         self._table().append_new(with_event_filing(materialize(quotes.distinct())))
@@ -100,14 +100,18 @@ class DistinctQuotes:
 
 @dataclass(frozen=True)
 class LiveBars:
-    """Price bars of a stream of typed quotes, which are corrected when late quotes arrive."""
+    """Price bars of a stream of typed quotes, which are corrected when late quotes arrive.
+
+    A batch rewrites the folders that it touches. ``folder_span`` must stay the same for the life of the table.
+    """
 
     spark: SparkSession
     path: str
     length: timedelta = timedelta(minutes=5)
+    folder_span: timedelta = HOUR
 
     def start(self, quotes: DataFrame, checkpoint: str, every: timedelta | None = REFRESH_INTERVAL) -> StreamingQuery:
-        """Merge each batch into the bars of the days that it touches."""
+        """Merge each batch into the stored bars."""
         needed = valid_quotes(quotes).select("symbol", *QUOTE_ORDER, "volume")
         return runner.start(needed, self._write, checkpoint, every)
 
@@ -115,14 +119,14 @@ class LiveBars:
         return self._table().read().select(*_BAR)
 
     def _table(self) -> VersionedTable:
-        layout = Layout({**_BAR, **BAR_ENDS, "bar_date": "date"}, ["bar_date"], sort_by=["symbol", "bar_start"])
+        layout = Layout({**_BAR, **BAR_ENDS, "period": "bigint"}, ["period"], sort_by=["symbol", "bar_start"])
         return VersionedTable(self.spark, self.path, layout)
 
     def _write(self, quotes: DataFrame, batch: Batch) -> None:
-        def dated(bars: DataFrame) -> DataFrame:
-            return bars.withColumn("bar_date", F.col("bar_start").cast("date"))
+        def filed(bars: DataFrame) -> DataFrame:
+            return bars.withColumn("period", to_epoch(F.col("bar_start"), self.folder_span))
 
-        self._table().upsert(dated(mergeable_bars(quotes, self.length)), lambda parts: dated(merge_bars(parts)), batch)
+        self._table().upsert(filed(mergeable_bars(quotes, self.length)), lambda parts: filed(merge_bars(parts)), batch)
 
 
 @dataclass(frozen=True)

@@ -46,16 +46,11 @@ def wait_for(*queries: StreamingQuery, until: Event | None = None) -> None:
             query.stop()
 
 
-def serve(start_job: Callable[..., StreamingQuery | list[StreamingQuery]], shutdown: Event) -> None:
+def serve(start_job: Callable[..., StreamingQuery], shutdown: Event) -> None:
     """Run a job at its usual pace until shutdown is asked for; then write what has arrived since, and return.
 
     ``start_job`` is one of this package's start functions with all arguments but ``every`` bound.
     """
-
-    def started(**pace: None) -> list[StreamingQuery]:
-        queries = start_job(**pace)
-        return queries if isinstance(queries, list) else [queries]
-
     if not shutdown.is_set():
-        wait_for(*started(), until=shutdown)
-    wait_for(*started(every=None))
+        wait_for(start_job(), until=shutdown)
+    wait_for(start_job(every=None))

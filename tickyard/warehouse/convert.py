@@ -41,15 +41,8 @@ def checked_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     return with_parsed(raw, cells).withColumn("is_good", ~reduce(or_, _fault_tests(feed).values()))
 
 
-def good_rows(raw: DataFrame, feed: Feed) -> DataFrame:
-    """The rows without a fault in warehouse types, with their origin in the raw zone."""
-    converted = _converted_columns(feed)
-    columns = (F.col(f"typed_{name}").alias(name) if name in converted else name for name in feed.typed_schema)
-    return checked_rows(raw, feed).where("is_good").select(*RAW_ORIGIN, *columns)
-
-
-def bad_rows(raw: DataFrame, feed: Feed) -> DataFrame:
-    """The other rows, unchanged, with a list of their ``faults``."""
+def converted_rows(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Every row in warehouse types, with its origin. One with a fault also has its raw form in ``rejected``."""
     faults = (
         F.when(
             fails,
@@ -61,5 +54,17 @@ def bad_rows(raw: DataFrame, feed: Feed) -> DataFrame:
         )
         for name, fails in _fault_tests(feed).items()
     )
-    rejected = checked_rows(raw, feed).where("NOT is_good")
-    return rejected.select(*feed.raw_schema, F.array_compact(F.array(*faults)).alias("faults"))
+    rejected = F.when(~F.col("is_good"), F.struct(*feed.raw_schema, F.array(*faults).alias("faults")))
+    converted = _converted_columns(feed)
+    columns = (F.col(f"typed_{name}").alias(name) if name in converted else name for name in feed.typed_schema)
+    return checked_rows(raw, feed).select(*RAW_ORIGIN, *columns, "is_good", rejected.alias("rejected"))
+
+
+def good_rows(converted: DataFrame) -> DataFrame:
+    """The converted rows without a fault."""
+    return converted.where("is_good").drop("is_good", "rejected")
+
+
+def bad_rows(converted: DataFrame) -> DataFrame:
+    """The other rows as they were before, with a list of their ``faults``."""
+    return converted.where("NOT is_good").select("rejected.*").withColumn("faults", F.array_compact("faults"))

@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickyard.functions.market_hours import days_between
-from tickyard.functions.text_forms import to_timestamp
 from tickyard.operators.lookup import join_lookup, with_is_known
 from tickyard.schemas import FEEDS, MESSAGE_ID, QUOTES, TOPIC_PARTITION, Feed
-from tickyard.session import materialize, side_by_side
+from tickyard.session import cached, materialize, side_by_side
 from tickyard.sources.tables import union_labelled
-from tickyard.warehouse.convert import bad_rows, good_rows
+from tickyard.warehouse.convert import bad_rows, converted_rows, good_rows
 from tickyard.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,15 +25,19 @@ DayReader = Callable[[Feed, Sequence[date]], DataFrame]
 
 
 def load(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> None:
-    """Load the raw rows that haven't been loaded before."""
-    timed = raw.withColumn("event_ts", to_timestamp(F.col("event_ts")))
-    insert = partial(warehouse.insert, feed, good_rows(raw, feed), scope=timed)
-    side_by_side(warehouse.spark, [insert, partial(set_aside, warehouse, feed, raw)])
+    """Load the raw rows that haven't been loaded before. Each is read and converted once."""
+    with cached(converted_rows(raw, feed)) as converted:
+        _store(warehouse, feed, good_rows(converted), bad_rows(converted))
 
 
 def set_aside(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> None:
     """Put the raw rows that can't be loaded in quarantine, unless they are there already."""
-    warehouse.quarantine(feed).append_new(bad_rows(raw, feed), scope=raw)
+    warehouse.quarantine(feed).append_new(bad_rows(converted_rows(raw, feed)), scope=raw)
+
+
+def _store(warehouse: Warehouse, feed: Feed, good: DataFrame, bad: DataFrame) -> None:
+    writes = [partial(warehouse.insert, feed, good), partial(warehouse.quarantine(feed).append_new, bad)]
+    side_by_side(warehouse.spark, writes)
 
 
 def merge_quotes(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -42,15 +45,15 @@ def merge_quotes(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 
     Returns the raw row that stands for each message, with the ``action`` taken: inserted or skipped.
     """
-    good = good_rows(raw, QUOTES)
-    content = F.struct("raw_id", *good.drop("raw_id", *MESSAGE_ID).columns)
-    standing = good.groupBy("kafka_offset", *TOPIC_PARTITION).agg(F.min(content).alias("row"))
     known = _within_offsets_of(raw, warehouse.table(QUOTES).read())
     action = F.when(F.col("is_known"), "skipped").otherwise("inserted").alias("action")
-    compared = with_is_known(standing, known, MESSAGE_ID, serial="kafka_offset")
-    decided = materialize(compared.select(*MESSAGE_ID, "row.*", action))
-    insert = partial(warehouse.insert, QUOTES, decided.where(F.col("action") == "inserted"))
-    side_by_side(warehouse.spark, [insert, partial(set_aside, warehouse, QUOTES, raw)])
+    with cached(converted_rows(raw, QUOTES)) as converted:
+        good = good_rows(converted)
+        content = F.struct("raw_id", *good.drop("raw_id", *MESSAGE_ID).columns)
+        standing = good.groupBy("kafka_offset", *TOPIC_PARTITION).agg(F.min(content).alias("row"))
+        compared = with_is_known(standing, known, MESSAGE_ID, serial="kafka_offset")
+        decided = materialize(compared.select(*MESSAGE_ID, "row.*", action))
+        _store(warehouse, QUOTES, decided.where(F.col("action") == "inserted"), bad_rows(converted))
     return decided
 
 

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickyard.functions.times import SECOND, to_epoch, utc_now
+from tickyard.functions.times import utc_now
 from tickyard.schemas import ALERTS, FEEDS, QUOTES, RAW_ORIGIN, RAW_ROW_ID, Feed, ddl
 from tickyard.sources.append_table import AppendTable
 from tickyard.sources.files import Folder
@@ -33,8 +33,8 @@ class Warehouse:
     database: str | None = None
 
     def table(self, feed: Feed) -> AppendTable:
-        """The feed's typed rows. Filters on event_date skip folders, and filters on loaded_second skip files."""
-        schema = {**feed.warehouse_schema, **RAW_ORIGIN, "loaded_second": "bigint", "event_date": "date"}
+        """The feed's typed rows. Filters on event_date skip folders."""
+        schema = {**feed.warehouse_schema, **RAW_ORIGIN, "event_date": "date"}
         layout = Layout(schema, ["event_date"], sort_by=["symbol", "event_ts"], cluster_by="symbol")
         return self._stored(f"{feed.table}.parquet", layout)
 
@@ -57,15 +57,10 @@ class Warehouse:
         if self.database:
             self._register(as_of)
 
-    def insert(self, feed: Feed, rows: DataFrame, scope: DataFrame | None = None) -> None:
-        """Append typed rows that aren't stored yet. They are stamped with loaded_at unless they have one.
-
-        For ``scope``, see ``AppendTable.append_new``.
-        """
-        dated = {"event_date": F.col("event_ts").cast("date")}
-        loaded_at = F.col("loaded_at") if "loaded_at" in rows.columns else utc_now()
-        stamped = {"loaded_at": loaded_at, "loaded_second": to_epoch(loaded_at, SECOND)}
-        self.table(feed).append_new(rows.withColumns(dated | stamped), scope and scope.withColumns(dated))
+    def insert(self, feed: Feed, rows: DataFrame) -> None:
+        """Append typed rows that aren't stored yet. They are stamped with loaded_at unless they have one."""
+        stamp = {} if "loaded_at" in rows.columns else {"loaded_at": utc_now()}
+        self.table(feed).append_new(rows.withColumns({"event_date": F.col("event_ts").cast("date"), **stamp}))
         if self.database:
             self.spark.catalog.recoverPartitions(self.name_of(feed.table))
 

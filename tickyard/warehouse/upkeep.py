@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickyard.functions.prices import finite
-from tickyard.functions.times import HOUR, SECOND, timestamp_literal, to_epoch
+from tickyard.functions.times import HOUR, timestamp_literal
 from tickyard.operators.bars import BAR_VALUES, ohlc_bars
 from tickyard.schemas import QUOTES
+from tickyard.sources.batches import Batch
 from tickyard.sources.layout import Layout
 from tickyard.sources.versioned_table import VersionedTable
+from tickyard.streaming import runner
 
 QUOTE_IDENTITY = ("symbol", "event_ts", "bar_date", "processed_at", "data_source")
 
@@ -82,23 +84,15 @@ def store_bars(quotes: DataFrame, path: str, length: timedelta = HOUR) -> Versio
     return table
 
 
-def refresh_daily_summary(quotes: DataFrame, path: str, loaded_before: datetime | None = None) -> VersionedTable:
-    """Fold the quotes loaded since the last refresh into the stored summary, however late their events are.
+def refresh_daily_summary(quotes: DataFrame, path: str, source: str = "warehouse") -> VersionedTable:
+    """Fold the new files of a quote table, given as a stream, into the stored summary, and stop.
 
-    Only the days that they touch are rewritten. The summary itself records the newest load it has seen, so a
-    repeated refresh finds nothing to add. ``loaded_before`` holds back loads that may still be running.
+    Progress is kept by file, under the name of the ``source``, and not by any stamp in the rows. So every row counts
+    once, however late its event or old its load, and a repeated refresh adds nothing. Only the days that the new
+    rows touch are rewritten.
     """
     table = VersionedTable(quotes.sparkSession, path, DAILY_SUMMARY)
-    fresh = quotes.where(F.col("data_type") == QUOTES.data_type)
-    if loaded_before is not None:
-        fresh = fresh.where(F.col("loaded_at") < timestamp_literal(loaded_before))
-    if table.partitions():
-        seen = timestamp_literal(table.read().agg(F.max("last_loaded_at")).first()[0])
-        fresh = fresh.where(F.col("loaded_at") > seen)
-        if "loaded_second" in quotes.columns:
-            # The warehouse's own table has this column so that the files of earlier loads are skipped.
-            fresh = fresh.where(F.col("loaded_second") >= to_epoch(seen, SECOND))
-    one_quote_days = fresh.select(
+    one_quote_days = quotes.where(F.col("data_type") == QUOTES.data_type).select(
         "symbol",
         F.col("event_ts").cast("date").alias("trade_date"),
         *(finite(F.col(f"{part}_price")).alias(f"day_{part}") for part in ("open", "high", "low", "close")),
@@ -107,7 +101,11 @@ def refresh_daily_summary(quotes: DataFrame, path: str, loaded_before: datetime
         F.col("loaded_at").alias("first_loaded_at"),
         F.col("loaded_at").alias("last_loaded_at"),
     )
-    table.upsert(_merge_days(one_quote_days), _merge_days)
+
+    def fold(days: DataFrame, batch: Batch) -> None:
+        table.upsert(_merge_days(days), _merge_days, batch)
+
+    runner.wait_for(runner.start(one_quote_days, fold, f"{path}/progress/{source}", None))
     return table
 
 
