@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickyard.llm.documents import doc_id, document_key, valid_text, with_keys_as_ids, with_keys_in
@@ -161,12 +161,26 @@ def _probes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _candidates(probes: DataFrame) -> DataFrame:
-    """The keys that share enough probes to have a partner, once for each ``leader`` (least holder) of those probes."""
+    """The keys that share enough probes to have a partner, with ``leader``s of which any partner has one too.
+
+    A probe's leader is the least key that holds it. Partners have more probes in common than both together give
+    up here, so each leaves the leaders that it meets least often. The leaders within a family of near copies are
+    then merged, by replacing each with the one that it meets most often itself.
+    """
     holders = probes.groupBy("probe").agg(F.min("key").alias("leader"), F.count("*").alias("holders"))
     shared = write_through(holders.where("holders > 1").drop("holders"), "shared-probes")
-    met = probes.join(shared.hint("shuffle_hash"), "probe").groupBy("key")
-    leaders = met.agg((F.count("*") >= F.min("needed")).alias("enough"), F.collect_set("leader").alias("leaders"))
-    return leaders.where("enough").select("key", F.explode("leaders").alias("leader"))
+    met = probes.join(shared.hint("shuffle_hash"), "probe").groupBy("key", "leader")
+    of_key = Window.partitionBy("key")
+    needed, rarest_first = F.min("needed").over(of_key), of_key.orderBy("times", F.desc("leader"))
+    judged = met.agg(F.count("*").alias("times"), F.min("needed").alias("needed")).withColumns(
+        {
+            "stays": (F.sum("times").over(of_key) >= needed) & (2 * F.sum("times").over(rarest_first) >= needed),
+            "is_main": F.lead("leader").over(rarest_first).isNull(),
+        }
+    )
+    followers = write_through(judged.where("stays").select("key", "leader", "is_main"), "followers")
+    merged = followers.join(followers.where("is_main").selectExpr("key AS leader", "leader AS main"), "leader", "left")
+    return merged.select("key", F.coalesce("main", "leader").alias("leader")).distinct()
 
 
 def _places(candidates: DataFrame, tree_shingles: int) -> DataFrame:
