@@ -6,8 +6,7 @@ punctuation are ignored. The items go to the documents in blocks of bounded size
 """
 
 from bisect import bisect_right
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from tickyard.llm.documents import doc_id, valid_text, with_keys_as_ids, with_keys_not_in
 from tickyard.llm.simhash import HammingIndex, SlidingSimHash
 from tickyard.llm.tasks import map_texts
-from tickyard.llm.words import Words, run_hashes
+from tickyard.llm.words import Words, ranges, run_hashes
 from tickyard.session import write_through
 from tickyard.sources.tables import union_all
 
@@ -26,6 +25,7 @@ BLOCK_BYTES = 2 << 20
 # Items of nearly the same length share a window size. The sizes are odd, so that no bit's vote is tied.
 _WINDOW_SIZES = (1, 3, 5, 7, 9, 11, 15, 19, 25, 31, 39, 49, 61, 77, 97, 121)
 _WINDOWS_PER_ITEM = 5
+_WORDS_AT_ONCE = 1 << 18
 _MATCHES = "doc_id long, item_id long, similarity double, start_word long, hamming_distance int"
 
 
@@ -41,78 +41,90 @@ class Matching:
     radius: int = 7
 
 
-def _weighted_shingles(hashes: np.ndarray, lengths: np.ndarray, width: int) -> Counter:
-    running = np.cumulative_sum(lengths, include_initial=True)
-    weights = Counter()
-    for shingle, weight in zip(run_hashes(hashes, width).tolist(), (running[width:] - running[:-width]).tolist()):
-        weights[shingle] += weight
-    return weights
-
-
-def _window_starts(length: int) -> tuple[int, np.ndarray]:
-    """The window size for an item, and the starts of windows that together cover it.
-
-    The windows are a little shorter than the item, so that a copy which lacks a word at either end still holds one.
-    """
-    size = _WINDOW_SIZES[bisect_right(_WINDOW_SIZES, length - length // 10) - 1]
-    count = max(_WINDOWS_PER_ITEM, 2 * length // size)
-    return size, np.unique(np.linspace(0, length - size, count).astype(np.int64))
+def _window_size(length: int) -> int:
+    """A little less than the item's length, so that a copy which lacks a word at either end still holds a window."""
+    return _WINDOW_SIZES[bisect_right(_WINDOW_SIZES, length - length // 10) - 1]
+
+
+class _SizeClass:
+    """The items that share a window size: a Hamming index of windows that cover them, and their weighted shingles."""
+
+    def __init__(self, words: Words, hashes: np.ndarray, items: list[int], size: int, width: int, radius: int):
+        self.items, self._lengths, self._size, self._width = np.array(items), words.counts[items], size, width
+        windows, keys, weights = [], [], []
+        for number, item in enumerate(items):
+            span = slice(*words.bounds[item : item + 2])
+            count = max(_WINDOWS_PER_ITEM, 2 * len(hashes[span]) // size)
+            starts = np.unique(np.linspace(0, len(hashes[span]) - size, count).astype(np.int64))
+            windows.append((SlidingSimHash(hashes[span]).windows(size)[starts], np.full(len(starts), number), starts))
+            keys.append(run_hashes(hashes[span], width) + np.uint64(number))
+            weights.append(np.convolve(words.lengths[span], np.ones(width), "valid"))
+        fingerprints, self._owners, self._offsets = map(np.concatenate, zip(*windows))
+        self._index, self._totals = HammingIndex(fingerprints, radius), np.array([part.sum() for part in weights])
+        self._keys, first, self._counts = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
+        self._weights = np.concatenate(weights)[first]
+
+    def passages(self, words: Words, hashes: np.ndarray, fingerprints: SlidingSimHash) -> tuple[np.ndarray, ...]:
+        """For every window within the radius of an item's: text, item, similarity, first word and distance."""
+        position, entry, distance = self._index.within_radius(fingerprints.windows(self._size))
+        text = np.searchsorted(words.bounds, position, side="right") - 1
+        in_one_text = position + self._size <= words.bounds[text + 1]
+        position, entry, distance, text = (column[in_one_text] for column in (position, entry, distance, text))
+        number, start = self._owners[entry], position - self._offsets[entry]
+        room_for_insertions = self._lengths[number] // 8
+        low = np.maximum(start - room_for_insertions, words.bounds[text])
+        length = np.minimum(start + self._lengths[number] + room_for_insertions, words.bounds[text + 1]) - low
+        portions = np.array_split(np.arange(len(low)), length.sum() // _WORDS_AT_ONCE + 1)
+        overlaps = (self._overlaps(hashes, number[at], low[at], length[at]) for at in portions)
+        similarity, first = map(np.concatenate, zip(*overlaps))
+        return text, self.items[number], similarity, first - words.bounds[text], distance
+
+    def _overlaps(self, hashes: np.ndarray, number: np.ndarray, low: np.ndarray, length: np.ndarray) -> tuple:
+        """The share of each item's weight in its passage, and where the first shared shingle starts.
+
+        A shingle counts at most as often as the item has it.
+        """
+        positions = ranges(low, length)
+        shingles = run_hashes(hashes[positions], self._width)
+        owner = np.repeat(np.arange(len(low)), length)
+        passage = owner[: len(shingles)]
+        keys = shingles + number[passage].astype(np.uint64)
+        known = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+        held = (self._keys[known] == keys) & (passage == owner[self._width - 1 :])
+        first = low + length
+        np.minimum.at(first, passage[held], positions[: len(shingles)][held])
+        pairs, times = np.unique(passage[held] * len(self._keys) + known[held], return_counts=True)
+        passage, known = np.divmod(pairs, len(self._keys))
+        weights = np.minimum(times, self._counts[known]) * self._weights[known]
+        return np.bincount(passage, weights, len(low)) / self._totals[number], first
 
 
 class ItemIndex:
-    """A block of benchmark items, with one Hamming index for each window size."""
+    """A block of benchmark items, by window size."""
 
     def __init__(self, items: pa.Table, matching: Matching):
         words = Words.folded(items["text"].combine_chunks())
-        self._matching, self._ids = matching, items["item_id"].to_pylist()
-        self._hashes, self._lengths, self._spans = words.hashes(), words.lengths, list(words.spans())
-        windows = defaultdict(list)
-        for item in np.flatnonzero(words.counts):
-            hashes = self._hashes[self._spans[item]]
-            size, starts = _window_starts(len(hashes))
-            windows[size].append((SlidingSimHash(hashes).windows(size)[starts], np.full(len(starts), item), starts))
-        self._by_size = {}
-        for size, parts in windows.items():
-            fingerprints, owners, starts = map(np.concatenate, zip(*parts))
-            self._by_size[size] = HammingIndex(fingerprints, matching.radius), owners, starts
+        self._threshold, self._ids = matching.threshold, items["item_id"].combine_chunks()
+        hashes, members = words.hashes(), defaultdict(list)
+        for item, length in enumerate(words.counts.tolist()):
+            if length:
+                members[_window_size(length), min(matching.width, length)].append(item)
+        self._classes = [_SizeClass(words, hashes, group, *sizes, matching.radius) for sizes, group in members.items()]
 
     def matches(self, batch: pa.RecordBatch) -> list:
         """The columns of the best passage of each document for each item that it holds."""
+        if not self._classes:
+            return [[]] * 5
         words = Words.folded(batch["text"])
-        hashes, spans, ids = words.hashes(), list(words.spans()), batch["doc_id"].to_pylist()
-        places = defaultdict(dict)
-        for distance, text, item, start in sorted(self._candidates(words, hashes)):
-            places[text, item].setdefault(start, distance)
-        rows = []
-        for (text, item), distances in places.items():
-            similarity, start = self._best_passage(item, hashes[spans[text]], words.lengths[spans[text]], distances)
-            if similarity >= self._matching.threshold:
-                rows.append((ids[text], self._ids[item], similarity, max(start, 0), distances[start]))
-        return [[row[column] for row in rows] for column in range(5)]
-
-    def _candidates(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Distance, text, item and the word at which the item would start, for every window within the radius."""
+        hashes = words.hashes()
         fingerprints = SlidingSimHash(hashes)
-        for size, (index, items, offsets) in self._by_size.items():
-            position, entry, distance = index.within_radius(fingerprints.windows(size))
-            text = np.searchsorted(words.bounds, position, side="right") - 1
-            start = position - words.bounds[text] - offsets[entry]
-            in_one_text = position + size <= words.bounds[text + 1]
-            yield from zip(*(column[in_one_text].tolist() for column in (distance, text, items[entry], start)))
-
-    def _best_passage(self, item: int, hashes: np.ndarray, lengths: np.ndarray, starts) -> tuple[float, int]:
-        span = self._spans[item]
-        size = span.stop - span.start
-        width, room_for_insertions = min(self._matching.width, size), size // 8
-        wanted = _weighted_shingles(self._hashes[span], self._lengths[span], width)
-        best = -1.0, 0
-        for start in starts:
-            passage = slice(max(start - room_for_insertions, 0), start + size + room_for_insertions)
-            held = wanted & _weighted_shingles(hashes[passage], lengths[passage], width)
-            best = max(best, (held.total() / wanted.total(), start), key=lambda found: found[0])
-            if best[0] == 1:
-                break
-        return best
+        found = (size_class.passages(words, hashes, fingerprints) for size_class in self._classes)
+        text, item, similarity, start, distance = map(np.concatenate, zip(*found))
+        ranking = np.lexsort((start, distance, -similarity))
+        ranking = ranking[similarity[ranking] >= self._threshold]
+        best = ranking[np.unique((text * len(self._ids) + item)[ranking], return_index=True)[1]]
+        ids = batch["doc_id"].take(text[best]), self._ids.take(item[best])
+        return [*ids, similarity[best], start[best], distance[best].astype(np.int32)]
 
 
 def find_leaks(
@@ -120,10 +132,10 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each document and benchmark item (``item_id``, ``text``) that it holds.
 
-    ``similarity`` is the share of the item's shingle weight in the best passage, which begins at ``start_word``;
-    of equally good ones the nearest fingerprint wins, and then the earliest. An item with fewer words than a shingle
-    must occur whole. Null texts and texts without words match nothing, null ids are passed on, and repeated rows
-    are each reported. The documents are read once for every ``block_bytes`` of items.
+    ``similarity`` is the share of the item's shingle weight in the best passage, whose first shared shingle is at
+    ``start_word``. Of equally good passages the nearest fingerprint wins, and then the earliest. An item with fewer
+    words than a shingle must occur whole. Null texts and texts without words match nothing, null ids are passed on,
+    and repeated rows are each reported. The documents are read once for every ``block_bytes`` of items.
     """
     texts = docs.select(doc_id(), valid_text())
     items = items.select(F.col("item_id").cast("long"), valid_text())
