@@ -7,7 +7,7 @@ receives. For n rows, partitions and segments hold about the square root of n, s
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,13 +72,11 @@ class CommunicationMatrix:
         return np.stack([segments, random.integers(1 << 63, size=len(segments))])
 
 
-def shuffle_into_shards(
-    rows: DataFrame, shards: int, seed: int = 0, identity: Sequence[str] = ("doc_id", "text")
-) -> DataFrame:
+def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """All rows and columns, with a ``shard`` from 0 and a gapless ``slot`` from 0 within it.
 
     Shard sizes differ by at most one row, the first shards being the larger; with fewer rows than shards the last
-    stay empty. The partitions are made by a hash of the ``identity`` columns and not taken as they come, so the
+    stay empty. The partitions are made by a hash of each row and not taken as they come, so the
     result depends on the rows and the seed alone, on any cluster and after any retry. Rows with nulls and repeated
     rows are placed like all others, each on its own. Input columns named ``shard`` or ``slot`` are replaced.
     """
@@ -88,7 +86,8 @@ def shuffle_into_shards(
     total = rows.count()
     side = math.isqrt(total) + 1
     payload = [f"column_{index}" for index in range(len(rows.columns))]
-    hashed = rows.select("*", F.xxhash64(*identity)).toDF(*payload, "hash")
+    hashable = [name for name, (_, kind) in zip(payload, rows.dtypes) if "map<" not in kind and "variant" not in kind]
+    hashed = rows.toDF(*payload).withColumn("hash", F.xxhash64(*hashable))
     parted = hashed.withColumn("partition", F.pmod("hash", F.lit(side)))
 
     counted = parted.groupBy("partition").count().toArrow()
