@@ -123,7 +123,7 @@ def _block_quotas(sizes: DataFrame, targets: DataFrame, block_words: int, seed:
         whole_epochs.cast("int").alias("last_epoch"),
         (F.col("target") - whole_epochs * F.col("source_size")).alias("wanted"),
     )
-    placed = join_lookup(sizes, plans, ["source"]).withColumn("place", _place("last_epoch", seed))
+    placed = join_lookup(sizes.where("size > 0"), plans, ["source"]).withColumn("place", _place("last_epoch", seed))
     placed = placed.withColumn("block", F.floor(F.col("place") * F.col("blocks")))
 
     def still_wanted(rows: DataFrame, step: str) -> DataFrame:
