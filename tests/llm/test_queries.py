@@ -1,6 +1,5 @@
 """The bound queries and the pipeline on the sample tables, and on made-up odd and empty ones."""
 
-import inspect
 from pathlib import Path
 
 import duckdb
@@ -12,12 +11,9 @@ import corpus_pipeline
 from tests.llm.corpus import CLASHING, DOCUMENTS, ODD_ROWS, edited, prose
 from tests.support import assert_same_rows, values
 from tickyard.llm import queries, stated_results
+from tickyard.llm.__main__ import main
 
-QUERIES = {
-    name: query
-    for name, query in inspect.getmembers(queries, inspect.isfunction)
-    if query.__module__ == queries.__name__ and not name.startswith("_")
-}
+QUERIES = {query.__name__: query for query in queries.QUERIES}
 ITEM = prose(77, 30, "bb")
 
 
@@ -117,6 +113,12 @@ def test_the_leaks_are_the_documents_that_quote_an_item(sql, results):
     assert_same_rows(results("sample", "benchmark_leaks").select([0, 1]), sql("benchmark_leaks", quoting))
 
 
+def test_the_command_line_writes_a_result_and_passes_options_on(spark, corpora, tmp_path):
+    main(["document_token_counts", f"--data={corpora['odd']}", f"--output={tmp_path}/out", f"--cache={tmp_path}/cache"])
+    assert pq.read_table(tmp_path / "out").num_rows == len(ODD_ROWS)
+    assert list(tmp_path.glob("cache/*/counts-*"))
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean = [(seed, prose(seed, 200), "aa", "one" if seed % 3 else "two") for seed in range(60)]
     unwanted = [prose(60).upper(), prose(1, 200), edited(prose(2, 200), 0, 2), f"{prose(63, 200)} {ITEM}"]

@@ -112,3 +112,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the fixed rules and the limits of its language and source."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return apply_rules(_documents(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "failed_signals")
+
+
+QUERIES = (
+    quality_verdicts,
+    near_duplicate_classes,
+    benchmark_leaks,
+    document_languages,
+    page_main_texts,
+    quality_scores,
+    toxicity_scores,
+    document_token_counts,
+    source_mix,
+    document_shards,
+)
