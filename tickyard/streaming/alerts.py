@@ -85,7 +85,10 @@ class BandCrossings:
     def start(
         self, records: DataFrame, rules: DataFrame, checkpoint: str, every: timedelta | None = ALERT_INTERVAL
     ) -> StreamingQuery:
-        """Follow a stream of topic records that delivers each topic partition in offset order."""
+        """Follow a stream of topic records that delivers each topic partition in offset order.
+
+        A quote that arrives after one with a higher offset is out of date, and raises no notice.
+        """
         quotes = live_quotes(records).select(*_QUOTE_COLUMNS)
         return runner.start(quotes, partial(self._write, rules), checkpoint, every)
 
