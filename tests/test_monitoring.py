@@ -14,7 +14,7 @@ def dense_quotes() -> list[dict]:
     dice, points = random.Random(5), []
     for symbol in "ABCDEF":
         minute, price, frozen_until = -30.0, 100.0, -30.0
-        while minute < 3 * 24 * 60:
+        while minute < 7 * 24 * 60:
             if minute > frozen_until:
                 price = round(price + dice.choice([-0.01, 0, 0.01]), 2)
                 frozen_until = minute + (dice.choice([7.5, 14, 15, 16, 40]) if dice.random() < 0.03 else 0)

@@ -146,6 +146,7 @@ def test_an_alert_is_unmatched_only_until_its_quote_arrives(spark, tmp_path):
         job.deliver([delivery])
         drain(job.start, tmp_path / "checkpoint")
         assert values(job.read(), "alert_offset", "quote_offset") == [(0, quote_offset)]
+    assert values(spark.read.parquet(str(tmp_path / "output/pairs")), "kafka_offset", "quote_offset") == [(0, 7)]
 
 
 def test_streaming_a_table_that_does_not_exist_is_an_error(spark, tmp_path):

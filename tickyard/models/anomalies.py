@@ -2,7 +2,8 @@
 
 Three things are measured on each quote: its price against the symbol's median price of that day, its volume,
 and how long after its own time it was sent. A symbol's profile holds the centre and the spread of each. Both
-come from percentiles, which the very outliers that are sought can't drag along.
+come from percentiles, which the very outliers that are sought can't drag along. A day's median takes in its
+later quotes too, so the scores of a day that is still running can change.
 """
 
 from collections.abc import Sequence

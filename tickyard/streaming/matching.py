@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickyard.functions.times import SECOND, from_epoch, to_epoch
 from tickyard.landing.decode import priced_events
 from tickyard.operators.lookup import join_lookup
-from tickyard.schemas import ALERTS, QUOTES
+from tickyard.schemas import ALERTS, QUOTES, Feed
 from tickyard.session import materialize, side_by_side
 from tickyard.sources.append_table import AppendTable
 from tickyard.sources.batches import Batch
@@ -41,8 +41,8 @@ class AlertMatches:
     A quote matches an alert of the same symbol and price that follows it within the ``tolerance``.
 
     Spark's stream-stream outer join needs a watermark, which drops late rows and holds back the last alerts.
-    Here both sides are stored, and each batch is joined with the stored rows near it in time. The output only
-    grows: an alert without a quote is written as such, and a pair that is found later outranks that row.
+    Here both sides are stored, and each batch is joined with the stored rows near it in time. The folder ``alerts``
+    has every alert and ``pairs`` every match, so nothing that is stored becomes untrue when a quote comes late.
     """
 
     spark: SparkSession
@@ -56,10 +56,8 @@ class AlertMatches:
 
     def read(self) -> DataFrame:
         """One row per matching pair, and one with null quote columns per alert that still has none."""
-        rows = self._alerts().read()
-        matched = rows.where(F.col("quote_offset").isNotNull())
-        unmatched = rows.where(F.col("quote_offset").isNull()).join(matched.select(*_EVENT_ID), _EVENT_ID, "left_anti")
-        return matched.unionByName(unmatched).selectExpr(
+        matches = self._pairs().read().select(*_EVENT_ID, *_MATCHED_QUOTE)
+        return self._events(ALERTS).read().join(matches, _EVENT_ID, "left").selectExpr(
             "kafka_partition AS alert_partition",
             "kafka_offset AS alert_offset",
             "symbol",
@@ -68,24 +66,24 @@ class AlertMatches:
             *_MATCHED_QUOTE,
         )
 
-    def _alerts(self) -> AppendTable:
+    def _pairs(self) -> AppendTable:
         layout = Layout(_EVENT | _MATCHED_QUOTE, ["event_date"], sort_by=["event_second"])
         identity = [*_EVENT_ID, *_MATCHED_QUOTE]
-        return AppendTable(self.spark, f"{self.path}/alerts", layout, identity, "event_second", clock_step=EVENT_STEP)
+        return AppendTable(self.spark, f"{self.path}/pairs", layout, identity, "event_second", clock_step=EVENT_STEP)
 
-    def _quotes(self) -> AppendTable:
+    def _events(self, feed: Feed) -> AppendTable:
         layout = Layout(_EVENT, ["event_date"], sort_by=["event_second"])
-        path = f"{self.path}/quotes"
+        path = f"{self.path}/{feed.name}"
         return AppendTable(self.spark, path, layout, _EVENT_ID, "event_second", "kafka_offset", EVENT_STEP)
 
     def _write(self, arrived: DataFrame, batch: Batch) -> None:
         events = materialize(arrived.distinct())
         alerts, quotes = (events.where(F.col("kafka_topic") == feed.topic).select(*_EVENT) for feed in (ALERTS, QUOTES))
-        of_new_alerts = self._match(alerts, quotes.union(self._stored_near(self._quotes(), alerts)), "left")
-        of_old_alerts = self._match(self._stored_near(self._alerts(), quotes).distinct(), quotes, "inner")
+        of_new_alerts = self._match(alerts, quotes.union(self._stored_near(self._events(QUOTES), alerts)))
+        of_old_alerts = self._match(self._stored_near(self._events(ALERTS), quotes), quotes)
         found = materialize(of_new_alerts.union(of_old_alerts).distinct())
-        writes = [partial(self._alerts().append_new, found), partial(self._quotes().append_new, quotes)]
-        side_by_side(self.spark, writes)
+        writes = [(self._pairs(), found), (self._events(ALERTS), alerts), (self._events(QUOTES), quotes)]
+        side_by_side(self.spark, (partial(table.append_new, rows) for table, rows in writes))
 
     def _stored_near(self, table: AppendTable, events: DataFrame) -> DataFrame:
         """The table's events from the stretches of time that lie within the tolerance of the given ones."""
@@ -96,7 +94,7 @@ class AlertMatches:
         near, _ = table.stored_near(with_event_filing(reach.select(from_epoch(F.col("col"), SECOND).alias("event_ts"))))
         return near.select(*_EVENT)
 
-    def _match(self, alerts: DataFrame, quotes: DataFrame, how: str) -> DataFrame:
+    def _match(self, alerts: DataFrame, quotes: DataFrame) -> DataFrame:
         """Join on a time slot as well, so that a price that recurs all day isn't compared with all its like.
 
         The alerts of a frozen price are split into lanes. A quote goes to each lane that has an alert for it, and
@@ -115,4 +113,4 @@ class AlertMatches:
         wanted = join_lookup(offered, asking.select(*keys).distinct(), _MATCH_KEY).withColumnsRenamed(keys)
         same_key = [F.col(name) == F.col(renamed) for name, renamed in keys.items()]
         in_time = time.between(F.col("quote_ts"), F.col("quote_ts") + tolerance)
-        return asking.join(wanted, [*same_key, in_time], how).select(*_EVENT, *_MATCHED_QUOTE)
+        return asking.join(wanted, [*same_key, in_time]).select(*_EVENT, *_MATCHED_QUOTE)
