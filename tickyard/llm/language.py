@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickyard.llm.documents import doc_id, uniform, valid_text
-from tickyard.llm.tasks import arrow_schema, text_slices
+from tickyard.llm.tasks import arrow_schema, map_batches, text_slices
 from tickyard.llm.words import Words
 from tickyard.session import write_through
 
@@ -83,7 +83,7 @@ class LanguageModel:
                 yield pa.record_batch([batch["doc_id"], *map(list, zip(*guesses))], schema=fields)
 
         narrow = F.col("margin") < min_margin
-        guessed = docs.select(doc_id(), valid_text()).mapInArrow(run, _RESULT)
+        guessed = map_batches(docs.select(doc_id(), valid_text()), run, _RESULT)
         return guessed.withColumns(
             {
                 "score": F.col("margin") / (F.col("margin") + _EVEN_ODDS_MARGIN),

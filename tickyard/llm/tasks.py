@@ -11,6 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 18
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 1 << 21
 _SLABS = 256
 _TASKS_PER_SUM = 1024
 _SLAB_SCHEMA = "slab long, cells binary"
@@ -20,6 +22,16 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` in batches of 2 MB, unless the session has chosen a size.
+
+    By default a batch has 10,000 rows. With long texts, every task would then fill several buffers of tens of MB.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(_BATCH_BYTES)))
+    return rows.mapInArrow(function, schema)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into slices of about SLICE_BYTES of ``text``, whose arrays fit the CPU's caches."""
     for batch in batches:
@@ -38,7 +50,7 @@ def map_texts(rows: DataFrame, columns_of: Callable[[pa.RecordBatch], Sequence],
         for piece in text_slices(batches):
             yield pa.record_batch(list(columns_of(piece)), schema=fields)
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
 def corpus_table(rows: DataFrame, size: int, add: Callable[[np.ndarray, pa.Array], None]) -> np.ndarray:
@@ -60,7 +72,7 @@ def corpus_table(rows: DataFrame, size: int, add: Callable[[np.ndarray, pa.Array
         cells = sum(np.frombuffer(part.as_py(), np.int64) for part in slabs["cells"])
         return pa.table({"slab": slabs["slab"][:1], "cells": [cells.tobytes()]})
 
-    filled = rows.select("text").mapInArrow(fill, _SLAB_SCHEMA)
+    filled = map_batches(rows.select("text"), fill, _SLAB_SCHEMA)
     teams = filled.withColumn("team", F.floor(F.spark_partition_id() / _TASKS_PER_SUM))
     partial = teams.groupBy("slab", "team").applyInArrow(total, _SLAB_SCHEMA)
     summed = partial.groupBy("slab").applyInArrow(total, _SLAB_SCHEMA).toArrow().sort_by("slab")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickyard.llm.documents import doc_id, document_key, valid_text, with_keys_in
-from tickyard.llm.tasks import arrow_schema, text_slices
+from tickyard.llm.tasks import arrow_schema, map_batches, text_slices
 from tickyard.session import new_subfolder, write_through
 from tickyard.sources.files import Folder
 
@@ -134,4 +134,4 @@ def _encoded(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for batch in text_slices(batches):
             yield pa.record_batch([batch["digest"], count(batch["text"].to_pylist())], schema=fields)
 
-    return texts.mapInArrow(run, _COUNTS)
+    return map_batches(texts, run, _COUNTS)
