@@ -3,7 +3,6 @@
 import os
 import random
 
-import pytest
 import sentencepiece
 import tokenizers
 
