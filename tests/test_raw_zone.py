@@ -103,6 +103,13 @@ def test_readers_get_compacted_files_and_whatever_lands_afterwards(zone):
     assert len(zone.read(QUOTES).inputFiles()) == 1
 
 
+def test_compacting_one_day_of_a_flush_leaves_its_other_day_readable(spark, zone):
+    zone.import_rows(QUOTES, table(spark, "raw_quotes", [raw_row(1), raw_row(2, NEXT_DAY)]).coalesce(1))
+    upkeep.compact(zone.read(QUOTES, [DAY]), zone.compacted(QUOTES))
+    assert values(zone.read(QUOTES), "raw_id") == [1, 2]
+    assert values(zone.flush_files(QUOTES), "is_replaced") == [False, True]
+
+
 @pytest.mark.usefixtures("many_slices")
 def test_compaction_splits_a_busy_symbol_and_keeps_the_others_together(spark, tmp_path):
     symbols = ["HOT"] * 400 + ["A", "B", "X", "Y"] * 50

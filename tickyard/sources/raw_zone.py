@@ -66,7 +66,7 @@ class RawZone:
         rows = self._compacted_rows(feed, days).withColumns(_day_folders())
         if not self.compacted(feed).partitions():
             return rows.unionByName(self._small_rows(feed, self._folders(feed, days)).drop("name"))
-        day_folder = F.regexp_extract("uri", r"/(feed=[^/]+/year=[^/]+/month=[^/]+/day=[^/]+)/[^/]+$", 1)
+        day_folder = F.concat(F.lit(f"feed={feed.data_type}/"), F.substring_index("name", "/", len(_DAY_FOLDERS)))
         open_days = self.flush_files(feed, days).where("NOT is_replaced").agg(F.collect_set(day_folder)).first()[0]
         if not open_days:
             return rows
@@ -74,8 +74,12 @@ class RawZone:
         return rows.unionByName(join_lookup(small, self._replaced(feed, days), ["name"], "left_anti").drop("name"))
 
     def files(self, feed: Feed, days: Sequence[date] | None = None) -> DataFrame:
-        """The uri, name and size of a feed's small files."""
-        return parquet_files(self.spark, self._folders(feed, days))
+        """The uri, name and size of a feed's small files.
+
+        A name starts with the day's folders, since a flush that spans days gives its files the same name in each.
+        """
+        name = F.substring_index("uri", "/", -1 - len(_DAY_FOLDERS))
+        return parquet_files(self.spark, self._folders(feed, days)).withColumn("name", name)
 
     def flush_files(self, feed: Feed, days: Sequence[date] | None = None) -> DataFrame:
         """A feed's small files. Once loaded, one that ``is_replaced`` by compacted files can be removed."""
@@ -114,11 +118,11 @@ def _day_folders() -> dict[str, Column]:
 
 def _raw_rows(files: DataFrame, feed: Feed) -> DataFrame:
     """Imported rows keep their identity; landed ones are known by their file and their place in it."""
-    name = F.col("_metadata.file_name")
     folders = (F.concat(F.lit(f"{level}="), level) for level in _DAY_FOLDERS)
+    name = F.concat_ws("/", *folders, "_metadata.file_name")
     origin = {
         "raw_id": F.coalesce("raw_id", "_metadata.row_index"),
-        "file_path": F.coalesce("file_path", F.concat_ws("/", F.lit(f"raw/{feed.data_type}"), *folders, name)),
+        "file_path": F.coalesce("file_path", F.concat(F.lit(f"raw/{feed.data_type}/"), name)),
         "opens_file": F.when(F.col("_metadata.row_index") == 0, name),
         "name": name,
     }
