@@ -46,6 +46,14 @@ def test_a_rescued_poll_is_published_once_with_its_alert(spark, topics, rules):
     assert messages(topics, "stock-alerts") == [{"symbol": "AAA", **alert, "timestamp": "2025-01-14T15:00:00.000000"}]
 
 
+def test_a_later_run_raises_no_alert_for_a_quote_that_was_never_published(spark, topics, rules):
+    calls = [response(1, '{"price": "15"}', "twelvedata", poll_id=1), response(2, '{"c": 25}', poll_id=1)]
+    for logged in (calls[:1], calls):
+        live.publish_live_quotes(table(spark, "quote_responses", logged), rules, topics)
+    assert [quote["close"] for quote in messages(topics)] == [15.0]
+    assert messages(topics, "stock-alerts") == []
+
+
 def test_alerts_go_out_even_if_the_quote_topic_is_down(spark, tmp_path, rules):
     class QuoteTopicDown(FolderTopics):
         def publish(self, topic, records, batch=None):

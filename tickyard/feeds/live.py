@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickyard.feeds.messages import alert_message, as_records, quote_message
 from tickyard.functions.text_forms import to_double
 from tickyard.functions.times import MILLISECOND, SECOND, from_epoch, to_epoch, utc_now
+from tickyard.landing.decode import live_quotes
 from tickyard.operators.parsing import JsonObject, with_parsed
 from tickyard.operators.rules import raise_alerts
 from tickyard.schemas import ALERTS, QUOTES
@@ -82,8 +83,17 @@ def poll_quotes(responses: DataFrame) -> DataFrame:
 
 
 def publish_live_quotes(responses: DataFrame, rules: DataFrame, topics: Topics) -> DataFrame:
-    """Publish the quotes and alerts of polls whose responses are all there, and return one row per message."""
-    return publish_quotes(materialize(poll_quotes(responses)), rules, topics)
+    """Publish the quotes and alerts of polls whose responses are all there, and return one row per message.
+
+    A poll that the topic already holds with another quote is left out, so that no alert contradicts its quote.
+    """
+    quotes = materialize(poll_quotes(responses))
+    if (published := topics.published_near(QUOTES.topic, quotes.selectExpr("poll_id AS kafka_offset"))) is not None:
+        own, content = published.where(F.col("kafka_partition") == LIVE_PARTITION), F.struct("event_ts", "close_price")
+        earlier = live_quotes(own).select(F.col("kafka_offset").alias("published_poll"), content.alias("published"))
+        differs = (F.col("poll_id") == F.col("published_poll")) & (content != F.col("published"))
+        quotes = materialize(quotes.join(earlier, differs, "left_anti"))
+    return publish_quotes(quotes, rules, topics)
 
 
 def publish_quotes(quotes: DataFrame, rules: DataFrame, topics: Topics) -> DataFrame:

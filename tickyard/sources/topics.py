@@ -47,13 +47,20 @@ class FolderTopics:
 
     def publish(self, topic: str, records: DataFrame, batch: Batch | None = None) -> None:
         """Add the records, each once. A stream gives its ``batch`` and so keeps records that it repeats."""
-        path = f"{self.path}/{topic}"
-        table = AppendTable(self.spark, path, _TOPIC_LAYOUT, MESSAGE_ID, clock="kafka_offset", serial="kafka_offset")
         rows = records.withColumns({"kafka_topic": F.lit(topic), "block": serial_block()})
         if batch:
-            table.append_batch(rows, batch)
+            self._table(topic).append_batch(rows, batch)
         else:
-            table.append_new(rows)
+            self._table(topic).append_new(rows)
+
+    def published_near(self, topic: str, offsets: DataFrame) -> DataFrame | None:
+        """The topic's records around the given values of ``kafka_offset``, or None if it has no records."""
+        table = self._table(topic)
+        return None if table.is_empty() else table.stored_near(offsets.withColumn("block", serial_block()))[0]
+
+    def _table(self, topic: str) -> AppendTable:
+        path = f"{self.path}/{topic}"
+        return AppendTable(self.spark, path, _TOPIC_LAYOUT, MESSAGE_ID, clock="kafka_offset", serial="kafka_offset")
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         Folder(self.spark, self.path).create()
@@ -81,6 +88,9 @@ class KafkaTopics:
         """Send the records. A batch that is run again after a restart is sent again."""
         to_kafka(records).write.format("kafka").options(**self.write_options(), topic=topic).save()
 
+    def published_near(self, topic: str, offsets: DataFrame) -> None:
+        """The brokers don't keep a producer's own numbers, so no record can be found by them."""
+
     def read_options(self) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
