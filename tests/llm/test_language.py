@@ -30,7 +30,9 @@ def test_texts_without_a_letter_are_undetermined(spark, model):
     assert values(found, "best_language", "score", "rejected") == [("und", 0.0, True)] * 4
 
 
-def test_a_tie_is_rejected_and_names_the_first_language(spark, model):
+def test_a_tie_is_rejected_and_names_the_more_common_language(spark, model):
+    skewed = LanguageModel.fit(documents(spark, TRAINING[:3] + TRAINING[2::3]))
+    assert list(skewed.dictionaries) == ["cc", "aa", "bb"]
     twins = LanguageModel(dict.fromkeys(["x", "y"], model.dictionaries["aa"]))
     found = twins.identify(documents(spark, [(1, prose(999))]))
     assert values(found, "best_language", "margin", "rejected", "language") == [("x", 0.0, True, "und")]

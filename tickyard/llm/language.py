@@ -33,7 +33,7 @@ _RESULT = "doc_id long, best_language string, margin double"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The dictionary content of each language."""
+    """The dictionary content of each language, the most common language first."""
 
     dictionaries: dict[str, bytes]
 
@@ -56,18 +56,18 @@ class LanguageModel:
         start = 1 + uniform("draw") * F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0))
         excerpts = thinned.withColumn("text", F.substring("text", start.cast("int"), _EXCERPT_CHARS)).distinct()
         ranked = excerpts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
-        sample = ranked.where(F.col("rank") <= docs_per_language).toArrow().sort_by("rank")
-        parts = {}
+        sample = ranked.where(F.col("rank") <= docs_per_language).toArrow()
+        sample, parts = sample.sort_by([("texts", "descending"), ("lang", "ascending"), ("rank", "ascending")]), {}
         for language, text in zip(sample["lang"].to_pylist(), Words.folded(sample["text"].combine_chunks()).spelled()):
             parts.setdefault(language, []).append(text)
-        return cls({language: b"".join(parts[language]) for language in sorted(parts)})
+        return cls({language: b"".join(excerpts) for language, excerpts in parts.items()})
 
     def identify(self, docs: DataFrame, min_margin: float = 0.01) -> DataFrame:
         """One row per input row: ``doc_id``, ``best_language``, ``margin``, ``score``, ``rejected`` and ``language``.
 
         ``margin`` is the share of the runner-up's bytes that the best dictionary saves, and ``score`` rises with it
-        from 0 to 1. Below ``min_margin`` the guess is rejected and ``language`` is 'und'. A tie goes to the first
-        language by code point. For a null text, a text without letters and a model without languages the best
+        from 0 to 1. Below ``min_margin`` the guess is rejected and ``language`` is 'und'. A tie goes to the more
+        common language. For a null text, a text without letters and a model without languages the best
         language is 'und' too, with a margin of 0. A lone language has a margin of 1.
         """
         fields, names, contents = arrow_schema(_RESULT), list(self.dictionaries), list(self.dictionaries.values())
