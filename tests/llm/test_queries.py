@@ -12,6 +12,7 @@ from tests.llm.corpus import CLASHING, DOCUMENTS, ODD_ROWS, edited, prose
 from tests.support import assert_same_rows, values
 from tickyard.llm import queries, stated_results
 from tickyard.llm.__main__ import main
+from tickyard.settings import BROADCAST_BYTES, ROWS_PER_TASK
 
 QUERIES = {query.__name__: query for query in queries.QUERIES}
 ITEM = prose(77, 30, "bb")
@@ -119,7 +120,7 @@ def test_the_command_line_writes_a_result_and_passes_options_on(spark, corpora,
     assert list(tmp_path.glob("cache/*/counts-*"))
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, settings):
     clean = [(seed, prose(seed, 200), "aa", "one" if seed % 3 else "two") for seed in range(60)]
     unwanted = [prose(60).upper(), prose(1, 200), edited(prose(2, 200), 0, 2), f"{prose(63, 200)} {ITEM}"]
     rows = [*clean, clean[0], *((60 + place, text, "aa", "one") for place, text in enumerate(unwanted)), *ODD_ROWS]
@@ -136,6 +137,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert ids["decontamination"] == list(range(60))
     assert ids["sharding"] == ids["source_mixing"]
     assert values(docs.groupBy("source").count(), "source", "count") == [("one", 20), ("two", 40)]
+    # The whole run must give the same rows where no table is small enough to broadcast.
+    settings({BROADCAST_BYTES.key: 0, ROWS_PER_TASK.key: 10, "spark.sql.autoBroadcastJoinThreshold": -1})
     assert set(corpus_pipeline.run(spark, folder).collect()) == set(docs.collect())
 
 
