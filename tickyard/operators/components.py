@@ -7,6 +7,8 @@ from tickyard.operators.lookup import join_lookup
 from tickyard.session import write_through
 
 _ENDS = ("source", "target")
+# Under one hash a star is a single group after two passes. A new hash in each pass would only halve it each time.
+_PASSES_PER_HASH = 4
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -20,7 +22,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     both_ways = F.expr("inline(array(struct(source, target), struct(target AS source, source AS target)))")
     links = _between_groups(edges.select(both_ways))
     while not links.isEmpty():
-        ranked_ends = (F.struct(F.xxhash64(end, F.lit(passes)), F.col(end).alias("node")) for end in _ENDS)
+        seed = F.lit(passes // _PASSES_PER_HASH)
+        ranked_ends = (F.struct(F.xxhash64(end, seed), F.col(end).alias("node")) for end in _ENDS)
         lowest = F.min(F.least(*ranked_ends))["node"]
         moves = write_through(links.groupBy("source").agg(lowest.alias("_moved")), "moves")
         labelled = _moved(labelled, "component", moves)
