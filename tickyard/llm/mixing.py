@@ -125,6 +125,7 @@ def _block_quotas(sizes: DataFrame, targets: DataFrame, block_words: int, seed:
     )
     placed = join_lookup(sizes.where("size > 0"), plans, ["source"]).withColumn("place", _place("last_epoch", seed))
     placed = placed.withColumn("block", F.floor(F.col("place") * F.col("blocks")))
+    placed = placed.withColumn("stripe", F.floor(F.col("block") / F.sqrt("blocks")))
 
     def still_wanted(rows: DataFrame, step: str) -> DataFrame:
         """The words of each step of a source, and how many are still wanted before it."""
@@ -132,10 +133,14 @@ def _block_quotas(sizes: DataFrame, targets: DataFrame, block_words: int, seed:
         before = F.sum("words").over(Window.partitionBy("source").orderBy(step)) - F.col("words")
         return steps.withColumn("wanted", F.col("wanted") - before)
 
-    last_blocks = write_through(still_wanted(placed, "block").where("wanted > 0 AND wanted <= words"), "last-blocks")
-    inside = still_wanted(join_lookup(placed.drop("wanted"), last_blocks, ["source", "block"]), "place")
+    # The end is narrowed down to a stripe of blocks, a block and a document, so no task sums a whole source.
+    for step in ("stripe", "block"):
+        ending = still_wanted(placed, step).where("wanted > 0 AND wanted <= words").drop("words")
+        ending = write_through(ending, f"last-{step}s")
+        placed = join_lookup(placed.drop("wanted"), ending, ["source", step])
+    inside = still_wanted(placed, "place")
     last_taken = inside.where("wanted >= words / 2").groupBy("source").agg(F.max("place").alias("place"))
-    ends = join_lookup(last_blocks.select("source", "block"), write_through(last_taken, "cuts"), ["source"], "left")
+    ends = join_lookup(ending.select("source", "block"), write_through(last_taken, "cuts"), ["source"], "left")
     partly = F.coalesce(F.col("block") + F.isnotnull("place").cast("int"), F.lit(0))
     return join_lookup(plans, ends, ["source"], "left").select(
         "source",
