@@ -92,8 +92,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of the corpus's size takes from each document, beside its source's size and target."""
     mix = mix_sources(_documents(spark, data_dir), SOURCE_WEIGHTS, shards=SHARDS)
-    drawn = mix.rows.groupBy(document_key(), "source").agg(F.size(F.collect_set("epoch")).alias("times"))
-    sized = join_lookup(join_lookup(mix.sizes, mix.targets, ["source"]), drawn, ["key", "source"], "left")
+    # Structs are equal also where the sources in them are null.
+    drawn = mix.rows.groupBy(F.struct(document_key(), "source").alias("document"))
+    sized = (
+        join_lookup(mix.sizes, mix.targets, ["source"])
+        .withColumn("document", F.struct("key", "source"))
+        .join(drawn.agg(F.size(F.collect_set("epoch")).alias("times")), "document", "left")
+    )
     return sized.selectExpr("doc_id", "size", "source_size", "target", "size * coalesce(times, 0) AS taken", "source")
 
 
