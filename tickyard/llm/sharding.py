@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickyard.llm.tasks import map_batches
+
 # numpy draws only from populations below this size.
 _NUMPY_POPULATION = 10**9
 # Hypergeometric tails beyond this many standard deviations weigh less than a double can tell from nothing.
@@ -119,7 +121,7 @@ def _dealt(parted: DataFrame, matrix: CommunicationMatrix) -> DataFrame:
             yield batch.append_column("segment", pa.array(segment)).append_column("order", pa.array(order))
 
     schema = parted.withColumns({"segment": F.col("hash"), "order": F.col("hash")}).schema
-    return parted.repartition("partition").sortWithinPartitions("partition", "hash").mapInArrow(deal, schema)
+    return map_batches(parted.repartition("partition").sortWithinPartitions("partition", "hash"), deal, schema)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
