@@ -118,6 +118,23 @@ def test_there_are_no_more_factors_than_symbols(quotes):
     assert tuple(only) == ("AAA", 1, pytest.approx(1), pytest.approx(1))
 
 
+def anomaly_scores(spark, history: list[dict], later: list[dict]):
+    profiles = anomalies.learn_profiles(anomalies.quote_histograms(table(spark, "stock_quotes", history)))
+    histograms = anomalies.quote_histograms(table(spark, "stock_quotes", history + later))
+    return anomalies.score_quotes(anomalies.measure_quotes(table(spark, "stock_quotes", later), histograms), profiles)
+
+
+def test_a_jump_is_blamed_on_the_quotes_after_it_and_changes_no_earlier_score(spark):
+    def steady(minutes: range, price: float) -> list[dict]:
+        return [quote("AAA", at(minute), price, **kafka(minute, sent=at(minute))) for minute in minutes]
+
+    history, before, after = steady(range(120), 100.0), steady(range(120, 130), 100.0), steady(range(130, 480), 150.0)
+    scored, columns = anomaly_scores(spark, history, before + after), ("kafka_offset", "anomaly_score")
+    assert values(scored, *columns)[: len(before)] == values(anomaly_scores(spark, history, before), *columns)
+    # The new price is normal once it has been the median of two of the last three hours.
+    assert values(scored.where("is_anomaly"), "kafka_offset") == list(range(130, 240))
+
+
 def test_anomaly_scores_find_planted_faults_in_later_quotes(spark):
     dice = random.Random(3)
 
@@ -128,9 +145,7 @@ def test_anomaly_scores_find_planted_faults_in_later_quotes(spark):
     history = [made_up(minute) for minute in range(200)] + [made_up(200, factor=10)]
     faults = [made_up(400, factor=1.1), made_up(401, volume=10**7), made_up(402, delay=600)]
     later = [made_up(minute) for minute in range(201, 400)] + faults + [quote("NEW", at(0), 1.0)]
-    profiles = anomalies.learn_profiles(anomalies.measure_quotes(table(spark, "stock_quotes", history)))
-    scored = anomalies.score_quotes(anomalies.measure_quotes(table(spark, "stock_quotes", later)), profiles)
-    flagged = values(scored.where("is_anomaly"), "kafka_offset", "cause")
+    flagged = values(anomaly_scores(spark, history, later).where("is_anomaly"), "kafka_offset", "cause")
     assert flagged == [(400, "price"), (401, "volume"), (402, "timing")]
 
 

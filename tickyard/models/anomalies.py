@@ -1,9 +1,9 @@
 """Alerts without hand-set limits: scoring quotes against what is normal for their symbol.
 
-Three things are measured on each quote: its price against the symbol's median price of that day, its volume,
+Three things are measured on each quote: its price against the symbol's level in the hours before, its volume,
 and how long after its own time it was sent. A symbol's profile holds the centre and the spread of each. Both
-come from percentiles, which the very outliers that are sought can't drag along. A day's median takes in its
-later quotes too, so the scores of a day that is still running can change.
+come from percentiles, which the very outliers that are sought can't drag along. Under a given profile, a quote's
+score doesn't depend on any quote with a later time.
 """
 
 from collections.abc import Sequence
@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickyard.functions.times import MILLISECOND, from_epoch, seconds_between
-from tickyard.operators.bars import valid_quotes
+from tickyard.operators.bars import BAR_KEY, along_bars, with_bar_start
 from tickyard.operators.lookup import join_lookup
+from tickyard.session import write_through
 
 ANOMALY_SCORE = 6.0
+# A price level is the median of this many earlier hours with quotes, so one bad hour doesn't move it.
+LEVEL_HOURS = 3
 # The least spread assumed for each measure, so that a very regular symbol isn't flagged for trifles.
 MIN_SPREAD = {"price": 0.002, "volume": 0.25, "timing": 0.5}
 # Percentiles are read from histograms with this many bins to the least spread.
@@ -24,31 +27,40 @@ _BINS_PER_SPREAD = 10
 _DECILE_RANGE = 2.5631
 
 
-def measure_quotes(quotes: DataFrame) -> DataFrame:
-    """The valid quotes with their price, volume and timing measures, all on logarithmic scales."""
-    valid = valid_quotes(quotes).withColumn("day", F.col("event_ts").cast("date"))
-    medians = _percentiles(valid.withColumn("bin", _bin(F.log("close_price"), "price")), ["symbol", "day"], [0.5])
-    day_levels = medians.select("symbol", "day", F.col("percentiles")[0].alias("day_level"))
-    delay = seconds_between(F.col("event_ts"), from_epoch(F.col("kafka_timestamp"), MILLISECOND))
-    return join_lookup(valid, day_levels, ["symbol", "day"]).select(
+def quote_histograms(quotes: DataFrame) -> DataFrame:
+    """The ``count`` of valid quotes per symbol, ``measure`` and ``bin``, and for prices per hour as well.
+
+    Price levels and profiles both come from this table, so learning reads the quotes once.
+    """
+    bins = F.map_from_arrays(F.lit(list(MIN_SPREAD)), F.array(*(_bin(_readings()[name], name) for name in MIN_SPREAD)))
+    binned = with_bar_start(quotes).select(*BAR_KEY, F.explode(bins).alias("measure", "bin"))
+    hour = F.when(F.col("measure") == "price", F.col("bar_start")).alias("bar_start")
+    return write_through(binned.groupBy("symbol", "measure", hour, "bin").count(), "histograms")
+
+
+def measure_quotes(quotes: DataFrame, histograms: DataFrame) -> DataFrame:
+    """The valid quotes with their price, volume and timing measures, all on logarithmic scales.
+
+    The histograms cover these quotes and any history before them. A symbol's first hour has no price measure.
+    """
+    readings = _readings()
+    return join_lookup(with_bar_start(quotes), _price_levels(histograms), BAR_KEY, "left").select(
         "symbol",
         "event_ts",
         "kafka_partition",
         "kafka_offset",
         "close_price",
         "volume",
-        (F.log("close_price") - F.col("day_level")).alias("price_measure"),
-        _signed_log(F.col("volume")).alias("volume_measure"),
-        _signed_log(delay).alias("timing_measure"),
+        (readings["price"] - F.col("level")).alias("price_measure"),
+        readings["volume"].alias("volume_measure"),
+        readings["timing"].alias("timing_measure"),
     )
 
 
-def learn_profiles(measured: DataFrame) -> DataFrame:
+def learn_profiles(histograms: DataFrame) -> DataFrame:
     """One row per symbol, with the centre and spread of each measure. It can be stored to score later quotes."""
-    bins = F.map_from_arrays(
-        F.lit(list(MIN_SPREAD)), F.array(*(_bin(F.col(f"{name}_measure"), name) for name in MIN_SPREAD))
-    )
-    binned = measured.select("symbol", F.explode(bins).alias("measure", "bin"))
+    origin = F.when(F.col("measure") == "price", F.col("level")).otherwise(0)
+    levelled = join_lookup(histograms, _price_levels(histograms), BAR_KEY, "left")
     low, centre, high = (F.col("percentiles")[place] for place in range(3))
 
     def profile(name: str) -> Column:
@@ -56,7 +68,7 @@ def learn_profiles(measured: DataFrame) -> DataFrame:
         figures = F.struct(centre.alias("centre"), spread.alias("spread"))
         return F.max(F.when(F.col("measure") == name, figures)).alias(f"{name}_profile")
 
-    deciles = _percentiles(binned, ["symbol", "measure"], [0.1, 0.5, 0.9])
+    deciles = _percentiles(levelled.withColumn("bin", F.col("bin") - origin), ["symbol", "measure"], [0.1, 0.5, 0.9])
     return deciles.groupBy("symbol").agg(*map(profile, MIN_SPREAD))
 
 
@@ -81,6 +93,17 @@ def score_quotes(measured: DataFrame, profiles: DataFrame, limit: float = ANOMAL
     )
 
 
+def _readings() -> dict[str, Column]:
+    delay = seconds_between(F.col("event_ts"), from_epoch(F.col("kafka_timestamp"), MILLISECOND))
+    return {"price": F.log("close_price"), "volume": _signed_log(F.col("volume")), "timing": _signed_log(delay)}
+
+
+def _price_levels(histograms: DataFrame) -> DataFrame:
+    medians = _percentiles(histograms.where(F.col("measure") == "price"), BAR_KEY, [0.5])
+    earlier_hours = along_bars().rowsBetween(-LEVEL_HOURS, -1)
+    return medians.select(*BAR_KEY, F.percentile(F.col("percentiles")[0], 0.5).over(earlier_hours).alias("level"))
+
+
 def _signed_log(value: Column) -> Column:
     return F.signum(value) * F.log1p(F.abs(value.cast("double")))
 
@@ -90,7 +113,6 @@ def _bin(value: Column, measure: str) -> Column:
     return F.rint(value / width) * width
 
 
-def _percentiles(binned: DataFrame, keys: Sequence[str], fractions: list[float]) -> DataFrame:
-    """Bins are counted before the shuffle, and on a logarithmic scale even the busiest symbol fills few of them."""
-    histograms = binned.groupBy(*keys, "bin").count()
+def _percentiles(histograms: DataFrame, keys: Sequence[str], fractions: list[float]) -> DataFrame:
+    """On a logarithmic scale even the busiest symbol fills few bins."""
     return histograms.groupBy(*keys).agg(F.percentile("bin", fractions, F.col("count")).alias("percentiles"))

@@ -31,5 +31,6 @@ def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid quote, scored by how unusual its price, volume and timing are for its symbol."""
-    measured = anomalies.measure_quotes(read_table(spark, data_dir, "stock_quotes"))
-    return anomalies.score_quotes(measured, anomalies.learn_profiles(measured))
+    quotes = read_table(spark, data_dir, "stock_quotes")
+    histograms = anomalies.quote_histograms(quotes)
+    return anomalies.score_quotes(anomalies.measure_quotes(quotes, histograms), anomalies.learn_profiles(histograms))
