@@ -60,3 +60,11 @@ def test_filters_and_columns_reach_the_scan(plan, name, pushed, unread):
     text = plan(name)
     assert pushed in re.search("PushedFilters: .*", text).group()
     assert unread not in re.search("ReadSchema: .*", text).group()
+
+
+def test_traffic_figures_come_from_one_scan_of_the_log(plan):
+    assert steps(plan("topic_traffic_stats")).count("Scan") == 1
+
+
+def test_scoring_anomalies_scans_the_quotes_once_after_learning(plan):
+    assert len(re.findall("ReadSchema: .*close_price", plan("quote_anomaly_scores"))) == 1

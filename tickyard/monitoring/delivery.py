@@ -22,26 +22,26 @@ _STRETCH_BITS = 22
 
 def topic_traffic(records: DataFrame) -> DataFrame:
     """Records, bytes, peak rate and approximate number of distinct keys per topic, by hour and by day."""
-    timed = records.withColumn("second", floor_div(F.col("kafka_timestamp"), SECOND // MILLISECOND))
-    hour = (F.col("second") - F.pmod("second", F.lit(HOUR // SECOND))).alias("hour")
-    volume = (
-        timed.groupBy("kafka_topic", "second")
-        .agg(F.count("*").alias("records"), F.sum(value_bytes()).alias("bytes"))
-        .groupBy("kafka_topic", hour)
-        .agg(F.sum("records").alias("records"), F.sum("bytes").alias("bytes"), F.max("records").alias("peak"))
-    )
+    second = floor_div(F.col("kafka_timestamp"), SECOND // MILLISECOND)
     # Sketches skip empty keys, so they are given the keys' hashes.
-    key_hash = F.when(F.col("msg_key").isNotNull(), F.xxhash64("msg_key")).alias("key_hash")
-    keys = (
-        timed.select("kafka_topic", hour, key_hash)
-        .distinct()
-        .groupBy("kafka_topic", "hour")
-        .agg(F.hll_sketch_agg("key_hash", _SKETCH_BITS).alias("keys"))
+    key_hash = F.when(F.col("msg_key").isNotNull(), F.xxhash64("msg_key"))
+    hour, topic_hour = second - F.pmod(second, F.lit(HOUR // SECOND)), ["kafka_topic", "hour"]
+    is_second = F.grouping("second") == 0
+    hours = (
+        records.withColumns({"second": second, "hour": hour, "key_hash": key_hash, "size": value_bytes()})
+        .groupingSets([[*topic_hour, "second"], [*topic_hour, "key_hash"]], *topic_hour, "second", "key_hash")
+        .agg(F.when(is_second, F.count("*")).alias("records"), F.when(is_second, F.sum("size")).alias("bytes"))
+        .groupBy(*topic_hour)
+        .agg(
+            F.sum("records").alias("records"),
+            F.sum("bytes").alias("bytes"),
+            F.max("records").alias("peak"),
+            F.hll_sketch_agg("key_hash", _SKETCH_BITS).alias("keys"),
+        )
     )
     periods = F.create_map(F.lit("hour"), "hour", F.lit("day"), F.col("hour") - F.pmod("hour", F.lit(DAY // SECOND)))
     return (
-        union_all([volume, keys])
-        .select("*", F.explode(periods).alias("grain", "start"))
+        hours.select("*", F.explode(periods).alias("grain", "start"))
         .groupBy("kafka_topic", "grain", from_epoch(F.col("start"), SECOND).alias("period_start"))
         .agg(
             F.sum("records").alias("record_count"),
