@@ -145,9 +145,10 @@ def test_upkeep_commands_write_their_tables(spark, root, tmp_path):
     run("stream-alerts", topics=root / "topics", **alerting, drain=True)
     sources = {"source": root / "warehouse", "raw_zone": root / "raw", "topics": root / "topics"}
     run("recover", **sources, warehouse=tmp_path / "rebuilt", restore_point="2025-01-01")
+    run("repack", source=root / "warehouse", warehouse=tmp_path / "packed")
     reader = spark.read.schema("symbol string").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
     expected = {"replayed": 2, "dead": 0, "migrated": 1, "imported": 1, "summary": 1, "bars": 2}
-    expected |= {"alerts": 1, "rebuilt": 2}
+    expected |= {"alerts": 1, "rebuilt": 2, "packed": 3}
     assert {name: reader.parquet(str(tmp_path / name)).count() for name in expected} == expected
 
 

@@ -23,6 +23,7 @@ from tickyard.schemas import ALERTS, QUOTES
 from tickyard.sources.raw_zone import RawZone
 from tickyard.sources.tables import read_table, stream_table
 from tickyard.warehouse import daily_bars, loads, upkeep
+from tickyard.warehouse.repack import repack
 from tickyard.warehouse.store import VIEW_NAMES, Warehouse
 
 
@@ -64,6 +65,33 @@ def test_rows_are_filed_by_event_date_and_sorted_by_symbol(spark, tmp_path, ware
     assert [row.symbol for row in spark.read.parquet(str(files["event_date=2025-01-14"])).collect()] == list("AABCC")
 
 
+def test_daily_bars_are_filed_by_their_own_date_and_loaded_once(spark, warehouse):
+    bars = [raw_row(day, event_ts=None, bar_date=str(january(day))) for day in (9, 10)]
+    for _ in range(2):
+        loads.load(warehouse, QUOTES, table(spark, "raw_quotes", [*bars, raw_row(11, event_ts=None)]))
+    filed = values(warehouse.table(QUOTES).read(), "raw_id", "event_date")
+    assert filed == [(9, january(9)), (10, january(10)), (11, None)]
+
+
+def test_repacking_merges_files_keeps_rows_and_catches_up_with_later_loads(spark, tmp_path, warehouse):
+    raw = [raw_row(1), raw_row(2), raw_row(3, close_price="N/A"), raw_row(4)]
+    packed = Warehouse(spark, str(tmp_path / "packed"))
+    for rows in (raw[:1], raw[1:3]):
+        loads.load(warehouse, QUOTES, table(spark, "raw_quotes", rows))
+    days = repack(warehouse, packed)
+    assert values(days, "table_name", "day", "rows_before", "rows_after", "files_before", "files_after") == [
+        ("quarantine/raw_quotes", january(14), 1, 1, 1, 1),
+        ("stock_quotes", january(14), 2, 2, 2, 1),
+    ]
+
+    loads.load(warehouse, QUOTES, table(spark, "raw_quotes", raw))
+    repack(warehouse, packed)
+    loads.load(packed, QUOTES, table(spark, "raw_quotes", raw))
+    for stored in (Warehouse.table, Warehouse.quarantine):
+        old, new = (stored(side, QUOTES).read().orderBy("raw_id").collect() for side in (warehouse, packed))
+        assert new == old
+
+
 def test_setting_up_again_neither_wipes_nor_doubles(spark, tmp_path, cataloged):
     add_file(tmp_path, "stock_quotes", [quote("AAA", START, 1.0)] * 2)
     for _ in range(2):

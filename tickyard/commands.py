@@ -41,6 +41,7 @@ from tickyard.streaming.producer import LiveProducer
 from tickyard.streaming.quotes import DistinctQuotes, LatestPrices, LiveBars, QuoteSessions
 from tickyard.warehouse import daily_bars, loads, restore, upkeep, views
 from tickyard.warehouse.file_loader import FileLoader
+from tickyard.warehouse.repack import repack as repack_warehouse
 from tickyard.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -308,6 +309,15 @@ def recover(
     _report(messages.where(F.col("origin") == "unrecovered").select(*MESSAGE_ID), output)
 
 
+@_command
+def repack(
+    spark: SparkSession, source: str, warehouse: str, database: str | None = None, output: str | None = None
+) -> None:
+    """Copy the warehouse at the source to another with a few large files per day, and compare their days."""
+    days = repack_warehouse(Warehouse(spark, source), Warehouse(spark, warehouse, database))
+    _report(days.orderBy("table_name", "day"), output)
+
+
 @_command
 def refresh_summary(spark: SparkSession, warehouse: str, output: str) -> None:
     """Fold newly loaded quotes into the stored daily summary."""

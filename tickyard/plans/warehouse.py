@@ -102,7 +102,7 @@ def scheduled_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     half_of_the_files = zone.files(QUOTES).count() // 2 + 1
     wait_for(start_loading(zone, warehouse, scratch_folder(spark, "checkpoint"), None, half_of_the_files))
     loaded = union_labelled("target", {feed.name: warehouse.table(feed).read() for feed in FEEDS})
-    return loaded.groupBy("target", "symbol", F.col("event_date").alias("trade_date")).agg(
+    return loaded.groupBy("target", "symbol", F.col("event_ts").cast("date").alias("trade_date")).agg(
         F.count("*").alias("loaded_rows"),
         F.min("event_ts").alias("first_event_ts"),
         F.max("event_ts").alias("last_event_ts"),

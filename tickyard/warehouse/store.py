@@ -20,7 +20,7 @@ VIEW_NAMES = ("latest_stock_prices", "daily_stock_summary", "recent_alerts")
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables are partitioned by event date and sorted by symbol and time within each file.
+    """Tables are partitioned by event date, for a daily bar its own date, and sorted by symbol and time in each file.
 
     Every row records the raw row it came from, and no raw row is stored twice. Scheduled loads, one-day loads
     and backfills can therefore cover the same files, one after the other. With a ``database`` the tables and
@@ -60,7 +60,8 @@ class Warehouse:
     def insert(self, feed: Feed, rows: DataFrame) -> None:
         """Append typed rows that aren't stored yet. They are stamped with loaded_at unless they have one."""
         stamp = {} if "loaded_at" in rows.columns else {"loaded_at": utc_now()}
-        self.table(feed).append_new(rows.withColumns({"event_date": F.col("event_ts").cast("date"), **stamp}))
+        day = F.coalesce(*(F.col(name).cast("date") for name in ("event_ts", "bar_date") if name in rows.columns))
+        self.table(feed).append_new(rows.withColumns({"event_date": day, **stamp}))
         if self.database:
             self.spark.catalog.recoverPartitions(self.name_of(feed.table))
 

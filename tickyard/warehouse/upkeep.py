@@ -73,7 +73,7 @@ def unique_quotes(quotes: DataFrame) -> DataFrame:
 def store_unique_quotes(quotes: DataFrame, path: str) -> VersionedTable:
     """Replace the stored clean copy of the quote table."""
     table = VersionedTable(quotes.sparkSession, path, UNIQUE_QUOTES)
-    table.rebuild(unique_quotes(quotes).withColumn("event_date", F.col("event_ts").cast("date")))
+    table.rebuild(unique_quotes(quotes).withColumn("event_date", F.coalesce(F.to_date("event_ts"), "bar_date")))
     return table
 
 
