@@ -148,7 +148,7 @@ def test_upkeep_commands_write_their_tables(spark, root, tmp_path):
     run("repack", source=root / "warehouse", warehouse=tmp_path / "packed")
     reader = spark.read.schema("symbol string").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
     expected = {"replayed": 2, "dead": 0, "migrated": 1, "imported": 1, "summary": 1, "bars": 2}
-    expected |= {"alerts": 1, "rebuilt": 2, "packed": 3}
+    expected |= {"alerts": 1, "rebuilt": 2, "packed/stock_quotes.parquet": 2, "packed/load_log": 2}
     assert {name: reader.parquet(str(tmp_path / name)).count() for name in expected} == expected
 
 

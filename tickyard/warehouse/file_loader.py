@@ -18,7 +18,6 @@ from tickyard.functions.times import utc_now
 from tickyard.schemas import Feed
 from tickyard.session import side_by_side
 from tickyard.sources.append_table import AppendTable
-from tickyard.sources.layout import Layout
 from tickyard.sources.raw_zone import RawZone
 from tickyard.warehouse.loads import load
 from tickyard.warehouse.store import Warehouse
@@ -28,7 +27,6 @@ log = logging.getLogger(__name__)
 FILES_PER_LOAD = 10_000
 # Spark's name for the errors that belong to one input file.
 _READ_FAILURE = "FAILED_READ_FILE"
-_ATTEMPTS = Layout({"uri": "string", "error": "string", "turn": "bigint", "tried_at": "timestamp_ntz"})
 
 
 @dataclass(frozen=True)
@@ -46,9 +44,7 @@ class FileLoader:
 
     @property
     def attempts(self) -> AppendTable:
-        """A row for each time that a file was tried. It has an ``error`` unless the file was taken."""
-        path = f"{self.warehouse.path}/load_log/{self.feed.raw_table}"
-        return AppendTable(self.zone.spark, path, _ATTEMPTS, ["uri", "tried_at"], clock="turn")
+        return self.warehouse.load_log(self.feed)
 
     def unreadable_files(self) -> DataFrame:
         """The files that were tried and never taken, each with its last error."""

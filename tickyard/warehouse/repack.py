@@ -19,8 +19,8 @@ from tickyard.warehouse.store import Warehouse
 def repack(source: Warehouse, target: Warehouse) -> DataFrame:
     """Copy the typed and quarantined rows that the target lacks, in a few large files per day, and compare the two.
 
-    Rows keep their stamps and their origin, so later loads into the target skip them. The job can be repeated: once
-    while the source is still being loaded, and again for the last few rows after its loader has stopped.
+    Rows keep their stamps and their origin, and the load log goes with them, so the loader carries on in the target
+    where it stopped. The job can be repeated: once while the source is being loaded, and again for the last rows.
 
     Returns one row per table and day, with the rows and files before and after.
     """
@@ -36,8 +36,11 @@ def repack(source: Warehouse, target: Warehouse) -> DataFrame:
 
 
 def _copy(source: Warehouse, target: Warehouse, feed: Feed) -> None:
+    # The log is listed first and written last, so that it names no file whose rows the target lacks.
+    taken = source.load_log(feed).read()
     target.insert(feed, source.table(feed).read())
     target.quarantine(feed).append_new(source.quarantine(feed).read())
+    target.load_log(feed).append_new(taken)
 
 
 def _files(warehouse: Warehouse) -> DataFrame:

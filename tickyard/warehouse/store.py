@@ -16,6 +16,7 @@ from tickyard.warehouse import views
 from tickyard.warehouse.convert import FAULTS_TYPE
 
 VIEW_NAMES = ("latest_stock_prices", "daily_stock_summary", "recent_alerts")
+_LOAD_LOG = Layout({"uri": "string", "error": "string", "turn": "bigint", "tried_at": "timestamp_ntz"})
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,11 @@ class Warehouse:
         layout = Layout({**feed.raw_schema, "faults": FAULTS_TYPE}, ["folder_date"])
         return self._stored(f"quarantine/{feed.raw_table}", layout)
 
+    def load_log(self, feed: Feed) -> AppendTable:
+        """A row for each time that the loader tried a raw file. It has an ``error`` unless the file was taken."""
+        path = f"{self.path}/load_log/{feed.raw_table}"
+        return AppendTable(self.spark, path, _LOAD_LOG, ["uri", "tried_at"], clock="turn")
+
     def recent_days(self, feed: Feed, as_of: datetime | None = None) -> DataFrame:
         """The feed's rows from the folders of the days that count as recent."""
         return self.table(feed).read().where(_in_recent_days(as_of))
