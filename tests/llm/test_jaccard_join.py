@@ -7,8 +7,14 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 from tests.support import values
-from tickyard.llm import signature_tree
-from tickyard.llm.jaccard_join import TREE_SHINGLES, Similarity, drop_near_duplicates, similarity_classes
+from tickyard.llm import jaccard_join, signature_tree
+from tickyard.llm.jaccard_join import (
+    TREE_SHINGLES,
+    Similarity,
+    drop_near_duplicates,
+    similarity_classes,
+    similarity_components,
+)
 from tickyard.llm.signature_tree import Level, shared_bitmaps, similar_pairs
 
 
@@ -47,6 +53,26 @@ def test_classes_and_links_are_those_of_all_pairs(spark, similarity, tree_shingl
     assert sorted(map(tuple, found), key=str) == sorted(all_pairs(rows, similarity), key=str)
 
 
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(1, 50)])
+def test_components_are_those_of_all_pairs_when_cells_have_many_trees(spark, similarity):
+    rows = families()
+    found = similarity_components(documents(spark, rows), similarity, tree_shingles=1024).collect()
+    assert sorted(map(tuple, found), key=str) == sorted((row[:3] for row in all_pairs(rows, similarity)), key=str)
+
+
+def test_a_large_family_is_connected_without_meeting_all_pairs_of_its_trees(spark, monkeypatch):
+    size, trees, traversals = 400, 50, spark.sparkContext.accumulator(0)
+
+    def counting(*arguments):
+        traversals.add(1)
+        return similar_pairs(*arguments)
+
+    monkeypatch.setattr(jaccard_join, "similar_pairs", counting)
+    family = documents(spark, [(copy, f"{prose(1, 200)} copy{copy}") for copy in range(size)])
+    assert values(similarity_components(family, tree_shingles=512 * size // trees), "component_id") == [0] * size
+    assert trees <= traversals.value <= 2 * trees
+
+
 def test_a_pair_exactly_on_the_threshold_links_and_one_of_each_group_stays(spark):
     words = [f"w{number}" for number in range(24)]
     whole, on_threshold, below = (" ".join(words[:count]) for count in (24, 20, 16))

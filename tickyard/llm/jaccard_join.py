@@ -7,16 +7,20 @@
    the links. It hands on only a count and a spanning link per set, never the pairs.
 4. The spanning links are joined into components.
 
+Counting links means meeting every pair of a cell's trees. Components need less: each tree first meets only its two
+neighbours, and what that connects into the cell's heaviest component is not compared with itself again.
+
 Shingles are compared by 64-bit hashes. Nothing is sampled or capped.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickyard.llm.documents import doc_id, document_key, valid_text, with_keys_as_ids, with_keys_in
@@ -24,6 +28,7 @@ from tickyard.llm.signature_tree import Level, lowest_connected, shared_bitmaps,
 from tickyard.llm.tasks import corpus_table, flattened, list_array, map_texts
 from tickyard.llm.words import Words, distinct, run_hashes
 from tickyard.operators.components import connected_components
+from tickyard.operators.lookup import join_lookup
 from tickyard.session import write_through
 
 TREE_SHINGLES = 1 << 19
@@ -31,6 +36,9 @@ TREE_SHINGLES = 1 << 19
 _LEAST_WEIGHT = 512
 _CELLS_PER_TREE = 8
 _COUNTERS = 1 << 20
+# The steps from a tree to itself and its neighbours. In a cell with no more trees than steps, they reach all.
+_RING = (-1, 0, 1)
+_SET = ("key", "digest", "node", "copies", "weight")
 
 
 @dataclass(frozen=True)
@@ -123,6 +131,35 @@ def similarity_classes(
 
     ``tree_shingles`` bounds the memory of a task and has no effect on the result.
     """
+
+    def all_links(texts: DataFrame, places: DataFrame) -> DataFrame:
+        return _traverse(texts, places, similarity, _every_tree())
+
+    return _classified(docs, similarity, tree_shingles, all_links)
+
+
+def similarity_components(
+    docs: DataFrame, similarity: Similarity = Similarity(), tree_shingles: int = TREE_SHINGLES
+) -> DataFrame:
+    """The rows of ``similarity_classes`` without ``n_links``.
+
+    A family of near copies that dominates its cells then costs work by its size, and not by the square of it.
+    """
+
+    def connecting_links(texts: DataFrame, places: DataFrame) -> DataFrame:
+        found = _traverse(texts, places, similarity, _neighbouring_trees())
+        crowded = places.select(*_SET, "visited", F.inline("cells")).where(F.col("trees") > len(_RING))
+        if crowded.isEmpty():
+            return found
+        labelled = write_through(connected_components(crowded, _spanning(found)), "crowded")
+        return found.union(_traverse(texts, _unsettled_places(labelled, tree_shingles), similarity, _every_tree()))
+
+    return _classified(docs, similarity, tree_shingles, connecting_links).drop("n_links")
+
+
+def _classified(
+    docs: DataFrame, similarity: Similarity, tree_shingles: int, links_of: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
     texts = docs.select(doc_id(), document_key(), valid_text())
 
     def digests(batch: pa.RecordBatch):
@@ -136,8 +173,7 @@ def similarity_classes(
 
     probes = _probes(with_keys_in(texts, sets.select("key")), similarity)
     places = _places(_candidates(probes).join(sets, "key"), tree_shingles)
-    found = write_through(_traverse(with_keys_in(texts, places.select("key")), places, similarity), "traversals")
-    classes = write_through(_classes(sets, found), "classes")
+    classes = write_through(_classes(sets, links_of(texts, places)), "classes")
     return rows.join(classes, "digest", "left").select(
         "doc_id",
         "n_shingles",
@@ -184,22 +220,58 @@ def _candidates(probes: DataFrame) -> DataFrame:
 
 
 def _places(candidates: DataFrame, tree_shingles: int) -> DataFrame:
-    """For each set that may link, its ``cells``, each with the number of ``trees`` that the cell is cut into."""
-    identity = ["key", "digest", "node", "copies"]
-    weight = F.least(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)), F.lit(tree_shingles)).alias("weight")
-    members = write_through(candidates.select(*identity, "leader", weight), "candidates")
+    """For each set that may link, its ``cells``, each with its ``tree`` there and the cell's number of ``trees``."""
+    weight = F.least(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)), F.lit(tree_shingles))
+    members = write_through(candidates.withColumn("weight", weight).select(*_SET, "leader"), "candidates")
     followed = members.groupBy("leader").agg(F.count("*").alias("sets"), F.sum("weight").alias("load"))
     followed = write_through(followed.where("sets > 1"), "leaders")
     cell_count = (followed.agg(F.sum("load")).first()[0] or 0) * _CELLS_PER_TREE // tree_shingles + 1
     cell = F.pmod(F.xxhash64("leader"), F.lit(cell_count)).alias("cell")
-    placed = write_through(members.join(followed, "leader").select(*identity, "weight", cell).distinct(), "placed")
+    placed = write_through(members.join(followed, "leader").select(*_SET, cell).distinct(), "placed")
     cells = placed.groupBy("cell").agg(F.ceil(F.sum("weight") / tree_shingles).alias("trees"))
     sized = placed.join(write_through(cells, "cells"), "cell")
-    listed = sized.groupBy(*identity).agg(F.collect_list(F.struct("cell", "trees")).alias("cells"))
-    return write_through(listed, "places")
+    listed = sized.withColumn("tree", _one_of("trees")).groupBy(*_SET).agg(_cell_list())
+    return write_through(listed.withColumn("visited", F.col("cells.cell")), "places")
+
 
+def _unsettled_places(members: DataFrame, tree_shingles: int) -> DataFrame:
+    """Cut cells anew, with the sets of each one's heaviest ``component`` in the last trees.
 
-def _traverse(texts: DataFrame, places: DataFrame, similarity: Similarity) -> DataFrame:
+    Those sets are connected already, so their ``trees`` counts only the trees before, which hold all other sets.
+    """
+    loads = members.groupBy("cell", "component").agg(F.sum("weight").alias("load"))
+    cells = loads.groupBy("cell").agg(
+        F.max(F.struct("load", "component"))["component"].alias("settled"),
+        F.ceil(F.max("load") / tree_shingles).alias("settled_trees"),
+        F.ceil((F.sum("load") - F.max("load")) / tree_shingles).alias("open_trees"),
+    )
+    is_settled, open_trees = F.col("component") == F.col("settled"), F.col("open_trees")
+    cut = join_lookup(members, cells.where(open_trees > 0), ["cell"]).withColumns(
+        {
+            "tree": F.when(is_settled, open_trees + _one_of("settled_trees")).otherwise(_one_of("open_trees")),
+            "trees": F.when(is_settled, open_trees).otherwise(open_trees + F.col("settled_trees")),
+        }
+    )
+    return write_through(cut.groupBy(*_SET, "visited").agg(_cell_list()), "unsettled")
+
+
+def _one_of(trees: str) -> Column:
+    return F.pmod(F.xxhash64("node"), trees)
+
+
+def _cell_list() -> Column:
+    return F.collect_list(F.struct("cell", "tree", "trees")).alias("cells")
+
+
+def _every_tree() -> Column:
+    return F.sequence(F.lit(0), F.col("trees") - 1)
+
+
+def _neighbouring_trees() -> Column:
+    return F.array_distinct(F.array(*(F.pmod(F.col("tree") + step, "trees") for step in _RING)))
+
+
+def _traverse(texts: DataFrame, places: DataFrame, similarity: Similarity, trees_to_meet: Column) -> DataFrame:
     """Per pair of trees and linked set: the rows that it links with there, and the ``root`` that it is connected to."""
 
     def shingles(batch: pa.RecordBatch):
@@ -222,24 +294,27 @@ def _traverse(texts: DataFrame, places: DataFrame, similarity: Similarity) -> Da
         roots = nodes[lowest_connected(count, a, b)]
         return pa.table({"node": nodes, "root": roots, "links": partners}).filter(partners > 0)
 
+    placed_texts = with_keys_in(texts, places.select("key"))
     # A text comes more than once only where ids repeat.
-    sets = map_texts(texts, shingles, "digest binary, shingles array<long>").dropDuplicates(["digest"])
-    members = sets.join(places.hint("shuffle_hash"), "digest").select(
-        "node", "copies", "shingles", F.col("cells.cell").alias("visited"), F.inline("cells")
-    )
-    paired = (
-        members.withColumn("tree", F.pmod(F.xxhash64("node"), "trees"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("trees") - 1)))
+    sets = map_texts(placed_texts, shingles, "digest binary, shingles array<long>").dropDuplicates(["digest"])
+    tree_pairs = (
+        sets.join(places.hint("shuffle_hash"), "digest")
+        .select("node", "copies", "shingles", "visited", F.inline("cells"))
+        .withColumn("other", F.explode(trees_to_meet))
         .withColumns({"low": F.least("tree", "other"), "high": F.greatest("tree", "other")})
+        .groupBy("cell", "low", "high")
     )
-    return paired.groupBy("cell", "low", "high").applyInArrow(links, "node long, root long, links long")
+    return write_through(tree_pairs.applyInArrow(links, "node long, root long, links long"), "traversals")
+
+
+def _spanning(found: DataFrame) -> DataFrame:
+    return found.selectExpr("node AS source", "root AS target")
 
 
 def _classes(sets: DataFrame, found: DataFrame) -> DataFrame:
     """The ``component_id`` and ``n_links`` of each set that has copies or links."""
     linked = found.groupBy("node").agg(F.sum("links").alias("links")).join(sets, "node")
-    spanning = found.selectExpr("node AS source", "root AS target")
-    labelled = write_through(connected_components(linked, spanning), "components")
+    labelled = write_through(connected_components(linked, _spanning(found)), "components")
     names = write_through(labelled.groupBy("component").agg(F.min("least_id").alias("component_id")), "names")
     near = labelled.join(names, "component").selectExpr("digest", "component_id", "links + copies - 1 AS n_links")
     only_copied = sets.where("copies > 1").join(labelled, "node", "left_anti")
@@ -252,7 +327,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     A row with an id goes before one without. Texts without words link with nothing, so they all stay. Rows that
     share an id stay if one of them is the least of its component, each text once.
     """
-    classes = similarity_classes(with_keys_as_ids(docs), similarity).groupBy("doc_id")
+    classes = similarity_components(with_keys_as_ids(docs), similarity).groupBy("doc_id")
     verdicts = classes.agg(F.bool_or(F.expr("doc_id = component_id")).alias("stays"), F.count("*").alias("rows"))
     staying = write_through(verdicts.where("stays"), "staying")
     single, repeated = (staying.where(which).select("doc_id") for which in ("rows = 1", "rows > 1"))
