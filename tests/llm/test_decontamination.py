@@ -1,5 +1,7 @@
 """Fingerprints and their index against brute force, and made-up benchmark items planted in made-up documents."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -20,6 +22,12 @@ def around(passage: str, before: int = 30, after: int = 30) -> str:
     return f"{prose(1, before)} {passage} {prose(2, after)}"
 
 
+def share_held(item: list[str], text: list[str]) -> float:
+    own, held = (Counter(zip(*(words[start:] for start in range(5)))) for words in (item, text))
+    shared, whole = (sum(len("".join(run).encode()) for run in part.elements()) for part in (own & held, own))
+    return shared / whole
+
+
 @pytest.mark.parametrize("size", [1, 2, 15, 121, 255])
 def test_a_window_has_the_bits_that_most_of_its_features_have(size):
     hashes = np.random.default_rng(0).integers(2**64, size=900, dtype=np.uint64)
@@ -69,3 +77,14 @@ def test_only_contaminated_documents_are_dropped(spark, items):
     docs = documents(spark, [(1, around(ITEMS[14])), (None, around(ITEMS[40])), *ODD_ROWS])
     assert values(drop_contaminated(docs, items), *docs.columns) == values(clean, *docs.columns)
     assert drop_contaminated(docs, items.limit(0)).count() == docs.count()
+
+
+def test_a_document_that_is_only_a_cut_item_counts_down_to_the_threshold(spark, items):
+    copies = []
+    for item in (14, 23, 40, 59, 130):
+        words = ITEMS[item].replace(".", "").split()
+        cuts = [words[start : item - end] for start in range(item // 4) for end in range(item // 4)]
+        copies += [(" ".join(cut), item, share_held(words, cut)) for cut in cuts]
+    found = find_leaks(documents(spark, [(number, copy[0]) for number, copy in enumerate(copies)]), items)
+    expected = [(number, item, share) for number, (_, item, share) in enumerate(copies) if share >= 0.8]
+    assert values(found, "doc_id", "item_id", "similarity") == expected

@@ -41,26 +41,39 @@ class Matching:
     radius: int = 7
 
 
-def _window_size(length: int) -> int:
-    """A little less than the item's length, so that a copy which lacks a word at either end still holds a window."""
-    return _WINDOW_SIZES[bisect_right(_WINDOW_SIZES, length - length // 10) - 1]
+def _shingle_weights(lengths: np.ndarray, width: int) -> np.ndarray:
+    return np.convolve(lengths, np.ones(width), "valid")
+
+
+def _shortest_passage(weights: np.ndarray, width: int, threshold: float) -> int:
+    """With fewer words than this, even an item's heaviest shingles stay below the threshold."""
+    shares = np.cumsum(np.sort(weights)[::-1]) / weights.sum()
+    return np.count_nonzero(shares[:-1] < threshold) + width
+
+
+def _window_size(weights: np.ndarray, width: int, threshold: float) -> int:
+    """The largest size that fits into every text that can reach the threshold."""
+    return _WINDOW_SIZES[bisect_right(_WINDOW_SIZES, _shortest_passage(weights, width, threshold)) - 1]
 
 
 class _SizeClass:
     """The items that share a window size: a Hamming index of windows that cover them, and their weighted shingles."""
 
-    def __init__(self, words: Words, hashes: np.ndarray, items: list[int], size: int, width: int, radius: int):
+    def __init__(self, words: Words, hashes: np.ndarray, items: list[int], size: int, width: int, matching: Matching):
         self.items, self._lengths, self._size, self._width = np.array(items), words.counts[items], size, width
         windows, keys, weights = [], [], []
         for number, item in enumerate(items):
             span = slice(*words.bounds[item : item + 2])
-            count = max(_WINDOWS_PER_ITEM, 2 * len(hashes[span]) // size)
+            weights.append(_shingle_weights(words.lengths[span], width))
+            # The windows start so close together that the shortest cut copy holds one of them whole.
+            step = _shortest_passage(weights[-1], width, matching.threshold) - size + 1
+            count = max(_WINDOWS_PER_ITEM, 2 * len(hashes[span]) // size, (len(hashes[span]) - size) // step + 2)
             starts = np.unique(np.linspace(0, len(hashes[span]) - size, count).astype(np.int64))
             windows.append((SlidingSimHash(hashes[span]).windows(size)[starts], np.full(len(starts), number), starts))
             keys.append(run_hashes(hashes[span], width) + np.uint64(number))
-            weights.append(np.convolve(words.lengths[span], np.ones(width), "valid"))
         fingerprints, self._owners, self._offsets = map(np.concatenate, zip(*windows))
-        self._index, self._totals = HammingIndex(fingerprints, radius), np.array([part.sum() for part in weights])
+        self._index = HammingIndex(fingerprints, matching.radius)
+        self._totals = np.array([part.sum() for part in weights])
         self._keys, first, self._counts = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
         self._weights = np.concatenate(weights)[first]
 
@@ -106,10 +119,11 @@ class ItemIndex:
         words = Words.folded(items["text"].combine_chunks())
         self._threshold, self._ids = matching.threshold, items["item_id"].combine_chunks()
         hashes, members = words.hashes(), defaultdict(list)
-        for item, length in enumerate(words.counts.tolist()):
-            if length:
-                members[_window_size(length), min(matching.width, length)].append(item)
-        self._classes = [_SizeClass(words, hashes, group, *sizes, matching.radius) for sizes, group in members.items()]
+        for item, span in enumerate(words.spans()):
+            if width := min(matching.width, span.stop - span.start):
+                size = _window_size(_shingle_weights(words.lengths[span], width), width, matching.threshold)
+                members[size, width].append(item)
+        self._classes = [_SizeClass(words, hashes, group, *sizes, matching) for sizes, group in members.items()]
 
     def matches(self, batch: pa.RecordBatch) -> list:
         """The columns of the best passage of each document for each item that it holds."""
