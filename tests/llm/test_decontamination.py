@@ -88,3 +88,18 @@ def test_a_document_that_is_only_a_cut_item_counts_down_to_the_threshold(spark,
     found = find_leaks(documents(spark, [(number, copy[0]) for number, copy in enumerate(copies)]), items)
     expected = [(number, item, share) for number, (_, item, share) in enumerate(copies) if share >= 0.8]
     assert values(found, "doc_id", "item_id", "similarity") == expected
+
+
+@pytest.mark.parametrize("margin", [0, 30])
+def test_an_inserted_reworded_or_dropped_phrase_hides_no_item(spark, items, margin):
+    copies = []
+    for item in (23, 40, 59, 130):
+        words = ITEMS[item].replace(".", "").split()
+        for place in range(1, item, 2):
+            # The edits are made up for the test.
+            for added, dropped in ((4, 0), (6, 0), (item, 0), (5, 5), (0, 4)):
+                copy = [*words[:place], *prose(place, added).split(), *words[place + dropped :]]
+                copies.append((around(" ".join(copy), margin, margin), item, share_held(words, copy)))
+    found = find_leaks(documents(spark, [(number, copy[0]) for number, copy in enumerate(copies)]), items)
+    expected = [(number, item, share) for number, (_, item, share) in enumerate(copies) if share >= 0.8]
+    assert values(found, "doc_id", "item_id", "similarity") == expected

@@ -1,13 +1,17 @@
 """Finding benchmark items inside documents, so that a model isn't trained on what it will be tested on.
 
 Every item-sized window of every document gets a SimHash of its words. A multi-index over the items' fingerprints
-returns all that lie within a Hamming radius, and the exact weighted overlap of word shingles then decides. Case and
-punctuation are ignored. The items go to the documents in blocks of bounded size; no document is shuffled.
+returns all that lie within a Hamming radius, and the exact weighted overlap of word shingles then decides. An edit can
+move all of an item's windows out of any radius, so some windows of a shingle's size are indexed too: enough that no
+passage reaches the threshold without one of these anchors. Case and punctuation are ignored. The items go to the
+documents in blocks of bounded size; no document is shuffled.
 """
 
 from bisect import bisect_right
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +35,11 @@ _MATCHES = "doc_id long, item_id long, similarity double, start_word long, hammi
 
 @dataclass(frozen=True)
 class Matching:
-    """When a passage counts as an item: within ``radius`` bits, and with ``threshold`` of the item's shingle weight.
+    """When a passage counts as an item: with ``threshold`` of the item's shingle weight.
 
     A shingle has ``width`` words and weighs as much as they have bytes, so runs of short, common words count less.
+    Passages are compared where a window lies within ``radius`` bits of an item's, and wherever an anchor occurs.
+    They leave room for as many inserted words as the item has.
     """
 
     width: int = 5
@@ -56,12 +62,19 @@ def _window_size(weights: np.ndarray, width: int, threshold: float) -> int:
     return _WINDOW_SIZES[bisect_right(_WINDOW_SIZES, _shortest_passage(weights, width, threshold)) - 1]
 
 
+def _anchors(weights: np.ndarray, threshold: float) -> np.ndarray:
+    """The starts of an item's heaviest shingles, so many that all others together stay below the threshold."""
+    order = np.argsort(-weights, kind="stable")
+    rest = (weights.sum() - np.cumsum(weights[order])) / weights.sum()
+    return order[: np.count_nonzero(rest >= threshold) + 1]
+
+
 class _SizeClass:
-    """The items that share a window size: a Hamming index of windows that cover them, and their weighted shingles."""
+    """The items that share a window size: indexes of their windows and anchors, and their weighted shingles."""
 
     def __init__(self, words: Words, hashes: np.ndarray, items: list[int], size: int, width: int, matching: Matching):
         self.items, self._lengths, self._size, self._width = np.array(items), words.counts[items], size, width
-        windows, keys, weights = [], [], []
+        windows, anchors, keys, weights = [], [], [], []
         for number, item in enumerate(items):
             span = slice(*words.bounds[item : item + 2])
             weights.append(_shingle_weights(words.lengths[span], width))
@@ -69,22 +82,45 @@ class _SizeClass:
             step = _shortest_passage(weights[-1], width, matching.threshold) - size + 1
             count = max(_WINDOWS_PER_ITEM, 2 * len(hashes[span]) // size, (len(hashes[span]) - size) // step + 2)
             starts = np.unique(np.linspace(0, len(hashes[span]) - size, count).astype(np.int64))
-            windows.append((SlidingSimHash(hashes[span]).windows(size)[starts], np.full(len(starts), number), starts))
+            sliding = SlidingSimHash(hashes[span])
+            whole, short = sliding.windows(size), sliding.windows(width)
+            windows.append((whole[starts], np.full(len(starts), number), starts))
+            places = _anchors(weights[-1], matching.threshold)
+            around = whole[np.minimum(places, len(whole) - 1)]
+            anchors.append((short[places], np.full(len(places), number), places, around))
             keys.append(run_hashes(hashes[span], width) + np.uint64(number))
         fingerprints, self._owners, self._offsets = map(np.concatenate, zip(*windows))
         self._index = HammingIndex(fingerprints, matching.radius)
+        fingerprints, *self._anchors = map(np.concatenate, zip(*anchors))
+        self._anchor_index = HammingIndex(fingerprints, 0)
         self._totals = np.array([part.sum() for part in weights])
         self._keys, first, self._counts = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
         self._weights = np.concatenate(weights)[first]
 
-    def passages(self, words: Words, hashes: np.ndarray, fingerprints: SlidingSimHash) -> tuple[np.ndarray, ...]:
-        """For every window within the radius of an item's: text, item, similarity, first word and distance."""
-        position, entry, distance = self._index.within_radius(fingerprints.windows(self._size))
-        text = np.searchsorted(words.bounds, position, side="right") - 1
-        in_one_text = position + self._size <= words.bounds[text + 1]
-        position, entry, distance, text = (column[in_one_text] for column in (position, entry, distance, text))
-        number, start = self._owners[entry], position - self._offsets[entry]
-        room_for_insertions = self._lengths[number] // 8
+    def _near_windows(self, bounds: np.ndarray, windows: Callable[[int], np.ndarray]) -> np.ndarray:
+        """For every window within the radius of an item's: text, item, where the item would start, and distance."""
+        position, entry, distance = self._index.within_radius(windows(self._size))
+        text = np.searchsorted(bounds, position, side="right") - 1
+        found = np.array([text, self._owners[entry], position - self._offsets[entry], distance])
+        return found[:, position + self._size <= bounds[text + 1]]
+
+    def _anchored_windows(self, bounds: np.ndarray, windows: Callable[[int], np.ndarray]) -> np.ndarray:
+        """The same for the window around every anchor, whatever its distance."""
+        position, entry, _ = self._anchor_index.within_radius(windows(self._width))
+        text = np.searchsorted(bounds, position, side="right") - 1
+        fits = (position + self._width <= bounds[text + 1]) & (bounds[text] + self._size <= bounds[text + 1])
+        number, offset, around = (column[entry[fits]] for column in self._anchors)
+        text, start = text[fits], position[fits] - offset
+        window = start + np.minimum(offset, self._lengths[number] - self._size)
+        window = np.clip(window, bounds[text], bounds[text + 1] - self._size)
+        return np.array([text, number, start, np.bitwise_count(windows(self._size)[window] ^ around)])
+
+    def passages(self, words: Words, hashes: np.ndarray, windows: Callable[[int], np.ndarray]) -> tuple:
+        """For every place that a window or an anchor points to: text, item, similarity, first word and distance."""
+        found = np.hstack([self._near_windows(words.bounds, windows), self._anchored_windows(words.bounds, windows)])
+        found = found[:, np.lexsort(found[::-1])]
+        text, number, start, distance = found[:, np.diff(found[:3], prepend=-1).any(axis=0)]
+        room_for_insertions = self._lengths[number]
         low = np.maximum(start - room_for_insertions, words.bounds[text])
         length = np.minimum(start + self._lengths[number] + room_for_insertions, words.bounds[text + 1]) - low
         portions = np.array_split(np.arange(len(low)), length.sum() // _WORDS_AT_ONCE + 1)
@@ -131,8 +167,8 @@ class ItemIndex:
             return [[]] * 5
         words = Words.folded(batch["text"])
         hashes = words.hashes()
-        fingerprints = SlidingSimHash(hashes)
-        found = (size_class.passages(words, hashes, fingerprints) for size_class in self._classes)
+        windows = cache(SlidingSimHash(hashes).windows)
+        found = (size_class.passages(words, hashes, windows) for size_class in self._classes)
         text, item, similarity, start, distance = map(np.concatenate, zip(*found))
         ranking = np.lexsort((start, distance, -similarity))
         ranking = ranking[similarity[ranking] >= self._threshold]
