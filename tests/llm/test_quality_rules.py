@@ -64,3 +64,16 @@ def test_sketches_of_parts_merge_into_the_quartiles_of_the_whole(spark):
     [merged], [whole] = thresholds(halves, reach=0).collect(), thresholds(sketch(measures), reach=0).collect()
     assert merged == whole
     assert tuple(whole.limits.word_length) == pytest.approx(np.quantile(lengths, [0.25, 0.75]), rel=0.02)
+
+
+def test_limits_follow_the_group_also_where_its_quartiles_coincide(spark):
+    def listing(seed: int, repeats: int) -> str:
+        return "\n".join(prose(100 * seed + line, 8) + "\nmore" * (line <= repeats) for line in range(12))
+
+    rows = [(seed, listing(seed, 0), "aa", "plain") for seed in range(200)]
+    rows += [(seed, listing(seed, 8 * (seed % 10 == 0)), "aa", "songs") for seed in range(200, 400)]
+    junk = [(seed, prose(seed) + "\nmore" * 6, "aa", "plain") for seed in range(400, 420)]
+    cases = [(11, "plain"), (11, "songs"), (1, "plain")]
+    rows += [(500 + number, listing(500, repeats), "aa", source) for number, (repeats, source) in enumerate(cases)]
+    rejected = values(apply_rules(documents(spark, rows + junk)).where("NOT kept"), "doc_id", "failed_signals")
+    assert rejected == [(number, ["repeated_lines"]) for number in (*range(400, 420), 500)]

@@ -2,7 +2,8 @@
 
 What is an odd word length or share of symbols differs between German and English, or between forums and code. So
 each signal is summarised per language and source in a quantile sketch (DDSketch: counts in logarithmic buckets,
-which merge by adding), and a document fails where it lies far outside its own group's quartiles.
+which merge by adding), and a document fails where it lies far outside its own group's quartiles. How far
+follows from the spread of the group's usual documents, so that gross junk can't widen its own limits.
 """
 
 import math
@@ -22,11 +23,13 @@ _GROUP = ("lang", "source")
 # A sketch knows a quantile to within 2% of its value, and takes anything below the least value for zero.
 _BUCKET_RATIO = 1.02
 _LEAST_VALUE = 1e-4
+# The share of a group's usual documents that its spread leaves out at either end.
+_TAIL = 0.01
 
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio of two counts. ``least_spread`` stands in for the quartiles' distance where they nearly coincide."""
+    """A ratio of two counts. ``least_spread`` keeps the outer limits apart where the quartiles nearly coincide."""
 
     name: str
     part: str
@@ -115,7 +118,10 @@ def sketch(measures: DataFrame) -> DataFrame:
 
 
 def thresholds(sketches: DataFrame, reach: float = 3.0, min_group_docs: int = 50) -> DataFrame:
-    """Per language and source, the ``limits`` of each signal: ``reach`` times the quartiles' distance beyond them.
+    """Per language and source, the ``limits`` of each signal: ``reach`` times its spread beyond the quartiles.
+
+    The ``outer`` limits take the quartiles' distance as the spread, or ``least_spread`` if that is more. Values within
+    them are the usual ones, and the distance from their 1st to their 99th percentile narrows the limits to the group.
 
     A group of fewer than ``min_group_docs`` documents takes the merged sketch of its language, and if that is too
     small as well, that of the whole corpus.
@@ -123,23 +129,36 @@ def thresholds(sketches: DataFrame, reach: float = 3.0, min_group_docs: int = 50
     levels = [["signal", "bucket", *_GROUP[:kept]] for kept in (2, 1, 0)]
     merged = sketches.groupingSets(levels, *levels[0]).agg(F.sum("docs").alias("docs"), F.grouping_id().alias("level"))
     whole = Window.partitionBy("level", *_GROUP, "signal")
-    ranked = merged.withColumns(
-        {"rank": F.sum("docs").over(whole.orderBy("bucket")), "total": F.sum("docs").over(whole)}
-    )
+    value = F.pow(F.lit(_BUCKET_RATIO), "bucket")
+
+    def quantile(docs: str, share: float) -> Column:
+        return F.min(F.when(F.col(f"{docs}_rank") >= share * F.col(f"{docs}_total"), value))
+
+    def ranks(docs: str) -> dict[str, Column]:
+        return {f"{docs}_rank": F.sum(docs).over(whole.orderBy("bucket")), f"{docs}_total": F.sum(docs).over(whole)}
+
+    def setting(name: str) -> Column:
+        return F.coalesce(*(F.when(F.col("signal") == signal.name, getattr(signal, name)) for signal in SIGNALS))
 
-    def limits(signal: Signal) -> Column:
-        def quantile(share: float) -> Column:
-            reached = (F.col("signal") == signal.name) & (F.col("rank") >= share * F.col("total"))
-            return F.pow(F.lit(_BUCKET_RATIO), F.min(F.when(reached, F.col("bucket"))))
+    def limits(spread: Column) -> Column:
+        low = F.when(setting("low_is_bad"), F.col("lower") - reach * spread).otherwise(0.0)
+        return F.struct(low.alias("low"), (F.col("upper") + reach * spread).alias("high"))
 
-        lower, upper = quantile(0.25), quantile(0.75)
-        margin = reach * F.greatest(upper - lower, F.lit(signal.least_spread))
-        low = lower - margin if signal.low_is_bad else F.lit(0.0)
-        return F.struct(low.alias("low"), (upper + margin).alias("high")).alias(signal.name)
+    def by_signal(column: Column) -> list[Column]:
+        return [F.max(F.when(F.col("signal") == signal.name, column)).alias(signal.name) for signal in SIGNALS]
 
-    fences = ranked.groupBy("level", *_GROUP).agg(
-        F.max("total").alias("docs"), F.struct(*map(limits, SIGNALS)).alias("limits")
+    outer_spread = F.greatest(F.col("upper") - F.col("lower"), setting("least_spread"))
+    outer = limits(outer_spread)
+    spreads = (
+        merged.withColumns(ranks("docs"))
+        .withColumns({"lower": quantile("docs", 0.25).over(whole), "upper": quantile("docs", 0.75).over(whole)})
+        .withColumn("usual", F.when(value.between(outer["low"], outer["high"]), F.col("docs")))
+        .withColumns(ranks("usual"))
+        .groupBy("level", *_GROUP, "signal", "lower", "upper")
+        .agg(F.sum("docs").alias("docs"), (quantile("usual", 1 - _TAIL) - quantile("usual", _TAIL)).alias("spread"))
     )
+    both = F.struct(*by_signal(limits(F.least("spread", outer_spread))), F.struct(*by_signal(outer)).alias("outer"))
+    fences = spreads.groupBy("level", *_GROUP).agg(F.max("docs").alias("docs"), both.alias("limits"))
     fences = write_through(fences.withColumn("corpus", F.lit(0)), "fences")
     trusted = F.when(F.col("docs") >= min_group_docs, F.col("limits"))
     groups = fences.where("level = 0").select(*_GROUP, "corpus", trusted.alias("own"))
@@ -153,14 +172,17 @@ def apply_rules(docs: DataFrame, reach: float = 3.0, min_group_docs: int = 50) -
 
     A text with under 20 words, or over 30% of them in repeats, fails whatever its group; so do null and empty
     texts. A null language or source is a group like any other, a value on a limit passes, and repeated rows each
-    count. The texts are read once and never shuffled.
+    count. One sign or line moves a short text's ratio a long way, so a text may miss its group's limits by ``reach``
+    counts, but never the outer ones. The texts are read once and never shuffled.
     """
     measures = write_through(measure(docs), "measures")
     limits = write_through(thresholds(sketch(measures), reach, min_group_docs), "thresholds")
 
     def failure(signal: Signal) -> Column:
-        allowed = F.col("limits")[signal.name]
-        return F.when(~signal.value().between(allowed["low"], allowed["high"]), F.lit(signal.name))
+        allowed, outer = F.col("limits")[signal.name], F.col("limits")["outer"][signal.name]
+        slack = F.try_divide(F.lit(reach), signal.whole)
+        low, high = F.greatest(allowed["low"] - slack, outer["low"]), F.least(allowed["high"] + slack, outer["high"])
+        return F.when(~signal.value().between(low, high), F.lit(signal.name))
 
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     judged = join_lookup(measures, limits, _GROUP, "left").select(
