@@ -73,3 +73,19 @@ def test_odd_pages_have_a_text_too(spark):
     long, copied = prose(1, 100_000), f"<p>{prose(2)}</p>"
     pages = [(None, None), (None, ""), ("", "<nav>menu</nav>"), ("?", long)] + [("a.example", copied)] * 2
     assert extracted(spark, [*pages, ("empty.example", None)]) == ["", "", "", long, prose(2), prose(2), ""]
+
+
+@pytest.mark.parametrize("group_bytes", [10**7, 15_000, 1])
+def test_repeats_are_counted_over_the_whole_host_however_it_is_cut(spark, group_bytes):
+    notice = prose(500, 15)
+    rare = [f"<p>{prose(seed)}</p>" + f"<div class=n>{notice}</div>" * (seed % 20 == 0) for seed in range(60)]
+    articles = [f"<article><p>{prose(seed)}<p>{notice}</article>" for seed in range(8)]
+    hosts = {"rare.example": rare, "everywhere.example": articles, "copies.example": articles[:5] * 4}
+    pages = [(f"http://{host}/", html) for host, htmls in hosts.items() for html in htmls]
+    with_notice = [f"{prose(seed)}\n{notice}" for seed in range(5)] * 4
+    expected = [*map(prose, range(60)), *map(prose, range(8)), *with_notice]
+    assert extracted(spark, pages, group_bytes=group_bytes) == expected
+
+
+def test_a_part_may_have_no_block_at_all(spark):
+    assert extracted(spark, [("a.example", ""), ("a.example", "<p>x"), (None, None)], group_bytes=1) == ["", "x", ""]

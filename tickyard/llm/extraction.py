@@ -3,28 +3,47 @@
 The pages of a host become one stream of word and markup tokens. Its suffix array shows the long runs that occur on
 several distinct pages, and blocks that such runs cover are boilerplate. Repeats can't reveal a comment or an advert
 that occurs once, nor anything on a host with one page, so blocks that the markup itself calls furniture go too.
+
+The stream is cut into parts of bounded size, each with its own suffix array. Runs that occur in several parts are
+counted over all of them, so the result doesn't depend on where the cuts fall.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickyard.llm.documents import valid_text
+from tickyard.llm.exchange import answers, exchange, map_parts
 from tickyard.llm.markup import ARTICLE, UNMARKED, page_blocks
-from tickyard.llm.suffix_array import pages_sharing
-from tickyard.llm.tasks import flattened, map_texts
-from tickyard.llm.words import Words, ranges, scramble
+from tickyard.llm.suffix_array import most_around, pages_sharing
+from tickyard.llm.tasks import flattened, map_batches
+from tickyard.llm.words import Words, distinct, ranges, run_hashes, scramble
 from tickyard.operators.lookup import join_lookup
+from tickyard.session import write_through
 
 GROUP_BYTES = 2 << 20
 # Every page takes up at least this much of a group's room.
 _LEAST_PAGE_BYTES = 4096
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
-_BLOCKS = "page_id long, url string, host string, part long, texts array<string>, slots array<long>, zones array<int>"
+# With this many runs in a bucket, 3% of the unique ones agree with another in three bytes and are counted in vain.
+_RUNS_PER_BUCKET = 1 << 19
+_PAGES = pa.schema(
+    {
+        "page_id": pa.int64(),
+        "url": pa.string(),
+        "host": pa.int64(),
+        "texts": pa.list_(pa.string()),
+        "slots": pa.list_(pa.uint64()),
+        "zones": pa.list_(pa.int8()),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -50,71 +69,183 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate(), group
     counts the blocks that the repeats mark as boilerplate. Copies of a page count as one page, and content that is
     repeats from end to end is kept. Pages without a url form a host of their own, and null ids are passed on.
 
-    A host is dealt at random into parts of about ``group_bytes`` of HTML, each with its own suffix array. A site's
-    template is on most pages, so every part sees it.
+    Pages are parsed once and stored in parts of about ``group_bytes`` of HTML. Pages, runs and slots are counted over
+    the whole host, so that size changes no result. Across parts they are compared by 64-bit hashes.
     """
-    host = F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
+    host = F.xxhash64(F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))).alias("host")
     hosted = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), host, valid_text("html"))
-    room = F.sum(F.greatest(F.octet_length("text"), F.lit(_LEAST_PAGE_BYTES)))
-    large_hosts = hosted.groupBy("host").agg(F.ceil(room / group_bytes).alias("parts")).where("parts > 1")
-    part = F.pmod(F.xxhash64("page_id", "url", F.octet_length("text")), F.coalesce("parts", F.lit(1)))
-    parted = join_lookup(hosted, large_hosts, ["host"], "left").select(*hosted.columns, part.alias("part"))
-
-    def blocks(batch: pa.RecordBatch):
-        found = (zip(*page_blocks(html)) for html in batch["text"].to_pylist())
-        texts, slots, zones = zip(*(list(columns) or [(), (), ()] for columns in found))
-        return batch["page_id"], batch["url"], batch["host"], batch["part"], list(texts), list(slots), list(zones)
-
-    def main_texts(group: pa.Table) -> pa.Table:
-        texts, repeated = _main_texts(group, rule)
-        columns = [group["page_id"], group["url"], pa.array(texts, group["url"].type), repeated]
-        return pa.table(columns, ["page_id", "url", "text", "n_repeated_blocks"])
-
-    groups = map_texts(parted, blocks, _BLOCKS).groupBy("host", "part")
-    return groups.applyInArrow(main_texts, "page_id long, url string, text string, n_repeated_blocks long")
-
-
-def _main_texts(group: pa.Table, rule: Boilerplate) -> tuple[list[str], np.ndarray]:
-    texts = pc.list_flatten(group["texts"]).combine_chunks()
-    (pages, slots), (_, zones) = flattened(group["slots"]), flattened(group["zones"])
-    zones = zones if rule.trust_markup else np.full_like(zones, UNMARKED)
-
-    def per_page(blocks: np.ndarray) -> np.ndarray:
-        return np.bincount(pages[blocks], minlength=len(group))
-
-    def joined(blocks: np.ndarray) -> list[str]:
-        lines, cuts = texts.filter(blocks).to_pylist(), [0, *np.cumsum(per_page(blocks)).tolist()]
+    parsed = map_batches(hosted, lambda batches: _parse(batches, rule, group_bytes), "pages binary, tokens long")
+    parts = write_through(parsed.withColumn("part", F.monotonically_increasing_id()), "parts")
+    buckets = (parts.agg(F.sum("tokens")).first()[0] or 0) // _RUNS_PER_BUCKET + 1
+
+    def parts_with(notes: DataFrame) -> DataFrame:
+        return join_lookup(parts, notes, ["part"])
+
+    # Most runs occur once. Three bytes of a hash show that, and only the other runs are then sent in full.
+    shared = exchange(parts, "shared", lambda row: _Part(row, rule).short_hashes(buckets), _occur_twice, buckets)
+    holders = exchange(parts_with(shared), "holders", lambda row: _Part(row, rule).page_counts(), _totals, buckets)
+    counted = parts_with(shared.join(holders, "part"))
+    blocks = map_parts(counted, lambda row: ([row["part"]], [_Part(row, rule).coverage()]), "part long, blocks binary")
+    blocks = write_through(blocks, "blocks")
+    judged = parts_with(blocks.join(exchange(blocks, "slot_words", _slot_words, _totals, buckets), "part", "left"))
+    columns = "page_id long, url string, text string, n_repeated_blocks long"
+    return map_parts(judged, lambda row: _Part(row, rule).main_texts(), columns)
+
+
+def _parse(batches: Iterator[pa.RecordBatch], rule: Boilerplate, group_bytes: int) -> Iterator[pa.RecordBatch]:
+    def part(pages: list[dict]) -> pa.RecordBatch:
+        tokens = sum(max(text.count(" ") + 3, rule.run_tokens) for page in pages for text in page["texts"])
+        packed = _packed(pa.Table.from_pylist(pages, _PAGES))
+        return pa.record_batch({"pages": [packed], "tokens": [tokens + len(pages)]})
+
+    pages, room = [], 0
+    for page in (page for batch in batches for page in batch.to_pylist()):
+        html = page.pop("text")
+        texts, slots, zones = list(zip(*page_blocks(html))) or [(), (), ()]
+        pages.append({**page, "texts": texts, "slots": slots, "zones": zones})
+        room += max(len(html.encode()), _LEAST_PAGE_BYTES)
+        if room >= group_bytes:
+            yield part(pages)
+            pages, room = [], 0
+    if pages:
+        yield part(pages)
+
+
+def _packed(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(packed: bytes) -> pa.Table:
+    return pa.ipc.open_stream(packed).read_all()
+
+
+def _occur_twice(records: np.ndarray) -> np.ndarray:
+    _, value, counts = np.unique(records @ np.array([1, 1 << 8, 1 << 16]), return_inverse=True, return_counts=True)
+    return counts[value] > 1
+
+
+def _totals(records: np.ndarray) -> np.ndarray:
+    """For records of key, page and amount, the sum of each one's key. A page other than 0 counts once per key."""
+    keys, pages, amounts = records.view(np.uint64).T
+    counts = pages == 0
+    counts[np.unique(scramble(keys) + pages, return_index=True)[1]] = True
+    key = np.unique(keys, return_inverse=True)[1]
+    return np.bincount(key, amounts * counts).astype(np.int64)[key]
+
+
+def _slot_words(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Records for ``_totals``: each slot's words under its hash, and those in repeats under the inverted hash."""
+    slots, words, recurs, _ = (column.to_numpy() for column in _unpacked(row["blocks"]).columns)
+    keys, key = np.unique(np.concatenate([slots, ~slots]), return_inverse=True)
+    amounts = np.bincount(key, np.concatenate([words, words * recurs])).astype(np.uint64)
+    return keys, np.column_stack([keys, np.zeros_like(keys), amounts])
+
+
+class _Part:
+    """Some pages of any hosts. Every token and hash has its host mixed in, so hosts have nothing in common."""
+
+    def __init__(self, row: dict, rule: Boilerplate):
+        self._row, self._rule, self._table = row, rule, _unpacked(row["pages"])
+        self._hosts = self._table["host"].to_numpy().view(np.uint64)
+        self._texts = pc.list_flatten(self._table["texts"]).combine_chunks()
+        (self._pages, slots), (_, zones) = flattened(self._table["slots"]), flattened(self._table["zones"])
+        self._slots = scramble(scramble(slots) + self._hosts[self._pages])
+        self._zones = zones if rule.trust_markup else np.full_like(zones, UNMARKED)
+        best_zone = np.full(len(self._table), UNMARKED)
+        np.maximum.at(best_zone, self._pages, self._zones)
+        self._content = self._zones == best_zone[self._pages]
+
+    def _per_page(self, blocks: np.ndarray) -> np.ndarray:
+        return np.bincount(self._pages[blocks], minlength=len(self._table))
+
+    def _joined(self, blocks: np.ndarray) -> list[str]:
+        lines, cuts = self._texts.filter(blocks).to_pylist(), [0, *np.cumsum(self._per_page(blocks)).tolist()]
         return ["\n".join(lines[start:end]) for start, end in zip(cuts, cuts[1:])]
 
-    best_zone = np.full(len(group), UNMARKED)
-    np.maximum.at(best_zone, pages, zones)
-    content = zones == best_zone[pages]
-    originals = pa.array(joined(content), pa.large_string()).dictionary_encode().indices.to_numpy()
-    repeated = _is_boilerplate(Words.between_spaces(texts), slots, zones, pages, originals, rule)
-    all_repeats = per_page(content & ~repeated) == 0
-    return joined(content & (~repeated | all_repeats[pages])), per_page(repeated)
-
-
-def _is_boilerplate(
-    words: Words, slots: np.ndarray, zones: np.ndarray, pages: np.ndarray, originals: np.ndarray, rule: Boilerplate
-) -> np.ndarray:
-    """For each block, whether repeats cover it. ``originals`` gives copies of a page the same number."""
-    # A block is its words between tokens for its slot, enough of them to make even "Home" a run. A token that
-    # occurs nowhere else ends each page.
-    ends_page = np.diff(pages, append=-1) != 0
-    lengths = np.maximum(words.counts + 2, rule.run_tokens) + ends_page
-    ends = np.cumsum(lengths)
-    tokens = np.repeat(scramble(slots.astype(np.uint64)), lengths)
-    word_places = ranges(ends - lengths + 1, words.counts)
-    tokens[word_places] = words.hashes()
-    tokens[ends[ends_page] - 1] = scramble(~pages[ends_page].astype(np.uint64))
-    sharing = pages_sharing(tokens, np.repeat(originals[pages], lengths), rule.run_tokens)[word_places]
-    owners = words.owners()
-
-    def covered(least_pages: np.ndarray) -> np.ndarray:
-        return np.bincount(owners, sharing >= least_pages, len(slots)) >= rule.covered_share * words.counts
-
-    most_pages = np.maximum(np.where(zones == ARTICLE, rule.article_pages, 2), rule.site_share * (originals.max() + 1))
-    recurs, slot = covered(np.array(2)), np.unique(slots, return_inverse=True)[1]
-    in_template = np.bincount(slot, recurs * words.counts) >= rule.covered_share * np.bincount(slot, words.counts)
-    return covered(most_pages[owners]) | (recurs & in_template[slot] & (zones != ARTICLE))
+    @cached_property
+    def _originals(self) -> np.ndarray:
+        """For each page, a hash that its copies have too."""
+        digests = [xxhash.xxh3_64_intdigest(text.encode()) for text in self._joined(self._content)]
+        return scramble(np.array(digests, np.uint64) + self._hosts)
+
+    @cached_property
+    def _words(self) -> Words:
+        return Words.between_spaces(self._texts)
+
+    @cached_property
+    def _stream(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens, the page of each, and the places of the words among them."""
+        # A block is its words between tokens for its slot, enough of them to make even "Home" a run. A token that
+        # occurs nowhere else in the part ends each page.
+        words, ends_page = self._words, np.diff(self._pages, append=-1) != 0
+        lengths = np.maximum(words.counts + 2, self._rule.run_tokens) + ends_page
+        ends = np.cumsum(lengths)
+        tokens, pages = np.repeat(self._slots, lengths), np.repeat(self._pages, lengths)
+        word_places = ranges(ends - lengths + 1, words.counts)
+        tokens[word_places] = scramble(words.hashes() + self._hosts[pages[word_places]])
+        tokens[ends[ends_page] - 1] = scramble(~self._pages[ends_page].astype(np.uint64))
+        return tokens, pages, word_places
+
+    @cached_property
+    def _runs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The start and hash of every run that stops short of its page's end."""
+        (tokens, pages, _), length = self._stream, self._rule.run_tokens
+        starts = np.flatnonzero(pages[:-length] == pages[length:])
+        return starts, run_hashes(tokens, length)[starts]
+
+    def _hashes(self) -> np.ndarray:
+        return distinct(np.concatenate([self._runs[1], self._originals]))
+
+    def short_hashes(self, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+        """Records for ``_occur_twice``: where in its bucket the hash of each distinct run and page lies."""
+        hashes = self._hashes()
+        return hashes, (hashes * buckets).astype("<u8").view(np.uint8).reshape(-1, 8)[:, -3:]
+
+    @cached_property
+    def _shared(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start and hash of the runs that other parts may have, and for each page whether they may have a copy."""
+        shared, (starts, runs) = pa.array(self._hashes()[answers(self._row["shared"], bool)]), self._runs
+        chosen, copied = (np.asarray(pc.is_in(hashes, shared)) for hashes in (runs, self._originals))
+        return starts[chosen], runs[chosen], copied
+
+    def page_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """Records for ``_totals``: the distinct pages of each host and shared run. Those with copies are named."""
+        starts, runs, copied = self._shared
+        keys = np.concatenate([runs, self._hosts])
+        pages = np.concatenate([self._stream[1][starts], np.arange(len(self._table))])
+        first = np.unique(scramble(keys) + self._originals[pages], return_index=True)[1]
+        keys, named = keys[first], (self._originals * copied)[pages[first]]
+        _, first, counts = np.unique(scramble(keys) + named, return_index=True, return_counts=True)
+        records = np.column_stack([keys[first], named[first], counts.astype(np.uint64)])[np.argsort(keys[first])]
+        return records[:, 0], records
+
+    def coverage(self) -> bytes:
+        """For each block its slot, its number of words, and whether runs of several and of most pages cover it."""
+        rule, words, (tokens, pages, word_places) = self._rule, self._words, self._stream
+        keys, holders = self.page_counts()[0], answers(self._row["holders"], np.int64)
+        (starts, runs, _), starting = self._shared, np.zeros(len(tokens), np.int64)
+        starting[starts] = holders[np.searchsorted(keys, runs)]
+        in_part = pages_sharing(tokens, np.unique(self._originals, return_inverse=True)[1][pages], rule.run_tokens)
+        sharing, owners = np.maximum(in_part, most_around(starting, rule.run_tokens))[word_places], words.owners()
+
+        def covered(least_pages: np.ndarray) -> np.ndarray:
+            return np.bincount(owners, sharing >= least_pages, len(self._slots)) >= rule.covered_share * words.counts
+
+        host_pages = holders[np.searchsorted(keys, self._hosts)][self._pages]
+        most_pages = np.maximum(np.where(self._zones == ARTICLE, rule.article_pages, 2), rule.site_share * host_pages)
+        columns = [self._slots, words.counts, covered(np.array(2)), covered(most_pages[owners])]
+        return _packed(pa.table(columns, ["slot", "words", "recurs", "site_wide"]))
+
+    def main_texts(self) -> tuple:
+        """The columns of the result."""
+        slots, _, recurs, site_wide = (column.to_numpy() for column in _unpacked(self._row["blocks"]).columns)
+        keys, totals = _slot_words(self._row)[0], answers(self._row["slot_words"], np.int64)
+        words, in_repeats = totals[np.searchsorted(keys, slots)], totals[np.searchsorted(keys, ~slots)]
+        repeated = site_wide | (recurs & (in_repeats >= self._rule.covered_share * words) & (self._zones != ARTICLE))
+        all_repeats = self._per_page(self._content & ~repeated) == 0
+        texts = self._joined(self._content & (~repeated | all_repeats[self._pages]))
+        ids, urls = (self._table[name].combine_chunks() for name in ("page_id", "url"))
+        return ids, urls, texts, self._per_page(repeated)

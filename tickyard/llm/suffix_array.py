@@ -34,6 +34,11 @@ def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndar
     page_count = pages.max(initial=0) + 1
     starting = np.empty(len(tokens), np.int64)
     starting[order] = np.bincount(distinct(intervals * page_count + pages[order]) // page_count)[intervals]
+    return most_around(starting, length)
+
+
+def most_around(starting: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the highest count among the runs that cover it, given the count of the run that each starts."""
     covering = starting.copy()
     for distance in range(1, length):
         np.maximum(covering[distance:], starting[:-distance], out=covering[distance:])
