@@ -12,6 +12,7 @@ from tickyard.llm.label_model import LabelModel
 from tickyard.llm.learning import Network, best_temperature, sigmoid
 from tickyard.llm.quality_model import QualityModel, learn_word_vectors
 from tickyard.llm.toxicity import ToxicityModel
+from tickyard.llm.words import Words
 
 
 def junk(seed: int) -> str:
@@ -44,6 +45,19 @@ def test_words_with_the_same_neighbours_get_the_same_vector(spark):
     assert cat @ dog == pytest.approx(1) and abs(cat @ run) < 0.5
 
 
+def test_every_frequent_word_has_a_vector_however_many_there_are(spark):
+    forms = [f"w{number:05}" for number in range(10_000)]
+    neighbours = ["the {} sleeps", "we {} fast"]
+    text = " ".join(neighbours[number % 2].format(form) for number, form in enumerate(forms))
+    docs = documents(spark, list(enumerate([text] * 10)))
+    vectors = learn_word_vectors(docs).pooled(pa.array(forms))[:, :64]
+    assert vectors[::2] @ vectors[0] == pytest.approx(1) and np.abs(vectors[1::2] @ vectors[0]).max() < 0.5
+
+    entries = QualityModel.fit(docs, labels(spark, []), vocabulary=100).vectors.entries
+    *frequent, rare = entries.of(Words.between_spaces(pa.array([*forms, "w99999"])))
+    assert len(set(frequent)) == 100 and rare not in frequent
+
+
 def test_quality_is_learned_from_a_bounded_sample_and_judged_on_whole_texts(spark):
     rows = [(seed, junk(seed) if seed % 4 == 0 else prose(seed, 20 + seed)) for seed in range(400)]
     rows.append((400, " ".join([prose(400, 200), *[junk(0)] * 100])))

@@ -6,18 +6,23 @@ measures of repetition go with it. A two-layer network turns that into a calibra
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickyard.llm.documents import doc_id, one_label_each, training_sample, valid_text
 from tickyard.llm.learning import Network
-from tickyard.llm.tasks import corpus_table, flattened, list_array, map_texts
+from tickyard.llm.tasks import flattened, list_array, map_batches, map_texts, text_slices
 from tickyard.llm.words import Words, distinct, run_hashes
 
-_COUNTERS = 1 << 20
+VECTOR_ROWS = 1 << 20
+_WORDS_AT_ONCE = 1 << 21
+_SLAB_ROWS = 2048
 _LEAST_COUNT = 10
 _INDEX_ENTRIES = 4
 _REPETITION_MEASURES = 4
@@ -33,30 +38,32 @@ _SHAPES = _KINDS**3 * _LENGTH_CLASSES
 
 @dataclass(frozen=True)
 class Entries:
-    """Numbers words. The most frequent have a number of their own, and the others share that of their shape."""
+    """Numbers words. Every frequent one has one of ``rows`` numbers, and the rare share that of their shape."""
 
-    own: np.ndarray
+    frequent: np.ndarray
+    rows: int
 
     def __len__(self) -> int:
-        return max(_SHAPES, int(self.own.max()) + 1)
+        return _SHAPES + min(len(self.frequent), self.rows)
 
     def of(self, words: Words) -> np.ndarray:
         shapes = np.minimum(words.lengths // 4, _LENGTH_CLASSES - 1)
         for offset in (0, words.lengths // 3, words.lengths - 1):
             shapes = shapes * _KINDS + _KIND_OF_BYTE[words.data[words.starts + offset]]
-        return np.maximum(self.own[_counters(words)], shapes)
-
-
-def _counters(words: Words) -> np.ndarray:
-    return words.hashes().view(np.int64) & (_COUNTERS - 1)
+        if not len(self.frequent):
+            return shapes
+        hashes, form = np.unique(words.hashes(), return_inverse=True)
+        place = np.searchsorted(self.frequent[:-1], hashes)
+        return np.maximum(np.where(self.frequent[place] == hashes, _SHAPES + place % self.rows, 0)[form], shapes)
 
 
 @dataclass(frozen=True)
 class WordVectors:
-    """A vector of length one, or of zeros if it never had a neighbour, for each entry."""
+    """A vector of bytes for each entry. Its scale brings it to length one, unless it never had a neighbour."""
 
     entries: Entries
     vectors: np.ndarray
+    scales: np.ndarray
 
     @property
     def width(self) -> int:
@@ -71,7 +78,8 @@ class WordVectors:
         for row, span in zip(features, words.spans()):
             if count := span.stop - span.start:
                 own, own_triples = hashes[span], triples[span][: max(count - 2, 0)]
-                row[:-_REPETITION_MEASURES] = self.vectors.take(numbers[span], axis=0).sum(axis=0) / count
+                scaled = self.vectors.take(numbers[span], axis=0) * self.scales[numbers[span], None]
+                row[:-_REPETITION_MEASURES] = scaled.sum(axis=0) / count
                 row[-_REPETITION_MEASURES:] = (
                     np.log(count),
                     1 - len(distinct(own)) / count,
@@ -81,19 +89,33 @@ class WordVectors:
         return features
 
 
-def _count_entries(texts: DataFrame, vocabulary: int) -> Entries:
-    def add(table: np.ndarray, batch: pa.Array) -> None:
-        np.add.at(table, _counters(Words.between_spaces(batch)), 1)
+def _count_entries(texts: DataFrame, rows: int) -> Entries:
+    def tally(hashes: list[np.ndarray]) -> pa.RecordBatch:
+        words, counts = np.unique(np.concatenate(hashes), return_counts=True)
+        return pa.record_batch({"word": words.view(np.int64), "times": counts})
 
-    counts = corpus_table(texts, _COUNTERS, add)
-    frequent = np.argsort(-counts, kind="stable")[: min(vocabulary, np.count_nonzero(counts >= _LEAST_COUNT))]
-    own = np.zeros(_COUNTERS, np.int32)
-    own[frequent] = _SHAPES + np.arange(len(frequent))
-    return Entries(own)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for piece in text_slices(batches):
+            waiting.append(Words.between_spaces(piece["text"]).hashes())
+            if sum(map(len, waiting)) >= _WORDS_AT_ONCE:
+                yield tally(waiting)
+                waiting = []
+        if waiting:
+            yield tally(waiting)
 
+    counts = map_batches(texts, count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
+    frequent = counts.where(F.col("times") >= _LEAST_COUNT).select("word").toArrow()
+    return Entries(np.sort(frequent["word"].to_numpy().view(np.uint64)), rows)
 
-def learn_word_vectors(docs: DataFrame, dimensions: int = 64, vocabulary: int = 8192, seed: int = 0) -> WordVectors:
-    """Learn from all texts. A word has one index vector as a left neighbour and another as a right one."""
+
+def learn_word_vectors(
+    docs: DataFrame, dimensions: int = 64, vocabulary: int = VECTOR_ROWS, seed: int = 0
+) -> WordVectors:
+    """Learn from all texts. A word has one index vector as a left neighbour and another as a right one.
+
+    Every word form that occurs ten times gets a vector. If there are more than ``vocabulary``, they share that many.
+    """
     texts = docs.select(valid_text())
     entries, random = _count_entries(texts, vocabulary), np.random.default_rng(seed)
     places = random.integers(dimensions, size=(2, _INDEX_ENTRIES, len(entries)))
@@ -104,10 +126,37 @@ def learn_word_vectors(docs: DataFrame, dimensions: int = 64, vocabulary: int =
         left, right = numbers[:-1][in_one_text], numbers[1:][in_one_text]
         for side, word, neighbour in zip(places, (right * dimensions, left * dimensions), (left, right)):
             for entry, place in enumerate(side):
-                np.add.at(table, word + place[neighbour], (-1) ** entry)
-
-    sums = corpus_table(texts, len(entries) * dimensions, add).reshape(-1, dimensions)
-    return WordVectors(entries, (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)).astype(np.float32))
+                np.add.at(table, word + place[neighbour], np.int32((-1) ** entry))
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, step = np.zeros(len(entries) * dimensions, np.int32), _SLAB_ROWS * dimensions
+        for piece in text_slices(batches):
+            add(table, piece["text"])
+        for slab, start in enumerate(range(0, len(table), step)):
+            # Nearly all sums fit into a byte. The few others travel apart, with their places.
+            cells = table[start : start + step]
+            low = cells.astype(np.int8)
+            large = np.flatnonzero(cells != low)
+            rest = np.array([large, cells[large] - low[large]], np.int32).tobytes()
+            yield pa.record_batch({"slab": [slab], "low": [zstandard.compress(low, 1)], "rest": [rest]})
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.int64(0)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            large, rest = np.frombuffer(row["rest"], np.int32).reshape(2, -1)
+            sums += np.frombuffer(zstandard.decompress(row["low"]), np.int8)
+            sums[large] += rest
+        sums = sums.reshape(-1, dimensions)
+        cells = np.rint(127 * sums / np.maximum(np.abs(sums).max(axis=1, keepdims=True), 1)).astype(np.int8)
+        yield pa.record_batch({"slab": [row["slab"]], "cells": [cells.tobytes()]})
+
+    filled = map_batches(texts, fill, "slab long, low binary, rest binary")
+    slabs = filled.groupBy("slab").applyInArrow(total, "slab long, cells binary").toArrow().sort_by("slab")
+    vectors = np.frombuffer(b"".join(slabs["cells"].to_pylist()), np.int8).reshape(-1, dimensions)
+    if not len(vectors):
+        vectors = np.zeros((len(entries), dimensions), np.int8)
+    lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors, dtype=np.float32))
+    return WordVectors(entries, vectors, 1 / np.maximum(lengths, 1))
 
 
 @dataclass(frozen=True)
@@ -119,14 +168,20 @@ class QualityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_labelled_rows: int = 30_000, hidden: int = 32, seed: int = 0
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        max_labelled_rows: int = 30_000,
+        hidden: int = 32,
+        seed: int = 0,
+        vocabulary: int = VECTOR_ROWS,
     ) -> "QualityModel":
         """Learn word vectors from all documents, and the network from at most ``max_labelled_rows`` labelled ones.
 
         ``labels`` has ``doc_id`` and ``label`` (1: good). Null labels and labels of unknown ids are ignored. Without
-        any label every score is 0.5.
+        any label every score is 0.5. ``vocabulary`` bounds the memory, as in ``learn_word_vectors``.
         """
-        vectors = learn_word_vectors(docs, seed=seed)
+        vectors = learn_word_vectors(docs, vocabulary=vocabulary, seed=seed)
 
         def features(batch: pa.RecordBatch):
             pooled = vectors.pooled(batch["text"])
